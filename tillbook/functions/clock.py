@@ -4,16 +4,29 @@
 times around a daylight-saving change; these expressions do not.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86_400
+
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def transaction_month() -> Column:
+    return month_start("transaction_date").alias("transaction_month")
+
+
+def timed_on_its_date() -> Column:
+    """Whether a fact row's timestamp lies on the date it is booked on, and so can be trusted."""
+    return F.col("transaction_timestamp").cast("date") == F.col("transaction_date")
+
+
 def midnight(day: Column) -> Column:
     return day.cast("date").cast("timestamp_ntz")
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 FILES_PER_DAY = 3
 LANDING_FILE_PATTERN = rf"\Alnd_(?!0000)([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})(?:_([1-{FILES_PER_DAY}]))?\.csv\z"
 
+BAD_FILE_NAME, BAD_HEADER, MALFORMED_LINE = "BAD_FILE_NAME", "BAD_HEADER", "MALFORMED_LINE"
+
 TERMINAL_PREFIX, TERMINAL_OFFSET = "TERM-", 6000
 CLUSTER_PREFIX, CLUSTER_LETTERS = "Cluster_", 6
 
@@ -17,7 +19,7 @@ def date_token(day: Column) -> Column:
     return F.translate(day.cast("string"), "-", "")
 
 
-def daily_name(prefix: str, day: Column) -> Column:
+def daily_name(prefix: Column | str, day: Column) -> Column:
     """A name such as ``lnd_20260701``."""
     return F.concat(F.lit(prefix), date_token(day))
 
@@ -37,6 +39,11 @@ def landing_file_number(name: Column) -> Column:
     return F.nullif(F.regexp_extract(name, LANDING_FILE_PATTERN, 4), F.lit("")).cast("int")
 
 
+def file_refusal(has_header: Column) -> Column:
+    """Why a whole file is refused, given the ``batch_date`` from its name; null if it is not."""
+    return F.when(F.col("batch_date").isNull(), BAD_FILE_NAME).when(~has_header.eqNullSafe(True), BAD_HEADER)
+
+
 def terminal_for(agent_id: Column) -> Column:
     number = agent_id.cast("decimal(20,0)") + TERMINAL_OFFSET
     return F.concat(F.lit(TERMINAL_PREFIX), number.cast("string"))
@@ -45,3 +52,9 @@ def terminal_for(agent_id: Column) -> Column:
 def cluster_for(area_name: Column) -> Column:
     letters = F.translate(F.upper(area_name), " /-", "")
     return F.concat(F.lit(CLUSTER_PREFIX), F.substring(letters, 1, CLUSTER_LETTERS))
+
+
+def path_segment(name: Column) -> Column:
+    """Any text as the name of one visible file or folder, so that data can never steer a path elsewhere."""
+    encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
+    return F.when(encoded.rlike(r"\A[^._]"), encoded).otherwise(F.concat(F.lit("~"), encoded))

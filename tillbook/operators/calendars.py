@@ -1,4 +1,4 @@
-"""Sets of dates. These may be collected: their size is bounded by the calendar, not by the data."""
+"""Sets of dates. These may be collected and broadcast: the calendar bounds their size, not the data."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def distinct_dates(rows: DataFrame, day: Column | str) -> list[date]:
-    return sorted(row[0] for row in rows.select(day).distinct().dropna().collect())
+def distinct_dates(rows: DataFrame, day: Column | str) -> list[date | None]:
+    """The dates that occur, in order; ``None`` comes last if some row has no date."""
+    return sorted((row[0] for row in rows.select(day).distinct().collect()), key=lambda found: found or date.max)
 
 
 def rows_per_date(rows: DataFrame, day: Column | str) -> dict[date, int]:
-    return {row[0]: row[1] for row in rows.groupBy(day).count().collect()}
+    return dict(rows.groupBy(day).count().collect())
+
+
+def date_span(rows: DataFrame, day: Column | str) -> tuple[date | None, date | None]:
+    """The first and the last date; both ``None`` without rows."""
+    return tuple(rows.agg(F.min(day), F.max(day)).first())
 
 
 def date_range(first: date, last: date) -> list[date]:
@@ -27,30 +33,30 @@ def add_months(day: date, months: int) -> date:
     return date(year, month + 1, min(day.day, (following - timedelta(1)).day))
 
 
+def date_literal(day: date | None) -> str:
+    return f"DATE '{day.isoformat()}'" if day else "NULL"
+
+
 def date_frame(spark: SparkSession, **columns: Sequence[date | None]) -> DataFrame:
     """A DataFrame of date columns."""
     return spark.createDataFrame(pa.table({name: pa.array(days, pa.date32()) for name, days in columns.items()}))
 
 
-def date_array(days: Sequence[date]) -> Column:
-    return F.expr(f"CAST(array({_literals(days)}) AS array<date>)")
+def each_date(days: Sequence[date]) -> Column:
+    """Repeats a row once for each of the dates."""
+    return F.explode(F.expr(f"CAST(array({_literals(days)}) AS array<date>)"))
 
 
-def on_dates(name: str, days: Sequence[date]) -> Column:
-    """A filter on a date column that prunes partitions."""
-    return F.expr(f"`{name}` IN ({_literals(days)})") if days else F.lit(False)
+def each_date_between(first: date | None, last: date | None) -> Column:
+    """Repeats a row once for each date from ``first`` to ``last``."""
+    return F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
 
 
-def latest_not_after(day: Column, candidates: Sequence[date]) -> Column:
-    """The latest of the sorted candidates that is not after ``day``, found by bisection; else null."""
-    if not candidates:
-        return F.lit(None).cast("date")
-    middle = len(candidates) // 2
-    if middle == 0:
-        return F.when(day >= candidates[0], F.lit(candidates[0]))
-    later, earlier = candidates[middle:], candidates[:middle]
-    return F.when(day >= later[0], latest_not_after(day, later)).otherwise(latest_not_after(day, earlier))
+def on_dates(name: str, days: Sequence[date | None]) -> Column:
+    """A filter on a date column that prunes partitions; ``None`` selects the rows without a date."""
+    listed = F.expr(f"`{name}` IN ({_literals(days)})") if days else F.lit(False)
+    return listed | F.col(name).isNull() if None in days else listed
 
 
-def _literals(days: Sequence[date]) -> str:
-    return ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+def _literals(days: Sequence[date | None]) -> str:
+    return ", ".join(map(date_literal, days))

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,3 +30,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage; the copy outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows for a while. Their lineage stays, so whatever an executor takes with it is read again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

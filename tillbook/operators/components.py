@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.checkpoints import checkpointed
+from tillbook.operators.lookups import join_evenly
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,20 +28,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour."""
-    onward = _smallest_parent(links).select(F.col("child").alias("parent"), "smallest")
-    return links.join(onward, "parent", "left").select("node", F.coalesce("smallest", "parent").alias("parent"))
+    onward = _smallest_parent(links).withColumnRenamed("node", "parent")
+    return join_evenly(links, onward, ["parent"]).select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = _smallest_parent(links).withColumnRenamed("child", "node")
     mover = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(smallest, "node").select(mover.alias("node"), F.col("smallest").alias("parent")).distinct()
+    relinked = join_evenly(links, _smallest_parent(links), ["node"])
+    return relinked.select(mover.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 
 def _smallest_parent(links: DataFrame) -> DataFrame:
-    # Taking the node from the aggregate gives the next join its own shuffle, which can be split if skewed.
-    return links.groupBy("node").agg(F.min("node").alias("child"), F.min("parent").alias("smallest")).drop("node")
+    return links.groupBy("node").agg(F.min("parent").alias("smallest"))
 
 
 def _settled(links: DataFrame) -> bool:

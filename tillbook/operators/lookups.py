@@ -1,9 +1,8 @@
-"""Lookup tables with one row per key, so that joining them never multiplies a payment.
+"""Looking rows up in dimensions without multiplying them, and without one task per hot key.
 
-No lookup is broadcast by hint. Spark broadcasts one when it is below the session's size threshold.
-Beyond that it shuffles both sides, and adaptive execution splits the partitions of hot terminals and
-phones. It can do so only if the lookup side comes straight from a shuffle, which is why
-``lowest_id_per_key`` takes the key out of the winning row instead of keeping the grouping column.
+Agents and customers grow with the network, so they are never broadcast by hint: Spark does that itself
+while they are below the session's threshold. Beyond it both sides are shuffled, and adaptive execution
+splits the partitions of hot terminals and phones. Reports aggregate first and need no such help.
 """
 
 from collections.abc import Sequence
@@ -11,11 +10,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.checkpoints import checkpointed
+
+CODE_LIST_BYTES = 4 * 1024 * 1024
+FEW_ROWS = 100_000
+
+
+def join_evenly(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows that may crowd on one key to a table with one row per key. Null keys match each other.
+
+    Spark can split a skewed partition only if both sides come straight from a shuffle, which a table that
+    was just grouped by the key does not. Null-safe keys hash differently, so they give it that shuffle.
+    """
+    theirs = {key: f"_their_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in theirs.items()]
+    return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
+
+def code_list(table: DataFrame) -> DataFrame:
+    """Mark the areas or the transaction types for broadcast, after checking that their files are small."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if size <= CODE_LIST_BYTES else table
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Compute and count a narrow result whose size Spark cannot foresee, and broadcast it if it is small."""
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+
 
 def lowest_id_per_key(rows: DataFrame, keys: Sequence[str], id_column: str, *columns: str) -> DataFrame:
-    """The row with the lowest id for each key. Null keys are left out, as they match nothing."""
-    winner = F.min(F.struct(id_column, *keys, *columns)).alias("_winner")
-    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(winner).select("_winner.*")
+    """The row with the lowest id for each key. Null keys are left out, so they match nothing."""
+    groups = rows.dropna(subset=list(keys)).groupBy(*keys)
+    if not columns:
+        return groups.agg(F.min(id_column).alias(id_column))
+    return groups.agg(F.min(F.struct(id_column, *columns)).alias("_lowest")).select(*keys, "_lowest.*")
 
 
 def agent_by_terminal(agents: DataFrame, *columns: str) -> DataFrame:
@@ -28,6 +57,16 @@ def customer_by_phone(customers: DataFrame, *columns: str) -> DataFrame:
     return lowest_id_per_key(customers, ["customer_phone"], "customer_id", *columns)
 
 
-def place_by_terminal(agents: DataFrame, geography: DataFrame, *agent_columns: str) -> DataFrame:
-    """Each terminal's agent with the geography columns, which are null where the area is unknown."""
-    return agent_by_terminal(agents, "geo_id", *agent_columns).join(geography, "geo_id", "left")
+def with_agent(rows: DataFrame, agents: DataFrame, *columns: str) -> DataFrame:
+    """Add ``agent_id`` and the given columns of the terminal's agent; nulls where there is none."""
+    return join_evenly(rows, agent_by_terminal(agents, *columns), ["terminal_id"])
+
+
+def with_customer(rows: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:
+    """Add ``customer_id`` and the given columns of the phone's customer; nulls where there is none."""
+    return join_evenly(rows, customer_by_phone(customers, *columns), ["customer_phone"])
+
+
+def with_area(rows: DataFrame, geography: DataFrame, *columns: str) -> DataFrame:
+    """Add the given columns of the area that ``geo_id`` refers to."""
+    return rows.join(code_list(geography).select("geo_id", *columns), "geo_id", "left")

@@ -1,17 +1,18 @@
-"""Running totals, neighbours and ranks over groups that are too large for one task.
+"""Running totals, neighbours, ranks and medians over groups that are too large for one task.
 
 A plain window sorts each group in a single task. Here the rows are cut into slices by range of group and
 order, so a large group spans many slices. Each slice is scanned on its own and is handed what came before
-it in its group. Only one group can cross the border between two slices, so the hand-overs number fewer
-than the slices, which is what makes them safe to broadcast.
+it in its group. Only the first and the last group of a slice can reach into another, so there are at most
+two hand-overs per slice, which is what makes them safe to broadcast.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.checkpoints import checkpointed
+from tillbook.operators.lookups import join_evenly
 
 
 def running_totals(
@@ -19,45 +20,37 @@ def running_totals(
 ) -> DataFrame:
     """Add the running sums of non-null values per group. Rows that tie in ``order`` follow one another."""
     sliced = _sliced(rows, keys, order)
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    handed_over = (
-        sliced.groupBy("_slice", *keys)
+    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    hand_overs = (
+        _border_groups(sliced)
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
         .withColumn("_before", F.struct(*[F.sum(name).over(earlier).alias(name) for name in totals]))
-        .where(F.col("_before")[next(iter(totals))].isNotNull())
     )
-    so_far = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {
         name: F.sum(value).over(so_far) + F.coalesce(F.col("_before")[name], F.lit(0))
         for name, value in totals.items()
     }
-    return _hand_over(sliced, handed_over, keys).withColumns(sums).drop("_slice", "_before")
+    return _hand_over(sliced, hand_overs).withColumns(sums).drop("_slice", "_before")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add a struct with the ``order`` columns of the row before in the group; null for its first row."""
     sliced = _sliced(rows, keys, [F.col(column) for column in order])
-    handed_over = (
-        sliced.groupBy("_slice", *keys)
+    hand_overs = (
+        _border_groups(sliced)
         .agg(F.max(F.struct(*order)).alias("_last"))
-        .withColumn("_before", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice")))
-        .where(F.col("_before").isNotNull())
-    )
-    previous = F.lag(F.struct(*order)).over(Window.partitionBy("_slice", *keys).orderBy(*order))
-    return (
-        _hand_over(sliced, handed_over, keys)
-        .withColumn(name, F.coalesce(previous, "_before"))
-        .drop("_slice", "_before")
+        .withColumn("_before", F.lag("_last").over(Window.partitionBy("_group").orderBy("_slice")))
     )
+    previous = F.lag(F.struct(*order)).over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    return _hand_over(sliced, hand_overs).withColumn(name, F.coalesce(previous, "_before")).drop("_slice", "_before")
 
 
-def with_ranks(
-    rows: DataFrame, keys: Sequence[str], ranks: dict[str, str], descending: bool = True
-) -> DataFrame:
+def with_ranks(rows: DataFrame, keys: Sequence[str], ranks: dict[str, str], descending: bool = True) -> DataFrame:
     """Add ``rank()`` per group for each ``{new column: ranked column}``; ties share a rank.
 
-    Keys and values must not be null, and the ranked columns must share a type. Only distinct values are
-    put in order, so a value that most rows tie on costs one row.
+    The ranked columns must share a type. Only distinct values are put in order, so a value that most rows
+    tie on costs one row.
     """
     rows = checkpointed(rows)
     frequencies = (
@@ -67,13 +60,21 @@ def with_ranks(
     )
     order = F.desc("_value") if descending else F.asc("_value")
     places = running_totals(frequencies, [*keys, "_ranked"], [order], {"_through": F.col("_ties")})
-    ranked = rows
     for name, column in ranks.items():
         place = places.where(F.col("_ranked") == column).select(
             *keys, F.col("_value").alias(column), (F.col("_through") - F.col("_ties") + 1).alias(name)
         )
-        ranked = ranked.join(place, [*keys, column])
-    return ranked.select(*rows.columns, *ranks)
+        rows = join_evenly(rows, place, [*keys, column])
+    return rows
+
+
+def exact_medians(frequencies: DataFrame, keys: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
+    """The median per group, from its distinct non-null values and how often each occurs."""
+    frequencies = frequencies.select(*keys, value, weight).dropna(subset=[value])
+    sizes = frequencies.groupBy(*keys).agg(F.sum(weight).alias("_size"))
+    places = running_totals(frequencies, keys, [F.col(value)], {"_through": F.col(weight)})
+    in_the_middle = F.col("_size").between(2 * (F.col("_through") - F.col(weight)), 2 * F.col("_through"))
+    return join_evenly(places, sizes, keys).where(in_the_middle).groupBy(*keys).agg(F.avg(value).alias(name))
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -85,10 +86,15 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
         rows.withColumn("_slice", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
-    )
+    ).withColumn("_group", F.struct(*keys))
+
+
+def _border_groups(sliced: DataFrame) -> GroupedData:
+    """The rows of each slice's first and last group, grouped by slice and group."""
+    borders = sliced.groupBy("_slice").agg(F.explode(F.array(F.min("_group"), F.max("_group"))).alias("_group"))
+    return sliced.join(F.broadcast(borders), ["_slice", "_group"], "left_semi").groupBy("_slice", "_group")
 
 
-def _hand_over(sliced: DataFrame, handed_over: DataFrame, keys: Sequence[str]) -> DataFrame:
-    group = F.struct("_slice", *keys).alias("_group")
-    before = F.broadcast(handed_over.select(group, "_before"))
-    return sliced.select("*", group).join(before, "_group", "left").drop("_group")
+def _hand_over(sliced: DataFrame, hand_overs: DataFrame) -> DataFrame:
+    before = hand_overs.select("_slice", "_group", "_before")
+    return sliced.join(F.broadcast(before), ["_slice", "_group"], "left").drop("_group")

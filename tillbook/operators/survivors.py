@@ -19,14 +19,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *t
     return grouped.select(*keys, *[F.col("_first")[name].alias(name) for name in order], *total_names)
 
 
-def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str) -> DataFrame:
-    """Keep all rows, and set ``flag`` on exactly one per key: the smallest by ``order``, nulls last.
+def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str, among: Column) -> DataFrame:
+    """Keep all rows, and set ``flag`` on one per key ``among`` the chosen: the smallest by ``order``, nulls last.
 
     Rows first compete within a heat, the input partition they came from. Only the winners of the heats
     meet in the final; the others stay in their heat, so no window is larger than an input partition.
     """
-    ascending = [F.col(name).asc_nulls_last() for name in order]
-    leads = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*ascending)) == 1
-    heats = rows.withColumn("_heat", F.spark_partition_id())
+    ranking = [F.desc("_competes"), *[F.asc_nulls_last(name) for name in order]]
+    leads = F.col("_competes") & (F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*ranking)) == 1)
+    heats = rows.withColumns({"_competes": among, "_heat": F.spark_partition_id()})
     final = heats.withColumn("_heat", F.when(~leads, F.col("_heat")))
-    return final.withColumn(flag, F.col("_heat").isNull() & leads).drop("_heat")
+    return final.withColumn(flag, F.col("_heat").isNull() & leads).drop("_competes", "_heat")

@@ -6,9 +6,13 @@ query with its statement. Steps that many statements share are in ``plans/sql/sh
 
 from importlib.resources import files
 
+from tillbook.queries import Query
 
-def statement(package: str, name: str) -> str:
-    """The self-contained statement for the query ``name`` of a package such as ``plans``."""
-    shared = files("tillbook").joinpath("plans", "sql", "shared_steps.sql").read_text(encoding="utf-8")
-    query = files("tillbook").joinpath(package, "sql", f"{name}.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{query})"
+
+def statement_for(query: Query) -> str | None:
+    """The self-contained statement for a query, or ``None`` if SQL cannot state its result."""
+    own = files(query.__module__.rpartition(".")[0]).joinpath("sql", f"{query.__name__}.sql")
+    if not own.is_file():
+        return None
+    shared = files("tillbook.plans").joinpath("sql", "shared_steps.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{own.read_text(encoding='utf-8')})"

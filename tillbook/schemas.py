@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 class Table:
     """A table's columns with their Spark SQL types, and how its files are laid out.
 
-    The first partition column is always a date. Rows within a file are sorted by ``cluster_by``.
+    The first partition column is always a date. Each file is sorted by ``cluster_by``.
     """
 
     name: str
@@ -20,6 +20,11 @@ class Table:
     def ddl(self) -> str:
         return ddl(self.columns)
 
+    @property
+    def stored_order(self) -> list[str]:
+        """The columns as the catalog orders them, with the partition columns last."""
+        return [name for name in self.columns if name not in self.partition_by] + list(self.partition_by)
+
     @property
     def date_column(self) -> str:
         return self.partition_by[0]
@@ -33,6 +38,9 @@ def ddl(columns: dict[str, str]) -> str:
 CELLS = ("txid", "createdat", "terminalid", "custphone", "txntypecode", "amount", "fee_charged", "status")
 TEXT_CELLS = dict.fromkeys(CELLS, "string")
 
+# The header lines that gateways send; some spell the first cell ``txnid``.
+HEADERS = tuple(",".join((first, *CELLS[1:])) for first in ("txid", "txnid"))
+
 LANDING = Table(
     "landing_transactions",
     "The gateways' rows as loaded, one per payment attempt.",
@@ -40,13 +48,6 @@ LANDING = Table(
     partition_by=("batch_date",),
 )
 
-LOADED_LANDING = Table(
-    LANDING.name,
-    LANDING.description,
-    LANDING.columns | {"gateway": "string", "txntypecode_text": "string"},
-    partition_by=("batch_date",),
-)
-
 LANDING_LINES = Table(
     "landing_lines",
     "The text of the files in the landing folder, one row per line and upload.",
@@ -59,6 +60,13 @@ LANDING_LINES = Table(
     },
 )
 
+LANDING_CELLS = Table(
+    "landing_cells",
+    "The lines of the gateways' files cut into their eight cells, all still text.",
+    {"gateway": "string", "file_name": "string"} | TEXT_CELLS | {"batch_date": "date"},
+    partition_by=("batch_date",),
+)
+
 QUARANTINE = Table(
     "landing_quarantine",
     "Lines that could not be loaded, with the reason. The date is null where a file's name gives none.",
@@ -93,6 +101,16 @@ REJECTS = Table(
     partition_by=("batch_date",),
 )
 
+# What a row says about its payment, in the order that decides between rows with the same id.
+PAYMENT_COLUMNS = {
+    "transaction_timestamp": "timestamp_ntz",
+    "terminal_id": "string",
+    "customer_phone": "string",
+    "txn_type_id": "bigint",
+    "transaction_amount": "decimal(18,2)",
+    "fee_charged": "decimal(18,2)",
+}
+
 ENRICHED_COLUMNS = {
     "transaction_id": "string",
     "transaction_timestamp": "timestamp_ntz",
@@ -203,3 +221,5 @@ EXECUTION_LOGS = Table(
         "created_at": "timestamp_ntz",
     },
 )
+
+DETAILS_VIEW, ALL_TIME_VIEW = "transaction_details", "fact_all_time"

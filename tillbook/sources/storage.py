@@ -1,34 +1,37 @@
-"""File operations on any storage that the cluster has a Hadoop connector for."""
+"""File operations on any storage that the cluster has a Hadoop connector for.
 
-from collections.abc import Iterable
+Only names pass through here, as they do when Spark lists or commits files; contents never do.
+"""
+
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from itertools import batched
 
 from pyspark.sql import SparkSession
 
 from tillbook.operators.together import each_together
 
+PATHS_AT_A_TIME = 1024
+
 
 def location_under(root: str, prefix: str = "") -> str:
     """Join a storage root and an optional prefix, as they may come from a settings file."""
     root, prefix = (str(part or "").strip().strip("'\"") for part in (root, prefix))
-    if not root.strip("/"):
+    if not root.rpartition("://")[2].strip("/"):
         raise ValueError("The storage location is empty.")
     return "/".join(part for part in (root.rstrip("/"), prefix.strip("/")) if part)
 
 
-def sql_text(value: str) -> str:
-    """A path or a comment as a Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Storage:
     """The files below one root. All paths are relative to it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        path = self._hadoop_path(location_under(root))
+        path = self._hadoop_path(location_under(root, prefix))
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.root = self._files.makeQualified(path).toString()
+        self.root = self._files.makeQualified(path).toString().rstrip("/")
 
     def uri(self, path: str) -> str:
         return f"{self.root}/{path}"
@@ -40,28 +43,32 @@ class Storage:
         found = self._files.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString().removeprefix(f"{self.root}/") for status in found)
 
-    def first_file(self, folder: str) -> str | None:
-        """Any one file in or below a folder."""
-        if not self.exists(folder):
-            return None
-        files = self._files.listFiles(self._path(folder), True)
-        return files.next().getPath().toString().removeprefix(f"{self.root}/") if files.hasNext() else None
-
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to a path that must be free; nothing is ever overwritten."""
-        if self.exists(target):
+        destination = self._path(target)
+        if self._files.exists(destination):
             raise FileExistsError(self.uri(target))
-        parent = self._path(target).getParent()
-        if not self._files.exists(parent):
-            self._files.mkdirs(parent)
-        if not self._files.rename(self._path(source), self._path(target)):
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._path(source), destination):
             raise OSError(f"Could not move {self.uri(source)} to {self.uri(target)}.")
 
-    def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
-        each_together(self.spark, lambda move: self.move(*move), moves)
+    def for_each(self, operation: Callable[[str], None], paths: Iterable[str]) -> None:
+        """Apply a file operation to many paths in parallel, holding only a few of them at a time."""
+        for some in batched(paths, PATHS_AT_A_TIME):
+            each_together(self.spark, operation, some)
+
+    @contextmanager
+    def work_folder(self) -> Iterator[str]:
+        """A new, uniquely named folder that is removed afterwards: the only kind this library deletes."""
+        folder = f"_work-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
 
     def _path(self, path: str):
         return self._hadoop_path(self.uri(path))

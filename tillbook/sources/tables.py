@@ -15,3 +15,8 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return [read_table(spark, data_dir, table) for table in tables]
+
+
+def keys_first(rows: DataFrame, *keys: str) -> DataFrame:
+    """Put a table's key columns in front again; it stores its partition columns last."""
+    return rows.select(*keys, *[name for name in rows.columns if name not in keys])
