@@ -14,6 +14,11 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def time_token() -> str:
+    """The present moment as part of a name."""
+    return f"{utc_now():%Y%m%dT%H%M%S%f}"
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 

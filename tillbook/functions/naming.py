@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 FILES_PER_DAY = 3
 LANDING_FILE_PATTERN = rf"\Alnd_(?!0000)([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})(?:_([1-{FILES_PER_DAY}]))?\.csv\z"
+PLAIN_NAME_PATTERN = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z"
 
 BAD_FILE_NAME, BAD_HEADER, MALFORMED_LINE = "BAD_FILE_NAME", "BAD_HEADER", "MALFORMED_LINE"
 
@@ -56,5 +57,4 @@ def cluster_for(area_name: Column) -> Column:
 
 def path_segment(name: Column) -> Column:
     """Any text as the name of one visible file or folder, so that data can never steer a path elsewhere."""
-    encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
-    return F.when(encoded.rlike(r"\A[^._]"), encoded).otherwise(F.concat(F.lit("~"), encoded))
+    return F.when(name.rlike(PLAIN_NAME_PATTERN), name).otherwise(F.concat(F.lit("~"), F.sha2(name, 224)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.calendars import date_span
-from tillbook.operators.checkpoints import checkpointed, scratch_folder
+from tillbook.operators.checkpoints import checkpointed
 from tillbook.operators.together import each_together
 from tillbook.plans.history import TRACKED_FOR_CUSTOMERS, apply_copy, versions
 from tillbook.plans.quality import key_statistics
@@ -15,7 +15,8 @@ from tillbook.schemas import AGENT_SNAPSHOTS, AGENTS, CUSTOMER_SNAPSHOTS, CUSTOM
 from tillbook.sources.csv_files import read_csv, write_csv
 from tillbook.sources.storage import Storage
 from tillbook.sources.tables import keys_first, read_table
-from tillbook.sources.warehouse import Sandbox, Warehouse
+from tillbook.sources.sandbox import Sandbox
+from tillbook.sources.warehouse import Warehouse
 
 # Payments are joined on these columns. They ought to be unique, but only a primary key must be.
 LOOKUP_KEYS = {AGENTS: "terminal_id", CUSTOMERS: "customer_phone"}
@@ -49,7 +50,8 @@ def load_dimensions(warehouse: Warehouse, folder: str) -> DataFrame:
     delivered = dict(zip(DIMENSIONS, each_together(spark, verified, DIMENSIONS), strict=True))
     each_together(spark, lambda table: warehouse.replace(table, delivered[table]), DIMENSIONS)
     keys = [*PRIMARY_KEYS.items(), *LOOKUP_KEYS.items()]
-    return reduce(DataFrame.unionByName, [key_statistics(warehouse.read(table), table.name, key) for table, key in keys])
+    checks = [key_statistics(warehouse.read(table), table.name, key) for table, key in keys]
+    return reduce(DataFrame.unionByName, checks)
 
 
 def publish_dimensions(warehouse: Warehouse, day: date, root: str, prefix: str = "") -> dict[str, Table]:
@@ -85,7 +87,11 @@ def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key checks of the dimension tables after they were loaded from CSV files."""
     warehouse = Sandbox(spark, data_dir)
     folder = warehouse.files.uri("delivered")
-    each_together(spark, lambda table: write_csv(read_table(spark, data_dir, table), f"{folder}/{table.name}.csv"), DIMENSIONS)
+
+    def deliver(table: Table) -> None:
+        write_csv(read_table(spark, data_dir, table), f"{folder}/{table.name}.csv")
+
+    each_together(spark, deliver, DIMENSIONS)
     return load_dimensions(warehouse, folder)
 
 
@@ -93,8 +99,9 @@ def dimension_publish(
     spark: SparkSession, data_dir: str, day: date = date(2026, 8, 1), prefix: str = "lake/prod"
 ) -> DataFrame:
     """Every record of the current and the dated CSV copies of the dimensions, as read back."""
-    root = scratch_folder(spark, "export")
-    copies = publish_dimensions(Sandbox(spark, data_dir, borrowed=DIMENSIONS), day, root, prefix)
+    warehouse = Sandbox(spark, data_dir, borrowed=DIMENSIONS)
+    root = warehouse.files.uri("export")
+    copies = publish_dimensions(warehouse, day, root, prefix)
     published = [
         read_csv(spark, f"{root}/{prefix}/{path}", dict.fromkeys(table.columns, "string")).select(
             F.lit(f"{prefix}/{path}").alias("object_path"),

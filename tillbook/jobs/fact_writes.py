@@ -1,6 +1,7 @@
 """The ways to change the fact table: append, merge, insert what is new, and two repairs.
 
-Each reads and writes only the dates it concerns, so its cost follows the change and not the table.
+Each reads and writes only the dates it concerns, so its cost follows the change and not the table. The
+incoming rows of a merge or an insert are read more than once, and should be checkpointed.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.calendars import distinct_dates, on_dates
 from tillbook.operators.checkpoints import checkpointed
+from tillbook.operators.together import together
 from tillbook.plans.enrichment import Dimensions, enrich, enrich_unvalidated, fact_rows
 from tillbook.plans.fact_changes import INSERTED, KEPT, merged, with_late_agents, without_repeats
 from tillbook.plans.validation import late_transactions
@@ -26,8 +28,9 @@ from tillbook.schemas import (
     TRANSACTION_TYPES,
     Table,
 )
-from tillbook.sources.tables import keys_first
-from tillbook.sources.warehouse import Sandbox, Warehouse
+from tillbook.sources.tables import keys_first, read_table
+from tillbook.sources.sandbox import Sandbox
+from tillbook.sources.warehouse import Warehouse
 
 RECOVERED = Table(
     "recovered_transactions",
@@ -50,7 +53,7 @@ def stage_unvalidated(warehouse: Warehouse, dates: Sequence[date]) -> None:
 def append_staged(warehouse: Warehouse, dates: Sequence[date]) -> None:
     """Append the dates' enriched staging rows as they are. Running this twice books them twice."""
     staged = warehouse.read(ENRICHED_STAGING, dates)
-    warehouse.append(FACT, staged.withColumnRenamed("batch_date", "transaction_date"))
+    warehouse.append(FACT, staged.withColumnRenamed("batch_date", "transaction_date"), regroup=False)
 
 
 def merge_into_fact(warehouse: Warehouse, incoming: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -71,29 +74,36 @@ def merge_into_fact(warehouse: Warehouse, incoming: DataFrame, dates: Sequence[d
 
 def insert_absent(warehouse: Warehouse, table: Table, incoming: DataFrame, keys: list[str]) -> DataFrame:
     """Append the rows whose key the table lacks, and return them. ``incoming`` holds each key once."""
-    incoming = checkpointed(incoming)
     dates = distinct_dates(incoming, table.date_column)
+    booked = sorted(set(dates).intersection(warehouse.dates(table)))
+    may_be_booked = on_dates(table.date_column, booked)
+    absent = incoming.where(~may_be_booked)
+    if booked:
+        held = warehouse.read(table, booked).select(*keys).distinct()
+        absent = absent.unionByName(checkpointed(incoming.where(may_be_booked).join(held, keys, "left_anti")))
     warehouse.add_dates(table, dates)
-    absent = checkpointed(incoming.join(warehouse.read(table, dates).select(*keys).distinct(), keys, "left_anti"))
     warehouse.append(table, absent)
-    return absent.select(*incoming.columns)
+    return absent
 
 
 def recover_late_rows(warehouse: Warehouse, max_days_late: int = 7) -> None:
     """Store the payments in the landing table that were rejected only for coming late."""
     late = late_transactions(warehouse.read(LANDING), warehouse.read(TRANSACTION_TYPES), max_days_late)
-    insert_absent(warehouse, RECOVERED, late, ["transaction_date", "txid"])
+    insert_absent(warehouse, RECOVERED, checkpointed(late), ["transaction_date", "txid"])
 
 
 def book_recovered(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
     """Insert the dates' recovered payments into the fact table unless it has them, and return the new rows."""
     recovered = warehouse.read(RECOVERED, dates).withColumnRenamed("transaction_date", "batch_date")
-    return insert_absent(warehouse, FACT, enrich(recovered, dimensions_of(warehouse)), TRANSACTION_KEY)
+    return insert_absent(warehouse, FACT, checkpointed(enrich(recovered, dimensions_of(warehouse))), TRANSACTION_KEY)
+
 
+def remove_repeats(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
+    """Write whole dates of fact rows with one row per transaction; returns them with their ``removed_rows``.
 
-def remove_repeats(warehouse: Warehouse, dates: Sequence[date] | None = None) -> DataFrame:
-    """Rewrite the dates, or all, with one row per transaction; returns them with their ``removed_rows``."""
-    return warehouse.rewrite(FACT, without_repeats(warehouse.read(FACT, dates)))
+    ``fact`` may be read from the warehouse's own table, or from an older one that is being taken over.
+    """
+    return warehouse.rewrite(FACT, without_repeats(fact))
 
 
 def repair_missing_agents(warehouse: Warehouse) -> DataFrame:
@@ -103,6 +113,13 @@ def repair_missing_agents(warehouse: Warehouse) -> DataFrame:
     return warehouse.rewrite(FACT, rows.where(on_dates("transaction_date", dates))).where("repaired").drop("repaired")
 
 
+def _fact_copy_and_incoming(spark: SparkSession, data_dir: str) -> tuple[Sandbox, DataFrame]:
+    warehouse = Sandbox(spark, data_dir, borrowed=[LANDING, *DIMENSIONS])
+    clean = fact_rows(warehouse.read(LANDING), dimensions_of(warehouse))
+    incoming, _ = together(spark, lambda: checkpointed(clean), lambda: warehouse.copy_in(FACT))
+    return warehouse, incoming
+
+
 def staging_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date's staging rows with their lookups and commission, neither validated nor deduplicated."""
     warehouse = Sandbox(spark, data_dir, borrowed=[LANDING, *DIMENSIONS])
@@ -112,17 +129,16 @@ def staging_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the unvalidated staging rows of every date were appended to it."""
-    warehouse = Sandbox(spark, data_dir, borrowed=[LANDING, *DIMENSIONS], copied=[FACT])
+    warehouse = Sandbox(spark, data_dir, borrowed=[LANDING, *DIMENSIONS])
     dates = warehouse.dates(LANDING)
-    stage_unvalidated(warehouse, dates)
+    together(spark, lambda: warehouse.copy_in(FACT), lambda: stage_unvalidated(warehouse, dates))
     append_staged(warehouse, dates)
     return warehouse.read(FACT)
 
 
 def fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the clean landing rows were upserted, with what the merge did to each row."""
-    warehouse = Sandbox(spark, data_dir, borrowed=[LANDING, *DIMENSIONS], copied=[FACT])
-    incoming = checkpointed(fact_rows(warehouse.read(LANDING), dimensions_of(warehouse)))
+    warehouse, incoming = _fact_copy_and_incoming(spark, data_dir)
     dates = distinct_dates(incoming, "transaction_date")
     touched = merge_into_fact(warehouse, incoming, dates)
     untouched = warehouse.read(FACT).where(~on_dates("transaction_date", dates))
@@ -131,8 +147,8 @@ def fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean landing rows that the fact table lacked and was given; booked rows stay as they are."""
-    warehouse = Sandbox(spark, data_dir, borrowed=[LANDING, *DIMENSIONS], copied=[FACT])
-    return insert_absent(warehouse, FACT, fact_rows(warehouse.read(LANDING), dimensions_of(warehouse)), TRANSACTION_KEY)
+    warehouse, incoming = _fact_copy_and_incoming(spark, data_dir)
+    return insert_absent(warehouse, FACT, incoming, TRANSACTION_KEY)
 
 
 def late_row_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +158,16 @@ def late_row_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys_first(warehouse.read(RECOVERED), "transaction_date")
 
 
+def late_row_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that the recovered payments add, so that their agents are paid for them after all."""
+    warehouse = Sandbox(spark, data_dir, borrowed=[LANDING, *DIMENSIONS])
+    together(spark, lambda: warehouse.copy_in(FACT), lambda: recover_late_rows(warehouse))
+    return book_recovered(warehouse, warehouse.dates(RECOVERED))
+
+
 def fact_dedup_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table rewritten without the duplicates that repeated appends left in it."""
-    return remove_repeats(Sandbox(spark, data_dir, copied=[FACT]))
+    return remove_repeats(Sandbox(spark, data_dir), read_table(spark, data_dir, FACT))
 
 
 def fact_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:

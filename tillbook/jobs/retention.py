@@ -17,7 +17,8 @@ from tillbook.plans.landing import staged_rows
 from tillbook.plans.runs import ARCHIVING_TASK
 from tillbook.schemas import ARCHIVE, ENRICHED_STAGING, FACT, LANDING, LANDING_CELLS, STAGING, Table
 from tillbook.sources.tables import read_table
-from tillbook.sources.warehouse import Sandbox, Warehouse
+from tillbook.sources.sandbox import Sandbox
+from tillbook.sources.warehouse import Warehouse
 
 OFFLOADED_DATES = Table(
     "offloaded_dates",
@@ -78,7 +79,7 @@ def _overwrite_months(warehouse: Warehouse, aged: Sequence[date]) -> RowCounts:
         kept = warehouse.read(ARCHIVE, months).where(on_dates("transaction_date", offloaded))
         warehouse.rewrite(ARCHIVE, kept.unionByName(join_evenly(rows, kept.distinct(), kept.columns, "left_anti")))
     else:
-        warehouse.replace(ARCHIVE, rows)
+        warehouse.replace(ARCHIVE, rows, regroup=False)
     return warehouse.row_counts(ARCHIVE, months)
 
 
@@ -86,8 +87,9 @@ def archive_monthly(
     spark: SparkSession, data_dir: str, as_of: date = date(2026, 7, 1), retention_months: int = RETENTION_MONTHS
 ) -> DataFrame:
     """The archive after the fact rows past retention were offloaded into their months."""
-    warehouse = Sandbox(spark, data_dir, copied=[FACT])
-    warehouse.append(ARCHIVE, with_archive_month(read_table(spark, data_dir, ARCHIVE)))
+    warehouse = Sandbox(spark, data_dir)
+    archived = with_archive_month(read_table(spark, data_dir, ARCHIVE))
+    together(spark, lambda: warehouse.copy_in(FACT), lambda: warehouse.append(ARCHIVE, archived))
     archive_aged_rows(warehouse, as_of, retention_months)
     return warehouse.read(ARCHIVE)
 

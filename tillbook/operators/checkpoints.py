@@ -1,7 +1,6 @@
 """Reliable intermediate results, kept in the folder that all executors share."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -21,11 +20,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder in the shared one."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage; the copy outlives any executor."""
     shared_folder(rows.sparkSession)

@@ -1,84 +1,101 @@
-"""Running totals, neighbours, ranks and medians over groups that are too large for one task.
+"""Running totals, neighbours, ranks and medians, also over groups that are too large for one task.
 
-A plain window sorts each group in a single task. Here the rows are cut into slices by range of group and
-order, so a large group spans many slices. Each slice is scanned on its own and is handed what came before
-it in its group. Only the first and the last group of a slice can reach into another, so there are at most
-two hand-overs per slice, which is what makes them safe to broadcast.
+An ordinary group gets a plain window. The rows of crowded groups are cut into slices by range of group and
+order; each slice is scanned on its own and is handed what came before it in its group. There is at most
+one hand-over per slice plus one per crowded group, which is what makes them safe to broadcast.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.operators.checkpoints import checkpointed
+from tillbook.operators.crowding import Transform, crowded_keys, each_way, per_key
 from tillbook.operators.lookups import join_evenly
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], totals: dict[str, Column]
-) -> DataFrame:
-    """Add the running sums of non-null values per group. Rows that tie in ``order`` follow one another."""
-    sliced = _sliced(rows, keys, order)
-    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    hand_overs = (
-        _border_groups(sliced)
-        .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .withColumn("_before", F.struct(*[F.sum(name).over(earlier).alias(name) for name in totals]))
-    )
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {
-        name: F.sum(value).over(so_far) + F.coalesce(F.col("_before")[name], F.lit(0))
-        for name, value in totals.items()
-    }
-    return _hand_over(sliced, hand_overs).withColumns(sums).drop("_slice", "_before")
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **totals: Column) -> DataFrame:
+    """Add the running sums of values that are never null. Rows that tie in ``order`` follow one another."""
+
+    def in_windows(groups: DataFrame) -> DataFrame:
+        return groups.withColumns({name: F.sum(value).over(_so_far(keys, order)) for name, value in totals.items()})
+
+    return _by_group_size(rows, keys, in_windows, lambda groups: _totals_in_slices(groups, keys, order, totals))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add a struct with the ``order`` columns of the row before in the group; null for its first row."""
-    sliced = _sliced(rows, keys, [F.col(column) for column in order])
-    hand_overs = (
-        _border_groups(sliced)
-        .agg(F.max(F.struct(*order)).alias("_last"))
-        .withColumn("_before", F.lag("_last").over(Window.partitionBy("_group").orderBy("_slice")))
-    )
-    previous = F.lag(F.struct(*order)).over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    return _hand_over(sliced, hand_overs).withColumn(name, F.coalesce(previous, "_before")).drop("_slice", "_before")
+    values = F.struct(*order)
+
+    def in_windows(groups: DataFrame) -> DataFrame:
+        return groups.withColumn(name, F.lag(values).over(per_key(*keys).orderBy(*order)))
+
+    def in_slices(groups: DataFrame) -> DataFrame:
+        sliced = _sliced(groups, keys, order)
+        last_rows = sliced.groupBy(*keys, "_slice").agg(F.max(values).alias("_last"))
+        before = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))
+        within_slice = F.lag(values).over(per_key(*keys, "_slice").orderBy(*order))
+        handed = _hand_over(sliced, keys, last_rows.withColumn("_before", before))
+        return handed.select(*groups.columns, F.coalesce(within_slice, "_before").alias(name))
+
+    return _by_group_size(rows, keys, in_windows, in_slices)
 
 
 def with_ranks(rows: DataFrame, keys: Sequence[str], ranks: dict[str, str], descending: bool = True) -> DataFrame:
-    """Add ``rank()`` per group for each ``{new column: ranked column}``; ties share a rank.
+    """Add ``rank()`` per group for each ``{new column: ranked column}``. The ranked columns must share a type.
 
-    The ranked columns must share a type. Only distinct values are put in order, so a value that most rows
-    tie on costs one row.
+    In a crowded group only the distinct values are put in order, so a value that most rows tie on costs one row.
     """
-    rows = checkpointed(rows)
-    frequencies = (
-        rows.unpivot(list(keys), list(ranks.values()), "_ranked", "_value")
-        .groupBy(*keys, "_ranked", "_value")
-        .agg(F.count("*").alias("_ties"))
-    )
-    order = F.desc("_value") if descending else F.asc("_value")
-    places = running_totals(frequencies, [*keys, "_ranked"], [order], {"_through": F.col("_ties")})
-    for name, column in ranks.items():
-        place = places.where(F.col("_ranked") == column).select(
-            *keys, F.col("_value").alias(column), (F.col("_through") - F.col("_ties") + 1).alias(name)
+    direction = F.desc if descending else F.asc
+
+    def in_windows(groups: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        return groups.withColumns(
+            {name: F.rank().over(group.orderBy(direction(column))).cast("bigint") for name, column in ranks.items()}
         )
-        rows = join_evenly(rows, place, [*keys, column])
-    return rows
+
+    def by_distinct_values(groups: DataFrame) -> DataFrame:
+        values = groups.unpivot(list(keys), list(ranks.values()), "_ranked", "_value")
+        ties = values.groupBy(*keys, "_ranked", "_value").agg(F.count("*").alias("_ties"))
+        places = _totals_in_slices(ties, [*keys, "_ranked"], [direction("_value")], {"_through": F.col("_ties")})
+        for name, column in ranks.items():
+            own = places.where(F.col("_ranked") == column)
+            ranked = own.selectExpr(*keys, f"_value AS {column}", f"_through - _ties + 1 AS {name}")
+            groups = join_evenly(groups, ranked, [*keys, column])
+        return groups
+
+    return _by_group_size(checkpointed(rows), keys, in_windows, by_distinct_values)
 
 
 def exact_medians(frequencies: DataFrame, keys: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
-    """The median per group, from its distinct non-null values and how often each occurs."""
+    """The median per group, from its distinct values and how often each occurs. Null values are skipped."""
     frequencies = frequencies.select(*keys, value, weight).dropna(subset=[value])
     sizes = frequencies.groupBy(*keys).agg(F.sum(weight).alias("_size"))
-    places = running_totals(frequencies, keys, [F.col(value)], {"_through": F.col(weight)})
+    places = running_totals(frequencies, keys, [F.col(value)], _through=F.col(weight))
     in_the_middle = F.col("_size").between(2 * (F.col("_through") - F.col(weight)), 2 * F.col("_through"))
     return join_evenly(places, sizes, keys).where(in_the_middle).groupBy(*keys).agg(F.avg(value).alias(name))
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Number each row's slice. The borders come from a sample, so the result must be stored.
+def _by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, crowded: Transform) -> DataFrame:
+    """Without keys all rows are one group, which is always treated as crowded."""
+    return each_way(rows, crowded_keys(rows, keys), ordinary, crowded) if keys else crowded(rows)
+
+
+def _totals_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], totals: dict[str, Column]
+) -> DataFrame:
+    sliced = _sliced(rows, keys, order)
+    subtotals = sliced.groupBy(*keys, "_slice").agg(*[F.sum(value).alias(name) for name, value in totals.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*[F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in totals])
+    so_far = _so_far([*keys, "_slice"], order)
+    sums = [(F.col("_before")[name] + F.sum(value).over(so_far)).alias(name) for name, value in totals.items()]
+    return _hand_over(sliced, keys, subtotals.withColumn("_before", before)).select(*rows.columns, *sums)
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Number each row's slice. The borders differ from run to run, so the result must be stored.
 
     The input partition is the last range key, which lets even identical rows fall into several slices.
     """
@@ -86,15 +103,12 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
         rows.withColumn("_slice", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*keys))
+    )
 
 
-def _border_groups(sliced: DataFrame) -> GroupedData:
-    """The rows of each slice's first and last group, grouped by slice and group."""
-    borders = sliced.groupBy("_slice").agg(F.explode(F.array(F.min("_group"), F.max("_group"))).alias("_group"))
-    return sliced.join(F.broadcast(borders), ["_slice", "_group"], "left_semi").groupBy("_slice", "_group")
+def _hand_over(sliced: DataFrame, keys: Sequence[str], slices: DataFrame) -> DataFrame:
+    return join_evenly(sliced, F.broadcast(slices.select(*keys, "_slice", "_before")), [*keys, "_slice"])
 
 
-def _hand_over(sliced: DataFrame, hand_overs: DataFrame) -> DataFrame:
-    before = hand_overs.select("_slice", "_group", "_before")
-    return sliced.join(F.broadcast(before), ["_slice", "_group"], "left").drop("_group")
+def _so_far(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
+    return per_key(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,32 +1,49 @@
-"""Choosing one row per key, without ever sending all of a key's rows to one task."""
+"""Choosing one row per key, without ever sending all rows of a crowded key to one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.crowding import crowded_keys, each_way, per_key
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
-    """Per key, the smallest values of the ``order`` columns with nulls last, and any ``totals``.
 
-    This is an aggregate, so each input partition sends at most one row per key into the shuffle.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+    """Per key, the smallest values of the ``order`` columns with nulls last, and the aggregates in ``totals``.
+
+    Each input partition sends at most one row per key into the shuffle. The aggregate sorts its input, and
+    the hash in front of the keys makes that faster.
     """
     sort_key = []
     for name in order:
         sort_key += [F.col(name).isNull().alias(f"{name}_is_null"), F.col(name)]
-    grouped = rows.groupBy(*keys).agg(F.min(F.struct(*sort_key)).alias("_first"), *totals)
-    total_names = grouped.columns[len(keys) + 1 :]
-    return grouped.select(*keys, *[F.col("_first")[name].alias(name) for name in order], *total_names)
+    return (
+        rows.groupBy(F.xxhash64(*keys), *keys)
+        .agg(F.min(F.struct(*sort_key)).alias("_first"), *[value.alias(name) for name, value in totals.items()])
+        .select(*keys, *[f"_first.{name}" for name in order], *totals)
+    )
 
 
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str, among: Column) -> DataFrame:
     """Keep all rows, and set ``flag`` on one per key ``among`` the chosen: the smallest by ``order``, nulls last.
 
-    Rows first compete within a heat, the input partition they came from. Only the winners of the heats
-    meet in the final; the others stay in their heat, so no window is larger than an input partition.
+    Rows with a null key are never chosen. The rows of a crowded key first compete in heats, one for each
+    input partition, and only the winners of the heats meet.
     """
-    ranking = [F.desc("_competes"), *[F.asc_nulls_last(name) for name in order]]
-    leads = F.col("_competes") & (F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*ranking)) == 1)
-    heats = rows.withColumns({"_competes": among, "_heat": F.spark_partition_id()})
-    final = heats.withColumn("_heat", F.when(~leads, F.col("_heat")))
-    return final.withColumn(flag, F.col("_heat").isNull() & leads).drop("_competes", "_heat")
+    entered = rows.withColumn(flag, among.eqNullSafe(True) & F.expr(" AND ".join(f"{k} IS NOT NULL" for k in keys)))
+    ranking = per_key(*keys, "_heat").orderBy(F.desc(flag), *map(F.asc_nulls_last, order))
+    wins = F.col(flag) & (F.row_number().over(ranking) == 1)
+
+    def in_heats(entrants: DataFrame) -> DataFrame:
+        return entrants.withColumn("_heat", F.spark_partition_id())
+
+    def final(entrants: DataFrame) -> DataFrame:
+        """Rows that are out of the running stay in their heat, and so stay spread out."""
+        return entrants.withColumn("_heat", F.when(~F.col(flag), F.col("_heat"))).withColumn(flag, wins).drop("_heat")
+
+    return each_way(
+        entered,
+        crowded_keys(rows.dropna(subset=list(keys)), keys),
+        ordinary=lambda entrants: final(in_heats(entrants)),
+        crowded=lambda entrants: final(in_heats(entrants).withColumn(flag, wins)),
+    )

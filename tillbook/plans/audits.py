@@ -1,17 +1,17 @@
-"""Stored values checked against the rules that should have produced them: fees, cluster names, terminals."""
+"""Stored values checked against the rules that should have produced them: fees, commissions and names."""
 
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import or_zero, scheduled_fee
+from tillbook.functions.money import commission, or_zero, scheduled_fee
 from tillbook.functions.naming import cluster_for, terminal_for
 from tillbook.functions.statuses import succeeded
 from tillbook.operators.lookups import code_list, join_evenly
-from tillbook.plans.landing import attempts
+from tillbook.plans.landing import attempts, paying
 from tillbook.schemas import AGENTS, FACT, GEOGRAPHY, LANDING, TRANSACTION_TYPES
-from tillbook.sources.tables import read_tables
+from tillbook.sources.tables import read_table, read_tables
 
 # Terminals round in binary floating point, which can be one cent off the exact fee.
 FEE_TOLERANCE = Decimal("0.01")
@@ -20,8 +20,7 @@ FEE_TOLERANCE = Decimal("0.01")
 def wrong_fees(landing: DataFrame, types: DataFrame, tolerance: Decimal = FEE_TOLERANCE) -> DataFrame:
     """Successful payments of a known type whose fee is missing or is not the scheduled one."""
     return (
-        attempts(landing.where(succeeded()))
-        .where(F.col("transaction_amount") > 0)
+        paying(attempts(landing.where(succeeded())))
         .join(code_list(types), "txn_type_id", "left_semi")
         .select(
             "batch_date",
@@ -37,6 +36,20 @@ def wrong_fees(landing: DataFrame, types: DataFrame, tolerance: Decimal = FEE_TO
     )
 
 
+def wrong_commissions(fact: DataFrame) -> DataFrame:
+    """Fact rows whose commission is not the agent's share of their fee; ``overbooked`` takes a null for 0."""
+    expected = commission(F.col("fee_charged")).cast("decimal(18,4)")
+    return fact.where(~F.col("agent_commission").eqNullSafe(expected)).select(
+        "transaction_date",
+        "transaction_id",
+        "terminal_id",
+        "fee_charged",
+        "agent_commission",
+        expected.alias("expected_commission"),
+        (F.zeroifnull("agent_commission") - F.zeroifnull(expected)).alias("overbooked"),
+    )
+
+
 def doubtful_cluster_names(geography: DataFrame, agents: DataFrame) -> DataFrame:
     """Areas whose cluster name is not the one the naming rule gives, or that share that name."""
     namesakes = F.count("expected_cluster").over(Window.partitionBy("expected_cluster"))
@@ -82,6 +95,11 @@ def fee_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return wrong_fees(*read_tables(spark, data_dir, LANDING, TRANSACTION_TYPES))
 
 
+def commission_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booked rows behind a disputed settlement: those that pay another commission than their fee earns."""
+    return wrong_commissions(read_table(spark, data_dir, FACT))
+
+
 def cluster_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outdated and ambiguous location-cluster names, with the number of agents that each affects."""
     return doubtful_cluster_names(*read_tables(spark, data_dir, GEOGRAPHY, AGENTS))

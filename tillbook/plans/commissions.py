@@ -4,11 +4,14 @@ The fact table does not hold the tier. Its rows are summed per terminal before t
 the join sees the busiest terminal as often as the quietest.
 """
 
+from collections.abc import Mapping
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import transaction_month
-from tillbook.functions.money import commission, or_zero, ratio, total
+from tillbook.functions.money import COMMISSION_RATE, commission, or_zero, ratio, total
 from tillbook.operators.lookups import agent_by_terminal, join_evenly, with_agent
 from tillbook.operators.ordered import with_ranks
 from tillbook.operators.survivors import first_per_key
@@ -17,6 +20,8 @@ from tillbook.sources.tables import read_tables
 
 # The commission tiers from lowest to highest.
 BRONZE, SILVER, GOLD = TIERS = ("Bronze", "Silver", "Gold")
+# A graded scale to try out against the flat share of the fee that all agents get.
+GRADED_RATES = {BRONZE: Decimal("0.65"), SILVER: Decimal("0.70"), GOLD: Decimal("0.75")}
 
 
 def daily_commissions(fact: DataFrame, agents: DataFrame) -> DataFrame:
@@ -109,6 +114,28 @@ def proposed_tiers(fact: DataFrame, agents: DataFrame, gold_percent: int = 20, s
     )
 
 
+def cost_of_rates(fact: DataFrame, agents: DataFrame, rates: Mapping[str, Decimal] = GRADED_RATES) -> DataFrame:
+    """Per month and proposed tier, the commission and margin if agents were paid the tier's share of the fee.
+
+    Terminals without an agent, and tiers that ``rates`` leaves out, keep the flat share.
+    """
+    proposed = proposed_tiers(fact, agents).select("agent_id", "proposed_tier")
+    terminal_months = fact.groupBy(transaction_month(), "terminal_id").agg(F.sum("fee_charged").alias("fees"))
+    rate = F.coalesce(*[F.when(F.col("proposed_tier") == tier, rates[tier]) for tier in rates], F.lit(COMMISSION_RATE))
+    return (
+        with_agent(terminal_months, agents.join(proposed, "agent_id"), "proposed_tier")
+        .groupBy("transaction_month", "proposed_tier")
+        .agg(
+            F.count("agent_id").alias("agents"),
+            total("fees").alias("total_fees"),
+            total(commission(F.col("fees")), 4).alias("flat_commission"),
+            total(F.col("fees") * rate, 4).alias("graded_commission"),
+        )
+        .withColumn("extra_cost", F.col("graded_commission") - F.col("flat_commission"))
+        .withColumn("margin_rate", 1 - ratio(F.col("graded_commission"), F.col("total_fees")))
+    )
+
+
 def commission_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commission that the agents of each tier earned each day."""
     return daily_commissions(*read_tables(spark, data_dir, FACT, AGENTS))
@@ -127,3 +154,8 @@ def commission_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 def tier_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed tier for every agent: Gold for the top fifth by volume, Silver for the rest of the top half."""
     return proposed_tiers(*read_tables(spark, data_dir, FACT, AGENTS))
+
+
+def tier_rate_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What it would do to the margin to reward volume with commission rates graded by the proposed tiers."""
+    return cost_of_rates(*read_tables(spark, data_dir, FACT, AGENTS))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.clock import timed_on_its_date
 from tillbook.functions.money import or_zero, ratio, total
 from tillbook.functions.statuses import kyc_or_unregistered, unverified
+from tillbook.operators.crowding import per_key
 from tillbook.operators.lookups import with_customer
 from tillbook.schemas import CUSTOMERS, FACT
 from tillbook.sources.tables import read_table, read_tables
@@ -69,7 +70,7 @@ def moments_over_limit(fact: DataFrame, limit: int = UNVERIFIED_LIMIT) -> DataFr
     entries = """stack(2, transaction_timestamp, 1, transaction_amount, 0, NULL,
                           transaction_timestamp + INTERVAL 1 DAY, 0, NULL, 1, transaction_amount)
                  AS (transaction_timestamp, paid_count, paid, lapsed_count, lapsed)"""
-    day = Window.partitionBy("customer_phone", "day").orderBy("transaction_timestamp")
+    day = per_key("customer_phone", "day").orderBy("transaction_timestamp")
     so_far = day.rowsBetween(Window.unboundedPreceding, 0)
     whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried_count, carried = (
@@ -98,9 +99,7 @@ def limit_crossings(spend: DataFrame, customers: DataFrame, limit: int = UNVERIF
     """When each unverified phone crossed the limit on a batch date, from its ``amount`` per second."""
     day = ["batch_date", "customer_phone"]
     crossings = (
-        spend.groupBy(*day, "transaction_timestamp")
-        .agg(total("amount").alias("amount"))
-        .withColumn("spent", F.sum("amount").over(Window.partitionBy(*day).orderBy("transaction_timestamp")))
+        spend.withColumn("spent", F.sum("amount").over(Window.partitionBy(*day).orderBy("transaction_timestamp")))
         .where(F.col("spent") > limit)
         .groupBy(*day)
         .agg(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.clock import hour_start, whole_seconds
 from tillbook.functions.money import ratio
 from tillbook.functions.statuses import decided, failed, succeeded
+from tillbook.operators.crowding import per_key
 from tillbook.operators.lookups import agent_by_terminal, with_agent, with_area
-from tillbook.plans.landing import attempts, on_batch_date
+from tillbook.plans.landing import attempts, paying, timely
 from tillbook.schemas import AGENTS, GEOGRAPHY, LANDING
 from tillbook.sources.tables import read_table, read_tables
 
@@ -42,8 +43,7 @@ def failure_rates(landing: DataFrame, agents: DataFrame, min_attempts: int = 20,
 def load_by_hour(landing: DataFrame, agents: DataFrame, geography: DataFrame) -> DataFrame:
     """Attempts, failures and active terminals per hour and region, with each day's busiest hour marked."""
     terminal_hours = (
-        attempts(landing)
-        .where(on_batch_date())
+        timely(attempts(landing))
         .groupBy(hour_start(F.col("transaction_timestamp")).alias("hour_start"), "terminal_id")
         .agg(*attempt_counts())
     )
@@ -64,8 +64,7 @@ def outages(landing: DataFrame, min_failures: int = 5) -> DataFrame:
     """
     time = F.col("transaction_timestamp")
     seconds = (
-        decided_attempts(landing)
-        .where(on_batch_date())
+        timely(decided_attempts(landing))
         .groupBy("terminal_id", time.alias("position"))
         .agg(
             F.min(F.when(failed(), time)).alias("started_at"),
@@ -88,12 +87,10 @@ def retries(landing: DataFrame, within_seconds: int = 600) -> DataFrame:
     """
     time = F.col("transaction_timestamp")
     reach = F.when(F.col("succeeded"), time - F.make_dt_interval(secs=F.lit(within_seconds))).otherwise(time)
-    from_now_on = Window.partitionBy(*PAYMENT, "day").orderBy(time.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    from_now_on = per_key(*PAYMENT, "day").orderBy(time.desc()).rowsBetween(Window.unboundedPreceding, 0)
     wait = whole_seconds(time, F.col("next_success"))
     return (
-        decided_attempts(landing)
-        .dropna(subset=["customer_phone", "txn_type_id"])
-        .where((F.col("transaction_amount") > 0) & on_batch_date())
+        timely(paying(decided_attempts(landing.where("custphone != '' AND txntypecode IS NOT NULL"))))
         .groupBy(*PAYMENT, time)
         .agg(F.count_if(failed()).alias("failures"), F.some(succeeded()).alias("succeeded"))
         .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.datediff(time.cast("date"), reach.cast("date")))))
@@ -125,7 +122,8 @@ def mostly_failed(min_attempts: int, percent: int) -> Column:
 
 def _join_runs(pieces: DataFrame, stretch: Column) -> DataFrame:
     """Within each stretch of a terminal, join consecutive pieces up to and including one that recovers."""
-    earlier = Window.partitionBy("terminal_id", "stretch").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("terminal_id", "stretch").orderBy("position")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         pieces.withColumn("stretch", stretch)
         .withColumn("run", F.count("recovered_at").over(earlier))

@@ -69,6 +69,29 @@ def commission_by_past_tier(fact: DataFrame, agent_snapshots: DataFrame, agents:
     )
 
 
+def misstated_verification(fact: DataFrame, customer_snapshots: DataFrame) -> DataFrame:
+    """Monthly business that is booked under another verification status than the copy in force showed.
+
+    Rows without a phone and dates before the first copy cannot be checked and are left out.
+    """
+    phone_days = (
+        fact.where(F.col("customer_phone").isNotNull())
+        .groupBy("transaction_date", "customer_phone", kyc_or_unregistered().alias("booked_status"))
+        .agg(F.count("*").alias("txn_count"), F.sum("transaction_amount").alias("amount"))
+    )
+    return (
+        with_record_as_of(phone_days, customer_snapshots, "customer_phone", "customer_id", "kyc_status")
+        .withColumn("status_in_force", kyc_or_unregistered())
+        .where("snapshot_date IS NOT NULL AND booked_status != status_in_force")
+        .groupBy(transaction_month(), "booked_status", "status_in_force")
+        .agg(
+            F.sum("txn_count").alias("txn_count"),
+            F.count_distinct("customer_phone").alias("customers"),
+            total("amount").alias("total_amount"),
+        )
+    )
+
+
 def versions(snapshots: DataFrame, id_column: str, tracked: Sequence[str]) -> DataFrame:
     """One row per run of consecutive copies in which a record is present and unchanged.
 
@@ -149,6 +172,11 @@ def commission_by_tier_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return commission_by_past_tier(*read_tables(spark, data_dir, FACT, AGENT_SNAPSHOTS, AGENTS))
 
 
+def kyc_status_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much business the limit checks saw under a wrong verification status, for compliance to follow up."""
+    return misstated_verification(*read_tables(spark, data_dir, FACT, CUSTOMER_SNAPSHOTS))
+
+
 def agent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every agent, with the period in which it was valid."""
     history = versions(read_table(spark, data_dir, AGENT_SNAPSHOTS), "agent_id", TRACKED_FOR_AGENTS)

@@ -53,6 +53,16 @@ def on_batch_date() -> Column:
     return days_late() == 0
 
 
+def timely(rows: DataFrame, max_days_late: int = 0) -> DataFrame:
+    """The attempts whose time is readable and lies on their batch's date, or at most some days before."""
+    return _parsed_once(rows, "transaction_timestamp").where(days_late().between(0, max_days_late))
+
+
+def paying(rows: DataFrame) -> DataFrame:
+    """The attempts whose amount is readable and positive."""
+    return _parsed_once(rows, "transaction_amount").where(F.col("transaction_amount") > 0)
+
+
 def with_partition_columns(landing: DataFrame) -> DataFrame:
     """Every attempt with its own date and month, and the token that names its batch's tables."""
     event_date = F.col("transaction_timestamp").cast("date")
@@ -75,7 +85,12 @@ def one_per_transaction(landing: DataFrame) -> DataFrame:
     key = ["batch_date", "txid"]
     identified = attempts(landing.where(succeeded())).dropna(subset=["txid"])
     versions = identified.groupBy(*key, *PAYMENT_VALUES).count()
-    return first_per_key(versions, key, PAYMENT_VALUES, F.sum("count").alias("copies"), F.count("*").alias("versions"))
+    return first_per_key(versions, key, PAYMENT_VALUES, copies=F.sum("count"), versions=F.count("*"))
+
+
+def _parsed_once(rows: DataFrame, name: str) -> DataFrame:
+    """Spark repeats a column's whole expression in every filter on it, unless a generator stands in between."""
+    return rows.withColumn(name, F.explode(F.array(name)))
 
 
 def typed_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,50 +8,31 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.functions.statuses import succeeded
-from tillbook.operators.calendars import distinct_dates, on_dates
+from tillbook.operators.calendars import date_span, distinct_dates, each_date_between, on_dates
+from tillbook.operators.checkpoints import checkpointed
 from tillbook.operators.together import each_together
-from tillbook.plans.landing import attempts, parse_cells
-from tillbook.plans.validation import (
-    DUPLICATE,
-    INVALID,
-    LOADED,
-    NON_FINANCIAL,
-    NOT_SUCCESS,
-    OUTCOMES,
-    clean_transactions,
-    screened,
-)
+from tillbook.plans.landing import attempts
+from tillbook.plans.validation import DUPLICATE, INVALID, LOADED, NON_FINANCIAL, NOT_SUCCESS, OUTCOMES
 from tillbook.schemas import ARCHIVE, FACT, LANDING, TRANSACTION_KEY
-from tillbook.sources.tables import read_tables
+from tillbook.sources.tables import read_table, read_tables
 
 TERMINAL_DAY = ["batch_date", "terminal_id"]
 
 
-def layer_totals(landing: DataFrame, types: DataFrame) -> DataFrame:
-    """Per date and terminal, the landing rows and amounts split by what must become of them.
+def layer_totals(judged: DataFrame) -> DataFrame:
+    """Per date and terminal, the judged landing rows and their amounts split by outcome."""
+    outcome = F.col("outcome")
 
-    All bookable rows are first entered as duplicates; the survivors are then moved over to ``LOADED``.
-    """
-    sums = [F.count("*").alias("rows"), F.sum("transaction_amount").alias("amount")]
-    entered = (
-        screened(parse_cells(landing), types)
-        .fillna(DUPLICATE, ["outcome"])
-        .groupBy("batch_date", F.col("terminalid").alias("terminal_id"), "outcome")
-        .agg(*sums)
-    )
-    moved = f"stack(2, '{DUPLICATE}', -rows, -amount, '{LOADED}', rows, amount) AS (outcome, rows, amount)"
-    survivors = clean_transactions(landing, types).groupBy(*TERMINAL_DAY).agg(*sums).selectExpr(*TERMINAL_DAY, moved)
-    return (
-        entered.unionByName(survivors)
-        .groupBy(*TERMINAL_DAY)
-        .agg(
-            F.sum("rows").alias("landing_rows"),
-            *[F.zeroifnull(F.sum(_of("rows", outcome))).alias(f"{outcome.lower()}_rows") for outcome in OUTCOMES],
-            total("amount").alias("landing_amount"),
-            total(_of("amount", LOADED)).alias("loaded_amount"),
-            total(_of("amount", INVALID, DUPLICATE)).alias("rejected_amount"),
-            total(_of("amount", NOT_SUCCESS, NON_FINANCIAL)).alias("filtered_amount"),
-        )
+    def amount_of(*outcomes: str) -> Column:
+        return total(F.when(outcome.isin(*outcomes), F.col("transaction_amount")))
+
+    return judged.groupBy("batch_date", F.col("terminalid").alias("terminal_id")).agg(
+        F.count("*").alias("landing_rows"),
+        *[F.count_if(outcome == name).alias(f"{name.lower()}_rows") for name in OUTCOMES],
+        total("transaction_amount").alias("landing_amount"),
+        amount_of(LOADED).alias("loaded_amount"),
+        amount_of(INVALID, DUPLICATE).alias("rejected_amount"),
+        amount_of(NOT_SUCCESS, NON_FINANCIAL).alias("filtered_amount"),
     )
 
 
@@ -125,8 +106,34 @@ def match_archive(fact: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
-def _of(measure: str, *outcomes: str) -> Column:
-    return F.when(F.col("outcome").isin(*outcomes), F.col(measure))
+def load_verdicts(fact: DataFrame, days_around: int = 7) -> DataFrame:
+    """Whether each date in the fact table's span looks ``LOST``, ``LOADED_TWICE``, ``THIN`` or ``WHOLE``.
+
+    A date is loaded twice if a third of its rows repeat an id, and thin if it has less than half of
+    ``usual_transactions``, the median of the loaded dates up to ``days_around`` days away.
+    """
+    day, ids = F.col("transaction_date"), F.count_distinct("transaction_id")
+    loaded = checkpointed(
+        fact.groupBy(day).agg(
+            F.count("*").alias("row_count"),
+            ids.alias("transactions"),
+            (F.count("transaction_id") - ids).alias("repeated_rows"),
+        )
+    )
+    calendar = fact.sparkSession.range(1).select(each_date_between(*date_span(loaded, day)).alias("transaction_date"))
+    usual = (
+        loaded.withColumn("transaction_date", F.explode(F.sequence(day - days_around, day + days_around)))
+        .groupBy(day)
+        .agg(F.median("transactions").alias("usual_transactions"))
+    )
+    verdict = (
+        F.when(F.col("row_count") == 0, "LOST")
+        .when(F.col("repeated_rows") * 3 >= F.col("row_count"), "LOADED_TWICE")
+        .when(F.col("transactions") * 2 < F.col("usual_transactions"), "THIN")
+        .otherwise("WHOLE")
+    )
+    dates = calendar.join(loaded, "transaction_date", "left").fillna(0)
+    return dates.join(usual, "transaction_date", "left").withColumn("verdict", verdict)
 
 
 def reconcile_landing_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +144,8 @@ def reconcile_landing_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dates of the fact table are archived row for row, and so are safe to drop."""
     return match_archive(*read_tables(spark, data_dir, FACT, ARCHIVE))
+
+
+def fact_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which dates of the fact table were lost, loaded twice or loaded in part, and so need a backfill or repair."""
+    return load_verdicts(read_table(spark, data_dir, FACT))

@@ -13,6 +13,7 @@ from tillbook.functions.statuses import failed, unverified
 from tillbook.operators.checkpoints import checkpointed
 from tillbook.operators.components import connected_components
 from tillbook.operators.lookups import join_evenly, with_customer
+from tillbook.operators.neighbours import Outlinks
 from tillbook.operators.ordered import with_previous, with_ranks
 from tillbook.plans.customers import UNVERIFIED_LIMIT
 from tillbook.plans.landing import attempts
@@ -20,6 +21,7 @@ from tillbook.schemas import CUSTOMERS, FACT, LANDING
 from tillbook.sources.tables import read_table, read_tables
 
 AT_A_TERMINAL_BY_A_PHONE = "terminal_id IS NOT NULL AND customer_phone IS NOT NULL"
+STEPS_PER_CHECKPOINT = 2
 
 
 def repeated_charges(fact: DataFrame, within_seconds: int = 300) -> DataFrame:
@@ -101,28 +103,26 @@ def spread_risk(fact: DataFrame, steps: int = 10, damping: float = 0.85) -> Data
     """Let each terminal's share of unverified business diffuse through the phones that terminals share.
 
     In a step every phone takes the mean score of its terminals, and every terminal then mixes its own risk
-    with the mean of its phones. Each step is stored, so a lost executor repeats one step and not all.
+    with the mean of its phones. The scores are stored every few steps, so a lost executor repeats only those.
     """
+    terminal, phone = "terminal_id", "customer_phone"
     links = checkpointed(
         fact.where(AT_A_TERMINAL_BY_A_PHONE)
-        .groupBy("terminal_id", "customer_phone")
+        .groupBy(terminal, phone)
         .agg(F.count("*").alias("rows"), F.count_if(unverified()).alias("risky"))
     )
-    own = [F.count("*").alias("phones"), ratio(F.sum("risky"), F.sum("rows")).alias("own_risk")]
-    scores = links.groupBy("terminal_id").agg(*own).withColumn("network_risk", F.col("own_risk"))
-    for _ in range(steps):
-        phones = (
-            join_evenly(links, scores, ["terminal_id"])
-            .groupBy("customer_phone")
-            .agg(F.avg("network_risk").alias("phone_risk"))
-        )
-        scores = checkpointed(
-            join_evenly(links, phones, ["customer_phone"])
-            .groupBy("terminal_id")
-            .agg(*own, F.avg("phone_risk").alias("network_risk"))
-            .withColumn("network_risk", (1 - damping) * F.col("own_risk") + damping * F.col("network_risk"))
-        )
-    return scores
+    own_risk = ratio(F.sum("risky"), F.sum("rows"))
+    terminals = checkpointed(links.groupBy(terminal).agg(F.count("*").alias("phones"), own_risk.alias("own_risk")))
+    mixed = (1 - damping) * F.max("own_risk") + damping * F.avg("score")
+    scores = terminals.select(terminal, F.col("own_risk").alias("score"))
+    with Outlinks(links, terminal, phone) as to_phones, Outlinks(links, phone, terminal) as to_terminals:
+        for step in range(1, steps + 1):
+            phone_scores = to_phones.send(scores).groupBy(phone).agg(F.avg("score").alias("score"))
+            heard = to_terminals.send(phone_scores).unionByName(terminals, allowMissingColumns=True)
+            scores = heard.groupBy(terminal).agg(mixed.alias("score"))
+            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
+                scores = checkpointed(scores)
+    return terminals.join(scores, terminal).withColumnRenamed("score", "network_risk")
 
 
 def double_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import transaction_month
 from tillbook.functions.money import or_zero, ratio, total
+from tillbook.operators.crowding import per_key
 from tillbook.operators.lookups import agent_by_terminal
 from tillbook.operators.ordered import running_totals, with_ranks
 from tillbook.schemas import AGENTS, FACT
 from tillbook.sources.tables import read_table, read_tables
 
-STATEMENT_ORDER = ["transaction_date", "transaction_timestamp", "transaction_id", "transaction_amount", "agent_commission"]
+STATEMENT_ORDER = [
+    "transaction_date",
+    "transaction_timestamp",
+    "transaction_id",
+    "transaction_amount",
+    "agent_commission",
+]
 
 
 def terminal_totals(fact: DataFrame) -> DataFrame:
@@ -43,7 +50,7 @@ def daily_ranks(fact: DataFrame) -> DataFrame:
     """All terminals ranked each day by amount and by fees, with the places gained since the day before."""
     totals = _at_terminals(fact).groupBy("transaction_date", "terminal_id").agg(*_amount_and_fees())
     ranked = with_ranks(totals, ["transaction_date"], {"amount_rank": "total_amount", "fee_rank": "total_fees"})
-    by_date = Window.partitionBy("terminal_id").orderBy("transaction_date")
+    by_date = per_key("terminal_id").orderBy("transaction_date")
     traded_yesterday = F.datediff("transaction_date", F.lag("transaction_date").over(by_date)) == 1
     gain = F.lag("amount_rank").over(by_date) - F.col("amount_rank")
     return ranked.withColumn("rank_gain", F.when(traded_yesterday, gain))
@@ -51,7 +58,8 @@ def daily_ranks(fact: DataFrame) -> DataFrame:
 
 def monthly_leaders(fact: DataFrame, agents: DataFrame, places: int = 10) -> DataFrame:
     """Each month's terminals with the most fees. Spark keeps only each task's leaders before it shuffles."""
-    by_fees = Window.partitionBy("transaction_month").orderBy(F.desc("total_fees"), F.desc("total_amount"), "terminal_id")
+    order = [F.desc("total_fees"), F.desc("total_amount"), F.asc("terminal_id")]
+    by_fees = Window.partitionBy("transaction_month").orderBy(*order)
     agent = ["agent_name", "tier_level"]
     figures = ["txn_count", "total_amount", "total_fees"]
     return (
@@ -71,7 +79,8 @@ def statement_lines(fact: DataFrame) -> DataFrame:
         _at_terminals(fact).select("terminal_id", *STATEMENT_ORDER),
         ["terminal_id"],
         [F.asc_nulls_last(name) for name in STATEMENT_ORDER],
-        {"line_no": F.lit(1), "earned": F.zeroifnull("agent_commission")},
+        line_no=F.lit(1),
+        earned=F.zeroifnull("agent_commission"),
     )
     return lines.select("terminal_id", "line_no", *STATEMENT_ORDER, or_zero("earned", 4).alias("running_commission"))
 

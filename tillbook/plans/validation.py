@@ -17,7 +17,9 @@ from tillbook.plans.landing import (
     days_late,
     on_batch_date,
     parse_cells,
+    paying,
     staged_rows,
+    timely,
     typed_values,
 )
 from tillbook.schemas import LANDING, REJECTS, TRANSACTION_TYPES
@@ -102,27 +104,22 @@ def accepted(judged: DataFrame) -> DataFrame:
 def sound_payments(landing: DataFrame, types: DataFrame) -> DataFrame:
     """Successful, financial attempts with an id, a terminal, a phone and a positive amount."""
     financial = code_list(types).where("is_financial").select("txn_type_id")
-    return (
-        attempts(landing.where(succeeded()))
-        .dropna(subset=["txid", "terminal_id", "customer_phone"])
-        .where(F.col("transaction_amount") > 0)
-        .join(financial, "txn_type_id", "left_semi")
-    )
+    identified = landing.where(succeeded()).where("txid != '' AND terminalid != '' AND custphone != ''")
+    return paying(attempts(identified)).join(financial, "txn_type_id", "left_semi")
 
 
 def clean_transactions(landing: DataFrame, types: DataFrame) -> DataFrame:
-    """The same rows as ``accepted``, found with a single shuffle where the rejects are not needed."""
-    return first_per_key(sound_payments(landing, types).where(on_batch_date()), ["batch_date", "txid"], PAYMENT_VALUES)
+    """The same rows as ``accepted``, found with a narrower shuffle where the rejects are not needed."""
+    return first_per_key(timely(sound_payments(landing, types)), ["batch_date", "txid"], PAYMENT_VALUES)
 
 
 def late_transactions(landing: DataFrame, types: DataFrame, max_days_late: int = 7) -> DataFrame:
     """Sound payments that came in a later batch and not in their own, under their own ``transaction_date``."""
-    recent = sound_payments(landing, types).withColumn("days_late", days_late())
-    recent = recent.where(F.col("days_late").between(0, max_days_late))
-    dated = recent.withColumn("transaction_date", F.col("transaction_timestamp").cast("date"))
-    only_late = (F.min("days_late") > 0).alias("only_late")
-    first = first_per_key(dated, ["transaction_date", "txid"], [*PAYMENT_VALUES, "days_late"], only_late)
-    return first.where("only_late").drop("only_late")
+    recent = timely(sound_payments(landing, types), max_days_late).withColumns(
+        {"days_late": days_late(), "transaction_date": F.col("transaction_timestamp").cast("date")}
+    )
+    key, order = ["transaction_date", "txid"], [*PAYMENT_VALUES, "days_late"]
+    return first_per_key(recent, key, order, only_late=F.min("days_late") > 0).where("only_late").drop("only_late")
 
 
 def rejects_by_reason(landing: DataFrame, types: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from dataclasses import dataclass, field
 class Table:
     """A table's columns with their Spark SQL types, and how its files are laid out.
 
-    The first partition column is always a date. Each file is sorted by ``cluster_by``.
+    The first partition column is always a date. Each file is sorted by ``cluster_by``. A summary has only a
+    few rows per date however busy the network is, and gets one file for each.
     """
 
     name: str
@@ -15,6 +16,12 @@ class Table:
     columns: dict[str, str] = field(repr=False)
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    is_summary: bool = False
+
+    @property
+    def folder(self) -> str:
+        """The table's file or folder within a data folder."""
+        return f"{self.name}.parquet"
 
     @property
     def ddl(self) -> str:
@@ -222,4 +229,7 @@ EXECUTION_LOGS = Table(
     },
 )
 
+# What a data folder holds.
+CORE_TABLES = (LANDING, LANDING_LINES, FACT, ARCHIVE, *DIMENSIONS, AGENT_SNAPSHOTS, CUSTOMER_SNAPSHOTS, EXECUTION_LOGS)
+
 DETAILS_VIEW, ALL_TIME_VIEW = "transaction_details", "fact_all_time"

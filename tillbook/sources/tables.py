@@ -5,12 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.schemas import Table
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table)).select(*table.columns)
+    path = f"{str(data_dir).rstrip('/')}/{table.folder}"
+    return spark.read.schema(table.ddl).parquet(path).select(*table.columns)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

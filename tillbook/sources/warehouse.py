@@ -1,25 +1,27 @@
 """The warehouse: a catalog database of Parquet tables, and the folder that holds them and the gateways' files.
 
 A ``Warehouse`` is the handle of a job that writes, and one job writes a table at a time. Readers query the
-tables and views by name.
+tables and views by name, or take the warehouse's folder as their data folder.
 """
 
-import uuid
 from collections.abc import Sequence
 from datetime import date
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.dictionary import MEANINGS
+from tillbook.functions.clock import time_token
 from tillbook.operators.calendars import date_literal, distinct_dates, on_dates, rows_per_date
-from tillbook.operators.checkpoints import scratch_folder
-from tillbook.operators.together import each_together
 from tillbook.schemas import Table
 from tillbook.sources.storage import Storage
-from tillbook.sources.tables import read_table, table_path
 
+# How Spark names the partition of the rows without a date.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+RETIRED_FOLDER = "retired"
+
+Dates = Sequence[date | None]
 
 
 class Warehouse:
@@ -30,83 +32,89 @@ class Warehouse:
             raise ValueError(f"{database!r} is not a plain database name.")
         self.spark, self.database = spark, database
         self.files = Storage(spark, root)
-        self._known: set[str] = set()
-        self._creating = Lock()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(self.files.root)}")
+        self._registered: set[str] = set()
+        self._registering = Lock()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.files.root)}")
         home = Storage(spark, spark.catalog.getDatabase(database).locationUri).root
         if home != self.files.root:
             raise ValueError(f"The database {database} belongs to the warehouse at {home}.")
 
     def name(self, table: Table) -> str:
         """The table's name in the catalog, once it exists and any interrupted rewrite is finished."""
-        with self._creating:
-            if table.name not in self._known:
+        with self._registering:
+            if table.name not in self._registered:
                 self._register(table)
-                self._known.add(table.name)
+                self._registered.add(table.name)
         if self.files.exists(f"{_journal(table)}/_PENDING"):
             self._apply_journal(table)
         return self._qualified(table)
 
-    def read(self, table: Table, dates: Sequence[date | None] | None = None) -> DataFrame:
+    def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """The table as it is now, or just the partitions of some dates."""
-        name = self.name(table)
-        self.spark.catalog.refreshTable(name)
-        rows = self.spark.table(name)
+        rows = self._scan(table)
         return rows if dates is None else rows.where(on_dates(table.date_column, dates))
 
     def dates(self, table: Table, batch_id: int | None = None) -> list[date | None]:
         """The dates that the table has partitions for, or that one batch of a ledger has, from the catalog."""
         batch = "" if batch_id is None else f"PARTITION (batch_id = {batch_id})"
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {batch}").collect()
-        values = sorted({row[0].split("/")[0].partition("=")[2] for row in partitions})
-        return [None if value == NULL_PARTITION else date.fromisoformat(value) for value in values]
+        return [_date_of(folder) for folder in sorted({row.partition.split("/")[0] for row in partitions})]
 
     def row_counts(self, table: Table, dates: Sequence[date]) -> dict[date, int]:
         """How many rows can be read for each of the dates."""
         return dict.fromkeys(dates, 0) | rows_per_date(self.read(table, dates), table.date_column)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self._prepare_write(table)
-        self._insert(table, rows, overwrite=False)
+    def append(self, table: Table, rows: DataFrame, regroup: bool = True) -> None:
+        """Add rows. Those that come straight from files of one date each need no shuffle to ``regroup`` them."""
+        self._writable(table)
+        self._insert(table, rows, overwrite=False, regroup=regroup)
 
-    def replace(self, table: Table, rows: DataFrame, dates: Sequence[date | None] = ()) -> None:
+    def replace(self, table: Table, rows: DataFrame, dates: Dates = (), regroup: bool = True) -> None:
         """Replace the partitions that ``rows`` fall into, or the whole of an unpartitioned table.
 
         Those of ``dates`` that get no rows are left empty. The rows must not come from the table itself,
         so that repeating the call makes up for a stop midway; ``rewrite`` is for those that do.
         """
-        self._prepare_write(table)
+        self._writable(table)
         emptied = self._left_without_rows(table, rows, dates)
-        self._insert(table, rows, overwrite=True)
+        self._insert(table, rows, overwrite=True, regroup=regroup)
         self._replace_with_nothing(table, emptied)
 
-    def rewrite(self, table: Table, rows: DataFrame, dates: Sequence[date | None] = ()) -> DataFrame:
+    def rewrite(self, table: Table, rows: DataFrame, dates: Dates = ()) -> DataFrame:
         """``replace`` for rows that are computed from the table's own.
 
         An overwrite that stops while it commits can leave a partition with neither its old nor its new
-        files. So the rows go to a journal first, from which the next use of the table finishes the work.
-        Returns them as journalled, with any extra columns; they last until the table's next rewrite.
+        files. So the change goes to a journal first, from which the next use of the table finishes the work.
+        Returns the rows as journalled, with any extra columns; they last until the table's next rewrite.
         """
-        self._prepare_write(table)
-        journal = self.files.uri(_journal(table))
-        rows.write.mode("overwrite").parquet(journal)
-        journalled = self.spark.read.schema(rows.schema).parquet(journal)
-        self.files.make_folder(f"{_journal(table)}/_PENDING")
+        self._writable(table)
+        journal = _journal(table)
+        rows.write.mode("overwrite").parquet(self.files.uri(journal))
+        journalled = self.spark.read.schema(rows.schema).parquet(self.files.uri(journal))
+        for day in self._left_without_rows(table, journalled, dates):
+            self.files.make_folder(f"{journal}/_EMPTIED/{_folder_of(table, day)}")
+        self.files.make_folder(f"{journal}/_PENDING")
         self._apply_journal(table)
-        self._replace_with_nothing(table, self._left_without_rows(table, journalled, dates))
         return journalled
 
     def add_dates(self, table: Table, dates: Sequence[date]) -> None:
         """Register partitions ahead of an append, so that no file it commits can stay unseen after a stop."""
         if dates:
             partitions = " ".join(_partition(table, day) for day in dates)
-            self.spark.sql(f"ALTER TABLE {self._prepare_write(table)} ADD IF NOT EXISTS {partitions}")
+            self.spark.sql(f"ALTER TABLE {self._writable(table)} ADD IF NOT EXISTS {partitions}")
+
+    def drop_dates(self, table: Table, dates: Dates) -> None:
+        """Drop partitions with their data.
 
-    def drop_dates(self, table: Table, dates: Sequence[date | None]) -> None:
-        """Drop partitions. The catalog deletes a managed table's files and leaves an external table's."""
+        The catalog deletes the files of a table that it manages. An external table's files belong to the
+        warehouse's owner and are kept under ``retired/``, where no reader takes them for part of the table.
+        """
+        name, retired = self._writable(table), f"{RETIRED_FOLDER}/{time_token()}"
+        for folder in (f"{table.folder}/{_folder_of(table, day)}" for day in dates):
+            if self.files.exists(folder):
+                self.files.move(folder, f"{retired}/{folder}")
         if dates:
-            partitions = ", ".join(_partition(table, day) for day in dates)
-            self.spark.sql(f"ALTER TABLE {self._prepare_write(table)} DROP IF EXISTS {partitions}")
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(_partition(table, day) for day in dates)}")
 
     def create_view(self, view: str, query: str, **tables: Table) -> DataFrame:
         """Create or replace a view; the ``{placeholders}`` in its query stand for ``tables``."""
@@ -119,15 +127,20 @@ class Warehouse:
     def _qualified(self, table: Table) -> str:
         return f"{self.database}.{table.name}"
 
-    def _prepare_write(self, table: Table) -> str:
+    def _scan(self, table: Table) -> DataFrame:
+        name = self.name(table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
+    def _writable(self, table: Table) -> str:
         return self.name(table)
 
     def _register(self, table: Table) -> None:
         name = self._qualified(table)
         if not self.spark.catalog.tableExists(name):
-            location = table_path(self.files.root, table)
-            self.files.make_folder(location.removeprefix(f"{self.files.root}/"))
-            self.spark.sql(f"{create_statement(table, self.database)} LOCATION {_text(location)}")
+            self.files.make_folder(table.folder)
+            location = sql_text(self.files.uri(table.folder))
+            self.spark.sql(f"{create_statement(table, self.database)} LOCATION {location}")
             if table.partition_by:
                 self.spark.catalog.recoverPartitions(name)
         elif table.partition_by:
@@ -135,9 +148,13 @@ class Warehouse:
             if "'partitionoverwritemode' = 'dynamic'" not in definition.lower():
                 raise ValueError(f"{name} lacks partitionOverwriteMode=dynamic; loading a date would erase the rest.")
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool, regroup: bool = True) -> None:
         """Rebalancing gathers a small date into one file and spreads a large one over many tasks."""
-        rows = rows.select(*table.stored_order).hint("rebalance", *table.partition_by)
+        rows = rows.select(*table.stored_order)
+        if table.is_summary:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, F.unix_date(table.date_column))
+        elif regroup:
+            rows = rows.hint("rebalance", *table.partition_by)
         if table.cluster_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.cluster_by)
         rows.write.insertInto(self._qualified(table), overwrite)
@@ -145,65 +162,37 @@ class Warehouse:
     def _apply_journal(self, table: Table) -> None:
         journal = _journal(table)
         self._insert(table, self.spark.read.schema(table.ddl).parquet(self.files.uri(journal)), overwrite=True)
+        self._replace_with_nothing(table, [_date_of(folder) for folder in self.files.glob(f"{journal}/_EMPTIED/*")])
         self.files.move(f"{journal}/_PENDING", f"{journal}/_APPLIED")
 
-    def _left_without_rows(self, table: Table, rows: DataFrame, dates: Sequence[date | None]) -> list[date | None]:
+    def _left_without_rows(self, table: Table, rows: DataFrame, dates: Dates) -> Dates:
         stored = set(dates).intersection(self.dates(table)) if dates else set()
         return list(stored.difference(distinct_dates(rows, table.date_column))) if stored else []
 
-    def _replace_with_nothing(self, table: Table, dates: Sequence[date | None]) -> None:
+    def _replace_with_nothing(self, table: Table, dates: Dates) -> None:
         nulls = ", ".join(["NULL"] * (len(table.columns) - 1))
         for day in dates:
             target = f"{self._qualified(table)} {_partition(table, day)}"
             self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
 
 
-class Sandbox(Warehouse):
-    """A new warehouse in the shared checkpoint folder, for running a job without changing a data folder.
-
-    ``borrowed`` tables are read where they lie and cannot be written; ``copied`` ones start as copies. All
-    others start empty. The sandbox's own tables are managed, since this run made every file in them.
-    """
-
-    def __init__(
-        self, spark: SparkSession, data_dir: str, borrowed: Sequence[Table] = (), copied: Sequence[Table] = ()
-    ):
-        super().__init__(spark, scratch_folder(spark, "sandbox"), f"tillbook_sandbox_{uuid.uuid4().hex}")
-        self._data = Storage(spark, data_dir)
-        self._borrowed = set(borrowed)
-        each_together(spark, lambda table: self.append(table, read_table(spark, data_dir, table)), copied)
-
-    def dates(self, table: Table, batch_id: int | None = None) -> list[date | None]:
-        if table in self._borrowed:
-            return distinct_dates(self.read(table), table.date_column)
-        return super().dates(table, batch_id)
-
-    def _prepare_write(self, table: Table) -> str:
-        if table in self._borrowed:
-            raise PermissionError(f"{table.name} is borrowed from {self._data.root} and cannot be written.")
-        return super()._prepare_write(table)
-
-    def _register(self, table: Table) -> None:
-        if table in self._borrowed:
-            location = _text(table_path(self._data.root, table))
-            self.spark.sql(f"CREATE TABLE {self._qualified(table)} ({table.ddl}) USING parquet LOCATION {location}")
-        else:
-            self.spark.sql(create_statement(table, self.database))
-
-
 def create_statement(table: Table, database: str) -> str:
     """The DDL of a table, with its descriptions. Run as it is, it creates a managed table."""
     columns = ",\n".join(
-        f"  `{name}` {kind}" + (f" COMMENT {_text(MEANINGS[name].description)}" if name in MEANINGS else "")
+        f"  `{name}` {kind}" + (f" COMMENT {sql_text(MEANINGS[name].description)}" if name in MEANINGS else "")
         for name, kind in table.columns.items()
     )
     layout = f"PARTITIONED BY ({', '.join(table.partition_by)}) OPTIONS (partitionOverwriteMode 'dynamic')\n"
     return (
         f"CREATE TABLE {database}.{table.name} (\n{columns}\n) USING parquet\n"
-        f"{layout if table.partition_by else ''}COMMENT {_text(table.description)}"
+        f"{layout if table.partition_by else ''}COMMENT {sql_text(table.description)}"
     )
 
 
+def sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _journal(table: Table) -> str:
     return f"journal/{table.name}"
 
@@ -212,5 +201,10 @@ def _partition(table: Table, day: date | None) -> str:
     return f"PARTITION ({table.date_column} = {date_literal(day)})"
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _folder_of(table: Table, day: date | None) -> str:
+    return f"{table.date_column}={day or NULL_PARTITION}"
+
+
+def _date_of(folder: str) -> date | None:
+    value = folder.rpartition("=")[2]
+    return None if value == NULL_PARTITION else date.fromisoformat(value)

@@ -1,22 +1,24 @@
 """Loading landing files as they arrive, instead of once a day."""
 
+import math
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.jobs.daily_load import book
 from tillbook.jobs.landing_files import restore_files
-from tillbook.operators.checkpoints import cached
 from tillbook.operators.together import together
 from tillbook.plans.landing import staged_rows
 from tillbook.schemas import DIMENSIONS, FACT, LANDING, QUARANTINE
 from tillbook.sources import landing_files
 from tillbook.sources.landing_files import ARCHIVAL_FOLDER, INSPECTED_COLUMNS, LANDING_FOLDER, list_files
 from tillbook.sources.tables import read_table
-from tillbook.sources.warehouse import Sandbox, Warehouse
-from tillbook.streaming.replay import DELIVERIES
+from tillbook.sources.sandbox import Sandbox
+from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.sinks import catch_up, each_batch, enter, ledger
 
-RECEIVED = ledger("received_records", "The records of the files that the stream picked up.", INSPECTED_COLUMNS, "batch_date")
+RECEIVED = ledger("received_records", "The records that the stream picked up.", INSPECTED_COLUMNS, "batch_date")
 
 
 def keep_fact_current(warehouse: Warehouse, **reading) -> DataStreamWriter:
@@ -27,8 +29,8 @@ def keep_fact_current(warehouse: Warehouse, **reading) -> DataStreamWriter:
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as records:
-            dates = enter(warehouse, RECEIVED, landing_files.inspect_records(records), batch_id)
+        files = landing_files.describe_files(landing_files.as_lines(batch))
+        dates = enter(warehouse, RECEIVED, landing_files.inspect_records(batch, files), batch_id, regroup=False)
         received = warehouse.read(RECEIVED, dates)
         together(
             warehouse.spark,
@@ -51,13 +53,13 @@ def ingest_arrivals(warehouse: Warehouse, **reading) -> None:
         landing_files.archive_files(warehouse.files, arrived.keys() - seen_before.keys())
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """The fact table that the stream builds when the landing files come in mixed order, with restarts."""
+def stream_file_ingest(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """The fact table that the stream builds when the landing files come newest first, with restarts between."""
     warehouse = Sandbox(spark, data_dir, borrowed=DIMENSIONS)
     files = warehouse.files
     restore_files(files, read_table(spark, data_dir, LANDING), "outbox")
-    names = list(list_files(files, "outbox"))
-    for turn in reversed(range(deliveries)):
-        files.for_each(lambda name: files.move(f"outbox/{name}", f"{LANDING_FOLDER}/{name}"), names[turn::deliveries])
+    names = sorted(list_files(files, "outbox"), reverse=True)
+    for delivery in batched(names, math.ceil(len(names) / deliveries) or 1):
+        files.for_each(lambda name: files.move(f"outbox/{name}", f"{LANDING_FOLDER}/{name}"), delivery)
         ingest_arrivals(warehouse, multi_line=True)
     return warehouse.read(FACT)

@@ -4,6 +4,8 @@ Each takes a stream of landing rows. A row's time is checked against its batch d
 so that one dated years ahead cannot advance a watermark and push good rows out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,13 +13,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillbook.functions.clock import as_event_time, hour_start
 from tillbook.functions.money import total
 from tillbook.functions.statuses import succeeded
+from tillbook.operators.checkpoints import checkpointed
 from tillbook.operators.lookups import code_list, with_agent, with_area
 from tillbook.plans.customers import UNVERIFIED_LIMIT, limit_crossings
-from tillbook.plans.landing import attempts, days_late
+from tillbook.plans.landing import attempts, paying, timely
 from tillbook.plans.liquidity import cash_rollups, cash_totals
 from tillbook.schemas import AGENTS, CUSTOMERS, GEOGRAPHY, LANDING, PAYMENT_COLUMNS, TRANSACTION_TYPES, Table
 from tillbook.sources.tables import keys_first, read_table
-from tillbook.sources.warehouse import Sandbox, Warehouse
+from tillbook.sources.sandbox import Sandbox
+from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.replay import replay_landing
 from tillbook.streaming.sinks import each_batch, enter, ledger
 
@@ -32,6 +36,7 @@ HOURLY_CASH = Table(
     {"hour_start": "timestamp_ntz", "state": "string", "txn_count": "bigint"}
     | {"cash_out": "decimal(38,2)", "cash_in": "decimal(38,2)", "event_date": "date"},
     partition_by=("event_date",),
+    is_summary=True,
 )
 CASH_LEDGER = ledger("hourly_cash_ledger", "Each batch's part of the hourly cash.", HOURLY_CASH.columns, "event_date")
 
@@ -50,20 +55,21 @@ SPEND_LEDGER = ledger(
 )
 
 
-def keep_unique_payments(warehouse: Warehouse, landing: DataFrame, max_days_late: int = MAX_DAYS_LATE):
+def keep_unique_payments(
+    warehouse: Warehouse, landing: DataFrame, max_days_late: int = MAX_DAYS_LATE
+) -> DataStreamWriter:
     """Append each payment the first time it is seen. Batches must come in the order of their dates.
 
     A payment is remembered only while a re-send could still be accepted: its lateness plus the batch's day.
     """
     unique = (
-        _timely_payments(landing, max_days_late)
-        .dropna(subset=["txid"])
+        timely(_payments(landing.where("txid != ''")), max_days_late)
         .select(*SAME_PAYMENT, as_event_time(F.col("transaction_timestamp")).alias("event_time"))
         .withWatermark("event_time", f"{max_days_late + 1} days")
         .dropDuplicates()
         .withColumn("event_date", F.col("transaction_timestamp").cast("date"))
     )
-    return each_batch(warehouse, UNIQUE_PAYMENTS, unique, lambda rows, batch_id: enter(warehouse, UNIQUE_PAYMENTS, rows, batch_id))
+    return each_batch(warehouse, UNIQUE_PAYMENTS, unique, partial(enter, warehouse, UNIQUE_PAYMENTS))
 
 
 def keep_hourly_cash(warehouse: Warehouse, landing: DataFrame, max_days_late: int = MAX_DAYS_LATE) -> DataStreamWriter:
@@ -75,13 +81,15 @@ def keep_hourly_cash(warehouse: Warehouse, landing: DataFrame, max_days_late: in
     def write(batch: DataFrame, batch_id: int) -> None:
         financial = code_list(warehouse.read(TRANSACTION_TYPES)).where("is_financial")
         terminal_hours = batch.join(financial, "txn_type_id").groupBy("hour_start", "terminal_id").agg(*cash_totals())
-        placed = with_area(with_agent(terminal_hours, warehouse.read(AGENTS), "geo_id"), warehouse.read(GEOGRAPHY), "state")
+        with_geo_id = with_agent(terminal_hours, warehouse.read(AGENTS), "geo_id")
+        placed = with_area(with_geo_id, warehouse.read(GEOGRAPHY), "state")
         dates = enter(warehouse, CASH_LEDGER, _per_hour_and_state(placed), batch_id)
         warehouse.replace(HOURLY_CASH, _per_hour_and_state(warehouse.read(CASH_LEDGER, dates)))
 
-    payments = _timely_payments(landing, max_days_late).where("transaction_amount > 0")
     hour = hour_start(F.col("transaction_timestamp")).alias("hour_start")
-    return each_batch(warehouse, HOURLY_CASH, payments.select(hour, "terminal_id", "txn_type_id", "transaction_amount"), write)
+    payments = timely(paying(_payments(landing)), max_days_late)
+    hourly = payments.select(hour, "terminal_id", "txn_type_id", "transaction_amount")
+    return each_batch(warehouse, HOURLY_CASH, hourly, write)
 
 
 def keep_limit_alerts(warehouse: Warehouse, landing: DataFrame, limit: int = UNVERIFIED_LIMIT) -> DataStreamWriter:
@@ -89,24 +97,25 @@ def keep_limit_alerts(warehouse: Warehouse, landing: DataFrame, limit: int = UNV
 
     A row that arrives out of order can move the moment of crossing, so the amounts are kept per second.
     """
+    moment = ["batch_date", "customer_phone", "transaction_timestamp"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spend = batch.groupBy(*moment).agg(total("transaction_amount").alias("amount"))
         dates = enter(warehouse, SPEND_LEDGER, spend, batch_id)
         alerts = limit_crossings(warehouse.read(SPEND_LEDGER, dates), warehouse.read(CUSTOMERS), limit)
-        warehouse.replace(LIMIT_ALERTS, alerts, dates)
+        warehouse.replace(LIMIT_ALERTS, checkpointed(alerts), dates)
 
-    moment = ["batch_date", "customer_phone", "transaction_timestamp"]
-    payments = _timely_payments(landing, 0).where("customer_phone IS NOT NULL AND transaction_amount > 0")
+    payments = timely(paying(_payments(landing.where("custphone != ''"))))
     return each_batch(warehouse, LIMIT_ALERTS, payments.select(*moment, "transaction_amount"), write)
 
 
-def _timely_payments(landing: DataFrame, max_days_late: int) -> DataFrame:
-    return attempts(landing.where(succeeded())).where(days_late().between(0, max_days_late))
+def _payments(landing: DataFrame) -> DataFrame:
+    return attempts(landing.where(succeeded()))
 
 
 def _per_hour_and_state(cash: DataFrame) -> DataFrame:
-    return cash.groupBy("hour_start", "state").agg(*cash_rollups(), F.col("hour_start").cast("date").alias("event_date"))
+    totals = cash.groupBy("hour_start", "state").agg(*cash_rollups())
+    return totals.withColumn("event_date", F.col("hour_start").cast("date"))
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

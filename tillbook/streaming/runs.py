@@ -9,7 +9,8 @@ from tillbook.operators.checkpoints import checkpointed
 from tillbook.plans.runs import run_statuses, task_progress
 from tillbook.schemas import EXECUTION_LOGS, Table
 from tillbook.sources.tables import keys_first, read_table
-from tillbook.sources.warehouse import Sandbox, Warehouse
+from tillbook.sources.sandbox import Sandbox
+from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.replay import DELIVERIES, replay
 from tillbook.streaming.sinks import each_batch
 

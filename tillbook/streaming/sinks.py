@@ -1,25 +1,21 @@
 """Writing micro-batches to the warehouse so that a batch that runs twice counts once."""
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.schemas import Table
-from tillbook.sources.warehouse import Warehouse
-
-
-def writer_for(warehouse: Warehouse, table: Table, stream: DataFrame) -> DataStreamWriter:
-    """A writer whose checkpoint lies in the warehouse, so that it and its table stay together."""
-    return stream.writeStream.option("checkpointLocation", warehouse.files.uri(f"streams/{table.name}"))
+from tillbook.sources.warehouse import Dates, Warehouse
 
 
 def each_batch(
     warehouse: Warehouse, table: Table, stream: DataFrame, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    return writer_for(warehouse, table, stream).foreachBatch(write)
+    """A writer whose checkpoint lies in the warehouse, so that it and its table stay together."""
+    checkpoint = warehouse.files.uri(f"streams/{table.name}")
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
 
 def ledger(name: str, description: str, columns: dict[str, str], date_column: str) -> Table:
@@ -27,9 +23,9 @@ def ledger(name: str, description: str, columns: dict[str, str], date_column: st
     return Table(name, description, columns | {date_column: "date", "batch_id": "bigint"}, (date_column, "batch_id"))
 
 
-def enter(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> list[date | None]:
+def enter(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int, regroup: bool = True) -> Dates:
     """Write a batch's rows to a ledger, in place of any earlier try, and return the dates they fall on."""
-    warehouse.replace(table, rows.withColumn("batch_id", F.lit(batch_id)))
+    warehouse.replace(table, rows.withColumn("batch_id", F.lit(batch_id)), regroup=regroup)
     return warehouse.dates(table, batch_id=batch_id)
 
 

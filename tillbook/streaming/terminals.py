@@ -10,10 +10,11 @@ from tillbook.functions.clock import as_event_time, epoch_seconds, from_event_ti
 from tillbook.operators.calendars import date_span, distinct_dates
 from tillbook.operators.checkpoints import checkpointed
 from tillbook.plans.failures import attempt_counts, decided_attempts, mostly_failed
-from tillbook.plans.landing import attempts, on_batch_date
+from tillbook.plans.landing import attempts, timely
 from tillbook.schemas import LANDING, Table
 from tillbook.sources.tables import read_table
-from tillbook.sources.warehouse import Sandbox, Warehouse
+from tillbook.sources.sandbox import Sandbox
+from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.replay import replay_landing
 from tillbook.streaming.sinks import each_batch
 
@@ -44,17 +45,17 @@ def keep_failure_alerts(
     Batches must come in the order of their dates; within a date, rows may come in any order.
     """
     key = ["terminal_id", "period_start"]
+    may_have_alerted = (F.col("attempts") >= min_attempts) & (F.col("failures") * 100 >= min_attempts * percent)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        changed = checkpointed(batch)
+        changed = checkpointed(batch.where(may_have_alerted))
         if dates := distinct_dates(changed, "event_date"):
             standing = warehouse.read(FAILURE_ALERTS, dates).join(changed, key, "left_anti")
             raised = changed.where(mostly_failed(min_attempts, percent))
             warehouse.rewrite(FAILURE_ALERTS, standing.unionByName(raised), dates)
 
     periods = (
-        decided_attempts(landing)
-        .where(on_batch_date())
+        timely(decided_attempts(landing))
         .withColumn("event_time", as_event_time(F.col("transaction_timestamp")))
         .withWatermark("event_time", "1 day")
         .groupBy("terminal_id", F.window("event_time", "30 minutes", "10 minutes"))
@@ -90,8 +91,8 @@ def keep_sessions(warehouse: Warehouse, landing: DataFrame, gap_seconds: int = 9
             stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "event_date": F.col("session_end").cast("date")}
             warehouse.rewrite(SESSIONS, sessions.withColumns(stamps), dates)
 
-    timely = attempts(landing.where("terminalid != ''")).where(on_batch_date())
-    return each_batch(warehouse, SESSIONS, timely.select("terminal_id", time, "status"), write)
+    at_terminals = timely(attempts(landing.where("terminalid != ''")))
+    return each_batch(warehouse, SESSIONS, at_terminals.select("terminal_id", time, "status"), write)
 
 
 def join_spells(spells: DataFrame, gap_seconds: int) -> DataFrame:
