@@ -39,10 +39,16 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def ask(data_dir: Path | str, statement: str) -> list[tuple]:
+    """The rows that DuckDB gives for a statement over the tables of a data folder."""
+    with duckdb_on(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def assert_matches_sql(query: Query, result: DataFrame, data_dir: Path | str) -> None:
     with duckdb_on(data_dir) as connection:
         expected = connection.sql(statement_for(query))
-        assert result.columns == expected.columns
+        assert result.columns == expected.columns, f"found {result.columns}, expected {expected.columns}"
         assert_same_rows(rows_of(result), expected.fetchall())
 
 

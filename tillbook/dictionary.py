@@ -21,6 +21,11 @@ MEANINGS = {
     "status": Meaning("Outcome of the attempt; only SUCCESS is booked.", CATEGORY),
     "source_file": Meaning("File that delivered the row.", LOAD),
     "batch_date": Meaning("Logical date of the file that delivered the row.", LOAD),
+    "gateway": Meaning("Sender of the file, which is its subfolder in the landing folder.", LOAD),
+    "file_name": Meaning("Name that the file was uploaded under.", LOAD),
+    "uploaded_at": Meaning("When the file came; a later upload of the same name replaces it.", LOAD),
+    "line_no": Meaning("Number of the line in its file; the header is line 1.", LOAD),
+    "line": Meaning("Text of the line, which holds a customer's phone among its cells.", PERSONAL),
     "reject_reasons": Meaning("All validation rules that the row breaks, separated by commas.", LOAD),
     "transaction_id": Meaning("Payment id; with the date it identifies a transaction.", KEY),
     "transaction_timestamp": Meaning("Wall-clock time of the payment, without a zone.", TIME),

@@ -28,8 +28,8 @@ from tillbook.schemas import (
     TRANSACTION_TYPES,
     Table,
 )
-from tillbook.sources.tables import keys_first, read_table
 from tillbook.sources.sandbox import Sandbox
+from tillbook.sources.tables import keys_first, read_table
 from tillbook.sources.warehouse import Warehouse
 
 RECOVERED = Table(
@@ -86,10 +86,11 @@ def insert_absent(warehouse: Warehouse, table: Table, incoming: DataFrame, keys:
     return absent
 
 
-def recover_late_rows(warehouse: Warehouse, max_days_late: int = 7) -> None:
-    """Store the payments in the landing table that were rejected only for coming late."""
-    late = late_transactions(warehouse.read(LANDING), warehouse.read(TRANSACTION_TYPES), max_days_late)
-    insert_absent(warehouse, RECOVERED, checkpointed(late), ["transaction_date", "txid"])
+def recover_late_rows(warehouse: Warehouse, max_days_late: int = 7) -> list[date]:
+    """Store the payments in the landing table that were rejected only for coming late; returns their dates."""
+    late = checkpointed(late_transactions(warehouse.read(LANDING), warehouse.read(TRANSACTION_TYPES), max_days_late))
+    insert_absent(warehouse, RECOVERED, late, ["transaction_date", "txid"])
+    return distinct_dates(late, "transaction_date")
 
 
 def book_recovered(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
@@ -106,11 +107,11 @@ def remove_repeats(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     return warehouse.rewrite(FACT, without_repeats(fact))
 
 
-def repair_missing_agents(warehouse: Warehouse) -> DataFrame:
+def repair_missing_agents(warehouse: Warehouse, dates: Sequence[date] | None = None) -> DataFrame:
     """Fill in the agents that reached the dimension after their rows were loaded, and return those rows."""
-    rows = with_late_agents(warehouse.read(FACT), warehouse.read(AGENTS), warehouse.read(GEOGRAPHY))
-    dates = distinct_dates(rows.where("repaired"), "transaction_date")
-    return warehouse.rewrite(FACT, rows.where(on_dates("transaction_date", dates))).where("repaired").drop("repaired")
+    rows = with_late_agents(warehouse.read(FACT, dates), warehouse.read(AGENTS), warehouse.read(GEOGRAPHY))
+    has_repairs = on_dates("transaction_date", distinct_dates(rows.where("repaired"), "transaction_date"))
+    return warehouse.rewrite(FACT, rows.where(has_repairs)).where("repaired").drop("repaired")
 
 
 def _fact_copy_and_incoming(spark: SparkSession, data_dir: str) -> tuple[Sandbox, DataFrame]:
@@ -161,8 +162,8 @@ def late_row_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_row_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that the recovered payments add, so that their agents are paid for them after all."""
     warehouse = Sandbox(spark, data_dir, borrowed=[LANDING, *DIMENSIONS])
-    together(spark, lambda: warehouse.copy_in(FACT), lambda: recover_late_rows(warehouse))
-    return book_recovered(warehouse, warehouse.dates(RECOVERED))
+    dates, _ = together(spark, lambda: recover_late_rows(warehouse), lambda: warehouse.copy_in(FACT))
+    return book_recovered(warehouse, dates)
 
 
 def fact_dedup_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def segment_terminals(fact: DataFrame, segments: int = 4) -> DataFrame:
         centres = [row.point for row in points.distinct().take(segments + 1)]
         if len(centres) > segments:
             centres = [centre.tolist() for centre in _tightest_clustering(points, segments).clusterCenters()]
-    distances = [sum((mine - its) ** 2 for mine, its in zip(position, centre, strict=True)) for centre in sorted(centres)]
+    distances = [_squared_distance(position, centre) for centre in sorted(centres)]
     nearest = F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1 if centres else F.lit(0)
     return traits.withColumn("segment", nearest.cast("int"))
 
@@ -55,6 +55,10 @@ def _standardized(traits: DataFrame) -> list[Column]:
     ]
 
 
+def _squared_distance(position: list[Column], centre: list[float]) -> Column:
+    return sum((own - other) ** 2 for own, other in zip(position, centre, strict=True))
+
+
 def _tightest_clustering(points: DataFrame, segments: int) -> KMeansModel:
     vectors = points.select(array_to_vector("point").alias("features"))
     starts = [KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=1e-2) for seed in SEEDS]

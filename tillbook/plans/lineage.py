@@ -1,13 +1,15 @@
 """The lineage graph: which file or table feeds which, through which task, and with how many rows."""
 
+from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import month_start
+from tillbook.functions.clock import transaction_month
 from tillbook.functions.naming import daily_name
-from tillbook.functions.statuses import succeeded
+from tillbook.operators.checkpoints import checkpointed
 from tillbook.operators.lookups import join_evenly
 from tillbook.plans.enrichment import Dimensions
 from tillbook.plans.landing import staged_rows
@@ -16,6 +18,15 @@ from tillbook.plans.validation import INVALID, screened
 from tillbook.schemas import ALL_TIME_VIEW, ARCHIVE, DETAILS_VIEW, DIMENSIONS, FACT, REJECTS, TRANSACTION_TYPES
 
 
+class Node(NamedTuple):
+    kind: str
+    name: Column | str
+
+
+FACT_NODE, ARCHIVE_NODE = Node("fact", FACT.name), Node("archive", ARCHIVE.name)
+DETAILS_NODE, ALL_TIME_NODE = Node("view", DETAILS_VIEW), Node("view", ALL_TIME_VIEW)
+
+
 def lineage_edges(
     landing: DataFrame, fact: DataFrame, archive: DataFrame, events: DataFrame, dimensions: Dimensions
 ) -> DataFrame:
@@ -24,52 +35,59 @@ def lineage_edges(
     ``row_count`` is what the source holds for the target, counted in the data. Whether that was really
     loaded is told by ``last_status``, which is null where the task never ran for the edge's date.
     """
-    day, rows = F.col("batch_date"), F.col("count")
-    lnd, stg = ("landing", daily_name("lnd_", day)), ("staging", daily_name("stg_", day))
-    fact_node, archive_node = ("fact", F.lit(FACT.name)), ("archive", F.lit(ARCHIVE.name))
-    details, all_time = ("view", F.lit(DETAILS_VIEW)), ("view", F.lit(ALL_TIME_VIEW))
+    edges = [*_load_edges(landing, dimensions.types), *_store_edges(fact, archive), *_dimension_edges(dimensions)]
+    return _with_latest_events(reduce(DataFrame.unionByName, edges), events)
 
-    files = landing.groupBy(day, "source_file").count()
-    staged = landing.groupBy(day).agg(F.count_if(succeeded()).alias("count"))
+
+def _load_edges(landing: DataFrame, types: DataFrame) -> Iterator[DataFrame]:
+    """Per date: files to landing, landing to staging, and staging to the fact and reject tables."""
+    day = F.col("batch_date")
+    lnd, stg = Node("landing", daily_name("lnd_", day)), Node("staging", daily_name("stg_", day))
     bookable = F.col("outcome").isNull()
-    judged = (
-        screened(staged_rows(landing), dimensions.types)
-        .where(bookable | (F.col("outcome") == INVALID))
+    dates = checkpointed(
+        screened(staged_rows(landing), types)
         .groupBy(day)
-        .agg(F.count("*").alias("judged"), F.count_distinct(F.when(bookable, F.col("txid"))).alias("clean"))
-        .selectExpr(
-            "batch_date",
-            f"stack(2, 'fact', '{FACT.name}', clean, 'reject', '{REJECTS.name}', judged - clean) AS (kind, name, count)",
+        .agg(
+            F.count("*").alias("staged"),
+            F.count_if(bookable | (F.col("outcome") == INVALID)).alias("judged"),
+            F.count_distinct(F.when(bookable, F.col("txid"))).alias("clean"),
         )
     )
-    archived = archive.groupBy(month_start("transaction_date").alias("batch_date")).count()
-    edges = [
-        _edge(files, ("file", F.col("source_file")), lnd, "load_landing", rows, day),
-        _edge(staged, lnd, stg, "build_staging", rows, day),
-        _edge(judged, stg, (F.col("kind"), F.col("name")), LOADING_TASK, rows, day),
-        _edge(archived, fact_node, archive_node, ARCHIVING_TASK, rows, day),
-        _edge(fact.groupBy().count(), fact_node, details, "refresh_views", rows),
-        _edge(fact.groupBy().count(), fact_node, all_time, "refresh_views", rows),
-        _edge(archive.groupBy().count(), archive_node, all_time, "refresh_views", rows),
-    ]
+    files = landing.groupBy(day, "source_file").count()
+    yield _edge(files, Node("file", F.col("source_file")), lnd, "load_landing", day=day)
+    yield _edge(dates, lnd, stg, "build_staging", "staged", day)
+    yield _edge(dates, stg, FACT_NODE, LOADING_TASK, "clean", day)
+    yield _edge(dates, stg, Node("reject", REJECTS.name), LOADING_TASK, "judged - clean", day)
+
+
+def _store_edges(fact: DataFrame, archive: DataFrame) -> Iterator[DataFrame]:
+    """The fact table to each month of the archive, and both to the views."""
+    months = archive.groupBy(transaction_month()).count()
+    yield _edge(months, FACT_NODE, ARCHIVE_NODE, ARCHIVING_TASK, day=F.col("transaction_month"))
+    yield _edge(fact.groupBy().count(), FACT_NODE, DETAILS_NODE, "refresh_views")
+    yield _edge(fact.groupBy().count(), FACT_NODE, ALL_TIME_NODE, "refresh_views")
+    yield _edge(archive.groupBy().count(), ARCHIVE_NODE, ALL_TIME_NODE, "refresh_views")
+
+
+def _dimension_edges(dimensions: Dimensions) -> Iterator[DataFrame]:
     for table, records in zip(DIMENSIONS, dimensions, strict=True):
-        size, node = records.groupBy().count(), ("dimension", F.lit(table.name))
-        edges.append(_edge(size, node, fact_node, LOADING_TASK, rows))
+        size, node = records.groupBy().count(), Node("dimension", table.name)
+        yield _edge(size, node, FACT_NODE, LOADING_TASK)
         if table is not TRANSACTION_TYPES:
-            edges.append(_edge(size, node, details, "refresh_views", rows))
-    return _with_latest_events(reduce(DataFrame.unionByName, edges), events)
+            yield _edge(size, node, DETAILS_NODE, "refresh_views")
 
 
-def _edge(counts: DataFrame, source: tuple, target: tuple, task: str, rows: Column, day: Column | None = None):
-    (source_kind, source_name), (target_kind, target_name) = source, target
+def _edge(
+    counts: DataFrame, source: Node, target: Node, task: str, rows: str = "count", day: Column | None = None
+) -> DataFrame:
     return counts.select(
-        F.lit(source_kind).alias("source_kind"),
-        source_name.alias("source"),
-        F.lit(target_kind).alias("target_kind"),
-        target_name.alias("target"),
+        F.lit(source.kind).alias("source_kind"),
+        F.lit(source.name).alias("source"),
+        F.lit(target.kind).alias("target_kind"),
+        F.lit(target.name).alias("target"),
         F.lit(task).alias("task_id"),
         F.lit(day).cast("date").alias("logical_date"),
-        rows.alias("row_count"),
+        F.expr(rows).alias("row_count"),
     )
 
 

@@ -31,7 +31,7 @@ def cash_totals() -> list[Column]:
 
 def cash_rollups() -> list[Column]:
     """Aggregates that add ``cash_totals`` up to a coarser level."""
-    return [F.sum("txn_count").alias("txn_count"), total("cash_out").alias("cash_out"), total("cash_in").alias("cash_in")]
+    return [F.sum("txn_count").alias("txn_count"), *[total(name).alias(name) for name in ("cash_out", "cash_in")]]
 
 
 def cash_by_cluster(fact: DataFrame) -> DataFrame:

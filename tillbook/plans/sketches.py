@@ -58,8 +58,9 @@ def heavy_hitters(landing: DataFrame, share: float = 0.01) -> DataFrame:
     """The terminals and phones on at least ``share`` of a day's rows, and perhaps some just below it."""
     threshold = 0.75 * share
     places = int(1 / threshold) + 1
+    counters = max(COUNTERS, 20 * places)
     frequent = [
-        F.expr(f"approx_top_k({column}, {places}, {max(COUNTERS, 20 * places)}) FILTER (WHERE {column} != '')").alias(kind)
+        F.expr(f"approx_top_k({column}, {places}, {counters}) FILTER (WHERE {column} != '') AS {kind}")
         for kind, column in (("terminal", "terminal_id"), ("phone", "customer_phone"))
     ]
     return (

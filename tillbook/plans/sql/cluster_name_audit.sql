@@ -1,5 +1,8 @@
+-- Unicode upper-cases ß to SS, which DuckDB's upper() does not.
 WITH named AS (
-    SELECT *, 'Cluster_' || left(regexp_replace(upper(lga), '[ /-]', '', 'g'), 6) AS expected_cluster FROM dim_geography
+    SELECT *,
+        'Cluster_' || left(regexp_replace(upper(replace(lga, 'ß', 'ss')), '[ /-]', '', 'g'), 6) AS expected_cluster
+    FROM dim_geography
 )
 SELECT * FROM (
     SELECT geo_id, lga, state, location_cluster, expected_cluster,

@@ -1,4 +1,5 @@
-SELECT transaction_date, count(*) FILTER (side = 'fact') AS fact_rows, count(*) FILTER (side = 'archive') AS archive_rows,
+SELECT transaction_date,
+    count(*) FILTER (side = 'fact') AS fact_rows, count(*) FILTER (side = 'archive') AS archive_rows,
     count(*) FILTER (side = 'both') AS matched_rows, fact_rows - matched_rows AS only_in_fact,
     archive_rows - matched_rows AS only_in_archive,
     fact_rows > 0 AND only_in_fact = 0 AND only_in_archive = 0 AS safe_to_drop
