@@ -11,10 +11,9 @@ from tillbook.queries import all_queries
 
 
 def test_from_the_first_load_to_the_archive(spark, root, tmp_path):
-    database, used = f"test_{uuid.uuid4().hex}", set()
+    database = f"test_{uuid.uuid4().hex}"
 
     def run(command: str, *arguments) -> None:
-        used.add(command.replace("-", "_"))
         main([command, str(root), *map(str, arguments), "--database", database])
 
     def column(table: str, name: str) -> list:

@@ -29,7 +29,7 @@ def stream_in(warehouse, job, *deliveries: list[dict]) -> None:
 
 
 @pytest.mark.parametrize("query", REPLAYED)
-def test_a_batch_that_is_written_twice_counts_once(spark, odd_data, monkeypatch, query):
+def test_many_batches_that_are_each_written_twice_give_the_same_result(spark, odd_data, monkeypatch, query):
     def each_batch_twice(warehouse, table, stream, write):
         def write_twice(batch, batch_id):
             write(batch.persist(), batch_id)
@@ -39,6 +39,7 @@ def test_a_batch_that_is_written_twice_counts_once(spark, odd_data, monkeypatch,
         return sinks.each_batch(warehouse, table, stream, write_twice)
 
     monkeypatch.setattr(f"{query.__module__}.each_batch", each_batch_twice)
+    monkeypatch.setattr(replay, "_deliveries_for", lambda *_: 5)
     assert_matches_sql(query, query(spark, odd_data), odd_data)
 
 

@@ -17,6 +17,7 @@ PARSERS = {str: str, int: int, date: date.fromisoformat, date | None: date.fromi
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run a command on a warehouse, or a query on a data folder."""
     options = vars(build_parser().parse_args(arguments))
     function, spark = options.pop("function"), build_session()
     if function in COMMANDS:

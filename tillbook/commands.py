@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from tillbook.jobs import daily_load, dimensions, fact_writes, governance, landing_files, retention, serving
+from tillbook.jobs import daily_load, dimensions, fact_writes, governance, landing_files, retention, serving, takeover
 from tillbook.jobs.audit import refresh_run_log
 from tillbook.operators.calendars import date_range
 from tillbook.schemas import CUSTOMERS, FACT, LANDING
@@ -11,6 +11,11 @@ from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.ingest import ingest_arrivals
 
 
+def import_tables(warehouse: Warehouse, data_dir: str) -> None:
+    """Fill a new warehouse with the tables of a data folder."""
+    print("Imported", ", ".join(table.name for table in takeover.import_tables(warehouse, data_dir)))
+
+
 def load_dimensions(warehouse: Warehouse, folder: str) -> None:
     """Replace the four dimension tables with the CSV files in a folder, and show the checks of their keys."""
     dimensions.load_dimensions(warehouse, folder).show(truncate=False)
@@ -97,6 +102,7 @@ def expire(warehouse: Warehouse, as_of: date, days: int = retention.DAYS_TO_LIVE
 
 
 COMMANDS = (
+    import_tables,
     load_dimensions,
     snapshot_dimensions,
     publish_dimensions,

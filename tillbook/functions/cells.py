@@ -1,7 +1,7 @@
 """Strict parsing of CSV cells. A value that is not well-formed becomes null and never fails a job.
 
-A bare cast would be too lenient: it takes padding, ``1e4``, a date without a time, and rounds a third
-decimal away. ``\\z`` ends the patterns because ``$`` would let a trailing line feed through.
+A bare cast would be too lenient: it takes padding, ``1e4``, a date without a time, and even a third
+decimal. ``\\z`` ends the patterns because ``$`` would let a trailing line feed through.
 """
 
 from pyspark.sql import Column
@@ -28,6 +28,7 @@ def money(name: str) -> Column:
 
 
 def code(name: str) -> Column:
+    """A whole number, such as a transaction type."""
     return _parsed(name, CODE_PATTERN, "bigint")
 
 

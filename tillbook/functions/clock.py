@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 
 def utc_now() -> datetime:
+    """The present time on a UTC clock, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
@@ -24,6 +25,7 @@ def month_start(day: Column | str) -> Column:
 
 
 def transaction_month() -> Column:
+    """The first day of a fact row's month, under that name."""
     return month_start("transaction_date").alias("transaction_month")
 
 
@@ -46,6 +48,7 @@ def whole_seconds(start: Column, end: Column) -> Column:
 
 
 def exact_seconds(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end``, to the microsecond."""
     return (end - start).cast("decimal(20,6)")
 
 
@@ -59,6 +62,7 @@ def as_event_time(time: Column) -> Column:
 
 
 def from_event_time(instant: Column) -> Column:
+    """The inverse of ``as_event_time``."""
     return _epoch() + F.unix_seconds(instant).cast("interval second")
 
 

@@ -14,6 +14,7 @@ FLAT_FEES = {103: 100}
 
 
 def commission(fee: Column) -> Column:
+    """The agent's share of a fee, unrounded."""
     return fee * F.lit(COMMISSION_RATE)
 
 
@@ -28,6 +29,7 @@ def scheduled_fee(type_code: Column, amount: Column) -> Column:
 
 
 def or_zero(amount: Column | str, scale: int = 2) -> Column:
+    """The amount as the widest decimal, with null as 0."""
     return F.coalesce(amount, F.lit(0)).cast(f"decimal(38,{scale})")
 
 

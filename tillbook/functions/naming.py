@@ -46,11 +46,13 @@ def file_refusal(has_header: Column) -> Column:
 
 
 def terminal_for(agent_id: Column) -> Column:
+    """The terminal that the numbering rule gives an agent."""
     number = agent_id.cast("decimal(20,0)") + TERMINAL_OFFSET
     return F.concat(F.lit(TERMINAL_PREFIX), number.cast("string"))
 
 
 def cluster_for(area_name: Column) -> Column:
+    """The first letters of the area's name in upper case, without spaces, slashes and hyphens."""
     letters = F.translate(F.upper(area_name), " /-", "")
     return F.concat(F.lit(CLUSTER_PREFIX), F.substring(letters, 1, CLUSTER_LETTERS))
 

@@ -18,6 +18,7 @@ def decided() -> Column:
 
 
 def unverified() -> Column:
+    """The customer is not known to have passed the identity check."""
     return ~F.col("kyc_status").eqNullSafe("APPROVED")
 
 

@@ -25,8 +25,14 @@ PRIMARY_KEYS = {table: next(iter(table.columns)) for table in DIMENSIONS}
 CUSTOMER_HISTORY = Table(
     "customer_history",
     "Every version of every customer. The open versions form the partition without a valid_to.",
-    {name: CUSTOMERS.columns[name] for name in ["customer_id", *TRACKED_FOR_CUSTOMERS]}
-    | {"valid_from": "date", "valid_to": "date"},
+    {
+        "customer_id": "bigint",
+        "customer_phone": "string",
+        "kyc_status": "string",
+        "account_type": "string",
+        "valid_from": "date",
+        "valid_to": "date",
+    },
     partition_by=("valid_to",),
 )
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.checkpoints import checkpointed
 from tillbook.operators.crowding import crowded_keys, each_way, per_key
 
 
@@ -27,23 +28,22 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str, among: Column) -> DataFrame:
     """Keep all rows, and set ``flag`` on one per key ``among`` the chosen: the smallest by ``order``, nulls last.
 
-    Rows with a null key are never chosen. The rows of a crowded key first compete in heats, one for each
-    input partition, and only the winners of the heats meet.
+    Ordinary keys are ranked in a window. The rows of crowded keys are not shuffled at all: their winners, one
+    for each of a bounded number of keys, are found by an aggregate and broadcast. Rows with a null key are
+    never chosen, and stay apart as they were read.
     """
-    entered = rows.withColumn(flag, among.eqNullSafe(True) & F.expr(" AND ".join(f"{k} IS NOT NULL" for k in keys)))
-    ranking = per_key(*keys, "_heat").orderBy(F.desc(flag), *map(F.asc_nulls_last, order))
-    wins = F.col(flag) & (F.row_number().over(ranking) == 1)
-
-    def in_heats(entrants: DataFrame) -> DataFrame:
-        return entrants.withColumn("_heat", F.spark_partition_id())
-
-    def final(entrants: DataFrame) -> DataFrame:
-        """Rows that are out of the running stay in their heat, and so stay spread out."""
-        return entrants.withColumn("_heat", F.when(~F.col(flag), F.col("_heat"))).withColumn(flag, wins).drop("_heat")
-
-    return each_way(
-        entered,
-        crowded_keys(rows.dropna(subset=list(keys)), keys),
-        ordinary=lambda entrants: final(in_heats(entrants)),
-        crowded=lambda entrants: final(in_heats(entrants).withColumn(flag, wins)),
-    )
+    has_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+
+    def in_windows(entrants: DataFrame) -> DataFrame:
+        ranking = per_key(*keys, "_apart").orderBy(F.desc(flag), *map(F.asc_nulls_last, order))
+        apart = entrants.withColumn("_apart", F.when(~has_key, F.spark_partition_id()))
+        return apart.withColumn(flag, F.col(flag) & (F.row_number().over(ranking) == 1)).drop("_apart")
+
+    def by_aggregate(entrants: DataFrame) -> DataFrame:
+        numbered = checkpointed(entrants.withColumn("_row", F.monotonically_increasing_id()))
+        winners = first_per_key(numbered.where(F.col(flag)), keys, [*order, "_row"]).selectExpr("_row", "true AS _won")
+        marked = numbered.join(F.broadcast(winners), "_row", "left")
+        return marked.withColumn(flag, F.col("_won").isNotNull()).drop("_row", "_won")
+
+    entered = rows.withColumn(flag, among.eqNullSafe(True) & has_key)
+    return each_way(entered, crowded_keys(rows.where(has_key), keys), in_windows, by_aggregate)

@@ -113,10 +113,12 @@ def decided_attempts(landing: DataFrame) -> DataFrame:
 
 
 def attempt_counts() -> list[Column]:
+    """Aggregates over attempts: how many there are, and how many failed."""
     return [F.count("*").alias("attempts"), F.count_if(failed()).alias("failures")]
 
 
 def mostly_failed(min_attempts: int, percent: int) -> Column:
+    """Whether ``attempt_counts`` show enough attempts, of which at least ``percent`` failed."""
     return (F.col("attempts") >= min_attempts) & (F.col("failures") * 100 >= F.col("attempts") * percent)
 
 

@@ -13,6 +13,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
+    """Every query by its name."""
     found = {}
     for package in (importlib.import_module(f"tillbook.{name}") for name in PACKAGES):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):

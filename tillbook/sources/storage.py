@@ -5,14 +5,13 @@ Only names pass through here, as they do when Spark lists or commits files; cont
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import batched
 
 from pyspark.sql import SparkSession
 
-from tillbook.operators.together import each_together
-
-PATHS_AT_A_TIME = 1024
+FILE_THREADS, PATHS_AT_A_TIME = 16, 1024
 
 
 def location_under(root: str, prefix: str = "") -> str:
@@ -39,6 +38,10 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def modified_at(self, path: str) -> int:
+        """When the path last changed, in milliseconds on the storage's own clock."""
+        return self._files.getFileStatus(self._path(path)).getModificationTime()
+
     def glob(self, pattern: str) -> list[str]:
         found = self._files.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString().removeprefix(f"{self.root}/") for status in found)
@@ -57,8 +60,9 @@ class Storage:
 
     def for_each(self, operation: Callable[[str], None], paths: Iterable[str]) -> None:
         """Apply a file operation to many paths in parallel, holding only a few of them at a time."""
-        for some in batched(paths, PATHS_AT_A_TIME):
-            each_together(self.spark, operation, some)
+        with ThreadPoolExecutor(FILE_THREADS) as pool:
+            for some in batched(paths, PATHS_AT_A_TIME):
+                list(pool.map(operation, some))
 
     @contextmanager
     def work_folder(self) -> Iterator[str]:

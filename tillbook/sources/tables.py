@@ -6,6 +6,7 @@ from tillbook.schemas import Table
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The table's declared columns, in their declared order."""
     path = f"{str(data_dir).rstrip('/')}/{table.folder}"
     return spark.read.schema(table.ddl).parquet(path).select(*table.columns)
 

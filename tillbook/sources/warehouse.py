@@ -138,6 +138,8 @@ class Warehouse:
     def _register(self, table: Table) -> None:
         name = self._qualified(table)
         if not self.spark.catalog.tableExists(name):
+            if table.partition_by and self.files.glob(f"{table.folder}/*.parquet"):
+                raise ValueError(f"{table.folder} is not partitioned by date; import it into a new warehouse.")
             self.files.make_folder(table.folder)
             location = sql_text(self.files.uri(table.folder))
             self.spark.sql(f"{create_statement(table, self.database)} LOCATION {location}")

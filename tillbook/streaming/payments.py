@@ -33,8 +33,14 @@ UNIQUE_PAYMENTS = ledger("unique_payments", "Successful payments, each once.", S
 HOURLY_CASH = Table(
     "hourly_cash",
     "Cash paid out and taken in per hour and state.",
-    {"hour_start": "timestamp_ntz", "state": "string", "txn_count": "bigint"}
-    | {"cash_out": "decimal(38,2)", "cash_in": "decimal(38,2)", "event_date": "date"},
+    {
+        "hour_start": "timestamp_ntz",
+        "state": "string",
+        "txn_count": "bigint",
+        "cash_out": "decimal(38,2)",
+        "cash_in": "decimal(38,2)",
+        "event_date": "date",
+    },
     partition_by=("event_date",),
     is_summary=True,
 )
@@ -43,8 +49,13 @@ CASH_LEDGER = ledger("hourly_cash_ledger", "Each batch's part of the hourly cash
 LIMIT_ALERTS = Table(
     "limit_alerts",
     "When each unverified phone crossed the daily limit.",
-    {"customer_phone": "string", "crossed_at": "timestamp_ntz"}
-    | {"crossed_amount": "decimal(38,2)", "day_amount": "decimal(38,2)", "batch_date": "date"},
+    {
+        "customer_phone": "string",
+        "crossed_at": "timestamp_ntz",
+        "crossed_amount": "decimal(38,2)",
+        "day_amount": "decimal(38,2)",
+        "batch_date": "date",
+    },
     partition_by=("batch_date",),
 )
 SPEND_LEDGER = ledger(

@@ -1,16 +1,18 @@
 """Replaying a stored table through a streaming job, to fill a new job's tables or to try it out."""
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.operators.calendars import date_span
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.sinks import catch_up
 
-DELIVERIES = 2
+# A stream holds the state of a whole batch at once, so a large table is replayed in many deliveries.
+ROWS_PER_CORE = 1_000_000
+ROWS_PER_FILE = 250_000
 
 StreamingJob = Callable[[Warehouse, DataFrame], DataStreamWriter]
 
@@ -19,7 +21,8 @@ def replay(warehouse: Warehouse, job: StreamingJob, rows: DataFrame, delivery: C
     """Stream the rows in the order of their ``delivery`` number, stopping and restarting the job in between."""
     files = warehouse.files
     with files.work_folder() as work:
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(files.uri(f"{work}/held"))
+        held = rows.withColumn("delivery", delivery).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        held.partitionBy("delivery").parquet(files.uri(f"{work}/held"))
         files.make_folder(f"{work}/inbox")
         reader = warehouse.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         writer = job(warehouse, reader.parquet(files.uri(f"{work}/inbox")))
@@ -28,9 +31,20 @@ def replay(warehouse: Warehouse, job: StreamingJob, rows: DataFrame, delivery: C
             catch_up(writer)
 
 
-def replay_landing(warehouse: Warehouse, job: StreamingJob, landing: DataFrame, deliveries: int = DELIVERIES) -> None:
+def replay_landing(warehouse: Warehouse, job: StreamingJob, landing: DataFrame) -> None:
     """Replay landing rows in the order of their batch dates. A delivery may end in the middle of a date."""
-    first, last = date_span(landing, "batch_date")
-    days = (last - first).days + 1 if first else 1
-    elapsed = F.datediff("batch_date", F.lit(first)) + F.pmod(F.xxhash64("txid", "createdat"), 100) / 100
-    replay(warehouse, job, landing, F.floor(elapsed * deliveries / days))
+    first, last, rows = landing.agg(F.min("batch_date"), F.max("batch_date"), F.count("*")).first()
+    days = (last - first).days + 1 if rows else 1
+    place_in_date = F.pmod(F.xxhash64("txid", "createdat"), 1000) / 1000
+    share_elapsed = (F.datediff("batch_date", F.lit(first)) + place_in_date) / days
+    replay(warehouse, job, landing, F.floor(share_elapsed * _deliveries_for(warehouse.spark, rows)))
+
+
+def replay_unordered(warehouse: Warehouse, job: StreamingJob, rows: DataFrame) -> None:
+    """Replay rows in an order that has nothing to do with their times."""
+    replay(warehouse, job, rows, F.pmod(F.xxhash64(*rows.columns), _deliveries_for(warehouse.spark, rows.count())))
+
+
+def _deliveries_for(spark: SparkSession, rows: int) -> int:
+    """At least two, so that even a trial on a small table goes through a restart."""
+    return max(2, math.ceil(rows / (ROWS_PER_CORE * spark.sparkContext.defaultParallelism)))

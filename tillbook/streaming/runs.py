@@ -1,7 +1,6 @@
 """A live status board of the load runs, from the stream of audit events."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.operators.calendars import distinct_dates
@@ -11,23 +10,35 @@ from tillbook.schemas import EXECUTION_LOGS, Table
 from tillbook.sources.sandbox import Sandbox
 from tillbook.sources.tables import keys_first, read_table
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.replay import DELIVERIES, replay
+from tillbook.streaming.replay import replay_unordered
 from tillbook.streaming.sinks import each_batch
 
 TASK_PROGRESS = Table(
     "task_progress",
     "What each batch of events said about each task. Only extremes are taken from it, so repeats do no harm.",
-    dict.fromkeys(["run_id", "task_id", "execution_status"], "string")
-    | {"first_event_at": "timestamp_ntz", "created_at": "timestamp_ntz", "logical_date": "date"},
+    {
+        "run_id": "string",
+        "task_id": "string",
+        "execution_status": "string",
+        "first_event_at": "timestamp_ntz",
+        "created_at": "timestamp_ntz",
+        "logical_date": "date",
+    },
     cluster_by=("run_id",),
 )
 
 RUN_STATUS = Table(
     "run_status",
     "The progress and status of every run.",
-    {"run_id": "string", "tasks_seen": "bigint", "tasks_succeeded": "bigint"}
-    | {"first_event_at": "timestamp_ntz", "last_event_at": "timestamp_ntz"}
-    | {"run_status": "string", "logical_date": "date"},
+    {
+        "run_id": "string",
+        "tasks_seen": "bigint",
+        "tasks_succeeded": "bigint",
+        "first_event_at": "timestamp_ntz",
+        "last_event_at": "timestamp_ntz",
+        "run_status": "string",
+        "logical_date": "date",
+    },
     partition_by=("logical_date",),
 )
 
@@ -50,6 +61,5 @@ def keep_run_status(warehouse: Warehouse, events: DataFrame) -> DataStreamWriter
 def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status board after all audit events were streamed through it out of order."""
     warehouse = Sandbox(spark, data_dir)
-    scattered = F.pmod(F.xxhash64("run_id", "task_id", "created_at"), DELIVERIES)
-    replay(warehouse, keep_run_status, read_table(spark, data_dir, EXECUTION_LOGS), scattered)
+    replay_unordered(warehouse, keep_run_status, read_table(spark, data_dir, EXECUTION_LOGS))
     return keys_first(warehouse.read(RUN_STATUS), "run_id", "logical_date")

@@ -18,21 +18,33 @@ from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.replay import replay_landing
 from tillbook.streaming.sinks import each_batch
 
-COUNTS = {"attempts": "bigint", "failures": "bigint"}
+COUNTS = ["attempts", "failures"]
 
 FAILURE_ALERTS = Table(
     "failure_alerts",
     "Half hours in which most of a terminal's attempts failed.",
-    {"terminal_id": "string", "period_start": "timestamp_ntz"} | COUNTS | {"event_date": "date"},
+    {
+        "terminal_id": "string",
+        "period_start": "timestamp_ntz",
+        "attempts": "bigint",
+        "failures": "bigint",
+        "event_date": "date",
+    },
     partition_by=("event_date",),
 )
 
 SESSIONS = Table(
     "terminal_sessions",
     "Each terminal's spells of activity, open ones included, by the date of their latest attempt.",
-    {"terminal_id": "string", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz"}
-    | COUNTS
-    | {"batch_id": "bigint", "event_date": "date"},
+    {
+        "terminal_id": "string",
+        "session_start": "timestamp_ntz",
+        "session_end": "timestamp_ntz",
+        "attempts": "bigint",
+        "failures": "bigint",
+        "batch_id": "bigint",
+        "event_date": "date",
+    },
     partition_by=("event_date",),
 )
 
