@@ -59,8 +59,8 @@ def empty_data(tmp_path_factory) -> str:
 
 @pytest.fixture
 def root(tmp_path) -> Path:
-    """The folder of the test's warehouse."""
-    return tmp_path / "warehouse"
+    """The folder of the test's warehouse. The space in its name must survive every path and URI."""
+    return tmp_path / "the warehouse"
 
 
 @pytest.fixture

@@ -7,6 +7,7 @@ tables and views by name, or take the warehouse's folder as their data folder.
 from collections.abc import Sequence
 from datetime import date
 from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ class Warehouse:
         self._registered: set[str] = set()
         self._registering = Lock()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.files.root)}")
-        home = Storage(spark, spark.catalog.getDatabase(database).locationUri).root
+        home = Storage(spark, unquote(spark.catalog.getDatabase(database).locationUri)).root
         if home != self.files.root:
             raise ValueError(f"The database {database} belongs to the warehouse at {home}.")
 
