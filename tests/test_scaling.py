@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.building import JULY_1, JULY_2, fact_row, frame
-from tillbook.operators import lookups, ordered
+from tillbook.operators import layout, lookups, ordered
 from tillbook.operators.crowding import crowded_keys
 from tillbook.plans.audits import fee_mismatch
 from tillbook.plans.liquidity import daily_liquidity
@@ -58,13 +58,19 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_terminal(session):
 
 
 def test_a_side_is_broadcast_only_after_its_size_was_checked(session, monkeypatch):
-    monkeypatch.setattr(lookups, "FEW_ROWS", 10)
+    monkeypatch.setattr(lookups, "SMALL_RESULT_BYTES", 30)
     monkeypatch.setattr(lookups, "CODE_LIST_BYTES", 80)
-    for mark in (lookups.broadcast_if_few, lookups.code_list):
+    for mark in (lookups.broadcast_if_small, lookups.code_list):
         plans = [plan_of(session.range(100).join(mark(session.range(size)), "id")) for size in (10, 11)]
         assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 
+def test_only_a_table_with_mixed_dates_is_shuffled_before_it_is_copied(session, monkeypatch):
+    monkeypatch.setattr(layout, "SMALL_TABLE_BYTES", 0)
+    rows = session.range(1000, numPartitions=10).selectExpr("id div 70 AS in_order", "id % 15 AS mixed")
+    assert [layout.needs_regrouping(rows, name) for name in rows.columns] == [False, True]
+
+
 def test_the_liquidity_report_reads_five_columns_once(session, odd_data):
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(daily_liquidity(session, odd_data)))
     assert columns.count(":") == 5

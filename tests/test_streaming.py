@@ -1,6 +1,7 @@
 """Batch borders, restarts and batches that run twice do not change what the streaming jobs leave behind."""
 
 import os
+import shutil
 from datetime import date
 
 import pytest
@@ -71,7 +72,9 @@ def test_a_payment_is_remembered_as_long_as_it_could_be_sent_again_and_no_longer
         [original | {"batch_date": third}, original | {"txid": "T4", "batch_date": third}, landing_row("T5", tenth)],
     )
     assert rows_of(warehouse.read(payments.UNIQUE_PAYMENTS), "txid") == [("T1",), ("T3",), ("T4",), ("T5",)]
-    state = warehouse.spark.read.format("statestore").load(str(root / "streams" / payments.UNIQUE_PAYMENTS.name))
+    # Spark's reader of stream state cannot open a path with a space, so it is given a copy.
+    checkpoint = shutil.copytree(root / "streams" / payments.UNIQUE_PAYMENTS.name, root.parent / "checkpoint")
+    state = warehouse.spark.read.format("statestore").load(str(checkpoint))
     assert rows_of(state, "key.txid") == [("T5",)]
 
 

@@ -67,7 +67,7 @@ def merge_into_fact(warehouse: Warehouse, incoming: DataFrame, dates: Sequence[d
     if len(booked) < len(dates):
         warehouse.replace(FACT, result)
     if booked:
-        corrected = merged(warehouse.read(FACT, booked), incoming.where(corrects))
+        corrected = merged(warehouse.read(FACT, booked), checkpointed(incoming.where(corrects)))
         result = result.unionByName(warehouse.rewrite(FACT, corrected))
     return result
 

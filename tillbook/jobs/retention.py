@@ -89,7 +89,7 @@ def archive_monthly(
     """The archive after the fact rows past retention were offloaded into their months."""
     warehouse = Sandbox(spark, data_dir)
     archived = with_archive_month(read_table(spark, data_dir, ARCHIVE))
-    together(spark, lambda: warehouse.copy_in(FACT), lambda: warehouse.append(ARCHIVE, archived))
+    together(spark, lambda: warehouse.copy_in(FACT), lambda: warehouse.copy(ARCHIVE, archived))
     archive_aged_rows(warehouse, as_of, retention_months)
     return warehouse.read(ARCHIVE)
 
@@ -100,7 +100,7 @@ def ttl_expiry(
     """The rows of each date's landing and staging table before and after the expired ones were dropped."""
     warehouse = Sandbox(spark, data_dir)
     landing = read_table(spark, data_dir, LANDING)
-    together(spark, lambda: warehouse.append(LANDING, landing), lambda: warehouse.append(STAGING, staged_rows(landing)))
+    together(spark, lambda: warehouse.copy(LANDING, landing), lambda: warehouse.copy(STAGING, staged_rows(landing)))
     dates = date_frame(spark, batch_date=warehouse.dates(LANDING))
 
     def sizes(name: str) -> DataFrame:

@@ -17,7 +17,7 @@ def import_tables(warehouse: Warehouse, data_dir: str) -> list[Table]:
 
     def copy(table: Table) -> None:
         rows = read_table(warehouse.spark, data_dir, table)
-        warehouse.replace(table, with_archive_month(rows) if table is ARCHIVE else rows)
+        warehouse.copy(table, with_archive_month(rows) if table is ARCHIVE else rows)
 
     found = [table for table in CORE_TABLES if source.exists(table.folder)]
     each_together(warehouse.spark, copy, found)

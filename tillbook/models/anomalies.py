@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import timed_on_its_date
-from tillbook.operators.lookups import agent_by_terminal, customer_by_phone, join_evenly
+from tillbook.operators.lookups import agent_by_terminal, broadcast_if_small, customer_by_phone, join_evenly
 from tillbook.schemas import AGENTS, CUSTOMERS, FACT
 from tillbook.sources.tables import read_tables
 
@@ -38,13 +38,13 @@ def score_transactions(fact: DataFrame, agents: DataFrame, customers: DataFrame)
     moments = F.array(F.count(size), F.zeroifnull(F.sum(size)), F.zeroifnull(F.sum(size * size)))
     shifts = F.array(*[F.count_if(F.col("shift") == shift) for shift in SHIFTS]).alias("shifts")
     network = rows.agg(F.zeroifnull(F.avg(size)), F.zeroifnull(F.var_pop(size)), shifts).first()
-    terminals = (
+    terminals = broadcast_if_small(
         rows.dropna(subset=["terminal_id"])
         .groupBy("terminal_id")
         .agg(moments.alias("terminal_sizes"), shifts)
         .join(agent_by_terminal(agents), "terminal_id", "left")
     )
-    phones = (
+    phones = broadcast_if_small(
         rows.dropna(subset=["customer_phone"])
         .groupBy("customer_phone")
         .agg(moments.alias("customer_sizes"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.statuses import decided, failed
 from tillbook.models.logistic import fit_log_odds, probability
 from tillbook.operators.checkpoints import checkpointed
-from tillbook.operators.lookups import join_evenly
+from tillbook.operators.lookups import broadcast_if_small, join_evenly
 from tillbook.plans.failures import attempt_counts
 from tillbook.plans.landing import parse_cells
 from tillbook.schemas import LANDING
@@ -42,7 +42,7 @@ def score_attempts(landing: DataFrame, last_training_date: date) -> DataFrame:
     expected = F.avg(probability(context))
     observed = (F.count_if(failed()) + PRIOR_ATTEMPTS * expected) / (F.count("*") + PRIOR_ATTEMPTS)
     odds_ratio = F.try_divide(observed * (1 - expected), expected * (1 - observed))
-    terminals = training.groupBy("terminalid").agg(F.log(odds_ratio).alias("terminal_effect"))
+    terminals = broadcast_if_small(training.groupBy("terminalid").agg(F.log(odds_ratio).alias("terminal_effect")))
     return join_evenly(rows.where(F.col("batch_date") > last_training_date), terminals, ["terminalid"]).select(
         "batch_date",
         "txid",

@@ -39,4 +39,4 @@ def each_way(rows: DataFrame, is_crowded: Column | None, ordinary: Transform, cr
 
 def per_key(*keys: str) -> WindowSpec:
     """A window per key. Ids and phones all begin alike, so Spark sorts them faster with a hash in front."""
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
+    return Window.partitionBy(F.hash(*keys), *keys)

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.checkpoints import checkpointed
+from tillbook.operators.layout import estimated_bytes
 
 CODE_LIST_BYTES = 4 * 1024 * 1024
-FEW_ROWS = 100_000
+SMALL_RESULT_BYTES = 32 * 1024 * 1024
 
 
 def join_evenly(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,14 +30,14 @@ def join_evenly(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 def code_list(table: DataFrame) -> DataFrame:
     """Mark the areas or the transaction types for broadcast, after checking that their files are small."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if size <= CODE_LIST_BYTES else table
+    return F.broadcast(table) if estimated_bytes(table) <= CODE_LIST_BYTES else table
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Compute and count a narrow result whose size Spark cannot foresee, and broadcast it if it is small."""
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a result whose size Spark cannot foresee, measure it as text, and mark it for broadcast if small."""
     rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+    size = rows.selectExpr("zeroifnull(sum(octet_length(string(struct(*)))))").first()[0]
+    return F.broadcast(rows) if size <= SMALL_RESULT_BYTES else rows
 
 
 def lowest_id_per_key(rows: DataFrame, keys: Sequence[str], id_column: str, *columns: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Passing values along the links of a graph, many times over, without shuffling the links each time."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.crowding import crowded_keys
 
+LINKS_PER_PARTITION = 2_000_000
 # The links of a crowded node are split into this many parts.
 SALTS = 1024
 
@@ -16,15 +19,15 @@ class Outlinks:
     """
 
     def __init__(self, links: DataFrame, source: str, target: str):
-        self.source, self.target = source, target
-        is_crowded = crowded_keys(links, [source])
-        self._salts = None if is_crowded is None else F.when(is_crowded, SALTS).otherwise(1)
-        self._keys = [source] if is_crowded is None else [source, "_salt"]
-        if is_crowded is not None:
+        partitions = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // LINKS_PER_PARTITION)
+        self._keys, self._salts = [source], None
+        if (is_crowded := crowded_keys(links, [source])) is not None:
+            self._keys, self._salts = [source, "_salt"], F.when(is_crowded, SALTS).otherwise(1)
             links = links.withColumn("_salt", F.pmod(F.hash(target), self._salts))
-        self._links = links.select(*self._keys, target).repartition(*self._keys).sortWithinPartitions(*self._keys)
+        by_source = links.select(*self._keys, target).repartition(partitions, *self._keys)
+        self._links = by_source.sortWithinPartitions(*self._keys)
 
-    def __enter__(self) -> "Outlinks":
+    def __enter__(self) -> Self:
         self._links.persist().count()
         return self
 

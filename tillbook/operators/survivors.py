@@ -19,7 +19,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
     for name in order:
         sort_key += [F.col(name).isNull().alias(f"{name}_is_null"), F.col(name)]
     return (
-        rows.groupBy(F.xxhash64(*keys), *keys)
+        rows.groupBy(F.hash(*keys), *keys)
         .agg(F.min(F.struct(*sort_key)).alias("_first"), *[value.alias(name) for name, value in totals.items()])
         .select(*keys, *[f"_first.{name}" for name in order], *totals)
     )

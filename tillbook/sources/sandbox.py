@@ -34,8 +34,8 @@ class Sandbox(Warehouse):
             self.copy_in(table)
 
     def copy_in(self, table: Table) -> None:
-        """Add the data folder's rows to the sandbox's own table."""
-        self.append(table, read_table(self.spark, self._data_dir, table))
+        """Fill the sandbox's own table from the data folder's."""
+        self.copy(table, read_table(self.spark, self._data_dir, table))
 
     def dates(self, table: Table, batch_id: int | None = None) -> list[date | None]:
         if table in self._borrowed:

@@ -4,6 +4,7 @@ A ``Warehouse`` is the handle of a job that writes, and one job writes a table a
 tables and views by name, or take the warehouse's folder as their data folder.
 """
 
+import json
 from collections.abc import Sequence
 from datetime import date
 from threading import Lock
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.dictionary import MEANINGS
 from tillbook.functions.clock import time_token
 from tillbook.operators.calendars import date_literal, distinct_dates, on_dates, rows_per_date
+from tillbook.operators.layout import needs_regrouping
 from tillbook.schemas import Table
 from tillbook.sources.storage import Storage
 
@@ -50,6 +52,11 @@ class Warehouse:
             self._apply_journal(table)
         return self._qualified(table)
 
+    def location(self, table: Table) -> str:
+        """The folder in which the catalog keeps the table."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} AS JSON").first()[0]
+        return json.loads(details)["location"]
+
     def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """The table as it is now, or just the partitions of some dates."""
         rows = self._scan(table)
@@ -81,6 +88,10 @@ class Warehouse:
         self._insert(table, rows, overwrite=True, regroup=regroup)
         self._replace_with_nothing(table, emptied)
 
+    def copy(self, table: Table, stored: DataFrame) -> None:
+        """``replace`` with rows that are read straight from another table, whose layout is not known."""
+        self.replace(table, stored, regroup=bool(table.partition_by) and needs_regrouping(stored, table.date_column))
+
     def rewrite(self, table: Table, rows: DataFrame, dates: Dates = ()) -> DataFrame:
         """``replace`` for rows that are computed from the table's own.
 

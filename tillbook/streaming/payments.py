@@ -4,8 +4,6 @@ Each takes a stream of landing rows. A row's time is checked against its batch d
 so that one dated years ahead cannot advance a watermark and push good rows out.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,12 +21,12 @@ from tillbook.sources.sandbox import Sandbox
 from tillbook.sources.tables import keys_first, read_table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.replay import replay_landing
-from tillbook.streaming.sinks import each_batch, enter, ledger
+from tillbook.streaming.sinks import appending, each_batch, enter, ledger
 
 MAX_DAYS_LATE = 2
 
 SAME_PAYMENT = {"txid": "string"} | {name: kind for name, kind in PAYMENT_COLUMNS.items() if name != "fee_charged"}
-UNIQUE_PAYMENTS = ledger("unique_payments", "Successful payments, each once.", SAME_PAYMENT, "event_date")
+UNIQUE_PAYMENTS = Table("unique_payments", "Successful payments, each once, in the order they came.", SAME_PAYMENT)
 
 HOURLY_CASH = Table(
     "hourly_cash",
@@ -78,9 +76,9 @@ def keep_unique_payments(
         .select(*SAME_PAYMENT, as_event_time(F.col("transaction_timestamp")).alias("event_time"))
         .withWatermark("event_time", f"{max_days_late + 1} days")
         .dropDuplicates()
-        .withColumn("event_date", F.col("transaction_timestamp").cast("date"))
+        .drop("event_time")
     )
-    return each_batch(warehouse, UNIQUE_PAYMENTS, unique, partial(enter, warehouse, UNIQUE_PAYMENTS))
+    return appending(warehouse, UNIQUE_PAYMENTS, unique)
 
 
 def keep_hourly_cash(warehouse: Warehouse, landing: DataFrame, max_days_late: int = MAX_DAYS_LATE) -> DataStreamWriter:
@@ -132,19 +130,22 @@ def _per_hour_and_state(cash: DataFrame) -> DataFrame:
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of successful payments without re-sends, including those in a later day's file."""
     warehouse = Sandbox(spark, data_dir)
-    replay_landing(warehouse, keep_unique_payments, read_table(spark, data_dir, LANDING))
-    return warehouse.read(UNIQUE_PAYMENTS).select(*SAME_PAYMENT)
+    cells = ["txid", "createdat", "terminalid", "custphone", "txntypecode", "amount", "status"]
+    replay_landing(warehouse, keep_unique_payments, read_table(spark, data_dir, LANDING), cells)
+    return warehouse.read(UNIQUE_PAYMENTS)
 
 
 def stream_hourly_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly cash out and cash in per state, as the stream leaves them."""
     warehouse = Sandbox(spark, data_dir, borrowed=[AGENTS, GEOGRAPHY, TRANSACTION_TYPES])
-    replay_landing(warehouse, keep_hourly_cash, read_table(spark, data_dir, LANDING))
+    cells = ["createdat", "terminalid", "txntypecode", "amount", "status"]
+    replay_landing(warehouse, keep_hourly_cash, read_table(spark, data_dir, LANDING), cells)
     return warehouse.read(HOURLY_CASH).drop("event_date")
 
 
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the stream raises when an unverified customer crosses the daily limit."""
     warehouse = Sandbox(spark, data_dir, borrowed=[CUSTOMERS])
-    replay_landing(warehouse, keep_limit_alerts, read_table(spark, data_dir, LANDING))
+    cells = ["createdat", "custphone", "amount", "status"]
+    replay_landing(warehouse, keep_limit_alerts, read_table(spark, data_dir, LANDING), cells)
     return keys_first(warehouse.read(LIMIT_ALERTS), "batch_date")

@@ -1,12 +1,15 @@
-"""Replaying a stored table through a streaming job, to fill a new job's tables or to try it out."""
+"""Replaying a stored table through a streaming job, to see what the job would have made of it."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillbook.operators.calendars import date_literal, rows_per_date
+from tillbook.schemas import CELLS
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.sinks import catch_up
 
@@ -17,11 +20,16 @@ ROWS_PER_FILE = 250_000
 StreamingJob = Callable[[Warehouse, DataFrame], DataStreamWriter]
 
 
-def replay(warehouse: Warehouse, job: StreamingJob, rows: DataFrame, delivery: Column) -> None:
-    """Stream the rows in the order of their ``delivery`` number, stopping and restarting the job in between."""
+def replay(
+    warehouse: Warehouse, job: StreamingJob, rows: DataFrame, delivery: Column, unused: Sequence[str] = ()
+) -> None:
+    """Stream the rows in the order of their ``delivery`` number, stopping and restarting the job in between.
+
+    Columns that are ``unused`` by the job are not copied into the deliveries, and reach it as null.
+    """
     files = warehouse.files
     with files.work_folder() as work:
-        held = rows.withColumn("delivery", delivery).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        held = rows.withColumn("delivery", delivery).drop(*unused).write.option("maxRecordsPerFile", ROWS_PER_FILE)
         held.partitionBy("delivery").parquet(files.uri(f"{work}/held"))
         files.make_folder(f"{work}/inbox")
         reader = warehouse.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
@@ -31,13 +39,20 @@ def replay(warehouse: Warehouse, job: StreamingJob, rows: DataFrame, delivery: C
             catch_up(writer)
 
 
-def replay_landing(warehouse: Warehouse, job: StreamingJob, landing: DataFrame) -> None:
-    """Replay landing rows in the order of their batch dates. A delivery may end in the middle of a date."""
-    first, last, rows = landing.agg(F.min("batch_date"), F.max("batch_date"), F.count("*")).first()
-    days = (last - first).days + 1 if rows else 1
-    place_in_date = F.pmod(F.xxhash64("txid", "createdat"), 1000) / 1000
-    share_elapsed = (F.datediff("batch_date", F.lit(first)) + place_in_date) / days
-    replay(warehouse, job, landing, F.floor(share_elapsed * _deliveries_for(warehouse.spark, rows)))
+def replay_landing(warehouse: Warehouse, job: StreamingJob, landing: DataFrame, cells: Sequence[str] = CELLS) -> None:
+    """Replay the landing ``cells`` that a job reads, in the order of their batches.
+
+    The deliveries are about equally large, so one may end in the middle of a date. Within a date, times are mixed.
+    """
+    sizes = dict(sorted(rows_per_date(landing, "batch_date").items()))
+    starts = accumulate(sizes.values(), initial=0)
+    spans = [f"{date_literal(day)}, array({start}L, {sizes[day]}L)" for day, start in zip(sizes, starts, strict=False)]
+    if not spans:
+        return
+    span, rows = F.expr(f"map({', '.join(spans)})[batch_date]"), sum(sizes.values())
+    position = span[0] + F.pmod(F.xxhash64(*cells), span[1])
+    delivery = F.floor(position / rows * _deliveries_for(warehouse.spark, rows))
+    replay(warehouse, job, landing, delivery, unused=[name for name in CELLS if name not in cells])
 
 
 def replay_unordered(warehouse: Warehouse, job: StreamingJob, rows: DataFrame) -> None:

@@ -18,6 +18,7 @@ from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.replay import replay_landing
 from tillbook.streaming.sinks import each_batch
 
+WATCHED_CELLS = ["createdat", "terminalid", "status"]
 COUNTS = ["attempts", "failures"]
 
 FAILURE_ALERTS = Table(
@@ -127,12 +128,12 @@ def join_spells(spells: DataFrame, gap_seconds: int) -> DataFrame:
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half hours in which at least 80% of a terminal's five or more attempts failed."""
     warehouse = Sandbox(spark, data_dir)
-    replay_landing(warehouse, keep_failure_alerts, read_table(spark, data_dir, LANDING))
+    replay_landing(warehouse, keep_failure_alerts, read_table(spark, data_dir, LANDING), WATCHED_CELLS)
     return warehouse.read(FAILURE_ALERTS).drop("event_date")
 
 
 def stream_terminal_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each terminal's sessions of attempts at most 15 minutes apart, as the stream leaves them."""
     warehouse = Sandbox(spark, data_dir)
-    replay_landing(warehouse, keep_sessions, read_table(spark, data_dir, LANDING))
+    replay_landing(warehouse, keep_sessions, read_table(spark, data_dir, LANDING), WATCHED_CELLS)
     return warehouse.read(SESSIONS).drop("batch_id", "event_date")
