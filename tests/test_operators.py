@@ -42,7 +42,8 @@ def table(session, rows: list[tuple]):
 
 
 def test_running_totals(session):
-    found = running_totals(table(session, ROWS), ["key"], [F.col("value")], line=F.lit(1), total=F.col("value"))
+    totals = {"line": F.lit(1), "total": F.col("value")}
+    found = running_totals(table(session, ROWS), ["key"], [F.col("value")], totals)
     expected = [
         (key, value, line, total)
         for key, values in grouped(ROWS).items()

@@ -34,6 +34,11 @@ def timed_on_its_date() -> Column:
     return F.col("transaction_timestamp").cast("date") == F.col("transaction_date")
 
 
+def has_fraction(time: Column) -> Column:
+    """Whether the time lies between two whole seconds."""
+    return F.unix_micros(time.cast("timestamp_ltz")) % 1_000_000 != 0
+
+
 def midnight(day: Column) -> Column:
     return day.cast("date").cast("timestamp_ntz")
 

@@ -11,17 +11,29 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.operators.checkpoints import checkpointed
-from tillbook.operators.crowding import Transform, crowded_keys, each_way, per_key
+from tillbook.operators.crowding import crowded_keys, each_way, per_key
 from tillbook.operators.lookups import join_evenly
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **totals: Column) -> DataFrame:
-    """Add the running sums of values that are never null. Rows that tie in ``order`` follow one another."""
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    totals: dict[str, Column],
+    made_from: DataFrame | None = None,
+) -> DataFrame:
+    """Add the running sums of values that are never null. Rows that tie in ``order`` follow one another.
+
+    If the rows are costly to compute, crowded keys can be looked for in the table they are ``made_from``.
+    """
 
     def in_windows(groups: DataFrame) -> DataFrame:
-        return groups.withColumns({name: F.sum(value).over(_so_far(keys, order)) for name, value in totals.items()})
+        """Partitioned by the keys alone, the result can be aggregated per key without another shuffle."""
+        sums = {name: F.sum(value).over(_so_far(keys, order)) for name, value in totals.items()}
+        return groups.repartition(*keys).withColumns(sums)
 
-    return _by_group_size(rows, keys, in_windows, lambda groups: _totals_in_slices(groups, keys, order, totals))
+    is_crowded = crowded_keys(rows if made_from is None else made_from, keys)
+    return each_way(rows, is_crowded, in_windows, lambda groups: _totals_in_slices(groups, keys, order, totals))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -39,13 +51,14 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
         handed = _hand_over(sliced, keys, last_rows.withColumn("_before", before))
         return handed.select(*groups.columns, F.coalesce(within_slice, "_before").alias(name))
 
-    return _by_group_size(rows, keys, in_windows, in_slices)
+    return each_way(rows, crowded_keys(rows, keys), in_windows, in_slices)
 
 
 def with_ranks(rows: DataFrame, keys: Sequence[str], ranks: dict[str, str], descending: bool = True) -> DataFrame:
     """Add ``rank()`` per group for each ``{new column: ranked column}``. The ranked columns must share a type.
 
     In a crowded group only the distinct values are put in order, so a value that most rows tie on costs one row.
+    Without keys all rows are one group, which is always treated as crowded.
     """
     direction = F.desc if descending else F.asc
 
@@ -65,23 +78,21 @@ def with_ranks(rows: DataFrame, keys: Sequence[str], ranks: dict[str, str], desc
             groups = join_evenly(groups, ranked, [*keys, column])
         return groups
 
-    return _by_group_size(checkpointed(rows), keys, in_windows, by_distinct_values)
+    rows = checkpointed(rows)
+    if not keys:
+        return by_distinct_values(rows)
+    return each_way(rows, crowded_keys(rows, keys), in_windows, by_distinct_values)
 
 
 def exact_medians(frequencies: DataFrame, keys: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
     """The median per group, from its distinct values and how often each occurs. Null values are skipped."""
     frequencies = frequencies.select(*keys, value, weight).dropna(subset=[value])
     sizes = frequencies.groupBy(*keys).agg(F.sum(weight).alias("_size"))
-    places = running_totals(frequencies, keys, [F.col(value)], _through=F.col(weight))
+    places = running_totals(frequencies, keys, [F.col(value)], {"_through": F.col(weight)})
     in_the_middle = F.col("_size").between(2 * (F.col("_through") - F.col(weight)), 2 * F.col("_through"))
     return join_evenly(places, sizes, keys).where(in_the_middle).groupBy(*keys).agg(F.avg(value).alias(name))
 
 
-def _by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, crowded: Transform) -> DataFrame:
-    """Without keys all rows are one group, which is always treated as crowded."""
-    return each_way(rows, crowded_keys(rows, keys), ordinary, crowded) if keys else crowded(rows)
-
-
 def _totals_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], totals: dict[str, Column]
 ) -> DataFrame:

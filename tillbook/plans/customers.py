@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.clock import timed_on_its_date
 from tillbook.functions.money import or_zero, ratio, total
 from tillbook.functions.statuses import kyc_or_unregistered, unverified
-from tillbook.operators.crowding import per_key
 from tillbook.operators.lookups import with_customer
+from tillbook.operators.ordered import running_totals
 from tillbook.schemas import CUSTOMERS, FACT
 from tillbook.sources.tables import read_table, read_tables
 
@@ -63,35 +63,31 @@ def days_over_limit(fact: DataFrame, limit: int = UNVERIFIED_LIMIT) -> DataFrame
 def moments_over_limit(fact: DataFrame, limit: int = UNVERIFIED_LIMIT) -> DataFrame:
     """The payment times at which an unverified phone's total of the last 24 hours is above the limit.
 
-    A sliding frame would add up a busy phone's day once per payment. Instead each payment is entered twice,
-    when it is made and when it lapses a day later, and the total at any time is what was paid so far that
-    day plus what has yet to lapse. A window then holds one row per distinct time of a single day.
+    A sliding frame would add up a busy phone's day once per payment. Instead each payment is entered when it
+    is made and taken off when it lapses a day later, which makes the total a running sum. The payments' day
+    numbers are summed in the same way, and fall short of today's only if one was made before midnight.
     """
-    entries = """stack(2, transaction_timestamp, 1, transaction_amount, 0, NULL,
-                          transaction_timestamp + INTERVAL 1 DAY, 0, NULL, 1, transaction_amount)
-                 AS (transaction_timestamp, paid_count, paid, lapsed_count, lapsed)"""
-    day = per_key("customer_phone", "day").orderBy("transaction_timestamp")
-    so_far = day.rowsBetween(Window.unboundedPreceding, 0)
-    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried_count, carried = (
-        F.sum(name).over(whole_day) - F.sum(name).over(so_far) for name in ("lapsed_count", "lapsed")
-    )
-    return (
+    phone, time, sign = "customer_phone", F.col("transaction_timestamp"), F.col("sign")
+    lapses = time + F.make_dt_interval(days=F.lit(1))
+    entries = (
         unverified_payments(fact)
         .where(timed_on_its_date())
-        .selectExpr("customer_phone", entries)
-        .groupBy("customer_phone", "transaction_timestamp")
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("paid_count", "paid", "lapsed_count", "lapsed")])
-        .withColumn("day", F.col("transaction_timestamp").cast("date"))
-        .withColumns(
-            {
-                "rolling_count": F.sum("paid_count").over(so_far) + carried_count,
-                "rolling_amount": or_zero(F.sum("paid").over(so_far) + carried),
-                "spans_midnight": carried_count > 0,
-            }
+        .withColumn("sign", F.explode(F.lit([1, -1])))
+        .groupBy(phone, F.when(sign > 0, time).otherwise(lapses).alias("transaction_timestamp"))
+        .agg(
+            F.some(sign > 0).alias("is_payment"),
+            F.sum(sign).alias("count"),
+            F.sum(sign * F.col("transaction_amount")).alias("amount"),
+            F.sum(sign * F.unix_date("transaction_date")).alias("days"),
         )
-        .where((F.col("paid_count") > 0) & (F.col("rolling_amount") > limit))
-        .select("customer_phone", "transaction_timestamp", "rolling_count", "rolling_amount", "spans_midnight")
+    )
+    totals = {f"rolling_{name}": F.col(name) for name in ("count", "amount", "days")}
+    spans_midnight = F.col("rolling_days") < F.col("rolling_count") * F.unix_date(time.cast("date"))
+    return (
+        running_totals(entries, [phone], [time], totals, made_from=fact.dropna(subset=[phone]))
+        .where(F.col("is_payment") & (F.col("rolling_amount") > limit))
+        .withColumns({"rolling_amount": or_zero("rolling_amount"), "spans_midnight": spans_midnight})
+        .select(phone, time, "rolling_count", "rolling_amount", "spans_midnight")
     )
 
 

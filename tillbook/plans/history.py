@@ -17,6 +17,10 @@ from tillbook.operators.lookups import agent_by_terminal, join_evenly, lowest_id
 from tillbook.schemas import AGENT_SNAPSHOTS, AGENTS, CUSTOMER_SNAPSHOTS, FACT
 from tillbook.sources.tables import read_table, read_tables
 
+# The column that payments refer to, and the id that decides between records that share it.
+AGENT_KEYS = ("terminal_id", "agent_id")
+CUSTOMER_KEYS = ("customer_phone", "customer_id")
+
 # Sign-up and registration dates drift from copy to copy without a real change, so they are not tracked.
 TRACKED_FOR_AGENTS = ["agent_name", "business_name", "terminal_id", "tier_level", "geo_id"]
 TRACKED_FOR_CUSTOMERS = ["customer_phone", "kyc_status", "account_type"]
@@ -33,34 +37,36 @@ def with_copy_in_force(fact: DataFrame, snapshots: DataFrame) -> DataFrame:
     return dated.join(F.broadcast(in_force), "_day", "left").drop("_day")
 
 
-def with_record_as_of(fact: DataFrame, snapshots: DataFrame, key: str, id_column: str, *columns: str) -> DataFrame:
-    """Look ``key`` up in the copy that was in force. A record missing there is not taken from another."""
+def with_record_in_copy(rows: DataFrame, snapshots: DataFrame, key: str, id_column: str, *columns: str) -> DataFrame:
+    """Look ``key`` up in the copy of each row's ``snapshot_date``. A record missing there is not taken from another."""
     keys = ["snapshot_date", key]
-    records = lowest_id_per_key(snapshots, keys, id_column, *columns)
-    return join_evenly(with_copy_in_force(fact, snapshots), records, keys)
+    return join_evenly(rows, lowest_id_per_key(snapshots, keys, id_column, *columns), keys)
 
 
 def transactions_as_of(fact: DataFrame, agent_snapshots: DataFrame, customer_snapshots: DataFrame) -> DataFrame:
     """Each fact row with its agent and its customer as they were on its date."""
-    rows = fact.select("transaction_date", "transaction_id", "terminal_id", "customer_phone")
-    rows = with_record_as_of(rows, agent_snapshots, "terminal_id", "agent_id", "tier_level", "geo_id")
-    rows = rows.withColumnRenamed("snapshot_date", "agent_snapshot_date")
-    rows = with_record_as_of(rows, customer_snapshots, "customer_phone", "customer_id", "kyc_status", "account_type")
-    rows = rows.withColumnRenamed("snapshot_date", "customer_snapshot_date")
-    return rows.withColumn("kyc_status", kyc_or_unregistered())
+    return (
+        fact.select("transaction_date", "transaction_id", "terminal_id", "customer_phone")
+        .transform(with_copy_in_force, agent_snapshots)
+        .transform(with_record_in_copy, agent_snapshots, *AGENT_KEYS, "tier_level", "geo_id")
+        .withColumnRenamed("snapshot_date", "agent_snapshot_date")
+        .transform(with_copy_in_force, customer_snapshots)
+        .transform(with_record_in_copy, customer_snapshots, *CUSTOMER_KEYS, "kyc_status", "account_type")
+        .withColumnRenamed("snapshot_date", "customer_snapshot_date")
+        .withColumn("kyc_status", kyc_or_unregistered())
+    )
 
 
 def commission_by_past_tier(fact: DataFrame, agent_snapshots: DataFrame, agents: DataFrame) -> DataFrame:
     """Monthly commission by the tier that the terminal's agent held at the time, and the one held now."""
-    terminal_days = fact.groupBy("transaction_date", "terminal_id").agg(
-        F.count("*").alias("txn_count"), F.sum("agent_commission").alias("commission")
-    )
-    now = agent_by_terminal(agents, "tier_level").selectExpr("terminal_id", "tier_level AS tier_now")
     return (
-        with_record_as_of(terminal_days, agent_snapshots, "terminal_id", "agent_id", "tier_level")
+        with_copy_in_force(fact, agent_snapshots)
+        .groupBy(transaction_month(), "snapshot_date", "terminal_id")
+        .agg(F.count("*").alias("txn_count"), F.sum("agent_commission").alias("commission"))
+        .transform(with_record_in_copy, agent_snapshots, *AGENT_KEYS, "tier_level")
         .withColumnRenamed("tier_level", "tier_then")
-        .join(now, "terminal_id", "left")
-        .groupBy(transaction_month(), "tier_then", "tier_now")
+        .join(agent_by_terminal(agents, "tier_level"), "terminal_id", "left")
+        .groupBy("transaction_month", "tier_then", F.col("tier_level").alias("tier_now"))
         .agg(
             F.sum("txn_count").alias("txn_count"),
             F.count_distinct("terminal_id").alias("terminals"),
@@ -74,16 +80,15 @@ def misstated_verification(fact: DataFrame, customer_snapshots: DataFrame) -> Da
 
     Rows without a phone and dates before the first copy cannot be checked and are left out.
     """
-    phone_days = (
-        fact.where(F.col("customer_phone").isNotNull())
-        .groupBy("transaction_date", "customer_phone", kyc_or_unregistered().alias("booked_status"))
-        .agg(F.count("*").alias("txn_count"), F.sum("transaction_amount").alias("amount"))
-    )
     return (
-        with_record_as_of(phone_days, customer_snapshots, "customer_phone", "customer_id", "kyc_status")
+        with_copy_in_force(fact, customer_snapshots)
+        .dropna(subset=["customer_phone", "snapshot_date"])
+        .groupBy(transaction_month(), "snapshot_date", "customer_phone", kyc_or_unregistered().alias("booked_status"))
+        .agg(F.count("*").alias("txn_count"), F.sum("transaction_amount").alias("amount"))
+        .transform(with_record_in_copy, customer_snapshots, *CUSTOMER_KEYS, "kyc_status")
         .withColumn("status_in_force", kyc_or_unregistered())
-        .where("snapshot_date IS NOT NULL AND booked_status != status_in_force")
-        .groupBy(transaction_month(), "booked_status", "status_in_force")
+        .where("booked_status != status_in_force")
+        .groupBy("transaction_month", "booked_status", "status_in_force")
         .agg(
             F.sum("txn_count").alias("txn_count"),
             F.count_distinct("customer_phone").alias("customers"),

@@ -9,10 +9,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import timed_on_its_date
+from tillbook.functions.clock import has_fraction, timed_on_its_date
 from tillbook.functions.money import amount_going, or_zero, payout, total
 from tillbook.operators.calendars import date_span, each_date_between
 from tillbook.operators.checkpoints import checkpointed
+from tillbook.operators.ordered import running_totals
 from tillbook.schemas import FACT
 from tillbook.sources.tables import read_table
 
@@ -50,24 +51,24 @@ def cash_by_state_and_cluster(fact: DataFrame) -> DataFrame:
 def required_floats(fact: DataFrame) -> DataFrame:
     """The opening cash that each terminal needed each day: the deepest point of its running net payout.
 
-    Payments of one instant are netted first, so however busy a terminal is, its window holds one row per
-    distinct time of the day: at most 86,400 as the gateways record time.
+    Payments of one instant are netted first. A day has only 86,400 whole seconds, so however busy a terminal
+    is, only times with a fraction can crowd its day.
     """
-    day = ["terminal_id", "transaction_date"]
-    so_far = Window.partitionBy(*day).orderBy("transaction_timestamp").rowsBetween(Window.unboundedPreceding, 0)
-    at_peak = (F.col("drawdown") == F.col("deepest")) & (F.col("deepest") > 0)
-    return (
-        fact.dropna(subset=["terminal_id"])
-        .where((F.col("transaction_amount") > 0) & F.col("direction").isin("OUT", "IN") & timed_on_its_date())
-        .groupBy(*day, "transaction_timestamp")
+    day, time = ["terminal_id", "transaction_date"], F.col("transaction_timestamp")
+    moves_cash = (F.col("transaction_amount") > 0) & F.col("direction").isin("OUT", "IN")
+    instants = (
+        fact.where(F.col("terminal_id").isNotNull() & moves_cash & timed_on_its_date())
+        .groupBy(*day, time)
         .agg(F.count("*").alias("txn_count"), F.sum(payout()).alias("payout"))
-        .withColumn("drawdown", F.sum("payout").over(so_far))
-        .withColumn("deepest", F.max("drawdown").over(Window.partitionBy(*day)))
+    )
+    lowest_till = F.min(F.struct((-F.col("drawdown")).alias("cash"), time.alias("at")))
+    return (
+        running_totals(instants, day, [time], {"drawdown": F.col("payout")}, made_from=fact.where(has_fraction(time)))
         .groupBy(*day)
         .agg(
             F.sum("txn_count").alias("txn_count"),
-            or_zero(F.max(F.when(at_peak, F.col("drawdown")))).alias("required_float"),
-            F.min(F.when(at_peak, F.col("transaction_timestamp"))).alias("peak_at"),
+            or_zero(F.when(lowest_till["cash"] < 0, -lowest_till["cash"])).alias("required_float"),
+            F.when(lowest_till["cash"] < 0, lowest_till["at"]).alias("peak_at"),
             total("payout").alias("net_payout"),
         )
     )

@@ -43,26 +43,19 @@ def repeated_charges(fact: DataFrame, within_seconds: int = 300) -> DataFrame:
 
 def risk_scores(landing: DataFrame, customers: DataFrame, min_rows: int = 20) -> DataFrame:
     """Terminals ranked by failures, bad amounts and unverified business; a point per terminal that has less."""
-    terminal_phones = (
-        attempts(landing.where("terminalid != ''"))
-        .groupBy("terminal_id", "customer_phone")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(failed()).alias("failed"),
-            F.count_if(F.col("transaction_amount") > 0).alias("good_amounts"),
-        )
+    rows = attempts(landing.where("terminalid != ''")).select(
+        "terminal_id",
+        "customer_phone",
+        failed().alias("failed"),
+        F.coalesce(F.col("transaction_amount") <= 0, F.lit(True)).alias("unsound"),
     )
-    shares = {
-        "failed_share": F.col("failed"),
-        "bad_amount_share": F.col("rows") - F.col("good_amounts"),
-        "unverified_share": F.when(unverified(), F.col("rows")).otherwise(0),
-    }
+    shares = {"failed_share": F.col("failed"), "bad_amount_share": F.col("unsound"), "unverified_share": unverified()}
     terminals = (
-        with_customer(terminal_phones, customers, "kyc_status")
+        with_customer(rows, customers, "kyc_status")
         .groupBy("terminal_id")
         .agg(
-            F.sum("rows").alias("row_count"),
-            *[ratio(F.sum(part), F.sum("rows")).alias(name) for name, part in shares.items()],
+            F.count("*").alias("row_count"),
+            *[ratio(F.count_if(counts), F.count("*")).alias(name) for name, counts in shares.items()],
         )
         .where(F.col("row_count") >= min_rows)
     )

@@ -114,12 +114,16 @@ def clean_transactions(landing: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def late_transactions(landing: DataFrame, types: DataFrame, max_days_late: int = 7) -> DataFrame:
-    """Sound payments that came in a later batch and not in their own, under their own ``transaction_date``."""
-    recent = timely(sound_payments(landing, types), max_days_late).withColumns(
-        {"days_late": days_late(), "transaction_date": F.col("transaction_timestamp").cast("date")}
-    )
-    key, order = ["transaction_date", "txid"], [*PAYMENT_VALUES, "days_late"]
-    return first_per_key(recent, key, order, only_late=F.min("days_late") > 0).where("only_late").drop("only_late")
+    """Sound payments that came in a later batch and not in their own, under their own ``transaction_date``.
+
+    Nearly all rows are on time, and of those only the keys are shuffled.
+    """
+    key, own_date = ["transaction_date", "txid"], F.col("transaction_timestamp").cast("date")
+    dated_otherwise = landing.where(~F.col("createdat").startswith(F.col("batch_date").cast("string")))
+    late = timely(sound_payments(dated_otherwise, types), max_days_late)
+    late = late.withColumns({"transaction_date": own_date, "days_late": days_late()})
+    on_time = timely(sound_payments(landing, types)).withColumn("transaction_date", own_date).select(*key).distinct()
+    return first_per_key(late, key, [*PAYMENT_VALUES, "days_late"]).join(on_time, key, "left_anti")
 
 
 def rejects_by_reason(landing: DataFrame, types: DataFrame) -> DataFrame:
