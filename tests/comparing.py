@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from tillbook.plain_sql import statement_for
 from tillbook.queries import Query
 
+# The DuckDB types that Spark names differently.
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
 
 def duckdb_on(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
@@ -45,11 +48,16 @@ def ask(data_dir: Path | str, statement: str) -> list[tuple]:
         return connection.sql(statement).fetchall()
 
 
-def assert_matches_sql(query: Query, result: DataFrame, data_dir: Path | str) -> None:
+def assert_matches_sql(query: Query, result: DataFrame, data_dir: Path | str) -> list[tuple]:
+    """The result has the columns, the types and the rows of the query's plain SQL. Returns those rows."""
+    rows = rows_of(result)
     with duckdb_on(data_dir) as connection:
         expected = connection.sql(statement_for(query))
-        assert result.columns == expected.columns, f"found {result.columns}, expected {expected.columns}"
-        assert_same_rows(rows_of(result), expected.fetchall())
+        kinds = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        columns = list(zip(expected.columns, kinds, strict=True))
+        assert result.dtypes == columns, f"found {result.dtypes}, expected {columns}"
+        assert_same_rows(rows, expected.fetchall())
+    return rows
 
 
 def _close(found, wanted) -> bool:

@@ -14,14 +14,12 @@ QUERIES = all_queries()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check(query, session, data_dir: str) -> None:
+def check(query, session, data_dir: str) -> int:
+    """Run and check a query, and return its number of rows."""
     result = query(session, data_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    if statement_for(query):
-        assert_matches_sql(query, result, data_dir)
-    else:
-        rows_of(result)
+    return len(assert_matches_sql(query, result, data_dir) if statement_for(query) else rows_of(result))
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +39,8 @@ def checks(request, spark, strained, sample_data, odd_data, empty_data):
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 def test_query(checks, tables, name):
-    checks[tables, name].result()
+    rows = checks[tables, name].result()
+    assert rows or tables == "empty", "The tables give this query nothing to find."
 
 
 def test_every_query_says_what_it_is_for():

@@ -65,9 +65,10 @@ def test_a_side_is_broadcast_only_after_its_size_was_checked(session, monkeypatc
         assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 
-def test_only_a_table_with_mixed_dates_is_shuffled_before_it_is_copied(session, monkeypatch):
+def test_a_large_table_is_shuffled_only_if_its_dates_are_mixed(session, monkeypatch):
     monkeypatch.setattr(layout, "SMALL_TABLE_BYTES", 0)
-    rows = session.range(1000, numPartitions=10).selectExpr("id div 70 AS in_order", "id % 15 AS mixed")
+    tasks = 10 * session.sparkContext.defaultParallelism
+    rows = session.range(100 * tasks, numPartitions=tasks).selectExpr("id div 70 AS in_order", "id % 15 AS mixed")
     assert [layout.needs_regrouping(rows, name) for name in rows.columns] == [False, True]
 
 

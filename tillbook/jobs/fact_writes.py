@@ -61,15 +61,15 @@ def merge_into_fact(warehouse: Warehouse, incoming: DataFrame, dates: Sequence[d
 
     Dates that the table does not hold yet, the usual case, are written without a join or a journal.
     """
-    booked = sorted(set(dates).intersection(warehouse.dates(FACT)))
-    corrects = on_dates("transaction_date", booked)
-    result = incoming.where(~corrects).withColumn("merge_action", F.lit(INSERTED))
-    if len(booked) < len(dates):
-        warehouse.replace(FACT, result)
-    if booked:
-        corrected = merged(warehouse.read(FACT, booked), checkpointed(incoming.where(corrects)))
-        result = result.unionByName(warehouse.rewrite(FACT, corrected))
-    return result
+    stored = warehouse.dates(FACT)
+    booked, new = [day for day in dates if day in stored], [day for day in dates if day not in stored]
+    if new:
+        warehouse.replace(FACT, incoming.where(on_dates("transaction_date", new)))
+    inserted = warehouse.read(FACT, new).withColumn("merge_action", F.lit(INSERTED))
+    if not booked:
+        return inserted
+    corrections = checkpointed(incoming.where(on_dates("transaction_date", booked)))
+    return inserted.unionByName(warehouse.rewrite(FACT, merged(warehouse.read(FACT, booked), corrections)))
 
 
 def insert_absent(warehouse: Warehouse, table: Table, incoming: DataFrame, keys: list[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Less than this is always regrouped before a write: the shuffle is cheap, and puts more cores to work.
+# Less than this is quicker shuffled than inspected.
 SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
 
@@ -15,10 +15,11 @@ def estimated_bytes(rows: DataFrame) -> int:
 def needs_regrouping(stored: DataFrame, date_column: str) -> bool:
     """Whether a stored table should be shuffled before it is written out by date.
 
-    It should if each task reads many dates, and so would write many small files. Only the dates are read.
+    It should if each task reads many dates, and so would write many small files, or if so few tasks get any
+    rows that most cores would be idle. Only the dates are read.
     """
     if estimated_bytes(stored) < SMALL_TABLE_BYTES:
         return True
     would_write = stored.select(F.spark_partition_id().alias("task"), date_column).distinct()
     files, tasks, dates = would_write.agg(F.count("*"), F.count_distinct("task"), F.count_distinct(date_column)).first()
-    return files > 2 * (tasks + dates)
+    return files > 2 * (tasks + dates) or 2 * tasks <= stored.sparkSession.sparkContext.defaultParallelism

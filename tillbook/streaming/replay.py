@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import accumulate
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +44,10 @@ def replay_landing(warehouse: Warehouse, job: StreamingJob, landing: DataFrame,
 
     The deliveries are about equally large, so one may end in the middle of a date. Within a date, times are mixed.
     """
-    sizes = dict(sorted(rows_per_date(landing, "batch_date").items()))
-    starts = accumulate(sizes.values(), initial=0)
-    spans = [f"{date_literal(day)}, array({start}L, {sizes[day]}L)" for day, start in zip(sizes, starts, strict=False)]
-    if not spans:
-        return
-    span, rows = F.expr(f"map({', '.join(spans)})[batch_date]"), sum(sizes.values())
-    position = span[0] + F.pmod(F.xxhash64(*cells), span[1])
-    delivery = F.floor(position / rows * _deliveries_for(warehouse.spark, rows))
-    replay(warehouse, job, landing, delivery, unused=[name for name in CELLS if name not in cells])
+    sizes = rows_per_date(landing, "batch_date")
+    if rows := sum(sizes.values()):
+        delivery = F.floor(_position_by_date(sizes, F.xxhash64(*cells)) / rows * _deliveries_for(warehouse.spark, rows))
+        replay(warehouse, job, landing, delivery, unused=[name for name in CELLS if name not in cells])
 
 
 def replay_unordered(warehouse: Warehouse, job: StreamingJob, rows: DataFrame) -> None:
@@ -60,6 +55,16 @@ def replay_unordered(warehouse: Warehouse, job: StreamingJob, rows: DataFrame) -
     replay(warehouse, job, rows, F.pmod(F.xxhash64(*rows.columns), _deliveries_for(warehouse.spark, rows.count())))
 
 
+def _position_by_date(sizes: dict[date, int], row_hash: Column) -> Column:
+    """Where a row would stand if the table were sorted by batch date, and each date by the hash."""
+    positions, rows_before = [], 0
+    for day, size in sorted(sizes.items()):
+        positions.append(f"{date_literal(day)}, named_struct('start', {rows_before}L, 'size', {size}L)")
+        rows_before += size
+    own_date = F.expr(f"map({', '.join(positions)})[batch_date]")
+    return own_date["start"] + F.pmod(row_hash, own_date["size"])
+
+
 def _deliveries_for(spark: SparkSession, rows: int) -> int:
     """At least two, so that even a trial on a small table goes through a restart."""
     return max(2, math.ceil(rows / (ROWS_PER_CORE * spark.sparkContext.defaultParallelism)))
