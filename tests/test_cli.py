@@ -50,6 +50,13 @@ def test_from_the_first_load_to_the_archive(spark, root, tmp_path):
     assert column("fact_all_time", "transaction_id") == ["T1", "T2", "late"]
 
 
+def test_nothing_is_loaded_before_the_dimensions(spark, root):
+    upload(root, "lnd_20260701.csv", landing_row())
+    with pytest.raises(ValueError, match="dimensions first"):
+        main(["load", str(root), str(JULY_1), "--database", f"test_{uuid.uuid4().hex}"])
+    assert names_in(root / "landing") == ["lnd_20260701.csv"]
+
+
 def test_a_query_takes_its_parameters_as_options():
     options = build_parser().parse_args(["query", "dormant_agents", "tables", "--as-of", "2026-07-01"])
     assert (options.data_dir, options.as_of) == ("tables", JULY_1)

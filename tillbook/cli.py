@@ -1,6 +1,7 @@
 """The command line. The arguments of a command or a query are the parameters of its function."""
 
 import inspect
+import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -19,6 +20,8 @@ PARSERS = {str: str, int: int, date: date.fromisoformat, date | None: date.fromi
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command on a warehouse, or a query on a data folder."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
     function, spark = options.pop("function"), build_session()
     if function in COMMANDS:
         warehouse = Warehouse(spark, options.pop("warehouse"), options.pop("database"))

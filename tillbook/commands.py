@@ -40,6 +40,7 @@ def publish_landing(warehouse: Warehouse, day: date, location: str, prefix: str
 
 def load(warehouse: Warehouse, day: date, to: date | None = None, retries: int = 1, multi_line: bool = False) -> None:
     """Load the landing files of a day, or of a range of days, into the fact table."""
+    dimensions.require_dimensions(warehouse)
     dates = date_range(day, to or day)
     try:
         daily_load.load_dates(warehouse, dates, retries=retries, multi_line=multi_line)
@@ -49,11 +50,13 @@ def load(warehouse: Warehouse, day: date, to: date | None = None, retries: int =
 
 def ingest(warehouse: Warehouse, multi_line: bool = False) -> None:
     """Book the landing files that arrived since the last call, whatever their dates."""
+    dimensions.require_dimensions(warehouse)
     ingest_arrivals(warehouse, multi_line=multi_line)
 
 
 def backfill(warehouse: Warehouse) -> None:
     """Book the dates in the landing table that no run has loaded yet."""
+    dimensions.require_dimensions(warehouse)
     dates = daily_load.backfill(warehouse)
     refresh_run_log(warehouse, dates)
     print(f"Loaded {len(dates)} dates.")

@@ -60,6 +60,12 @@ def load_dimensions(warehouse: Warehouse, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, checks)
 
 
+def require_dimensions(warehouse: Warehouse) -> None:
+    """Fail if a dimension is empty, since a load would then reject every row or book it without its agent."""
+    if empty := [table.name for table in DIMENSIONS if warehouse.read(table).isEmpty()]:
+        raise ValueError(f"Load the dimensions first: {', '.join(empty)}.")
+
+
 def publish_dimensions(warehouse: Warehouse, day: date, root: str, prefix: str = "") -> dict[str, Table]:
     """Write each dimension's current CSV copy and the one dated ``day``; returns the paths below the prefix."""
     target = Storage(warehouse.spark, root, prefix)
