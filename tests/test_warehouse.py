@@ -30,10 +30,12 @@ def test_replace_touches_only_the_named_dates(spark, warehouse, root):
     assert files_of(root, FACT, JULY_3) == untouched
 
 
-def test_fact_files_are_sorted_by_terminal(spark, warehouse, root):
+def test_fact_files_are_sorted_by_terminal_and_compressed(spark, warehouse, root):
     warehouse.append(FACT, frame(spark, FACT, [fact_row(terminal_id=name) for name in "dbeac"]))
     (file,) = (root / FACT.folder).glob("*/*.parquet")
     assert pq.ParquetFile(file).read()["terminal_id"].to_pylist() == list("abcde")
+    ids = pq.read_metadata(file).row_group(0).column(0)
+    assert (ids.compression, ids.has_dictionary_page) == ("ZSTD", False)
 
 
 @pytest.mark.parametrize("step", ["_insert", "_replace_with_nothing"])

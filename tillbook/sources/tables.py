@@ -1,9 +1,14 @@
 """A data folder holds each table as ``<name>.parquet``, a file or a folder. A warehouse is one."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import Table
 
+# Columns whose values hardly repeat within a file.
+NEARLY_UNIQUE = ("txid", "transaction_id", "createdat", "transaction_timestamp", "custphone", "customer_phone", "line")
+
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The table's declared columns, in their declared order."""
@@ -15,6 +20,12 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def parquet_options(columns: Iterable[str]) -> dict[str, str]:
+    """How to write these columns. Trying a dictionary on the nearly unique ones costs a fifth of the time."""
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name in columns if name in NEARLY_UNIQUE}
+    return {"compression": "zstd"} | plain
+
+
 def keys_first(rows: DataFrame, *keys: str) -> DataFrame:
     """Put a table's key columns in front again; it stores its partition columns last."""
     return rows.select(*keys, *[name for name in rows.columns if name not in keys])

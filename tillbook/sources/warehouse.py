@@ -19,6 +19,7 @@ from tillbook.operators.calendars import date_literal, distinct_dates, on_dates,
 from tillbook.operators.layout import needs_regrouping
 from tillbook.schemas import Table
 from tillbook.sources.storage import Storage
+from tillbook.sources.tables import parquet_options
 
 # How Spark names the partition of the rows without a date.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -101,7 +102,7 @@ class Warehouse:
         """
         self._writable(table)
         journal = _journal(table)
-        rows.write.mode("overwrite").parquet(self.files.uri(journal))
+        rows.write.mode("overwrite").options(**parquet_options(rows.columns)).parquet(self.files.uri(journal))
         journalled = self.spark.read.schema(rows.schema).parquet(self.files.uri(journal))
         for day in self._left_without_rows(table, journalled, dates):
             self.files.make_folder(f"{journal}/_EMPTIED/{_folder_of(table, day)}")
@@ -196,11 +197,15 @@ def create_statement(table: Table, database: str) -> str:
         f"  `{name}` {kind}" + (f" COMMENT {sql_text(MEANINGS[name].description)}" if name in MEANINGS else "")
         for name, kind in table.columns.items()
     )
-    layout = f"PARTITIONED BY ({', '.join(table.partition_by)}) OPTIONS (partitionOverwriteMode 'dynamic')\n"
-    return (
-        f"CREATE TABLE {database}.{table.name} (\n{columns}\n) USING parquet\n"
-        f"{layout if table.partition_by else ''}COMMENT {sql_text(table.description)}"
-    )
+    options = parquet_options(table.columns) | {"partitionOverwriteMode": "dynamic"}
+    clauses = [
+        f"CREATE TABLE {database}.{table.name} (\n{columns}\n) USING parquet",
+        f"OPTIONS ({', '.join(f'{sql_text(key)} = {sql_text(value)}' for key, value in options.items())})",
+        f"COMMENT {sql_text(table.description)}",
+    ]
+    if table.partition_by:
+        clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
+    return "\n".join(clauses)
 
 
 def sql_text(value: str) -> str:

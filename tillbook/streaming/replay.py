@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.operators.calendars import date_literal, rows_per_date
 from tillbook.schemas import CELLS
+from tillbook.sources.tables import parquet_options
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.sinks import catch_up
 
@@ -29,8 +30,9 @@ def replay(
     """
     files = warehouse.files
     with files.work_folder() as work:
-        held = rows.withColumn("delivery", delivery).drop(*unused).write.option("maxRecordsPerFile", ROWS_PER_FILE)
-        held.partitionBy("delivery").parquet(files.uri(f"{work}/held"))
+        options = parquet_options(rows.columns) | {"maxRecordsPerFile": ROWS_PER_FILE}
+        held = rows.withColumn("delivery", delivery).drop(*unused)
+        held.write.options(**options).partitionBy("delivery").parquet(files.uri(f"{work}/held"))
         files.make_folder(f"{work}/inbox")
         reader = warehouse.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         writer = job(warehouse, reader.parquet(files.uri(f"{work}/inbox")))

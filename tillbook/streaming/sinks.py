@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.schemas import Table
+from tillbook.sources.tables import parquet_options
 from tillbook.sources.warehouse import Dates, Warehouse
 
 
@@ -17,7 +18,8 @@ def writer_for(warehouse: Warehouse, table: Table, stream: DataFrame) -> DataStr
 
 def appending(warehouse: Warehouse, table: Table, stream: DataFrame) -> DataStreamWriter:
     """Append to an unpartitioned table through Spark's file sink, whose own log commits each batch once."""
-    return writer_for(warehouse, table, stream).format("parquet").option("path", warehouse.location(table))
+    options = parquet_options(table.columns) | {"path": warehouse.location(table)}
+    return writer_for(warehouse, table, stream).format("parquet").options(**options)
 
 
 def each_batch(
