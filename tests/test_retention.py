@@ -68,6 +68,14 @@ def test_a_late_row_joins_its_archived_month(spark, filled):
     assert_stores(filled, RECENT, JANUARY + AGED + late)
 
 
+def test_a_corrected_transaction_takes_the_place_of_its_archived_rows(spark, filled):
+    archive_aged_rows(filled, JULY_1, 3)
+    reloaded = [fact_row("A", date(2026, 3, 1), state="Hills"), fact_row(None, date(2026, 3, 31), state="Hills")]
+    filled.append(FACT, frame(spark, FACT, reloaded))
+    archive_aged_rows(filled, JULY_1, 3)
+    assert_stores(filled, RECENT, JANUARY + AGED[2:] + reloaded)
+
+
 def test_a_date_expires_after_more_than_seven_days(spark, warehouse, root):
     warehouse.append(LANDING, frame(spark, LANDING, [landing_row("T1", JULY_1), landing_row("T2", JULY_2)]))
     untouched = files_of(root, LANDING, JULY_2)

@@ -61,6 +61,19 @@ def test_a_better_row_in_a_later_file_replaces_the_booked_one(warehouse, reopen,
     assert names_in(root / "landing") == ["stray.csv"]
 
 
+def test_a_running_stream_keeps_its_table_current_after_each_batch(spark, warehouse, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    stream = payments.keep_hourly_cash(warehouse, spark.readStream.schema(LANDING.ddl).parquet(str(feed))).start()
+    try:
+        for total, batch_date in ((1000, date(2026, 7, 1)), (2000, date(2026, 7, 3))):
+            frame(spark, LANDING, [landing_row(batch_date=batch_date)]).write.mode("append").parquet(str(feed))
+            stream.processAllAvailable()
+            assert rows_of(warehouse.read(payments.HOURLY_CASH), "state", "cash_out") == [("Coast", total)]
+    finally:
+        stream.stop()
+
+
 def test_a_payment_is_remembered_as_long_as_it_could_be_sent_again_and_no_longer(warehouse, root):
     first, third, tenth = (date(2026, 7, day) for day in (1, 3, 10))
     original = landing_row("T1", first, "00:00:00")

@@ -11,8 +11,8 @@ from tillbook.functions.naming import daily_name
 from tillbook.jobs.audit import AuditedRun, RowCounts
 from tillbook.operators.calendars import add_months, date_frame, distinct_dates, on_dates
 from tillbook.operators.checkpoints import checkpointed
-from tillbook.operators.lookups import join_evenly
 from tillbook.operators.together import together
+from tillbook.plans.fact_changes import overlaid
 from tillbook.plans.landing import staged_rows
 from tillbook.plans.runs import ARCHIVING_TASK
 from tillbook.schemas import ARCHIVE, ENRICHED_STAGING, FACT, LANDING, LANDING_CELLS, STAGING, Table
@@ -69,7 +69,7 @@ def _offload(warehouse: Warehouse, cutoff: date) -> int:
 def _overwrite_months(warehouse: Warehouse, aged: Sequence[date]) -> RowCounts:
     """Write the months of the aged dates, keeping what the archive holds for dates offloaded before.
 
-    There are such dates after a stop in the middle of the dropping, or when a late row reopens a month.
+    There are such dates after a stop in the middle of the dropping, or when a late load reopens a month.
     """
     months = sorted({day.replace(day=1) for day in aged})
     rows = with_archive_month(warehouse.read(FACT, aged))
@@ -77,7 +77,7 @@ def _overwrite_months(warehouse: Warehouse, aged: Sequence[date]) -> RowCounts:
     offloaded = [day for day in offloaded if day.replace(day=1) in months]
     if offloaded:
         kept = warehouse.read(ARCHIVE, months).where(on_dates("transaction_date", offloaded))
-        warehouse.rewrite(ARCHIVE, kept.unionByName(join_evenly(rows, kept.distinct(), kept.columns, "left_anti")))
+        warehouse.rewrite(ARCHIVE, overlaid(kept, rows))
     else:
         warehouse.replace(ARCHIVE, rows, regroup=False)
     return warehouse.row_counts(ARCHIVE, months)

@@ -39,8 +39,8 @@ class Storage:
         return self._files.exists(self._path(path))
 
     def modified_at(self, path: str) -> int:
-        """When the path last changed, in milliseconds on the storage's own clock."""
-        return self._files.getFileStatus(self._path(path)).getModificationTime()
+        """When a file, or the latest in a folder, was written. Object stores keep no time for folders."""
+        return max((status.getModificationTime() for status in self._files.listStatus(self._path(path))), default=0)
 
     def glob(self, pattern: str) -> list[str]:
         found = self._files.globStatus(self._path(pattern)) or []

@@ -91,7 +91,7 @@ class Warehouse:
 
     def copy(self, table: Table, stored: DataFrame) -> None:
         """``replace`` with rows that are read straight from another table, whose layout is not known."""
-        self.replace(table, stored, regroup=bool(table.partition_by) and needs_regrouping(stored, table.date_column))
+        self.replace(table, stored, regroup=_is_scattered(table, stored))
 
     def rewrite(self, table: Table, rows: DataFrame, dates: Dates = ()) -> DataFrame:
         """``replace`` for rows that are computed from the table's own.
@@ -163,7 +163,7 @@ class Warehouse:
             if "'partitionoverwritemode' = 'dynamic'" not in definition.lower():
                 raise ValueError(f"{name} lacks partitionOverwriteMode=dynamic; loading a date would erase the rest.")
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool, regroup: bool = True) -> None:
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool, regroup: bool) -> None:
         """Rebalancing gathers a small date into one file and spreads a large one over many tasks."""
         rows = rows.select(*table.stored_order)
         if table.is_summary:
@@ -176,7 +176,8 @@ class Warehouse:
 
     def _apply_journal(self, table: Table) -> None:
         journal = _journal(table)
-        self._insert(table, self.spark.read.schema(table.ddl).parquet(self.files.uri(journal)), overwrite=True)
+        rows = self.spark.read.schema(table.ddl).parquet(self.files.uri(journal))
+        self._insert(table, rows, overwrite=True, regroup=_is_scattered(table, rows))
         self._replace_with_nothing(table, [_date_of(folder) for folder in self.files.glob(f"{journal}/_EMPTIED/*")])
         self.files.move(f"{journal}/_PENDING", f"{journal}/_APPLIED")
 
@@ -212,6 +213,10 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _is_scattered(table: Table, stored: DataFrame) -> bool:
+    return bool(table.partition_by) and needs_regrouping(stored, table.date_column)
+
+
 def _journal(table: Table) -> str:
     return f"journal/{table.name}"
 

@@ -1,5 +1,6 @@
 """Streaming jobs that watch the terminals: bursts of failures, and spells of activity."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +19,7 @@ from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.replay import replay_landing
 from tillbook.streaming.sinks import each_batch
 
+SECONDS_PER_DAY = 86_400
 WATCHED_CELLS = ["createdat", "terminalid", "status"]
 COUNTS = ["attempts", "failures"]
 
@@ -96,7 +98,7 @@ def keep_sessions(warehouse: Warehouse, landing: DataFrame, gap_seconds: int = 9
         earliest, _ = date_span(slots, F.col("session_start").cast("date"))
         if earliest is None:
             return
-        reach = earliest - timedelta(days=timedelta(seconds=gap_seconds).days + 1)
+        reach = earliest - timedelta(days=math.ceil(gap_seconds / SECONDS_PER_DAY))
         dates = [day for day in warehouse.dates(SESSIONS) if day >= reach]
         stored = warehouse.read(SESSIONS, dates)
         if stored.where(F.col("batch_id") == batch_id).isEmpty():
