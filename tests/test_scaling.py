@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.building import JULY_1, JULY_2, fact_row, frame
 from tillbook.operators import layout, lookups, ordered
-from tillbook.operators.crowding import crowded_keys
+from tillbook.operators.crowding import CROWD_SETTING, PARTS, crowded_keys
 from tillbook.plans.audits import fee_mismatch
 from tillbook.plans.liquidity import daily_liquidity
 from tillbook.plans.terminals import statement_lines, top_terminals
@@ -40,6 +40,12 @@ def test_only_the_hot_key_counts_as_crowded(session):
     assert crowded_keys(rows.where("terminal_id != '0'"), ["terminal_id"]) is None
 
 
+def test_the_bar_for_a_crowd_rises_with_the_table_so_that_crowds_stay_few(session):
+    session.conf.set(CROWD_SETTING, "1")
+    rows = session.range(3 * PARTS).selectExpr("if(id = 3, 0, id div 3) AS key")
+    assert rows.where(crowded_keys(rows, ["key"])).collect() == [(0,)] * 4
+
+
 def test_identical_rows_are_cut_into_several_slices(session):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     slices = ordered._sliced(with_hot_terminal(session, 60_000), ["terminal_id"], []).groupBy("_slice").count()

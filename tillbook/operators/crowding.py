@@ -1,7 +1,6 @@
 """Telling crowded keys from ordinary ones, so that only the crowded few pay for being split.
 
-A sample merely chooses the way that a key's rows take. Every row is processed, and both ways give the
-same result.
+This only chooses the way that a key's rows take. Every row is processed, and both ways give the same result.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,25 +8,34 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A key is crowded from about this many rows, unless the session's setting says otherwise.
+# A crowded key has at least this many rows, unless the session's setting says otherwise.
 CROWD_SETTING = "tillbook.crowdRows"
 CROWD_ROWS = 100_000
-# How many of its rows such a key is expected to have in the sample.
-SAMPLED_PER_CROWD = 100
-# A key that is not among this many largest holds less than 0.01% of the rows, which one task can take.
-LARGEST_CROWDS = 10_000
+# It also holds more than one part in this many of all rows, so there are always fewer crowds than this.
+PARTS = 8_192
+# Keys are first counted in buckets, of which an average one is half as full as a crowd would make it.
+BUCKETS = 2 * PARTS
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of crowded keys, or ``None`` if no key is crowded."""
-    crowd_rows = int(rows.sparkSession.conf.get(CROWD_SETTING, str(CROWD_ROWS)))
-    fraction = min(SAMPLED_PER_CROWD / crowd_rows, 1.0)
+    """A condition that holds for the rows of crowded keys, or ``None`` if no key is crowded.
+
+    Only the keys are read. Counting them per bucket shuffles next to nothing, and they are counted one by
+    one just in the buckets that are full enough to hold a crowd.
+    """
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    sizes = rows.selectExpr(f"{key_hash} AS key_hash").sample(fraction, seed=0).groupBy("key_hash").count()
-    crowds = sizes.where(F.col("count") >= crowd_rows * fraction).orderBy(F.desc("count")).take(LARGEST_CROWDS)
-    return F.expr(f"{key_hash} IN ({', '.join(f'{crowd.key_hash}L' for crowd in crowds)})") if crowds else None
+    bucket = f"pmod({key_hash}, {BUCKETS})"
+    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    least_rows = int(rows.sparkSession.conf.get(CROWD_SETTING, str(CROWD_ROWS)))
+    crowd = max(least_rows, sum(sizes.values()) // PARTS + 1)
+    full_buckets = [number for number, size in sizes.items() if size >= crowd]
+    if not full_buckets:
+        return None
+    suspects = rows.where(_among(bucket, full_buckets)).groupBy(F.expr(key_hash)).count()
+    crowds = [row[0] for row in suspects.where(F.col("count") >= crowd).collect()]
+    return _among(key_hash, crowds) if crowds else None
 
 
 def each_way(rows: DataFrame, is_crowded: Column | None, ordinary: Transform, crowded: Transform) -> DataFrame:
@@ -40,3 +48,7 @@ def each_way(rows: DataFrame, is_crowded: Column | None, ordinary: Transform, cr
 def per_key(*keys: str) -> WindowSpec:
     """A window per key. Ids and phones all begin alike, so Spark sorts them faster with a hash in front."""
     return Window.partitionBy(F.hash(*keys), *keys)
+
+
+def _among(expression: str, numbers: Sequence[int]) -> Column:
+    return F.expr(f"{expression} IN ({', '.join(f'{number}L' for number in numbers)})")
