@@ -19,13 +19,15 @@ VERDICT = "lang_pred string, score double, margin double, rejected boolean"
 MIN_MARGIN = 0.01
 LEVEL = 5
 # Texts are encoded block by block. In one piece, a long text would soon be its own best dictionary.
-BLOCK_BYTES = 4096
+BLOCK_BYTES = 512
+# zstandard seeks no match at either end of a block, and stores one that saves little as it is. Padding undoes both.
+LEAD, TRAIL = b"\0 ", bytes(32)
 
 Dictionaries = dict[str, bytes]
 
 
 def fit_dictionaries(
-    labelled: DataFrame, excerpts: int = 256, excerpt_chars: int = 512, max_languages: int = 256
+    labelled: DataFrame, excerpts: int = 512, excerpt_chars: int = 512, max_languages: int = 256
 ) -> Dictionaries:
     """A dictionary for each ``lang``, from at most ``excerpts`` of its documents, drawn by a hash of ``doc_id``.
 
@@ -80,7 +82,7 @@ def _classify(text: str, encoders: dict[str, zstandard.ZstdCompressor], min_marg
     if not encoders or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0, 0.0, True
     data = _comparable(text)
-    blocks = [data[start : start + BLOCK_BYTES] for start in range(0, len(data), BLOCK_BYTES)]
+    blocks = [LEAD + data[start : start + BLOCK_BYTES] + TRAIL for start in range(0, len(data), BLOCK_BYTES)]
     sizes = sorted((sum(len(encoder.compress(block)) for block in blocks), lang) for lang, encoder in encoders.items())
     best, winner = sizes[0]
     margin = 1 - best / sizes[1][0] if len(sizes) > 1 else 1.0
