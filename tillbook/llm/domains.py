@@ -1,4 +1,4 @@
-"""Predicting each document's domain posteriors with Bernoulli naive Bayes, in built-in Spark functions alone."""
+"""Predicting each document's domain posteriors with naive Bayes, in built-in Spark functions alone."""
 
 import math
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from tillbook.operators.checkpoints import checkpointed
 BUCKETS = 1 << 20
 MAX_LABELLED = 20_000
 # A feature has a weight only if some domain uses it this many standard deviations more or less than chance would.
-SIGNIFICANCE = 4.0
+SIGNIFICANCE = 3.5
 # Each domain's chances lean towards those of all domains, as if by this many more examples.
 SMOOTHING = 2.0
 # A feature that every text has once, by which texts are counted.
@@ -26,7 +26,7 @@ EVERY_TEXT = -1
 @dataclass(frozen=True)
 class DomainModel:
     domains: Sequence[str]
-    biases: Sequence[float]
+    log_priors: Sequence[float]
     weights: DataFrame
 
 
@@ -51,10 +51,9 @@ def fit_domains(
     surprise = [F.abs(found[n] - overall * sizes[n]) / F.sqrt(overall * sizes[n] + 1) for n in numbers]
     telling = counts.where(F.array_max(F.array(*surprise)) >= SIGNIFICANCE)
     chances = [(found[n] + SMOOTHING * overall) / (sizes[n] + SMOOTHING) for n in numbers]
-    without_any = telling.agg(*[F.zeroifnull(F.sum(F.log1p(-chance))) for chance in chances]).first()
-    weights = [F.log(chance / (1 - chance)).alias(f"weight_{n}") for n, chance in enumerate(chances)]
-    biases = [math.log(sizes[n] + 0.5) + without_any[n] for n in numbers]
-    return DomainModel(domains, biases, telling.select("feature", *weights))
+    totals = telling.agg(*map(F.sum, chances)).first()
+    weights = [F.log(chances[n] / (totals[n] or 1.0)).alias(f"weight_{n}") for n in numbers]
+    return DomainModel(domains, [math.log(size + 0.5) for size in sizes], telling.select("feature", *weights))
 
 
 def predict_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
@@ -66,7 +65,7 @@ def predict_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
         F.count_if(F.col("feature") == EVERY_TEXT).alias("rows"),
         *[F.zeroifnull(F.sum(f"weight_{n}")).alias(f"evidence_{n}") for n in numbers],
     )
-    scores = [F.col(f"evidence_{n}") / F.col("rows") + model.biases[n] for n in numbers]
+    scores = [F.col(f"evidence_{n}") / F.col("rows") + model.log_priors[n] for n in numbers]
     scored = evidence.select(*KEY, "rows", "n_tokens", F.array(*scores).alias("scores"))
     odds = scored.withColumn("odds", F.transform("scores", lambda score: F.exp(score - F.array_max("scores"))))
     total = F.aggregate("odds", F.lit(0.0), lambda so_far, one: so_far + one)

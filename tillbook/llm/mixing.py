@@ -60,7 +60,7 @@ def fit_rates(
     """Add a ``rate`` from 0 to ``max_rate``, so that the mixture has ``size`` times the tokens, in these shares.
 
     Rates start out equal, and move until every domain is within ``tolerance`` of all tokens from its target. If no
-    rates meet the targets, the steps end when they no longer move a domain, and the shortfall is logged.
+    rates meet the targets, the steps end when they hardly move a domain, and the shortfall is logged.
     """
     numbers = range(len(shares))
 
@@ -83,7 +83,7 @@ def fit_rates(
         missed = max(abs(reached[n] - wanted[n]) for n in numbers)
         if missed <= allowed:
             break
-        if step == max_steps or max(abs(reached[n] - previous[n]) for n in numbers) <= allowed / 100:
+        if step == max_steps or max(abs(reached[n] - previous[n]) for n in numbers) <= missed / 1000:
             log.warning("A domain misses its target by %.0f of %.0f tokens.", missed, sum(wanted))
             break
         momentum_steps = momentum_steps + 1 if loss(reached) < loss(previous) else 1

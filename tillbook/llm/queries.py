@@ -30,8 +30,8 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def labelled_domains(labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``domain`` from ``quality`` and ``toxic`` labels; null where they do not tell."""
-    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality")
+    """``doc_id`` and ``domain``: low quality, or else toxic or clean; null where the labels do not tell."""
+    domain = F.when(F.col("quality") == 0, "low_quality").when(F.col("toxic") == 1, "toxic")
     return labels.select("doc_id", domain.when(F.expr("quality = 1 AND toxic = 0"), "clean").alias("domain"))
 
 
