@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillbook.llm.documents import Store, attach, scratch_tables, sift, wrapped
-from tillbook.llm.shingles import frequency_sketch, rarest_first, shingle_set
+from tillbook.llm.shingles import BITMAP_WORDS, frequency_sketch, parity_bitmap, rarest_first, shingle_set
 from tillbook.llm.tasks import map_chunks
 from tillbook.operators.checkpoints import checkpointed
 from tillbook.operators.components import connected_components
@@ -59,7 +59,7 @@ def jaccard_components(
 
         tried = store(_pairs_with_hubs(postings, threshold))
         known = connected_components(_verified(tried, texts, words, threshold))
-        untried = store(_pairs_across(postings, known, threshold).join(tried, ["low", "high"], "anti"))
+        untried = store(_pairs_across(postings, known, prefixes, threshold).join(tried, ["low", "high"], "anti"))
         links = _verified(untried, texts, words, threshold).union(known).union(copies.select("doc_id", "original"))
         components = connected_components(links)
         sizes = checkpointed(prefixes.select("doc_id", F.col("size").cast("long").alias("n_shingles")))
@@ -81,15 +81,15 @@ def drop_near_duplicates(
 
 
 def _prefixes(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """Each document's set size, a digest of the set, and the longest prefix that it may choose."""
+    """Each document's set size, a digest and a bitmap of the set, and the longest prefix that it may choose."""
     sketch = texts.sparkSession.sparkContext.broadcast(frequency_sketch(texts, words))
 
     def describe(doc_id: int, data: bytes) -> tuple:
         tokens = shingle_set(data, words)
         prefix = rarest_first(tokens, sketch.value, len(tokens) - math.ceil(threshold * len(tokens)) + MAX_MATCHES)
-        return doc_id, len(tokens), xxh3_128_digest(tokens), prefix.view(np.int64)
+        return doc_id, len(tokens), xxh3_128_digest(tokens), parity_bitmap(tokens), prefix.view(np.int64)
 
-    schema = "doc_id long, size int, digest binary, prefix array<long>"
+    schema = "doc_id long, size int, digest binary, bitmap array<long>, prefix array<long>"
     return map_chunks(texts, lambda rows: [describe(*row) for row in rows], schema)
 
 
@@ -128,22 +128,27 @@ def _pairs_with_hubs(postings: DataFrame, threshold: Fraction) -> DataFrame:
     return _candidates(postings.select("token", F.struct(*POSTING).alias("a")).join(hubs, "token"), threshold)
 
 
-def _pairs_across(postings: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
-    """All candidates between components. The one that fills most of a token's list is probed, but does not probe."""
+def _pairs_across(postings: DataFrame, components: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """All candidates between components. The one that fills most of a token's list is probed, but does not probe.
+
+    A document just outside a large group shares its prefix with all members, so bitmaps are compared as well.
+    """
     labelled = postings.join(components, F.col("doc_id") == F.col("node"), "left")
-    labelled = labelled.select("token", F.coalesce("component", "doc_id").alias("group"), F.struct(*POSTING).alias("a"))
+    labelled = labelled.select("token", F.coalesce("component", "doc_id").alias("group"), *POSTING)
     sizes = labelled.groupBy("token", "group").count().groupBy("token")
     lists = sizes.agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
-    mixed = checkpointed(join_evenly(labelled, lists.where("groups > 1").drop("groups"), ["token"], "inner"))
+    mixed = join_evenly(labelled, lists.where("groups > 1").drop("groups"), ["token"], "inner")
+    mixed = mixed.join(sets.select("doc_id", "size", "bitmap"), ["doc_id", "size"])
+    mixed = checkpointed(mixed.select("token", "group", "largest", F.struct(*POSTING, "bitmap").alias("a")))
     probed = mixed.select("token", F.col("group").alias("other_group"), F.col("a").alias("b"))
     met = mixed.where("group != largest").join(probed, "token").where("other_group = largest OR group < other_group")
-    return _candidates(met, threshold)
+    differing = F.expr(" + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(BITMAP_WORDS)))
+    return _candidates(met.where(differing <= F.expr("a.size + b.size") - 2 * _overlap(threshold)), threshold)
 
 
 def _candidates(met: DataFrame, threshold: Fraction) -> DataFrame:
     """From postings ``a`` and ``b`` of one token to the pairs of ids that share enough tokens early enough."""
-    a, b = F.col("a"), F.col("b")
-    overlap = _ceiling(a["size"].cast("long") + b["size"], threshold / (1 + threshold))
+    a, b, overlap = F.col("a"), F.col("b"), _overlap(threshold)
     promised = F.least(a["matches"], b["matches"], overlap)
     for side in (a, b):
         misses = side["size"] - overlap
@@ -170,6 +175,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, threshold: Fractio
     return map_chunks(joined.select("low", "high", "low_data", "high_data"), verify, "low long, high long")
 
 
+def _overlap(threshold: Fraction) -> Column:
+    """How many tokens the sets of postings ``a`` and ``b`` must share."""
+    return _ceiling(F.col("a.size").cast("long") + F.col("b.size"), threshold / (1 + threshold))
+
+
 def _ceiling(count: Column, share: Fraction) -> Column:
     scaled = count.cast("long") * share.numerator + (share.denominator - 1)
     return F.call_function("div", scaled, F.lit(share.denominator))

@@ -13,6 +13,7 @@ from tillbook.operators.layout import estimated_bytes
 # The frequency sketch has a counter for this many stored bytes of text, within these bounds.
 BYTES_PER_COUNTER, MIN_COUNTERS, MAX_COUNTERS = 32, 1 << 12, 1 << 23
 SKETCH_SLICES = 256
+BITMAP_WORDS = 8
 SLICES = "slice int, counts binary"
 # 2^64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -32,6 +33,12 @@ def shingle_set(data: bytes, width: int) -> np.ndarray:
     return np.concatenate([tokens[:1], tokens[1:][tokens[1:] != tokens[:-1]]])
 
 
+def parity_bitmap(tokens: np.ndarray) -> np.ndarray:
+    """Each token flips one bit, so two sets differ in at least as many tokens as their bitmaps do in bits."""
+    flips = np.bincount((tokens >> 32).view(np.int64) % (64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def frequency_sketch(texts: DataFrame, width: int) -> np.ndarray:
     """Counters of how many of all documents hold a token, indexed by the token's lowest bits.
 
