@@ -55,7 +55,7 @@ def jaccard_components(
         copies = join_evenly(usable.select("doc_id", "digest"), originals, ["digest"]).where("doc_id != original")
         copies = store(copies)
         distinct = attach(usable, copies.distinct(), ["doc_id", "digest"]).where(F.col("original").isNull())
-        postings = store(_adapted(_shared_postings(distinct, store), threshold))
+        postings = store(_adapted(_shared_postings(distinct, threshold, store), threshold))
 
         tried = store(_pairs_with_hubs(postings, threshold))
         known = connected_components(_verified(tried, texts, words, threshold))
@@ -93,10 +93,16 @@ def _prefixes(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     return map_chunks(texts, lambda rows: [describe(*row) for row in rows], schema)
 
 
-def _shared_postings(prefixes: DataFrame, store: Store) -> DataFrame:
-    """The prefix tokens that ``others`` hold too, with their ``place`` in the document's order."""
+def _shared_postings(prefixes: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+    """The prefix tokens that ``others`` hold too, with their ``place`` in the document's order.
+
+    A token counts as shared only if two of its holders lie in the same or in neighbouring classes of size.
+    """
     postings = prefixes.select("doc_id", "size", F.posexplode("prefix").alias("place", "token"))
-    lists = store(postings.groupBy("token").agg((F.count("*") - 1).alias("others")).where("others > 0"))
+    own_class = F.call_function("shiftleft", F.lit(1).cast("long"), _size_class(threshold) % 64)
+    lists = postings.groupBy("token").agg((F.count("*") - 1).alias("others"), F.bit_or(own_class).alias("classes"))
+    may_pair = "bit_count(classes) <= others OR (classes & ((classes << 1) | (classes >>> 63))) != 0"
+    lists = store(lists.where(may_pair).drop("classes"))
     return sift(postings, lists, "token")[0].join(lists, "token")
 
 
@@ -122,9 +128,8 @@ def _adapted(postings: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _pairs_with_hubs(postings: DataFrame, threshold: Fraction) -> DataFrame:
     """Candidates with a hub: of a token's holders in one class of sizes, the one with the least text of its own."""
-    size_class = F.floor(F.log("size") / max(-math.log(threshold), 0.01))
     hub = F.min_by(F.struct(*POSTING), F.struct("alone", "doc_id")).alias("b")
-    hubs = postings.groupBy("token", size_class).agg(hub).select("token", "b")
+    hubs = postings.groupBy("token", _size_class(threshold)).agg(hub).select("token", "b")
     return _candidates(postings.select("token", F.struct(*POSTING).alias("a")).join(hubs, "token"), threshold)
 
 
@@ -175,6 +180,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, threshold: Fractio
     return map_chunks(joined.select("low", "high", "low_data", "high_data"), verify, "low long, high long")
 
 
+def _size_class(threshold: Fraction) -> Column:
+    """Classes so wide that similar sets are at most one apart."""
+    return F.floor(F.log("size") / (0.001 - math.log(threshold))).cast("int")
+
+
 def _overlap(threshold: Fraction) -> Column:
     """How many tokens the sets of postings ``a`` and ``b`` must share."""
     return _ceiling(F.col("a.size").cast("long") + F.col("b.size"), threshold / (1 + threshold))
