@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.tasks import arrow_schema, share_library
+from tillbook.llm.tasks import arrow_schema, prepare_workers
 
 UNDETERMINED = "und"
 VERDICT = "lang_pred string, score double, margin double, rejected boolean"
@@ -66,7 +66,7 @@ def drop_unidentified(docs: DataFrame, dictionaries: Dictionaries, min_margin: f
 
 
 def _verdict(docs: DataFrame, dictionaries: Dictionaries, min_margin: float) -> Column:
-    share_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     layout = pa.struct(arrow_schema(VERDICT))
 
     @F.arrow_udf(VERDICT)

@@ -12,12 +12,17 @@ from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 4 * 1024 * 1024
 OUTPUT_ROWS = 10_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let a local session's workers import the library from where it lies. Clusters get it by ``--py-files``."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, and let local workers import the library from where it lies.
+
+    Clusters get the library by ``--py-files``.
+    """
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, str(CHUNK_BYTES * 7 // 8)))
     environment, home = spark.sparkContext.environment, str(Path(__file__).parents[2])
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)
     if spark.sparkContext.master.startswith("local") and home not in paths:
@@ -26,7 +31,7 @@ def share_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` over batches of at most ``CHUNK_BYTES``; a larger row comes alone."""
-    share_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: function(_chunks(batches)), schema)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.llm.tasks import CHUNK_BYTES, OUTPUT_ROWS, batch_of, share_library
+from tillbook.llm.tasks import CHUNK_BYTES, OUTPUT_ROWS, batch_of, prepare_workers
 from tillbook.llm.warc_format import DamagedArchive, Headers, packed_record, read_records, split_http
 
 # The columns that come from a record's headers. Page-ID is this library's own header.
@@ -226,7 +226,7 @@ class WarcWriter(source.DataSourceArrowWriter):
 
 
 def _register(spark: SparkSession) -> None:
-    share_library(spark)
+    prepare_workers(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 
