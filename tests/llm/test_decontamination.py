@@ -46,7 +46,8 @@ def test_leaks_equal_those_of_all_alignments(spark, error_rate, shard_chars):
         texts.append(prose(100 + n, n % 3) + copy + prose(200 + n, n % 2))
         distances = [nearest_distance(item, comparable(texts[-1])) for item in items]
         expected += [(n, k, d) for k, d in enumerate(distances) if d <= math.floor(len(items[k]) * error_rate)]
-    found = find_leaks(frame(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS), error_rate, 1, shard_chars)
+    benchmark = frame(spark, enumerate(items), ITEMS)
+    found = find_leaks(frame(spark, enumerate(texts)), benchmark, error_rate, 1, shard_chars)
     assert 10 < len(expected) != len(texts)
     assert rows_of(found, "doc_id", "item_id", "distance") == expected
 

@@ -36,7 +36,8 @@ def test_odd_rows_and_several_licenses_at_the_end_of_a_long_text(spark):
     rows = scan_licenses(frame(spark, [(1, None), (2, ""), (2, ""), (None, long)])).orderBy("doc_id").collect()
     assert [row[:3] for row in rows[1:]] == [(1, [], "none"), (2, [], "none"), (2, [], "none")]
     assert rows[0][:3] == (None, ["CC-BY-NC-4.0", "MIT"], "noncommercial")
-    assert [long[found.start : found.end] for found in rows[0].findings] == ["UNDER THE MIT LICENCE", "under CC BY-NC 4.0"]
+    statements = [long[found.start : found.end] for found in rows[0].findings]
+    assert statements == ["UNDER THE MIT LICENCE", "under CC BY-NC 4.0"]
 
 
 def test_own_templates_and_cues(spark):

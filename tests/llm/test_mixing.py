@@ -37,7 +37,8 @@ def test_odd_rows_are_mixed_as_planned(spark):
     domains = random.Random(1).choices(list(syllables), [3, 1], k=400)
     rows = [(n, prose(n, 30, syllables=syllables[domain])) for n, domain in enumerate(domains)]
     rows += [rows[0], (1, "other text"), (None, rows[2][1]), (500, None), (501, " "), (502, "lala " * 3_000)]
-    labels = frame(spark, [*enumerate(domains[:300]), (None, "soft"), (3, None), (4, "?")], "doc_id long, domain string")
+    labelled = [*enumerate(domains[:300]), (None, "soft"), (3, None), (4, "?")]
+    labels = frame(spark, labelled, "doc_id long, domain string")
     docs = frame(spark, rows)
     plan = mixing_plan(docs, labels, {"soft": 1, "hard": 1})
     planned = plan.collect()

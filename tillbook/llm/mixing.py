@@ -89,7 +89,8 @@ def fit_rates(
         momentum_steps = momentum_steps + 1 if loss(reached) < loss(previous) else 1
         previous = reached
         # With errors relative to each domain's supply, and rates weighed by tokens, a step of length 1 is safe.
-        slope = reduce(add, [F.col("posterior")[n] * ((expected[n] - wanted[n]) / max(supply[n], 1.0)) for n in numbers])
+        errors = [(expected[n] - wanted[n]) / max(supply[n], 1.0) for n in numbers]
+        slope = reduce(add, [F.col("posterior")[n] * errors[n] for n in numbers])
         moved = state.withColumn("moved", F.greatest(F.lit(0.0), F.least(F.col("ahead") - slope, ceiling)))
         ahead = F.col("moved") + (F.col("moved") - F.col("rate")) * ((momentum_steps - 1) / (momentum_steps + 2))
         state = moved.withColumns({"ahead": ahead, "rate": F.col("moved")}).drop("moved")

@@ -32,7 +32,7 @@ def prepare_workers(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` over batches of at most ``CHUNK_BYTES``; a larger row comes alone."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(_chunks(batches)), schema)
+    return rows.mapInArrow(lambda batches: function(chunks_of(batches)), schema)
 
 
 def map_chunks(rows: DataFrame, function: Callable[[list[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -60,9 +60,9 @@ def batch_of(columns: Iterable, layout: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=layout)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Batches:
+def chunks_of(batches: Iterable[pa.RecordBatch]) -> Batches:
     for batch in batches:
         if batch.nbytes > CHUNK_BYTES and len(batch) > 1:
-            yield from _chunks([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+            yield from chunks_of([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
         elif len(batch):
             yield batch

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.llm.tasks import CHUNK_BYTES, OUTPUT_ROWS, batch_of, prepare_workers
+from tillbook.llm.tasks import CHUNK_BYTES, OUTPUT_ROWS, batch_of, chunks_of, prepare_workers
 from tillbook.llm.warc_format import DamagedArchive, Headers, packed_record, read_records, split_http
 
 # The columns that come from a record's headers. Page-ID is this library's own header.
@@ -188,7 +188,7 @@ class WarcWriter(source.DataSourceArrowWriter):
     def write(self, batches: Iterator[pa.RecordBatch]) -> WrittenFiles:
         files, root = _locate(self.path)
         files.create_dir(root)
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        rows = (row for batch in chunks_of(batches) for row in batch.to_pylist())
         records, paths = map(self._packed, rows), []
         while record := next(records, None):
             paths.append(f"{root}/part-{uuid.uuid4().hex}.warc.gz")
