@@ -1,14 +1,14 @@
 """The models on held-out rows: how well they do, and that nothing from the future leaks into them."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import SMALL_DIMENSIONS, fact_row, frame
+from tests.building import JULY_1, JULY_2, SMALL_DIMENSIONS, fact_row, frame, landing_row
 from tests.comparing import ask, assert_same_rows, rows_of
 from tillbook.models import anomalies, dormancy, failure_risk, forecast, segments
 from tillbook.schemas import AGENTS, CUSTOMERS, FACT, LANDING
@@ -52,6 +52,24 @@ def test_later_rows_do_not_change_the_forecast(spark, sample_data):
     assert_same_rows(whole, cut)
 
 
+def test_the_oldest_history_moves_the_forecast(spark):
+    def forecast_after(old_amount: int) -> float:
+        amounts = [1_000] * 182 + [old_amount] * 418
+        rows = [fact_row(day=JULY_1 - timedelta(age), transaction_amount=amount) for age, amount in enumerate(amounts)]
+        return forecast.forecast_payouts(frame(spark, FACT, rows), JULY_1).first().forecast_payout
+
+    assert forecast_after(1_000) == pytest.approx(1_000)
+    assert forecast_after(900_000) > 2_000
+
+
+def test_the_rarest_of_many_types_get_effects_of_their_own(spark):
+    statuses = dict.fromkeys(range(12), ["SUCCESS", "FAILED"] * 20) | {12: ["FAILED"] * 30, 13: ["SUCCESS"] * 30}
+    rows = [landing_row(txntypecode=code, status=status) for code in statuses for status in statuses[code]]
+    rows += [landing_row(str(code), JULY_2, txntypecode=code) for code in (11, 12, 13, 14)]
+    scored = rows_of(failure_risk.score_attempts(frame(spark, LANDING, rows), JULY_1), "txid", "failure_probability")
+    assert [chance for _, chance in scored] == pytest.approx([1 / 2, 6 / 7, 1 / 7, 1 / 2], abs=0.01)
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_failed_attempts_outscore_successful_ones(spark, sample_data, size):
     scored = failure_risk.failure_risk_model(spark, str(sample_data / size)).toArrow().to_pandas()

@@ -1,13 +1,13 @@
 """The chance that a payment attempt fails.
 
-A logistic regression learns the effects of the hour, the type and the size of a payment. Each terminal then
-gets its own odds ratio from how its failures compare with that expectation, shrunk towards 1 while it has
-few attempts. The regression sees only counts per combination, so its cost does not grow with the traffic.
+A logistic regression learns the effects of the hour and the size of a payment. Each type, and after that each
+terminal, gets its own odds ratio from how its failures compare with the expectation so far, shrunk towards 1 while
+it has few attempts. The regression sees only counts per combination, so its cost does not grow with the traffic.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.statuses import decided, failed
@@ -19,9 +19,7 @@ from tillbook.plans.landing import parse_cells
 from tillbook.schemas import LANDING
 from tillbook.sources.tables import read_table
 
-# The most frequent types get an effect of their own; all rarer codes share one.
-MODELLED_TYPES = 12
-# Every terminal starts as if it had this many attempts that went as expected.
+# Every type and terminal starts as if it had this many attempts that went as expected.
 PRIOR_ATTEMPTS = 12
 
 
@@ -33,17 +31,15 @@ def score_attempts(landing: DataFrame, last_training_date: date) -> DataFrame:
     )
     training = rows.where(F.col("batch_date") <= last_training_date)
     cells = checkpointed(training.groupBy("hour", "txntypecode", "size").agg(*attempt_counts()))
-    by_type = cells.dropna(subset=["txntypecode"]).groupBy("txntypecode").agg(F.sum("attempts").alias("attempts"))
-    common_types = [row[0] for row in by_type.orderBy(F.desc("attempts"), "txntypecode").take(MODELLED_TYPES)]
-    features = ["size", "size = 0"]
-    features += [f"hour <=> {hour}" for hour in range(24)] + [f"txntypecode <=> {code}" for code in common_types]
+    features = ["size", "size = 0", *[f"hour <=> {hour}" for hour in range(24)]]
     context = fit_log_odds(cells, features, F.col("failures"), F.col("attempts"))
 
-    expected = F.avg(probability(context))
-    observed = (F.count_if(failed()) + PRIOR_ATTEMPTS * expected) / (F.count("*") + PRIOR_ATTEMPTS)
-    odds_ratio = F.try_divide(observed * (1 - expected), expected * (1 - observed))
-    terminals = broadcast_if_small(training.groupBy("terminalid").agg(F.log(odds_ratio).alias("terminal_effect")))
-    return join_evenly(rows.where(F.col("batch_date") > last_training_date), terminals, ["terminalid"]).select(
+    types = _effects(cells, "txntypecode", context, "type_effect")
+    context += F.zeroifnull("type_effect")
+    singly = training.withColumns({"attempts": F.lit(1), "failures": failed().cast("int")})
+    terminals = _effects(join_evenly(singly, types, ["txntypecode"]), "terminalid", context, "terminal_effect")
+    later = join_evenly(rows.where(F.col("batch_date") > last_training_date), types, ["txntypecode"])
+    return join_evenly(later, terminals, ["terminalid"]).select(
         "batch_date",
         "txid",
         "createdat",
@@ -53,6 +49,14 @@ def score_attempts(landing: DataFrame, last_training_date: date) -> DataFrame:
     )
 
 
+def _effects(counts: DataFrame, key: str, log_odds: Column, name: str) -> DataFrame:
+    """Per key, the shrunk log odds ratio of its ``failures`` in its ``attempts`` against what is expected."""
+    expected = F.sum(probability(log_odds) * F.col("attempts")) / F.sum("attempts")
+    observed = (F.sum("failures") + PRIOR_ATTEMPTS * expected) / (F.sum("attempts") + PRIOR_ATTEMPTS)
+    odds_ratio = F.try_divide(observed * (1 - expected), expected * (1 - observed))
+    return broadcast_if_small(counts.groupBy(key).agg(F.log(odds_ratio).alias(name)))
+
+
 def failure_risk_model(spark: SparkSession, data_dir: str, last_training_date: date = date(2026, 7, 24)) -> DataFrame:
     """The attempts after the training period, each with its predicted chance of failing and its outcome."""
     return score_attempts(read_table(spark, data_dir, LANDING), last_training_date)

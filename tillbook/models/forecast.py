@@ -3,7 +3,8 @@
 A payout is modelled as the state's level times a seasonal index. The index is learned from the number of
 payouts, which is far steadier than their sum, and has three parts: the network's week, the state's own
 market days, and the phase of the month. Medians keep a lost or doubled date from bending it, and they
-minimise the absolute error. After one pass over the fact, all work is on a row per state and date.
+minimise the absolute error. Every date with rows is learned from, however old. After one pass over the fact,
+all work is on a row per state and date.
 """
 
 from datetime import date, timedelta
@@ -11,13 +12,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.calendars import date_span, each_date_between
+from tillbook.operators.calendars import date_range, distinct_dates, each_date, on_dates
 from tillbook.operators.checkpoints import checkpointed
 from tillbook.plans.liquidity import daily_payouts, fill_dates
 from tillbook.schemas import FACT
 from tillbook.sources.tables import read_table
 
-HISTORY_DAYS = 26 * 7
 DAYS_PER_PHASE, PHASES = 5, 6
 # A state's weekday needs about this many payouts before it is trusted as much as the network's pattern.
 PRIOR_PAYOUTS = 30
@@ -28,11 +28,12 @@ def forecast_payouts(fact: DataFrame, last_known: date, horizon_days: int = 14)
     day = F.col("transaction_date")
     payouts = checkpointed(daily_payouts(fact.where(day <= last_known + timedelta(horizon_days))))
     known = payouts.where(day <= last_known)
-    first = max(date_span(known, day)[0] or last_known, last_known - timedelta(HISTORY_DAYS - 1))
-    dates = each_date_between(min(first, last_known - timedelta(6)), last_known + timedelta(horizon_days))
+    known_dates = distinct_dates(known, day)
+    shown = date_range(last_known - timedelta(6), last_known + timedelta(horizon_days))
+    dates = each_date(sorted({*known_dates, *shown}))
 
     def learned(value: str) -> Column:
-        return F.when(day.between(first, last_known), F.col(value).cast("double"))
+        return F.when(on_dates("transaction_date", known_dates), F.col(value).cast("double"))
 
     last_week = F.when(day.between(last_known - timedelta(6), last_known), F.col("cash_out"))
     level = F.median(F.try_divide(learned("cash_out"), "index")).over(Window.partitionBy("state"))
