@@ -4,51 +4,58 @@ This only chooses the way that a key's rows take. Every row is processed, and bo
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A crowded key has at least this many rows, unless the session's setting says otherwise.
+from tillbook.operators.lookups import broadcast_if_small
+
+# A key is crowded from this many rows on, however large the table, unless the session's setting says otherwise.
 CROWD_SETTING = "tillbook.crowdRows"
 CROWD_ROWS = 100_000
-# It also holds more than one part in this many of all rows, so there are always fewer crowds than this.
-PARTS = 8_192
-# Keys are first counted in buckets, of which an average one is half as full as a crowd would make it.
-BUCKETS = 2 * PARTS
+BUCKETS = 16_384
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of crowded keys, or ``None`` if no key is crowded.
+class Crowds(NamedTuple):
+    """The hashes of the crowded keys. There may be any number, so rows are routed by a join."""
+
+    hashes: DataFrame
+    key_hash: Column
+
+    def members(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.hashes, self.key_hash == F.col("_crowd"), "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.hashes, self.key_hash == F.col("_crowd"), "left_anti")
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Crowds | None:
+    """The crowded keys, or ``None`` if there is none.
 
     Only the keys are read. Counting them per bucket shuffles next to nothing, and they are counted one by
     one just in the buckets that are full enough to hold a crowd.
     """
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     bucket = f"pmod({key_hash}, {BUCKETS})"
-    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-    least_rows = int(rows.sparkSession.conf.get(CROWD_SETTING, str(CROWD_ROWS)))
-    crowd = max(least_rows, sum(sizes.values()) // PARTS + 1)
-    full_buckets = [number for number, size in sizes.items() if size >= crowd]
+    is_full = F.col("count") >= int(rows.sparkSession.conf.get(CROWD_SETTING, str(CROWD_ROWS)))
+    full_buckets = [f"{row[0]}L" for row in rows.groupBy(F.expr(bucket)).count().where(is_full).collect()]
     if not full_buckets:
         return None
-    suspects = rows.where(_among(bucket, full_buckets)).groupBy(F.expr(key_hash)).count()
-    crowds = [row[0] for row in suspects.where(F.col("count") >= crowd).collect()]
-    return _among(key_hash, crowds) if crowds else None
+    suspects = rows.where(f"{bucket} IN ({', '.join(full_buckets)})").groupBy(F.expr(key_hash).alias("_crowd"))
+    hashes = broadcast_if_small(suspects.count().where(is_full).drop("count"))
+    return None if hashes.isEmpty() else Crowds(hashes, F.expr(key_hash))
 
 
-def each_way(rows: DataFrame, is_crowded: Column | None, ordinary: Transform, crowded: Transform) -> DataFrame:
-    """Apply ``crowded`` to the rows that ``crowded_keys`` picked out, and ``ordinary`` to the others."""
-    if is_crowded is None:
+def each_way(rows: DataFrame, crowds: Crowds | None, ordinary: Transform, crowded: Transform) -> DataFrame:
+    """Apply ``crowded`` to the rows of the crowded keys, and ``ordinary`` to the others."""
+    if crowds is None:
         return ordinary(rows)
-    return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
+    return ordinary(crowds.others(rows)).unionByName(crowded(crowds.members(rows)))
 
 
 def per_key(*keys: str) -> WindowSpec:
     """A window per key. Ids and phones all begin alike, so Spark sorts them faster with a hash in front."""
     return Window.partitionBy(F.hash(*keys), *keys)
-
-
-def _among(expression: str, numbers: Sequence[int]) -> Column:
-    return F.expr(f"{expression} IN ({', '.join(f'{number}L' for number in numbers)})")

@@ -2,7 +2,7 @@
 
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.crowding import crowded_keys
@@ -20,10 +20,10 @@ class Outlinks:
 
     def __init__(self, links: DataFrame, source: str, target: str):
         partitions = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // LINKS_PER_PARTITION)
-        self._keys, self._salts = [source], None
-        if (is_crowded := crowded_keys(links, [source])) is not None:
-            self._keys, self._salts = [source, "_salt"], F.when(is_crowded, SALTS).otherwise(1)
-            links = links.withColumn("_salt", F.pmod(F.hash(target), self._salts))
+        self._keys, self._crowds = [source], crowded_keys(links, [source])
+        if self._crowds:
+            self._keys = [source, "_salt"]
+            links = self._salted(links, F.pmod(F.hash(target), SALTS))
         by_source = links.select(*self._keys, target).repartition(partitions, *self._keys)
         self._links = by_source.sortWithinPartitions(*self._keys)
 
@@ -36,6 +36,10 @@ class Outlinks:
 
     def send(self, values: DataFrame) -> DataFrame:
         """From one row per source node to one row per link: its target and the source's other columns."""
-        if self._salts is not None:
-            values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        if self._crowds:
+            values = self._salted(values, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return self._links.join(values.hint("merge"), self._keys).drop(*self._keys)
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        ordinary = self._crowds.others(rows).withColumn("_salt", F.lit(0))
+        return ordinary.union(self._crowds.members(rows).withColumn("_salt", salt))

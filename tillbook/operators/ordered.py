@@ -1,8 +1,7 @@
 """Running totals, neighbours, ranks and medians, also over groups that are too large for one task.
 
 An ordinary group gets a plain window. The rows of crowded groups are cut into slices by range of group and
-order; each slice is scanned on its own and is handed what came before it in its group. There is at most
-one hand-over per slice plus one per crowded group, which is what makes them safe to broadcast.
+order; each slice is scanned on its own and is handed what came before it in its group.
 """
 
 from collections.abc import Sequence
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.checkpoints import checkpointed
 from tillbook.operators.crowding import crowded_keys, each_way, per_key
-from tillbook.operators.lookups import join_evenly
+from tillbook.operators.lookups import broadcast_if_small, join_evenly
 
 
 def running_totals(
@@ -32,8 +31,8 @@ def running_totals(
         sums = {name: F.sum(value).over(_so_far(keys, order)) for name, value in totals.items()}
         return groups.repartition(*keys).withColumns(sums)
 
-    is_crowded = crowded_keys(rows if made_from is None else made_from, keys)
-    return each_way(rows, is_crowded, in_windows, lambda groups: _totals_in_slices(groups, keys, order, totals))
+    crowds = crowded_keys(rows if made_from is None else made_from, keys)
+    return each_way(rows, crowds, in_windows, lambda groups: _totals_in_slices(groups, keys, order, totals))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -118,7 +117,7 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
 
 
 def _hand_over(sliced: DataFrame, keys: Sequence[str], slices: DataFrame) -> DataFrame:
-    return join_evenly(sliced, F.broadcast(slices.select(*keys, "_slice", "_before")), [*keys, "_slice"])
+    return join_evenly(sliced, broadcast_if_small(slices.select(*keys, "_slice", "_before")), [*keys, "_slice"])
 
 
 def _so_far(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.checkpoints import checkpointed
 from tillbook.operators.crowding import crowded_keys, each_way, per_key
+from tillbook.operators.lookups import broadcast_if_small
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
@@ -28,9 +29,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str, among: Column) -> DataFrame:
     """Keep all rows, and set ``flag`` on one per key ``among`` the chosen: the smallest by ``order``, nulls last.
 
-    Ordinary keys are ranked in a window. The rows of crowded keys are not shuffled at all: their winners, one
-    for each of a bounded number of keys, are found by an aggregate and broadcast. Rows with a null key are
-    never chosen, and stay apart as they were read.
+    Ordinary keys are ranked in a window. The winners of crowded keys are found by an aggregate and joined back,
+    which shuffles nothing while they are few. Rows with a null key are never chosen, and stay apart as they were read.
     """
     has_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
 
@@ -42,7 +42,7 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag:
     def by_aggregate(entrants: DataFrame) -> DataFrame:
         numbered = checkpointed(entrants.withColumn("_row", F.monotonically_increasing_id()))
         winners = first_per_key(numbered.where(F.col(flag)), keys, [*order, "_row"]).selectExpr("_row", "true AS _won")
-        marked = numbered.join(F.broadcast(winners), "_row", "left")
+        marked = numbered.join(broadcast_if_small(winners), "_row", "left")
         return marked.withColumn(flag, F.col("_won").isNotNull()).drop("_row", "_won")
 
     entered = rows.withColumn(flag, among.eqNullSafe(True) & has_key)
