@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schemas import AGENTS, CELLS, CUSTOMERS, GEOGRAPHY, HEADERS, TRANSACTION_TYPES, Table
+from tillbook.schemas import AGENTS, CELLS, CUSTOMERS, GEOGRAPHY, HEADERS, LANDING_LINES, TRANSACTION_TYPES, Table
 
 JULY_1, JULY_2, JULY_3 = (date(2026, 7, day) for day in (1, 2, 3))
 
@@ -98,10 +98,19 @@ def write_tables(folder: Path, tables: dict[Table, list[dict]]) -> str:
 
 def upload(root: Path, name: str, *lines: dict | str, header: str = HEADERS[0]) -> None:
     """Put a gateway's file into the landing folder; a line is a landing row or literal text."""
-    texts = [line if isinstance(line, str) else ",".join(str(line[cell] or "") for cell in CELLS) for line in lines]
     path = root / "landing" / name
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(f"{text}\n" for text in [header, *texts]), encoding="utf-8")
+    path.write_text("".join(f"{text}\n" for text in [header, *map(line_of, lines)]), encoding="utf-8")
+
+
+def uploaded(name: str, *lines: dict | str | None, hour: int = 1, gateway: str = "north") -> list[dict]:
+    """The rows of an upload in the table of landing lines."""
+    numbered = enumerate(map(line_of, lines), 1)
+    return records(LANDING_LINES, *[(gateway, name, datetime(2026, 7, 2, hour), *line) for line in numbered])
+
+
+def line_of(line: dict | str | None) -> str | None:
+    return ",".join(str(line[cell] or "") for cell in CELLS) if isinstance(line, dict) else line
 
 
 def names_in(folder: Path, pattern: str = "*") -> list[str]:
