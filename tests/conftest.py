@@ -66,7 +66,7 @@ def root(tmp_path) -> Path:
 @pytest.fixture
 def reopen(spark, root):
     """Opens the test's warehouse as a new session without a lasting catalog would find it."""
-    return lambda: Warehouse(spark, str(root), f"test_{uuid.uuid4().hex}")
+    return lambda: Warehouse(spark, str(root), f"test_{uuid.uuid4().hex}", retry_seconds=0)
 
 
 @pytest.fixture

@@ -8,12 +8,14 @@ from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from functools import cache
+from itertools import product
 
 from tests.building import records
 from tillbook.schemas import (
     AGENT_SNAPSHOTS,
     AGENTS,
     ARCHIVE,
+    CELLS,
     CUSTOMER_SNAPSHOTS,
     CUSTOMERS,
     EXECUTION_LOGS,
@@ -80,7 +82,7 @@ def odd_tables(seed: int = 1) -> dict[Table, list[dict]]:
     customers = [_customer(dice, number) for number in range(1, 41)]
     return {
         LANDING: dice.with_repeats([_landing_row(dice, dice.choice(BATCH_DATES)) for _ in range(1500)]),
-        LANDING_LINES: _uploaded_lines(dice),
+        LANDING_LINES: _uploaded_lines(dice) + _uploaded_payments(Dice(seed)),
         FACT: fact,
         replace(FACT, name=ARCHIVE.name): archive,
         AGENTS: agents,
@@ -207,3 +209,17 @@ def _uploaded_lines(dice: Dice) -> list[dict]:
                 numbered = enumerate([header, *dice.choices(lines, k=dice.choice([0, 9, 20]))], dice.mostly([1], [2]))
                 rows += [(*upload, *line) for line in numbered]
     return records(LANDING_LINES, *rows)
+
+
+def _uploaded_payments(dice: Dice) -> list[dict]:
+    """Deliveries that hold payments, of which gateways send the same ones, and whose files are often replaced."""
+    rows = []
+    for day in (date(2026, 8, 1), date(2026, 8, 2)):
+        cells = [[str(row[name] or "") for name in CELLS] for row in (_landing_row(dice, day) for _ in range(80))]
+        lines = [",".join(row) for row in cells if not set('\n"').intersection("".join(row))]
+        for gateway, number in product(["east", "West side", "é" * 200], (1, 2, 3)):
+            for hour in range(dice.choice([1, 2, 3])):
+                upload = (gateway, f"lnd_{day:%Y%m%d}_{number}.csv", datetime(2026, 8, 5, hour))
+                text = [dice.mostly(list(HEADERS), ["id,time"], 0.1), *dice.choices(lines, k=25)]
+                rows += [(*upload, *line) for line in enumerate(text, 1)]
+    return records(LANDING_LINES, *rows)

@@ -14,7 +14,7 @@ def test_from_the_first_load_to_the_archive(spark, root, tmp_path):
     database = f"test_{uuid.uuid4().hex}"
 
     def run(command: str, *arguments) -> None:
-        main([command, str(root), *map(str, arguments), "--database", database])
+        main([command, str(root), *map(str, arguments), "--database", database, "--retry-seconds", "0"])
 
     def column(table: str, name: str) -> list:
         return [row[0] for row in rows_of(spark.table(f"{database}.{table}"), name)]
@@ -29,11 +29,14 @@ def test_from_the_first_load_to_the_archive(spark, root, tmp_path):
     run("snapshot-dimensions", JULY_1)
     run("load", JULY_1, "--to", JULY_2)
     run("verify", JULY_1, "--to", JULY_2)
-    assert column("run_log", "load_status") == ["success", "success"]
+    # The snapshot is a run as well, but no load.
+    assert column("run_log", "load_status") == ["success", "success", None]
 
     for command in ("ingest", "backfill", "recover-late", "refresh-catalog"):
         run(command)
     run("repair", JULY_1)
+    run("reload", JULY_1)
+    run("verify", JULY_1, "--to", JULY_2)
     run("refresh-marts", JULY_1, "--to", JULY_2)
     assert column("liquidity_mart", "cash_out") == [1000, 2000]
 
@@ -48,6 +51,11 @@ def test_from_the_first_load_to_the_archive(spark, root, tmp_path):
     run("archive", "2026-11-01")
     assert column("landing_transactions", "txid") == column("fact_daily_transactions", "transaction_id") == []
     assert column("fact_all_time", "transaction_id") == ["T1", "T2", "late"]
+    assert set(column("execution_logs", "task_id")) >= {
+        *["load_dimensions", "snapshot_dimensions", "publish_dimensions", "publish_landing", "balance_layers"],
+        *["book_late_rows", "repair_fact", "reload_fact", "refresh_liquidity_mart", "refresh_lineage_edges"],
+        *["expire_dates", "archive_fact"],
+    }
 
 
 def test_nothing_is_loaded_before_the_dimensions(spark, root):

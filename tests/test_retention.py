@@ -3,12 +3,16 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import JULY_1, JULY_2, as_tuples, fact_row, files_of, frame, landing_row, stopping_at
 from tests.comparing import in_order, rows_of
 from tillbook.jobs.retention import archive_aged_rows, expire_dates, with_archive_month
 from tillbook.jobs.serving import refresh_all_time_view
+from tillbook.jobs.takeover import import_tables
 from tillbook.schemas import ARCHIVE, EXECUTION_LOGS, FACT, LANDING
+from tillbook.streaming.payments import LEDGERS, SPEND_LEDGER
+from tillbook.streaming.sinks import enter
 
 JANUARY = [fact_row("old", date(2026, 1, 31))]
 AGED = [fact_row("A", date(2026, 3, 1)), fact_row("A", date(2026, 3, 1)), fact_row(None, date(2026, 3, 31))]
@@ -18,7 +22,7 @@ RECENT = [fact_row("B", date(2026, 4, 1))]
 @pytest.fixture
 def filled(spark, warehouse):
     warehouse.append(FACT, frame(spark, FACT, AGED + RECENT))
-    outdated = fact_row("outdated", date(2026, 3, 2))
+    outdated = fact_row("outdated", date(2026, 3, 1))
     warehouse.append(ARCHIVE, with_archive_month(frame(spark, FACT, [*JANUARY, outdated])))
     return warehouse
 
@@ -39,7 +43,7 @@ def test_aged_months_move_to_the_archive_once(filled, root):
 
 
 def test_nothing_leaves_the_fact_table_before_it_is_archived(filled):
-    with stopping_at(filled, "replace"):
+    with stopping_at(filled, "rewrite"):
         archive_aged_rows(filled, JULY_1, 3)
     assert filled.read(FACT).count() == len(AGED + RECENT)
 
@@ -76,6 +80,25 @@ def test_a_corrected_transaction_takes_the_place_of_its_archived_rows(spark, fil
     assert_stores(filled, RECENT, JANUARY + AGED[2:] + reloaded)
 
 
+def test_a_payment_booked_after_an_import_joins_its_archived_date(spark, warehouse, sample_data):
+    january = date(2026, 1, 1)
+    import_tables(warehouse, str(sample_data / "sf0.01"), [ARCHIVE])
+    imported = warehouse.read(ARCHIVE, [january]).count()
+    warehouse.append(FACT, frame(spark, FACT, [fact_row("new", date(2026, 1, 15))]))
+    for _ in range(2):
+        archive_aged_rows(warehouse, JULY_1, 3)
+        assert warehouse.read(ARCHIVE, [january]).count() == imported + 1 > 1000
+
+
+def test_every_batch_of_a_ledgers_date_expires(spark, warehouse):
+    rows = spark.sql("SELECT '0555' AS customer_phone, localtimestamp() AS transaction_timestamp, 1 AS amount")
+    for batch_id, day in enumerate([JULY_1, JULY_1, JULY_2]):
+        enter(warehouse, SPEND_LEDGER, rows.withColumn("batch_date", F.lit(day)), batch_id)
+    expire_dates(warehouse, date(2026, 7, 9), tables=LEDGERS)
+    assert (warehouse.dates(SPEND_LEDGER), warehouse.read(SPEND_LEDGER).count()) == ([JULY_2], 1)
+    assert rows_of(warehouse.read(EXECUTION_LOGS), "task_id", "rows_processed") == [("expire_dates", 2)]
+
+
 def test_a_date_expires_after_more_than_seven_days(spark, warehouse, root):
     warehouse.append(LANDING, frame(spark, LANDING, [landing_row("T1", JULY_1), landing_row("T2", JULY_2)]))
     untouched = files_of(root, LANDING, JULY_2)

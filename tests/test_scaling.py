@@ -1,19 +1,24 @@
 """What keeps the jobs spread over a cluster: hot keys are split, and filters and columns reach the scans."""
 
 import re
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.building import JULY_1, JULY_2, fact_row, frame
 from tillbook.operators import layout, lookups, ordered
-from tillbook.operators.crowding import CROWD_SETTING, PARTS, crowded_keys
+from tillbook.operators.crowding import BUCKETS, CROWD_SETTING, crowded_keys
 from tillbook.plans.audits import fee_mismatch
 from tillbook.plans.liquidity import daily_liquidity
+from tillbook.plans.quality import fact_rule_results
 from tillbook.plans.terminals import statement_lines, top_terminals
 from tillbook.plans.validation import validate_rows
-from tillbook.schemas import FACT
+from tillbook.schemas import AGENTS, CUSTOMERS, FACT
+from tillbook.sources.tables import read_tables
+from tillbook.sources.warehouse import Warehouse
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -36,14 +41,35 @@ def with_hot_terminal(session, rows: int) -> DataFrame:
 
 def test_only_the_hot_key_counts_as_crowded(session):
     rows = with_hot_terminal(session, 600_000)
-    assert rows.where(crowded_keys(rows, ["terminal_id"])).distinct().collect() == [("0",)]
+    assert crowded_keys(rows, ["terminal_id"]).members(rows).distinct().collect() == [("0",)]
     assert crowded_keys(rows.where("terminal_id != '0'"), ["terminal_id"]) is None
 
 
-def test_the_bar_for_a_crowd_rises_with_the_table_so_that_crowds_stay_few(session):
-    session.conf.set(CROWD_SETTING, "1")
-    rows = session.range(3 * PARTS).selectExpr("if(id = 3, 0, id div 3) AS key")
-    assert rows.where(crowded_keys(rows, ["key"])).collect() == [(0,)] * 4
+@pytest.mark.parametrize("broadcast_bytes", [0, lookups.SMALL_RESULT_BYTES])
+def test_the_bar_for_a_crowd_stays_however_large_the_table_and_however_many_crowds(
+    session, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(lookups, "SMALL_RESULT_BYTES", broadcast_bytes)
+    session.conf.set(CROWD_SETTING, "3")
+    rows = session.range(6 * BUCKETS + 2).selectExpr("id div 3 AS key")
+    assert crowded_keys(rows, ["key"]).others(rows).collect() == [(2 * BUCKETS,)] * 2
+
+
+def test_the_files_of_a_large_date_overlap_only_at_their_borders(session, root):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    values = {key: F.lit(value).cast(FACT.columns[key]) for key, value in fact_row().items() if key != "terminal_id"}
+    rows = with_hot_terminal(session, 24_000).withColumns(values | {"transaction_id": F.rand(0).cast("string")})
+    Warehouse(session, str(root), "clustered").append(FACT, rows)
+    files = [pq.ParquetFile(file).read()["terminal_id"].to_pylist() for file in root.glob("*/*/*.parquet")]
+    spans = sorted((min(terminals), max(terminals)) for terminals in files)
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+    assert max(map(len, files)) < 5_000
+
+
+def test_the_fact_suite_scans_the_fact_table_twice(session, odd_data):
+    results = fact_rule_results(*read_tables(session, odd_data, FACT, AGENTS, CUSTOMERS))
+    assert plan_of(results).count(FACT.folder) == 2
 
 
 def test_identical_rows_are_cut_into_several_slices(session):

@@ -56,7 +56,7 @@ def test_a_better_row_in_a_later_file_replaces_the_booked_one(warehouse, reopen,
     assert rows_of(restarted.read(FACT)) == as_tuples([fact_row("T1")])
     rejects = rows_of(restarted.read(REJECTS), "txid", "reject_reasons")
     assert rejects == [("T1", "DUPLICATE_TXID"), ("T2", "NON_POSITIVE_AMOUNT")]
-    assert rows_of(restarted.read(QUARANTINE), "file_name", "reason") == [("stray.csv", "BAD_FILE_NAME")]
+    assert rows_of(restarted.read(QUARANTINE), "file_name", "reason") == [("stray.csv", "BAD_FILE_NAME")] * 2
     assert names_in(root / "archival") == ["lnd_20260701_1.csv", "lnd_20260701_2.csv"]
     assert names_in(root / "landing") == ["stray.csv"]
 

@@ -12,7 +12,7 @@ from tillbook.commands import COMMANDS
 from tillbook.queries import all_queries
 from tillbook.session import build_session
 from tillbook.sources.sandbox import discard_sandboxes
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import RETRY_SECONDS, Warehouse
 
 PARSERS = {str: str, int: int, date: date.fromisoformat, date | None: date.fromisoformat}
 
@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillbook").setLevel(logging.INFO)
     function, spark = options.pop("function"), build_session()
     if function in COMMANDS:
-        warehouse = Warehouse(spark, options.pop("warehouse"), options.pop("database"))
+        warehouse = Warehouse(spark, options.pop("warehouse"), options.pop("database"), options.pop("retry_seconds"))
         function(warehouse, **options)
     else:
         output = options.pop("output")
@@ -41,6 +41,7 @@ def build_parser() -> ArgumentParser:
         options = commands.add_parser(command.__name__.replace("_", "-"), **_texts(command))
         options.add_argument("warehouse", help="the folder that holds the tables and the landing files")
         options.add_argument("--database", default="tillbook", help="the warehouse's database in the catalog")
+        options.add_argument("--retry-seconds", type=int, default=RETRY_SECONDS, help="the pause before a retry")
         _add_parameters(options, command)
     queries = commands.add_parser("query", help="Run a query on the tables of a data folder, without changing them.")
     names = queries.add_subparsers(required=True, metavar="name")

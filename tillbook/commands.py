@@ -1,49 +1,81 @@
-"""What an operator or a scheduler runs on a warehouse. Each function is a command, and its docstring the help."""
+"""What an operator or a scheduler runs on a warehouse. Each function is a command, and its docstring the help.
 
-from datetime import date
+Every command leaves audit events. Those that concern no particular date are logged under today's.
+"""
 
-from tillbook.jobs import daily_load, dimensions, fact_writes, governance, landing_files, retention, serving, takeover
-from tillbook.jobs.audit import refresh_run_log
-from tillbook.operators.calendars import date_range
-from tillbook.schemas import CUSTOMERS, FACT, LANDING
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
+
+from tillbook.functions.clock import utc_now
+from tillbook.jobs import (
+    booking,
+    daily_load,
+    deliveries,
+    dimensions,
+    fact_writes,
+    governance,
+    landing_files,
+    nightly_close,
+    retention,
+    serving,
+    takeover,
+)
+from tillbook.jobs.audit import AuditedRun, RowCounts, refresh_run_log
+from tillbook.operators.calendars import date_range, rows_per_date
+from tillbook.schemas import CORE_TABLES, CUSTOMER_SNAPSHOTS, CUSTOMERS, DIMENSIONS, FACT, LANDING, Table
 from tillbook.sources.storage import Storage
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.ingest import ingest_arrivals
+from tillbook.streaming.payments import LEDGERS
 
 
 def import_tables(warehouse: Warehouse, data_dir: str) -> None:
     """Fill a new warehouse with the tables of a data folder."""
-    print("Imported", ", ".join(table.name for table in takeover.import_tables(warehouse, data_dir)))
+    _on_tables(warehouse, "import_tables", CORE_TABLES, lambda: takeover.import_tables(warehouse, data_dir))
 
 
 def load_dimensions(warehouse: Warehouse, folder: str) -> None:
     """Replace the four dimension tables with the CSV files in a folder, and show the checks of their keys."""
-    dimensions.load_dimensions(warehouse, folder).show(truncate=False)
+    _on_tables(warehouse, "load_dimensions", DIMENSIONS, lambda: dimensions.load_dimensions(warehouse, folder).show())
 
 
 def snapshot_dimensions(warehouse: Warehouse, day: date) -> None:
     """Keep the current agents and customers as the copies of a day, and extend the customer history."""
-    dimensions.take_snapshots(warehouse, day)
-    dimensions.merge_customer_copy(warehouse, warehouse.read(CUSTOMERS), day)
+
+    def snapshot() -> None:
+        dimensions.take_snapshots(warehouse, day)
+        dimensions.merge_customer_copy(warehouse, warehouse.read(CUSTOMERS), day)
+
+    _on_dates(warehouse, "snapshot_dimensions", CUSTOMER_SNAPSHOTS, [day], snapshot)
 
 
 def publish_dimensions(warehouse: Warehouse, day: date, location: str, prefix: str = "") -> None:
     """Write a current and a dated CSV copy of each dimension to a storage location."""
-    dimensions.publish_dimensions(warehouse, day, location, prefix)
+    publish = partial(dimensions.publish_dimensions, warehouse, day, location, prefix)
+    _on_tables(warehouse, "publish_dimensions", DIMENSIONS, publish, day)
 
 
 def publish_landing(warehouse: Warehouse, day: date, location: str, prefix: str = "", to: date | None = None) -> None:
     """Export each day's landing rows to a storage location as three CSV files."""
-    target = Storage(warehouse.spark, location, prefix)
-    landing_files.publish_landing(target, warehouse.read(LANDING), date_range(day, to or day))
-
-
-def load(warehouse: Warehouse, day: date, to: date | None = None, retries: int = 1, multi_line: bool = False) -> None:
-    """Load the landing files of a day, or of a range of days, into the fact table."""
+    target, dates = Storage(warehouse.spark, location, prefix), date_range(day, to or day)
+    publish = partial(landing_files.publish_landing, target, warehouse.read(LANDING), dates)
+    _on_dates(warehouse, "publish_landing", LANDING, dates, publish)
+
+
+def load(
+    warehouse: Warehouse,
+    day: date,
+    to: date | None = None,
+    retries: int = 1,
+    multi_line: bool = False,
+    incomplete: bool = False,
+) -> None:
+    """Load the complete deliveries of a day or a range of days; with --incomplete, all files that can be read."""
     dimensions.require_dimensions(warehouse)
     dates = date_range(day, to or day)
     try:
-        daily_load.load_dates(warehouse, dates, retries=retries, multi_line=multi_line)
+        daily_load.load_dates(warehouse, dates, retries=retries, multi_line=multi_line, partial=incomplete)
     finally:
         refresh_run_log(warehouse, dates)
 
@@ -54,6 +86,22 @@ def ingest(warehouse: Warehouse, multi_line: bool = False) -> None:
     ingest_arrivals(warehouse, multi_line=multi_line)
 
 
+def restate(warehouse: Warehouse, day: date, to: date | None = None, multi_line: bool = False) -> None:
+    """Load days again with the files that were uploaded anew, and show the payments that changed."""
+    dimensions.require_dimensions(warehouse)
+    deliveries.restate(warehouse, date_range(day, to or day), multi_line).show(truncate=False)
+
+
+def reload(warehouse: Warehouse, day: date, to: date | None = None) -> None:
+    """Rebuild days of the fact table from their landing rows and recovered payments, dropping all other rows."""
+    dimensions.require_dimensions(warehouse)
+    dates = date_range(day, to or day)
+    if absent := sorted(set(dates).difference(warehouse.dates(LANDING))):
+        raise ValueError(f"The landing table does not hold {', '.join(map(str, absent))}; load these days first.")
+    _on_dates(warehouse, "reload_fact", FACT, dates, lambda: serving.reload_dates(warehouse, dates))
+    _check_fact(warehouse, dates)
+
+
 def backfill(warehouse: Warehouse) -> None:
     """Book the dates in the landing table that no run has loaded yet."""
     dimensions.require_dimensions(warehouse)
@@ -64,34 +112,51 @@ def backfill(warehouse: Warehouse) -> None:
 
 def verify(warehouse: Warehouse, day: date, to: date | None = None) -> None:
     """Fail unless the reject and fact tables account for every landing row and amount of the days."""
-    daily_load.verify_layers(warehouse, date_range(day, to or day))
+    run = AuditedRun(warehouse, date_range(day, to or day), retries=0)
+    run.step("balance_layers", booking.LAYER_BREAKS.name, lambda: booking.verify_layers(warehouse, run.dates), {})
 
 
 def recover_late(warehouse: Warehouse, max_days_late: int = 7) -> None:
     """Book the payments in the landing table that were rejected only for arriving late."""
-    booked = fact_writes.book_recovered(warehouse, fact_writes.recover_late_rows(warehouse, max_days_late))
-    print(f"Booked {booked.count()} late payments.")
+    run = AuditedRun(warehouse, fact_writes.recover_late_rows(warehouse, max_days_late))
+
+    def book() -> RowCounts:
+        return rows_per_date(fact_writes.book_recovered(warehouse, run.dates), "transaction_date")
+
+    print(f"Booked {sum(run.step('book_late_rows', FACT.name, book).values())} late payments.")
+    _check_fact(warehouse, run.dates)
 
 
 def repair(warehouse: Warehouse, day: date, to: date | None = None) -> None:
     """Remove repeated transactions from days of the fact table, and fill in agents that are known by now."""
     dates = date_range(day, to or day)
-    fact_writes.remove_repeats(warehouse, warehouse.read(FACT, dates))
-    fact_writes.repair_missing_agents(warehouse, dates)
+
+    def mend() -> None:
+        fact_writes.remove_repeats(warehouse, warehouse.read(FACT, dates))
+        fact_writes.repair_missing_agents(warehouse, dates)
+
+    _on_dates(warehouse, "repair_fact", FACT, dates, mend)
+    _check_fact(warehouse, dates)
 
 
 def refresh_marts(warehouse: Warehouse, day: date, to: date | None = None) -> None:
     """Recompute days of the liquidity mart and of the customer sketches."""
     dates = date_range(day, to or day)
-    serving.refresh_liquidity_mart(warehouse, dates)
-    serving.refresh_customer_sketches(warehouse, dates)
+    for table, refresh in (
+        (serving.LIQUIDITY_MART, serving.refresh_liquidity_mart),
+        (serving.CUSTOMER_SKETCHES, serving.refresh_customer_sketches),
+    ):
+        _on_dates(warehouse, f"refresh_{table.name}", table, dates, partial(refresh, warehouse, dates))
 
 
 def refresh_catalog(warehouse: Warehouse) -> None:
     """Rewrite the data dictionary, the column profiles and the lineage graph."""
-    governance.describe_columns(warehouse)
-    governance.profile_columns(warehouse)
-    governance.export_lineage(warehouse)
+    for table, refresh in (
+        (governance.DATA_DICTIONARY, governance.describe_columns),
+        (governance.COLUMN_PROFILES, governance.profile_columns),
+        (governance.LINEAGE, governance.export_lineage),
+    ):
+        _on_tables(warehouse, f"refresh_{table.name}", [table], partial(refresh, warehouse))
 
 
 def archive(warehouse: Warehouse, as_of: date, months: int = retention.RETENTION_MONTHS) -> None:
@@ -100,8 +165,43 @@ def archive(warehouse: Warehouse, as_of: date, months: int = retention.RETENTION
 
 
 def expire(warehouse: Warehouse, as_of: date, days: int = retention.DAYS_TO_LIVE) -> None:
-    """Drop the landing and staging dates that are older than some days."""
-    retention.expire_dates(warehouse, as_of, days)
+    """Drop the dates of the landing and staging tables, and of the streams' ledgers, that are older than some days."""
+    retention.expire_dates(warehouse, as_of, days, [*retention.SHORT_LIVED, *LEDGERS])
+
+
+def close(
+    warehouse: Warehouse, as_of: date, months: int = retention.RETENTION_MONTHS, days: int = retention.DAYS_TO_LIVE
+) -> None:
+    """Close the night: book the landing table and its late payments, repair, balance, archive and expire."""
+    dimensions.require_dimensions(warehouse)
+    nightly_close.close_night(warehouse, as_of, months, days)
+
+
+def _on_dates(warehouse: Warehouse, task_id: str, table: Table, dates: Sequence[date], action: Callable) -> None:
+    """Run an audited step whose events count what the table holds for each date afterwards."""
+
+    def counted() -> RowCounts:
+        action()
+        return warehouse.row_counts(table, dates)
+
+    AuditedRun(warehouse, dates).step(task_id, table.name, counted)
+
+
+def _on_tables(
+    warehouse: Warehouse, task_id: str, tables: Sequence[Table], action: Callable, day: date | None = None
+) -> None:
+    """Run an audited step whose event counts all that the tables hold afterwards."""
+    day = day or utc_now().date()
+
+    def counted() -> RowCounts:
+        action()
+        return {day: sum(warehouse.read(table).count() for table in tables)}
+
+    AuditedRun(warehouse, [day]).step(task_id, tables[0].name if len(tables) == 1 else None, counted)
+
+
+def _check_fact(warehouse: Warehouse, dates: Sequence[date]) -> None:
+    _on_dates(warehouse, "check_fact", FACT, dates, lambda: governance.check_fact(warehouse, dates))
 
 
 COMMANDS = (
@@ -112,6 +212,8 @@ COMMANDS = (
     publish_landing,
     load,
     ingest,
+    restate,
+    reload,
     backfill,
     verify,
     recover_late,
@@ -120,4 +222,5 @@ COMMANDS = (
     refresh_catalog,
     archive,
     expire,
+    close,
 )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 TIMESTAMP_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 MONEY_PATTERN = r"\A-?[0-9]{1,12}(?:\.[0-9]{1,2})?\z"
-CODE_PATTERN = r"\A-?[0-9]{1,19}\z"
+CODE_PATTERN = r"\A-?[0-9]+\z"
 
 
 def text(name: str) -> Column:

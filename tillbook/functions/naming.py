@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 FILES_PER_DAY = 3
 LANDING_FILE_PATTERN = rf"\Alnd_(?!0000)([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})(?:_([1-{FILES_PER_DAY}]))?\.csv\z"
 PLAIN_NAME_PATTERN = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z"
+SPELLED_BYTES = 20
 
 BAD_FILE_NAME, BAD_HEADER, MALFORMED_LINE = "BAD_FILE_NAME", "BAD_HEADER", "MALFORMED_LINE"
 
@@ -58,5 +59,20 @@ def cluster_for(area_name: Column) -> Column:
 
 
 def path_segment(name: Column) -> Column:
-    """Any text as the name of one visible file or folder, so that data can never steer a path elsewhere."""
-    return F.when(name.rlike(PLAIN_NAME_PATTERN), name).otherwise(F.concat(F.lit("~"), F.sha2(name, 224)))
+    """Any text as the name of one visible file or folder, so that data can never steer a path elsewhere.
+
+    A name that is not plain becomes a tilde, its first bytes in hexadecimal, a zero byte and its hash.
+    """
+    beginning = F.hex(F.substring(name.cast("binary"), 1, SPELLED_BYTES))
+    spelled = F.concat(F.lit("~"), beginning, F.lit("00"), F.sha2(name, 224))
+    return F.when(name.rlike(PLAIN_NAME_PATTERN), name).otherwise(spelled)
+
+
+def segment_bytes(segment: Column) -> Column:
+    """The bytes that a ``path_segment`` spells, which sort as the beginnings of the names do."""
+    return F.when(segment.startswith("~"), F.unhex(F.substr(segment, F.lit(2)))).otherwise(segment.cast("binary"))
+
+
+def gateway_folder(source_file: Column) -> Column:
+    """The gateway in ``gateway/name``; empty for a bare name."""
+    return F.left(source_file, F.instr(source_file, "/") - 1)

@@ -18,6 +18,7 @@ from tillbook.plans.fact_changes import INSERTED, KEPT, merged, with_late_agents
 from tillbook.plans.validation import late_transactions
 from tillbook.schemas import (
     AGENTS,
+    ARCHIVE,
     DIMENSIONS,
     ENRICHED_STAGING,
     FACT,
@@ -53,7 +54,7 @@ def stage_unvalidated(warehouse: Warehouse, dates: Sequence[date]) -> None:
 def append_staged(warehouse: Warehouse, dates: Sequence[date]) -> None:
     """Append the dates' enriched staging rows as they are. Running this twice books them twice."""
     staged = warehouse.read(ENRICHED_STAGING, dates)
-    warehouse.append(FACT, staged.withColumnRenamed("batch_date", "transaction_date"), regroup=False)
+    warehouse.append(FACT, staged.withColumnRenamed("batch_date", "transaction_date"))
 
 
 def merge_into_fact(warehouse: Warehouse, incoming: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -94,9 +95,13 @@ def recover_late_rows(warehouse: Warehouse, max_days_late: int = 7) -> list[date
 
 
 def book_recovered(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
-    """Insert the dates' recovered payments into the fact table unless it has them, and return the new rows."""
+    """Insert the dates' recovered payments that neither the fact table nor its archive has, and return them."""
     recovered = warehouse.read(RECOVERED, dates).withColumnRenamed("transaction_date", "batch_date")
-    return insert_absent(warehouse, FACT, checkpointed(enrich(recovered, dimensions_of(warehouse))), TRANSACTION_KEY)
+    rows = enrich(recovered, dimensions_of(warehouse))
+    if months := sorted({day.replace(day=1) for day in dates}.intersection(warehouse.dates(ARCHIVE))):
+        archived = warehouse.read(ARCHIVE, months).where(on_dates("transaction_date", dates))
+        rows = rows.join(archived.select(*TRANSACTION_KEY).distinct(), TRANSACTION_KEY, "left_anti")
+    return insert_absent(warehouse, FACT, checkpointed(rows.select(*FACT.columns)), TRANSACTION_KEY)
 
 
 def remove_repeats(warehouse: Warehouse, fact: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import month_start
 from tillbook.functions.naming import daily_name
-from tillbook.jobs.audit import AuditedRun, RowCounts
+from tillbook.jobs.audit import AuditedRun
 from tillbook.operators.calendars import add_months, date_frame, distinct_dates, on_dates
 from tillbook.operators.checkpoints import checkpointed
 from tillbook.operators.together import together
@@ -34,53 +34,73 @@ def with_archive_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("archive_month", month_start("transaction_date"))
 
 
-def archive_aged_rows(warehouse: Warehouse, as_of: date, retention_months: int = RETENTION_MONTHS) -> None:
-    """Overwrite the archive's months with the fact rows past retention, and then drop those from the fact.
+def archive_aged_rows(
+    warehouse: Warehouse, as_of: date, retention_months: int = RETENTION_MONTHS, label: str | None = None
+) -> None:
+    """Write the fact rows past retention into their months of the archive, and then drop them from the fact.
 
-    A month that the cutoff splits is archived so far but stays in the fact table, since the next run
-    overwrites it again from there.
+    They replace what the archive held for their date, unless that date was offloaded before: then they join it.
     """
-    cutoff = add_months(as_of, -retention_months)
-    AuditedRun(warehouse, [as_of]).step(ARCHIVING_TASK, ARCHIVE.name, lambda: {as_of: _offload(warehouse, cutoff)})
+    cutoff, run = add_months(as_of, -retention_months), AuditedRun(warehouse, [as_of], label)
+    run.step(ARCHIVING_TASK, ARCHIVE.name, lambda: {as_of: _offload(warehouse, cutoff)})
+
+
+def record_offloaded(warehouse: Warehouse) -> None:
+    """Count the dates that only the archive holds as offloaded, as they are in tables that were taken over."""
+    archived = distinct_dates(warehouse.read(ARCHIVE), "transaction_date")
+    _add_offloaded(warehouse, sorted(set(archived).difference(warehouse.dates(FACT))))
 
 
 def expire_dates(
-    warehouse: Warehouse, as_of: date, days_to_live: int = DAYS_TO_LIVE, tables: Sequence[Table] = SHORT_LIVED
+    warehouse: Warehouse,
+    as_of: date,
+    days_to_live: int = DAYS_TO_LIVE,
+    tables: Sequence[Table] = SHORT_LIVED,
+    label: str | None = None,
 ) -> dict[str, list[date]]:
     """Drop the dates that lie more than ``days_to_live`` days before ``as_of``, and return them per table."""
-    oldest_kept, dropped = as_of - timedelta(days_to_live), {}
-    for table in tables:
-        dropped[table.name] = [day for day in warehouse.dates(table) if day and day < oldest_kept]
-        warehouse.drop_dates(table, dropped[table.name])
-    return dropped
+    oldest_kept = as_of - timedelta(days_to_live)
+    expired = {table: [day for day in warehouse.dates(table) if day and day < oldest_kept] for table in tables}
+
+    def drop(table: Table) -> int:
+        rows = warehouse.read(table, expired[table]).count() if expired[table] else 0
+        warehouse.drop_dates(table, expired[table])
+        return rows
+
+    AuditedRun(warehouse, [as_of], label).step("expire_dates", None, lambda: {as_of: sum(map(drop, tables))})
+    return {table.name: dates for table, dates in expired.items()}
 
 
 def _offload(warehouse: Warehouse, cutoff: date) -> int:
     aged = [day for day in warehouse.dates(FACT) if day < cutoff]
     if not aged:
         return 0
-    archived = sum(_overwrite_months(warehouse, aged).values())
-    leaving = [day for day in aged if day < cutoff.replace(day=1)]
-    warehouse.append(OFFLOADED_DATES, date_frame(warehouse.spark, transaction_date=leaving))
-    warehouse.drop_dates(FACT, leaving)
-    return archived
-
+    rows = warehouse.read(FACT, aged).count()
+    archived_months = warehouse.dates(ARCHIVE)
+    if in_new_months := [day for day in aged if day.replace(day=1) not in archived_months]:
+        warehouse.replace(ARCHIVE, with_archive_month(warehouse.read(FACT, in_new_months)), regroup=False)
+    if in_old_months := [day for day in aged if day not in in_new_months]:
+        _overwrite_months(warehouse, in_old_months)
+    _add_offloaded(warehouse, aged)
+    warehouse.drop_dates(FACT, aged)
+    return rows
+
+
+def _overwrite_months(warehouse: Warehouse, aged: Sequence[date]) -> None:
+    """An aged date was offloaded before after a stop in the middle of the dropping, or when a late load reopens it."""
+    offloaded = distinct_dates(warehouse.read(OFFLOADED_DATES), "transaction_date")
+    stored = warehouse.read(ARCHIVE, sorted({day.replace(day=1) for day in aged}))
+    rows = with_archive_month(warehouse.read(FACT, aged))
+    if reopened := [day for day in aged if day in offloaded]:
+        rows = overlaid(stored.where(on_dates("transaction_date", reopened)), rows)
+    others = stored.where(~on_dates("transaction_date", aged))
+    _add_offloaded(warehouse, [day for day in distinct_dates(others, "transaction_date") if day not in offloaded])
+    warehouse.rewrite(ARCHIVE, rows.unionByName(others), regroup=False)
 
-def _overwrite_months(warehouse: Warehouse, aged: Sequence[date]) -> RowCounts:
-    """Write the months of the aged dates, keeping what the archive holds for dates offloaded before.
 
-    There are such dates after a stop in the middle of the dropping, or when a late load reopens a month.
-    """
-    months = sorted({day.replace(day=1) for day in aged})
-    rows = with_archive_month(warehouse.read(FACT, aged))
-    offloaded = distinct_dates(warehouse.read(OFFLOADED_DATES), "transaction_date")
-    offloaded = [day for day in offloaded if day.replace(day=1) in months]
-    if offloaded:
-        kept = warehouse.read(ARCHIVE, months).where(on_dates("transaction_date", offloaded))
-        warehouse.rewrite(ARCHIVE, overlaid(kept, rows))
-    else:
-        warehouse.replace(ARCHIVE, rows, regroup=False)
-    return warehouse.row_counts(ARCHIVE, months)
+def _add_offloaded(warehouse: Warehouse, dates: Sequence[date]) -> None:
+    if dates:
+        warehouse.append(OFFLOADED_DATES, date_frame(warehouse.spark, transaction_date=dates).coalesce(1), False)
 
 
 def archive_monthly(
@@ -90,6 +110,7 @@ def archive_monthly(
     warehouse = Sandbox(spark, data_dir)
     archived = with_archive_month(read_table(spark, data_dir, ARCHIVE))
     together(spark, lambda: warehouse.copy_in(FACT), lambda: warehouse.copy(ARCHIVE, archived))
+    record_offloaded(warehouse)
     archive_aged_rows(warehouse, as_of, retention_months)
     return warehouse.read(ARCHIVE)
 

@@ -5,4 +5,4 @@ WITH aged AS (
 SELECT * FROM aged
 UNION ALL
 SELECT * FROM (SELECT *, date_trunc('month', transaction_date)::DATE AS archive_month FROM fact_archive)
-WHERE archive_month NOT IN (SELECT archive_month FROM aged)
+WHERE transaction_date NOT IN (SELECT transaction_date FROM aged)

@@ -1,16 +1,3 @@
-WITH texts AS (
-    SELECT *, regexp_replace(line, '\r$', '') AS body FROM uploaded WHERE latest AND batch_date IS NOT NULL
-), headers AS (
-    SELECT gateway, file_name, body AS header FROM texts WHERE line_no = 1
-    AND regexp_full_match(body, 'txn?id,createdat,terminalid,custphone,txntypecode,amount,fee_charged,status')
-), cut AS (
-    SELECT gateway, file_name, batch_date, [
-        nullif(if(cell LIKE '"%', replace(cell[2:-2], '""', '"'), cell), '')
-        FOR cell IN regexp_extract_all(body || ',', '((?:"[^"]*")+|[^,]*),', 1)
-    ] AS cells
-    FROM texts JOIN headers USING (gateway, file_name)
-    WHERE body <> header AND regexp_full_match(body || ',', '(?:(?:(?:"[^"]*")+|[^",][^,]*)?,){8}')
-)
 SELECT gateway, file_name, batch_date, cells[1] AS txid, cells[2] AS createdat, cells[3] AS terminalid,
     cells[4] AS custphone, cells[5] AS txntypecode, cells[6] AS amount, cells[7] AS fee_charged, cells[8] AS status
-FROM cut
+FROM upload_cells WHERE latest

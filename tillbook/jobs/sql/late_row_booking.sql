@@ -1,16 +1 @@
-WITH sound AS (
-    SELECT *, ts::DATE AS own_date FROM screened
-    WHERE status = 'SUCCESS' AND is_financial AND reasons IN ('', 'OUT_OF_BATCH')
-), recovered AS (
-    SELECT * FROM sound ANTI JOIN (FROM sound WHERE own_date = batch_date) USING (own_date, txid)
-    WHERE batch_date - own_date BETWEEN 1 AND 7
-    QUALIFY row_number() OVER (PARTITION BY own_date, txid ORDER BY ts, terminalid, phone, txntypecode, amt, fee) = 1
-)
-SELECT txid AS transaction_id, ts AS transaction_timestamp, agent_name, terminalid AS terminal_id,
-    location_cluster, state, phone AS customer_phone, coalesce(kyc_status, 'UNREGISTERED') AS kyc_status,
-    txn_name AS transaction_name, direction, amt AS transaction_amount, fee AS fee_charged,
-    fee * 0.70 AS agent_commission, own_date AS transaction_date
-FROM recovered
-ANTI JOIN fact ON fact.transaction_date = own_date AND fact.transaction_id = txid
-LEFT JOIN holder ON terminalid = holder.terminal_id
-LEFT JOIN phone_owner ON phone = phone_owner.customer_phone
+SELECT * FROM late_payments ANTI JOIN fact USING (transaction_date, transaction_id)

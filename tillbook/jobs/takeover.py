@@ -1,6 +1,8 @@
 """Starting a warehouse from the tables that another system exported."""
 
-from tillbook.jobs.retention import with_archive_month
+from collections.abc import Sequence
+
+from tillbook.jobs.retention import record_offloaded, with_archive_month
 from tillbook.operators.together import each_together
 from tillbook.schemas import ARCHIVE, CORE_TABLES, Table
 from tillbook.sources.storage import Storage
@@ -8,7 +10,7 @@ from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse
 
 
-def import_tables(warehouse: Warehouse, data_dir: str) -> list[Table]:
+def import_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[Table] = CORE_TABLES) -> list[Table]:
     """Copy the core tables that a data folder has, in the warehouse's layout, and return them.
 
     The dates that the folder holds are replaced, and so is the whole of a table without date partitions.
@@ -19,6 +21,8 @@ def import_tables(warehouse: Warehouse, data_dir: str) -> list[Table]:
         rows = read_table(warehouse.spark, data_dir, table)
         warehouse.copy(table, with_archive_month(rows) if table is ARCHIVE else rows)
 
-    found = [table for table in CORE_TABLES if source.exists(table.folder)]
+    found = [table for table in tables if source.exists(table.folder)]
     each_together(warehouse.spark, copy, found)
+    if ARCHIVE in found:
+        record_offloaded(warehouse)
     return found

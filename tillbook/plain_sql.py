@@ -11,7 +11,7 @@ from tillbook.queries import Query
 
 def statement_for(query: Query) -> str | None:
     """The self-contained statement for a query, or ``None`` if SQL cannot state its result."""
-    own = files(query.__module__.rpartition(".")[0]).joinpath("sql", f"{query.__name__}.sql")
+    own = files(query.__module__).joinpath("sql", f"{query.__name__}.sql")
     if not own.is_file():
         return None
     shared = files("tillbook.plans").joinpath("sql", "shared_steps.sql").read_text(encoding="utf-8")

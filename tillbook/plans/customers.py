@@ -91,10 +91,10 @@ def moments_over_limit(fact: DataFrame, limit: int = UNVERIFIED_LIMIT) -> DataFr
     )
 
 
-def limit_crossings(spend: DataFrame, customers: DataFrame, limit: int = UNVERIFIED_LIMIT) -> DataFrame:
-    """When each unverified phone crossed the limit on a batch date, from its ``amount`` per second."""
+def limit_crossings(spend: DataFrame, limit: int = UNVERIFIED_LIMIT) -> DataFrame:
+    """When each phone crossed the limit on a batch date, from its ``amount`` per second."""
     day = ["batch_date", "customer_phone"]
-    crossings = (
+    return (
         spend.withColumn("spent", F.sum("amount").over(Window.partitionBy(*day).orderBy("transaction_timestamp")))
         .where(F.col("spent") > limit)
         .groupBy(*day)
@@ -104,7 +104,6 @@ def limit_crossings(spend: DataFrame, customers: DataFrame, limit: int = UNVERIF
             F.max("spent").alias("day_amount"),
         )
     )
-    return with_customer(crossings, customers, "kyc_status").where(unverified()).select(*crossings.columns)
 
 
 def kyc_profile(spark: SparkSession, data_dir: str) -> DataFrame:

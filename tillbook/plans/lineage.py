@@ -15,7 +15,8 @@ from tillbook.plans.enrichment import Dimensions
 from tillbook.plans.landing import staged_rows
 from tillbook.plans.runs import ARCHIVING_TASK, LOADING_TASK
 from tillbook.plans.validation import INVALID, screened
-from tillbook.schemas import ALL_TIME_VIEW, ARCHIVE, DETAILS_VIEW, DIMENSIONS, FACT, REJECTS, TRANSACTION_TYPES
+from tillbook.plans.views import VIEWS, sources_of
+from tillbook.schemas import ARCHIVE, DIMENSIONS, FACT, REJECTS, Table
 
 
 class Node(NamedTuple):
@@ -24,7 +25,6 @@ class Node(NamedTuple):
 
 
 FACT_NODE, ARCHIVE_NODE = Node("fact", FACT.name), Node("archive", ARCHIVE.name)
-DETAILS_NODE, ALL_TIME_NODE = Node("view", DETAILS_VIEW), Node("view", ALL_TIME_VIEW)
 
 
 def lineage_edges(
@@ -64,17 +64,22 @@ def _store_edges(fact: DataFrame, archive: DataFrame) -> Iterator[DataFrame]:
     """The fact table to each month of the archive, and both to the views."""
     months = archive.groupBy(transaction_month()).count()
     yield _edge(months, FACT_NODE, ARCHIVE_NODE, ARCHIVING_TASK, day=F.col("transaction_month"))
-    yield _edge(fact.groupBy().count(), FACT_NODE, DETAILS_NODE, "refresh_views")
-    yield _edge(fact.groupBy().count(), FACT_NODE, ALL_TIME_NODE, "refresh_views")
-    yield _edge(archive.groupBy().count(), ARCHIVE_NODE, ALL_TIME_NODE, "refresh_views")
+    yield _view_edges(fact, FACT, FACT_NODE)
+    yield _view_edges(archive, ARCHIVE, ARCHIVE_NODE)
 
 
 def _dimension_edges(dimensions: Dimensions) -> Iterator[DataFrame]:
     for table, records in zip(DIMENSIONS, dimensions, strict=True):
-        size, node = records.groupBy().count(), Node("dimension", table.name)
-        yield _edge(size, node, FACT_NODE, LOADING_TASK)
-        if table is not TRANSACTION_TYPES:
-            yield _edge(size, node, DETAILS_NODE, "refresh_views")
+        node = Node("dimension", table.name)
+        yield _edge(records.groupBy().count(), node, FACT_NODE, LOADING_TASK)
+        yield _view_edges(records, table, node)
+
+
+def _view_edges(rows: DataFrame, table: Table, node: Node) -> DataFrame:
+    """An edge to each view whose definition reads the table."""
+    readers = F.lit([view for view in VIEWS if table in sources_of(view).values()]).cast("array<string>")
+    sizes = rows.groupBy().count().withColumn("view", F.explode(readers))
+    return _edge(sizes, node, Node("view", F.col("view")), "refresh_views")
 
 
 def _edge(
@@ -92,7 +97,7 @@ def _edge(
 
 
 def _with_latest_events(edges: DataFrame, events: DataFrame) -> DataFrame:
-    """An edge without a date gets its task's latest event of any date."""
+    """An edge without a date gets its task's latest event of any date, as does one to a month of the archive."""
     key = ["task_id", "logical_date"]
     last = F.max(F.struct("created_at", "execution_status", "run_id"))
     latest = events.groupingSets([key, key[:1]], *key).agg(
@@ -100,4 +105,6 @@ def _with_latest_events(edges: DataFrame, events: DataFrame) -> DataFrame:
         last["execution_status"].alias("last_status"),
         last["created_at"].alias("last_event_at"),
     )
-    return join_evenly(edges, latest, key)
+    run_date = F.when(F.col("task_id") != ARCHIVING_TASK, F.col("logical_date"))
+    by_run_date = latest.withColumnRenamed("logical_date", "run_date")
+    return join_evenly(edges.withColumn("run_date", run_date), by_run_date, ["task_id", "run_date"]).drop("run_date")

@@ -36,8 +36,8 @@ def layer_totals(judged: DataFrame) -> DataFrame:
     )
 
 
-def layer_breaks(totals: DataFrame, rejects: DataFrame, fact: DataFrame) -> DataFrame:
-    """Where the written reject and fact layers hold more or less than ``layer_totals`` says they must."""
+def layer_breaks(totals: DataFrame, rejects: DataFrame, fact: DataFrame, recovered: DataFrame) -> DataFrame:
+    """Where the written reject and fact layers hold more or less than ``layer_totals`` and the late payments."""
     expected = totals.selectExpr(
         *TERMINAL_DAY,
         """stack(2, 'rejects', -invalid_rows - duplicate_rows, -rejected_amount,
@@ -48,6 +48,7 @@ def layer_breaks(totals: DataFrame, rejects: DataFrame, fact: DataFrame) -> Data
     return (
         expected.union(written_rejects)
         .union(written_fact)
+        .union(recovered.selectExpr("transaction_date", "terminal_id", "'fact'", "-1", "-transaction_amount"))
         .groupBy(*TERMINAL_DAY, "layer")
         .agg(F.sum("rows").alias("extra_rows"), total("amount").alias("extra_amount"))
         .where("extra_rows != 0 OR extra_amount != 0")

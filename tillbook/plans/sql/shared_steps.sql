@@ -71,4 +71,39 @@ WITH RECURSIVE raw AS (
         CASE WHEN regexp_full_match(file_name, 'lnd_[0-9]{8}(_[1-3])?\.csv')
             THEN try_strptime(file_name[5:12], '%Y%m%d')::DATE END AS batch_date
     FROM landing_lines
+), upload_headers AS (
+    SELECT gateway, file_name, uploaded_at, batch_date, latest,
+        uploaded_at = min(uploaded_at) OVER (PARTITION BY gateway, file_name) AS earliest,
+        max(regexp_replace(line, '\r$', '')) FILTER (line_no = 1 AND regexp_full_match(
+            line, 'txn?id,createdat,terminalid,custphone,txntypecode,amount,fee_charged,status\r?')) AS header
+    FROM uploaded WHERE batch_date IS NOT NULL GROUP BY gateway, file_name, uploaded_at, batch_date, latest
+), upload_cells AS (
+    SELECT gateway, file_name, batch_date, earliest, latest, [
+        nullif(if(cell LIKE '"%', replace(cell[2:-2], '""', '"'), cell), '')
+        FOR cell IN regexp_extract_all(body || ',', '((?:"[^"]*")+|[^,]*),', 1)
+    ] AS cells
+    FROM (SELECT *, regexp_replace(line, '\r$', '') AS body FROM landing_lines)
+    JOIN upload_headers USING (gateway, file_name, uploaded_at)
+    WHERE body <> header AND regexp_full_match(body || ',', '(?:(?:(?:"[^"]*")+|[^",][^,]*)?,){8}')
+), upload_payments AS (
+    SELECT gateway, batch_date, earliest, latest, cells[1] AS txid, try_strptime(cells[2], '%Y-%m-%d %H:%M:%S') AS ts,
+        cells[3] AS terminalid, regexp_replace(cells[4], '\.0$', '') AS phone, txn_type_id, txn_name, direction,
+        try_cast(regexp_extract(cells[6], '^-?[0-9]{1,12}(\.[0-9]{1,2})?$') AS DECIMAL(18, 2)) AS amt,
+        try_cast(regexp_extract(cells[7], '^-?[0-9]{1,12}(\.[0-9]{1,2})?$') AS DECIMAL(18, 2)) AS fee
+    FROM upload_cells JOIN dim_transaction_types ON try_cast(regexp_extract(cells[5], '^[0-9]+$') AS BIGINT) = txn_type_id
+    WHERE cells[8] = 'SUCCESS' AND is_financial AND txid || terminalid || phone IS NOT NULL AND amt > 0
+        AND strftime(ts, '%Y-%m-%d %H:%M:%S') = cells[2] AND ts::DATE = batch_date
+), sound_rows AS (
+    SELECT *, ts::DATE AS own_date FROM screened
+    WHERE status = 'SUCCESS' AND is_financial AND reasons IN ('', 'OUT_OF_BATCH')
+), late_payments AS (
+    SELECT txid AS transaction_id, ts AS transaction_timestamp, agent_name, terminalid AS terminal_id,
+        location_cluster, state, phone AS customer_phone, coalesce(kyc_status, 'UNREGISTERED') AS kyc_status,
+        txn_name AS transaction_name, direction, amt AS transaction_amount, fee AS fee_charged,
+        fee * 0.70 AS agent_commission, own_date AS transaction_date
+    FROM sound_rows ANTI JOIN (FROM sound_rows WHERE own_date = batch_date) USING (own_date, txid)
+    LEFT JOIN holder ON terminalid = holder.terminal_id
+    LEFT JOIN phone_owner ON phone = phone_owner.customer_phone
+    WHERE batch_date - own_date BETWEEN 1 AND 7
+    QUALIFY row_number() OVER (PARTITION BY own_date, txid ORDER BY ts, terminalid, phone, txntypecode, amt, fee) = 1
 )

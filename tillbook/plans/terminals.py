@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import transaction_month
 from tillbook.functions.money import or_zero, ratio, total
+from tillbook.operators.checkpoints import checkpointed
 from tillbook.operators.crowding import per_key
 from tillbook.operators.lookups import agent_by_terminal
 from tillbook.operators.ordered import running_totals, with_ranks
@@ -32,6 +33,7 @@ def terminal_totals(fact: DataFrame) -> DataFrame:
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
     )
+    totals = checkpointed(totals)
     return totals.join(customers, "terminal_id").select(
         "terminal_id",
         "txn_count",
@@ -42,7 +44,7 @@ def terminal_totals(fact: DataFrame) -> DataFrame:
         "active_days",
         "first_date",
         "last_date",
-        ratio(F.col("total_fees"), rows.agg(total("fee_charged")).scalar()).alias("fee_share"),
+        ratio(F.col("total_fees"), totals.agg(total("total_fees")).scalar()).alias("fee_share"),
     )
 
 

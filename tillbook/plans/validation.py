@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio
+from tillbook.functions.naming import gateway_folder, segment_bytes
 from tillbook.functions.statuses import succeeded
 from tillbook.operators.lookups import code_list
 from tillbook.operators.survivors import first_per_key, mark_first
@@ -35,18 +36,15 @@ NOT_SUCCESS, INVALID, NON_FINANCIAL, DUPLICATE, LOADED = OUTCOMES = (
 DUPLICATE_REASON = "DUPLICATE_TXID"
 
 # Among rows with one id the parsed values decide, and then the raw text, so every run keeps the same row.
-PRECEDENCE = [
+BY_VALUES = [
     "transaction_timestamp",
     "terminalid",
     "customer_phone",
     "txntypecode",
     "transaction_amount",
     "transaction_fee",
-    "custphone",
-    "amount",
-    "fee_charged",
-    "source_file",
 ]
+BY_TEXT = ["custphone", "amount", "fee_charged", "source_file"]
 
 
 def broken_rules() -> dict[str, Column]:
@@ -81,12 +79,16 @@ def screened(parsed: DataFrame, types: DataFrame) -> DataFrame:
     return typed.select(*parsed.columns, "reasons", outcome.alias("outcome"))
 
 
-def judge(parsed: DataFrame, types: DataFrame) -> DataFrame:
-    """Every parsed row with its ``reasons`` and its final ``outcome``."""
-    undecided = F.col("outcome").isNull()
-    marked = mark_first(screened(parsed, types), ["batch_date", "txid"], PRECEDENCE, "is_first", among=undecided)
+def judge(parsed: DataFrame, types: DataFrame, by_gateway: bool = False) -> DataFrame:
+    """Every parsed row with its ``reasons`` and its final ``outcome``.
+
+    With ``by_gateway``, a payment that several gateways sent is credited to the first of them by name.
+    """
+    gateway = segment_bytes(gateway_folder(F.col("source_file"))) if by_gateway else F.lit(0)
+    entrants, order = screened(parsed, types).withColumn("gateway", gateway), [*BY_VALUES, "gateway", *BY_TEXT]
+    marked = mark_first(entrants, ["batch_date", "txid"], order, "is_first", among=F.col("outcome").isNull())
     outcome = F.coalesce("outcome", F.when(F.col("is_first"), LOADED).otherwise(DUPLICATE))
-    return marked.withColumn("outcome", outcome).drop("is_first")
+    return marked.withColumn("outcome", outcome).drop("is_first", "gateway")
 
 
 def rejected(judged: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -9,6 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Every micro-batch and every load runs the same few hundred generated classes again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Days of payments need not fit on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": f"{STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -27,7 +27,7 @@ class Sandbox(Warehouse):
         self, spark: SparkSession, data_dir: str, borrowed: Sequence[Table] = (), copied: Sequence[Table] = ()
     ):
         name = f"tillbook_sandbox_{uuid.uuid4().hex}"
-        super().__init__(spark, f"{shared_folder(spark)}/{name}", name)
+        super().__init__(spark, f"{shared_folder(spark)}/{name}", name, retry_seconds=0)
         _opened.append(self)
         self._data_dir, self._borrowed = data_dir, set(borrowed)
         for table in copied:

@@ -1,6 +1,6 @@
 """File operations on any storage that the cluster has a Hadoop connector for.
 
-Only names pass through here, as they do when Spark lists or commits files; contents never do.
+Only names and header lines pass through here, as when Spark lists or commits files; rows never do.
 """
 
 import uuid
@@ -8,10 +8,27 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from tillbook.functions.clock import time_token
+
 FILE_THREADS, PATHS_AT_A_TIME = 16, 1024
+FIRST_LINE_BYTES = 256
+SUPERSEDED_FOLDER = "superseded"
+
+
+class Entry(NamedTuple):
+    """A file, or a folder of pieces with its first one and the time of its latest."""
+
+    path: str
+    first_piece: str | None
+    modified_at: int
+
+    @property
+    def is_folder(self) -> bool:
+        return self.first_piece != self.path
 
 
 def location_under(root: str, prefix: str = "") -> str:
@@ -38,13 +55,35 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def modified_at(self, path: str) -> int:
-        """When a file, or the latest in a folder, was written. Object stores keep no time for folders."""
-        return max((status.getModificationTime() for status in self._files.listStatus(self._path(path))), default=0)
-
-    def glob(self, pattern: str) -> list[str]:
+    def glob(self, pattern: str, only_folders: bool = False) -> list[str]:
         found = self._files.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString().removeprefix(f"{self.root}/") for status in found)
+        return sorted(self._relative(status) for status in found if not only_folders or status.isDirectory())
+
+    def entries(self, pattern: str) -> list[Entry]:
+        """What matches a pattern. The times of files come with the listing; only folders are looked into."""
+
+        def entry(status) -> Entry:
+            path = self._relative(status)
+            if not status.isDirectory():
+                return Entry(path, path, status.getModificationTime())
+            inside = {self._relative(piece): piece for piece in self._files.listStatus(status.getPath())}
+            pieces = [name for name in inside if not name.rpartition("/")[2].startswith(("_", "."))]
+            times = [inside[name].getModificationTime() for name in pieces]
+            return Entry(path, min(pieces, default=None), max(times, default=0))
+
+        with ThreadPoolExecutor(FILE_THREADS) as pool:
+            return list(pool.map(entry, self._files.globStatus(self._path(pattern)) or []))
+
+    def first_line(self, entry: Entry) -> str:
+        """The first line, or its beginning, without a byte order mark or carriage return."""
+        if not entry.first_piece:
+            return ""
+        stream = self._files.open(self._path(entry.first_piece))
+        try:
+            start = bytes(stream.readNBytes(FIRST_LINE_BYTES))
+        finally:
+            stream.close()
+        return start.partition(b"\n")[0].decode("utf-8-sig", "replace").removesuffix("\r")
 
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
@@ -58,7 +97,13 @@ class Storage:
         if not self._files.rename(self._path(source), destination):
             raise OSError(f"Could not move {self.uri(source)} to {self.uri(target)}.")
 
-    def for_each(self, operation: Callable[[str], None], paths: Iterable[str]) -> None:
+    def swap_in(self, source: str, target: str) -> None:
+        """``move`` to a path that may be taken. What was there is kept under ``superseded/``."""
+        if self.exists(target):
+            self.move(target, f"{SUPERSEDED_FOLDER}/{time_token()}/{target}")
+        self.move(source, target)
+
+    def for_each(self, operation: Callable, paths: Iterable) -> None:
         """Apply a file operation to many paths in parallel, holding only a few of them at a time."""
         with ThreadPoolExecutor(FILE_THREADS) as pool:
             for some in batched(paths, PATHS_AT_A_TIME):
@@ -76,3 +121,6 @@ class Storage:
 
     def _path(self, path: str):
         return self._hadoop_path(self.uri(path))
+
+    def _relative(self, status) -> str:
+        return status.getPath().toString().removeprefix(f"{self.root}/")

@@ -4,7 +4,6 @@ A ``Warehouse`` is the handle of a job that writes, and one job writes a table a
 tables and views by name, or take the warehouse's folder as their data folder.
 """
 
-import json
 from collections.abc import Sequence
 from datetime import date
 from threading import Lock
@@ -17,6 +16,7 @@ from tillbook.dictionary import MEANINGS
 from tillbook.functions.clock import time_token
 from tillbook.operators.calendars import date_literal, distinct_dates, on_dates, rows_per_date
 from tillbook.operators.layout import needs_regrouping
+from tillbook.operators.lookups import join_evenly
 from tillbook.schemas import Table
 from tillbook.sources.storage import Storage
 from tillbook.sources.tables import parquet_options
@@ -24,20 +24,24 @@ from tillbook.sources.tables import parquet_options
 # How Spark names the partition of the rows without a date.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 RETIRED_FOLDER = "retired"
+RETRY_SECONDS = 300
 
 Dates = Sequence[date | None]
 
 
 class Warehouse:
-    """Tables that the database lacks are created on first use, as external tables below ``root``."""
+    """Tables that the database lacks are created on first use, as external tables below ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "tillbook"):
+    Jobs wait ``retry_seconds`` before they try a failed step again, to outlast a hiccup of the storage.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str = "tillbook", retry_seconds: int = RETRY_SECONDS):
         if not database.isidentifier():
             raise ValueError(f"{database!r} is not a plain database name.")
-        self.spark, self.database = spark, database
+        self.spark, self.database, self.retry_seconds = spark, database, retry_seconds
         self.files = Storage(spark, root)
         self._registered: set[str] = set()
-        self._registering = Lock()
+        self._registering, self.logging = Lock(), Lock()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.files.root)}")
         home = Storage(spark, unquote(spark.catalog.getDatabase(database).locationUri)).root
         if home != self.files.root:
@@ -53,11 +57,6 @@ class Warehouse:
             self._apply_journal(table)
         return self._qualified(table)
 
-    def location(self, table: Table) -> str:
-        """The folder in which the catalog keeps the table."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} AS JSON").first()[0]
-        return json.loads(details)["location"]
-
     def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """The table as it is now, or just the partitions of some dates."""
         rows = self._scan(table)
@@ -65,9 +64,8 @@ class Warehouse:
 
     def dates(self, table: Table, batch_id: int | None = None) -> list[date | None]:
         """The dates that the table has partitions for, or that one batch of a ledger has, from the catalog."""
-        batch = "" if batch_id is None else f"PARTITION (batch_id = {batch_id})"
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {batch}").collect()
-        return [_date_of(folder) for folder in sorted({row.partition.split("/")[0] for row in partitions})]
+        partitions = self._partitions(table, "" if batch_id is None else f"PARTITION (batch_id = {batch_id})")
+        return [_date_of(folder) for folder in sorted({folders[0] for folders in partitions})]
 
     def row_counts(self, table: Table, dates: Sequence[date]) -> dict[date, int]:
         """How many rows can be read for each of the dates."""
@@ -93,7 +91,7 @@ class Warehouse:
         """``replace`` with rows that are read straight from another table, whose layout is not known."""
         self.replace(table, stored, regroup=_is_scattered(table, stored))
 
-    def rewrite(self, table: Table, rows: DataFrame, dates: Dates = ()) -> DataFrame:
+    def rewrite(self, table: Table, rows: DataFrame, dates: Dates = (), regroup: bool = True) -> DataFrame:
         """``replace`` for rows that are computed from the table's own.
 
         An overwrite that stops while it commits can leave a partition with neither its old nor its new
@@ -107,9 +105,21 @@ class Warehouse:
         for day in self._left_without_rows(table, journalled, dates):
             self.files.make_folder(f"{journal}/_EMPTIED/{_folder_of(table, day)}")
         self.files.make_folder(f"{journal}/_PENDING")
-        self._apply_journal(table)
+        self._apply_journal(table, regroup)
         return journalled
 
+    def upsert(self, table: Table, rows: DataFrame, keys: DataFrame, dates: Dates) -> None:
+        """On some dates, put ``rows`` in place of the stored rows that equal a row of ``keys`` in its columns.
+
+        If the keys are marked for broadcast, the dates' other rows are copied without a shuffle.
+        """
+        if set(dates).intersection(self.dates(table)):
+            kept = join_evenly(self.read(table, dates), keys, keys.columns, "left_anti")
+            added = rows.select(*kept.columns).hint("rebalance", table.date_column)
+            self.rewrite(table, kept.union(added), dates, regroup=False)
+        elif dates:
+            self.rewrite(table, rows)
+
     def add_dates(self, table: Table, dates: Sequence[date]) -> None:
         """Register partitions ahead of an append, so that no file it commits can stay unseen after a stop."""
         if dates:
@@ -126,8 +136,9 @@ class Warehouse:
         for folder in (f"{table.folder}/{_folder_of(table, day)}" for day in dates):
             if self.files.exists(folder):
                 self.files.move(folder, f"{retired}/{folder}")
-        if dates:
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(_partition(table, day) for day in dates)}")
+        dropped = [(_date_of(day), *others) for day, *others in self._partitions(table) if _date_of(day) in dates]
+        if dropped:
+            self.spark.sql(f"ALTER TABLE {name} DROP {', '.join(_partition(table, *values) for values in dropped)}")
 
     def create_view(self, view: str, query: str, **tables: Table) -> DataFrame:
         """Create or replace a view; the ``{placeholders}`` in its query stand for ``tables``."""
@@ -140,6 +151,10 @@ class Warehouse:
     def _qualified(self, table: Table) -> str:
         return f"{self.database}.{table.name}"
 
+    def _partitions(self, table: Table, condition: str = "") -> list[list[str]]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {condition}").collect()
+        return [row.partition.split("/") for row in listed]
+
     def _scan(self, table: Table) -> DataFrame:
         name = self.name(table)
         self.spark.catalog.refreshTable(name)
@@ -164,20 +179,25 @@ class Warehouse:
                 raise ValueError(f"{name} lacks partitionOverwriteMode=dynamic; loading a date would erase the rest.")
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool, regroup: bool) -> None:
-        """Rebalancing gathers a small date into one file and spreads a large one over many tasks."""
+        """Regrouping gathers a small date into few files and spreads a large one over many tasks.
+
+        A clustered date is cut by range, so its files overlap only at their borders; a hash cuts up a hot key.
+        """
         rows = rows.select(*table.stored_order)
         if table.is_summary:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, F.unix_date(table.date_column))
+        elif regroup and table.cluster_by:
+            rows = rows.repartitionByRange(*table.partition_by, *table.cluster_by, F.hash(*table.columns))
         elif regroup:
             rows = rows.hint("rebalance", *table.partition_by)
         if table.cluster_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.cluster_by)
         rows.write.insertInto(self._qualified(table), overwrite)
 
-    def _apply_journal(self, table: Table) -> None:
+    def _apply_journal(self, table: Table, regroup: bool = True) -> None:
         journal = _journal(table)
         rows = self.spark.read.schema(table.ddl).parquet(self.files.uri(journal))
-        self._insert(table, rows, overwrite=True, regroup=_is_scattered(table, rows))
+        self._insert(table, rows, overwrite=True, regroup=regroup and _is_scattered(table, rows))
         self._replace_with_nothing(table, [_date_of(folder) for folder in self.files.glob(f"{journal}/_EMPTIED/*")])
         self.files.move(f"{journal}/_PENDING", f"{journal}/_APPLIED")
 
@@ -214,15 +234,15 @@ def sql_text(value: str) -> str:
 
 
 def _is_scattered(table: Table, stored: DataFrame) -> bool:
-    return bool(table.partition_by) and needs_regrouping(stored, table.date_column)
+    return bool(table.cluster_by or (table.partition_by and needs_regrouping(stored, table.date_column)))
 
 
 def _journal(table: Table) -> str:
     return f"journal/{table.name}"
 
 
-def _partition(table: Table, day: date | None) -> str:
-    return f"PARTITION ({table.date_column} = {date_literal(day)})"
+def _partition(table: Table, day: date | None, *others: str) -> str:
+    return f"PARTITION ({', '.join([f'{table.date_column} = {date_literal(day)}', *others])})"
 
 
 def _folder_of(table: Table, day: date | None) -> str:

@@ -1,65 +1,145 @@
-"""Loading landing files as they arrive, instead of once a day."""
+"""Loading landing files as they arrive, instead of once a day.
+
+The stream writes the same tables as the daily load, so the two may be mixed. It books what has come without
+waiting for a delivery to be complete.
+"""
 
 import math
+from collections import Counter
+from collections.abc import Sequence
+from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.jobs.daily_load import book
-from tillbook.jobs.landing_files import restore_files
-from tillbook.operators.together import together
+from tillbook.jobs.audit import AuditedRun, RowCounts
+from tillbook.jobs.booking import book_additions
+from tillbook.jobs.daily_load import DAILY_LANDING, DAILY_STAGING, load_admitted, pass_gate
+from tillbook.jobs.gate import Gate
+from tillbook.jobs.governance import check_added_facts, check_added_staging
+from tillbook.jobs.landing_files import has_line_breaks, restore_files
+from tillbook.jobs.serving import refresh_views
+from tillbook.operators.calendars import distinct_dates, rows_per_date
+from tillbook.operators.checkpoints import cached, checkpointed
+from tillbook.operators.lookups import broadcast_if_small
 from tillbook.plans.landing import staged_rows
-from tillbook.schemas import DIMENSIONS, FACT, LANDING, QUARANTINE
-from tillbook.sources import landing_files
-from tillbook.sources.landing_files import ARCHIVAL_FOLDER, INSPECTED_COLUMNS, LANDING_FOLDER, list_files
+from tillbook.plans.runs import LAST_TASK, LOADING_TASK
+from tillbook.plans.uploads import FILE, landing_rows, refused_lines
+from tillbook.schemas import DIMENSIONS, FACT, LANDING, QUARANTINE, STAGING, Table
+from tillbook.sources.landing_files import (
+    ARCHIVAL_FOLDER,
+    LANDING_FOLDER,
+    LandingFile,
+    inspect_files,
+    list_files,
+    stream_lines,
+)
 from tillbook.sources.sandbox import Sandbox
 from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.sinks import catch_up, each_batch, enter, ledger
-
-RECEIVED = ledger("received_records", "The records that the stream picked up.", INSPECTED_COLUMNS, "batch_date")
+from tillbook.streaming.sinks import catch_up, each_batch
 
 
-def keep_fact_current(warehouse: Warehouse, **reading) -> DataStreamWriter:
-    """Book each batch of new files; ``reading`` goes to ``stream_records``.
+def keep_fact_current(
+    warehouse: Warehouse, multi_line: bool = False, bytes_per_batch: int | None = None
+) -> DataStreamWriter:
+    """Book each batch of new files.
 
-    A later file can hold the better row of an id that is booked already. So the dates that a batch touches
-    are judged again with all that was received for them, which makes the order of files irrelevant.
+    New files of a loaded date are judged only against the stored rows that share their ids, so the work follows
+    the batch. A date is loaded whole if it is new, or if a file was seen before: in a batch that stopped midway,
+    or in an earlier upload. The order of files is irrelevant either way.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        files = landing_files.describe_files(landing_files.as_lines(batch))
-        dates = enter(warehouse, RECEIVED, landing_files.inspect_records(batch, files), batch_id, regroup=False)
-        received = warehouse.read(RECEIVED, dates)
-        together(
-            warehouse.spark,
-            lambda: book(warehouse, staged_rows(landing_files.loadable(received)), dates),
-            lambda: warehouse.replace(QUARANTINE, landing_files.unloadable(received), dates),
-        )
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        waiting = list_files(warehouse.files, LANDING_FOLDER)
+        with cached(batch) as lines:
+            read = dict(lines.groupBy("source_file").agg(F.max("written")).collect())
+            files = [file for name, file in waiting.items() if read.get(name) == file.entry.modified_at]
+            if strays := [file for file in files if not file.day]:
+                _quarantine(warehouse, inspect_files(lines, strays))
+            files = [file for file in files if file.day]
+            whole = _dates_to_load_whole(warehouse, files, bytes_per_batch is not None)
+            load_admitted(warehouse, whole, partial=True, multi_line=multi_line)
+            if added := [file for file in files if file.day not in whole]:
+                _add_files(warehouse, added, lines, multi_line)
 
-    return each_batch(warehouse, FACT, landing_files.stream_records(warehouse.files, **reading), write)
+    return each_batch(warehouse, FACT, stream_lines(warehouse.files, multi_line, bytes_per_batch), write)
 
 
-def ingest_arrivals(warehouse: Warehouse, **reading) -> None:
-    """Book the files that are in the landing folder now, and then move them to the archival folder.
+def ingest_arrivals(warehouse: Warehouse, multi_line: bool = False, bytes_per_batch: int | None = None) -> None:
+    """Book the files that are in the landing folder now, and move them to the archival folder.
 
-    A stream reads each name only once. A file that is uploaded again is therefore left for the daily load.
+    A stream reads each name only once, and forgets files that are a week older than the newest. The dates of
+    such files are loaded whole afterwards. A file that was refused and replaces nothing just stays.
     """
-    arrived = list_files(warehouse.files, LANDING_FOLDER)
-    catch_up(keep_fact_current(warehouse, **reading))
-    if arrived:
-        seen_before = list_files(warehouse.files, ARCHIVAL_FOLDER, sorted(set(arrived.values())))
-        landing_files.archive_files(warehouse.files, arrived.keys() - seen_before.keys())
+    catch_up(keep_fact_current(warehouse, multi_line, bytes_per_batch))
+    left = [file for file in list_files(warehouse.files, LANDING_FOLDER).values() if file.day]
+    archived = list_files(warehouse.files, ARCHIVAL_FOLDER, _dates_of(left))
+    dates = _dates_of([file for file in left if file.name in archived or file.is_readable or not file.header])
+    load_admitted(warehouse, dates, partial=True, multi_line=multi_line)
+
+
+def _dates_to_load_whole(warehouse: Warehouse, files: Sequence[LandingFile], may_be_cut: bool) -> list[date]:
+    """A batch of limited size ``may_be_cut`` between the pieces of a file."""
+    dates, staged = _dates_of(files), warehouse.dates(STAGING)
+    seen = set(list_files(warehouse.files, ARCHIVAL_FOLDER, dates))
+    if set(dates).intersection(staged):
+        seen.update(row[0] for row in warehouse.read(LANDING, dates).select("source_file").distinct().collect())
+    return _dates_of([f for f in files if f.day not in staged or f.name in seen or (may_be_cut and f.entry.is_folder)])
+
+
+def _add_files(warehouse: Warehouse, files: Sequence[LandingFile], lines: DataFrame, multi_line: bool) -> None:
+    """The steps of the daily load for some more files. They append, so a failed one is not retried."""
+    gate = Gate(warehouse.files, _dates_of(files), partial=True)
+    run = pass_gate(AuditedRun(warehouse, _dates_of(files), retries=0), gate)
+    inspected = checkpointed(inspect_files(lines, files))
+    added = checkpointed(staged_rows(landing_rows(inspected)))
+    key = ["batch_date", "txid"]
+    ids = broadcast_if_small(added.select(*key).distinct())
+    rivals = checkpointed(warehouse.read(STAGING, run.dates).join(ids, key, "left_semi"))
+    changes = []
+
+    def append(table: Table, rows: DataFrame) -> RowCounts:
+        warehouse.append(table, rows, regroup=multi_line)
+        return rows_per_date(rows, "batch_date")
+
+    def land() -> RowCounts:
+        _quarantine(warehouse, inspected)
+        return append(LANDING, landing_rows(inspected))
+
+    def book() -> RowCounts:
+        changes.extend(book_additions(warehouse, added, rivals))
+        return rows_per_date(changes[0], "transaction_date")
+
+    run.step("load_landing", DAILY_LANDING, land)
+    staged = run.step("build_staging", DAILY_STAGING, lambda: append(STAGING, added))
+    run.step("check_staging", DAILY_STAGING, lambda: check_added_staging(warehouse, added, rivals, run.dates), staged)
+    booked = run.step(LOADING_TASK, FACT.name, book)
+    run.step("check_fact", FACT.name, lambda: check_added_facts(warehouse, *changes, run.dates), booked)
+    run.step("refresh_views", "serving_views", lambda: refresh_views(warehouse), booked)
+    run.step(LAST_TASK, None, lambda: gate.archive(files), Counter(file.day for file in files))
+
+
+def _quarantine(warehouse: Warehouse, inspected: DataFrame) -> None:
+    """Set the refused lines of some files aside, in place of those from an earlier try."""
+    refused = checkpointed(refused_lines(inspected))
+    if dates := distinct_dates(refused, "batch_date"):
+        warehouse.upsert(QUARANTINE, refused, broadcast_if_small(refused.select(*FILE).distinct()), dates)
+
+
+def _dates_of(files: Sequence[LandingFile]) -> list[date]:
+    return sorted({file.day for file in files})
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """The fact table that the stream builds when the landing files come newest first, with restarts between."""
     warehouse = Sandbox(spark, data_dir, borrowed=DIMENSIONS)
-    files = warehouse.files
-    restore_files(files, read_table(spark, data_dir, LANDING), "outbox")
-    names = sorted(list_files(files, "outbox"), reverse=True)
+    files, landing = warehouse.files, read_table(spark, data_dir, LANDING)
+    restore_files(files, landing, "outbox")
+    names, multi_line = sorted(list_files(files, "outbox"), reverse=True), has_line_breaks(landing)
     for delivery in batched(names, math.ceil(len(names) / deliveries) or 1):
         files.for_each(lambda name: files.move(f"outbox/{name}", f"{LANDING_FOLDER}/{name}"), delivery)
-        ingest_arrivals(warehouse, multi_line=True)
+        ingest_arrivals(warehouse, multi_line)
     return warehouse.read(FACT)

@@ -4,15 +4,17 @@ Each takes a stream of landing rows. A row's time is checked against its batch d
 so that one dated years ahead cannot advance a watermark and push good rows out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.functions.clock import as_event_time, hour_start
 from tillbook.functions.money import total
-from tillbook.functions.statuses import succeeded
+from tillbook.functions.statuses import succeeded, unverified
 from tillbook.operators.checkpoints import checkpointed
-from tillbook.operators.lookups import code_list, with_agent, with_area
+from tillbook.operators.lookups import broadcast_if_small, code_list, with_agent, with_area, with_customer
 from tillbook.plans.customers import UNVERIFIED_LIMIT, limit_crossings
 from tillbook.plans.landing import attempts, paying, timely
 from tillbook.plans.liquidity import cash_rollups, cash_totals
@@ -21,12 +23,12 @@ from tillbook.sources.sandbox import Sandbox
 from tillbook.sources.tables import keys_first, read_table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.replay import replay_landing
-from tillbook.streaming.sinks import appending, each_batch, enter, ledger
+from tillbook.streaming.sinks import each_batch, enter, ledger
 
 MAX_DAYS_LATE = 2
 
 SAME_PAYMENT = {"txid": "string"} | {name: kind for name, kind in PAYMENT_COLUMNS.items() if name != "fee_charged"}
-UNIQUE_PAYMENTS = Table("unique_payments", "Successful payments, each once, in the order they came.", SAME_PAYMENT)
+UNIQUE_PAYMENTS = ledger("unique_payments", "Successful payments, each once.", SAME_PAYMENT, "event_date")
 
 HOURLY_CASH = Table(
     "hourly_cash",
@@ -62,6 +64,8 @@ SPEND_LEDGER = ledger(
     {"customer_phone": "string", "transaction_timestamp": "timestamp_ntz", "amount": "decimal(38,2)"},
     "batch_date",
 )
+# A date of these is of no more use once no late row can come for it.
+LEDGERS = (CASH_LEDGER, SPEND_LEDGER)
 
 
 def keep_unique_payments(
@@ -76,9 +80,9 @@ def keep_unique_payments(
         .select(*SAME_PAYMENT, as_event_time(F.col("transaction_timestamp")).alias("event_time"))
         .withWatermark("event_time", f"{max_days_late + 1} days")
         .dropDuplicates()
-        .drop("event_time")
+        .select(*SAME_PAYMENT, F.col("transaction_timestamp").cast("date").alias("event_date"))
     )
-    return appending(warehouse, UNIQUE_PAYMENTS, unique)
+    return each_batch(warehouse, UNIQUE_PAYMENTS, unique, partial(enter, warehouse, UNIQUE_PAYMENTS))
 
 
 def keep_hourly_cash(warehouse: Warehouse, landing: DataFrame, max_days_late: int = MAX_DAYS_LATE) -> DataStreamWriter:
@@ -104,15 +108,19 @@ def keep_hourly_cash(warehouse: Warehouse, landing: DataFrame, max_days_late: in
 def keep_limit_alerts(warehouse: Warehouse, landing: DataFrame, limit: int = UNVERIFIED_LIMIT) -> DataStreamWriter:
     """Keep one alert per unverified phone and date that is over the limit.
 
-    A row that arrives out of order can move the moment of crossing, so the amounts are kept per second.
+    A row that arrives out of order can move the moment of crossing, so the amounts are kept per second. A batch
+    works out the crossings of its own unverified phones only.
     """
-    moment = ["batch_date", "customer_phone", "transaction_timestamp"]
+    day = ["batch_date", "customer_phone"]
+    moment = [*day, "transaction_timestamp"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spend = batch.groupBy(*moment).agg(total("transaction_amount").alias("amount"))
+        spend = checkpointed(batch.groupBy(*moment).agg(total("transaction_amount").alias("amount")))
         dates = enter(warehouse, SPEND_LEDGER, spend, batch_id)
-        alerts = limit_crossings(warehouse.read(SPEND_LEDGER, dates), warehouse.read(CUSTOMERS), limit)
-        warehouse.replace(LIMIT_ALERTS, checkpointed(alerts), dates)
+        phones = with_customer(spend.select(*day).distinct(), warehouse.read(CUSTOMERS), "kyc_status")
+        watched = broadcast_if_small(phones.where(unverified()).select(*day))
+        alerts = limit_crossings(warehouse.read(SPEND_LEDGER, dates).join(watched, day, "left_semi"), limit)
+        warehouse.upsert(LIMIT_ALERTS, alerts, watched, dates)
 
     payments = timely(paying(_payments(landing.where("custphone != ''"))))
     return each_batch(warehouse, LIMIT_ALERTS, payments.select(*moment, "transaction_amount"), write)
@@ -132,7 +140,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Sandbox(spark, data_dir)
     cells = ["txid", "createdat", "terminalid", "custphone", "txntypecode", "amount", "status"]
     replay_landing(warehouse, keep_unique_payments, read_table(spark, data_dir, LANDING), cells)
-    return warehouse.read(UNIQUE_PAYMENTS)
+    return warehouse.read(UNIQUE_PAYMENTS).select(*SAME_PAYMENT)
 
 
 def stream_hourly_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,31 @@
 """A live status board of the load runs, from the stream of audit events."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.operators.calendars import distinct_dates
 from tillbook.operators.checkpoints import checkpointed
+from tillbook.operators.lookups import broadcast_if_small
 from tillbook.plans.runs import run_statuses, task_progress
-from tillbook.schemas import EXECUTION_LOGS, Table
+from tillbook.schemas import EXECUTION_LOGS, Table, ddl
 from tillbook.sources.sandbox import Sandbox
 from tillbook.sources.tables import keys_first, read_table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.replay import replay_unordered
 from tillbook.streaming.sinks import each_batch
 
-TASK_PROGRESS = Table(
-    "task_progress",
-    "What each batch of events said about each task. Only extremes are taken from it, so repeats do no harm.",
-    {
-        "run_id": "string",
-        "task_id": "string",
-        "execution_status": "string",
-        "first_event_at": "timestamp_ntz",
-        "created_at": "timestamp_ntz",
-        "logical_date": "date",
-    },
-    cluster_by=("run_id",),
-)
+TASK_STATE = {
+    "task_id": "string",
+    "execution_status": "string",
+    "first_event_at": "timestamp_ntz",
+    "created_at": "timestamp_ntz",
+    "logical_date": "date",
+}
 
 RUN_STATUS = Table(
     "run_status",
-    "The progress and status of every run.",
+    "The progress and status of every run, with the latest event of each of its tasks.",
     {
         "run_id": "string",
         "tasks_seen": "bigint",
@@ -37,6 +33,7 @@ RUN_STATUS = Table(
         "first_event_at": "timestamp_ntz",
         "last_event_at": "timestamp_ntz",
         "run_status": "string",
+        "tasks": f"array<struct<{ddl(TASK_STATE)}>>",
         "logical_date": "date",
     },
     partition_by=("logical_date",),
@@ -44,16 +41,20 @@ RUN_STATUS = Table(
 
 
 def keep_run_status(warehouse: Warehouse, events: DataFrame) -> DataStreamWriter:
-    """Upsert the runs that each batch mentions. Events may come in any order, so no watermark drops any."""
+    """Upsert the runs that each batch mentions. Events may come in any order, so no watermark drops any.
+
+    A run's row is all its state. Only extremes are kept in it, so a batch that runs twice does no harm.
+    """
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        news = checkpointed(task_progress(batch))
-        warehouse.append(TASK_PROGRESS, news)
-        changed = news.select("run_id").distinct()
-        known = checkpointed(warehouse.read(TASK_PROGRESS).join(changed, "run_id", "left_semi"))
-        dates = distinct_dates(known, "logical_date")
-        unchanged = warehouse.read(RUN_STATUS, dates).join(changed, "run_id", "left_anti")
-        warehouse.rewrite(RUN_STATUS, unchanged.unionByName(run_statuses(task_progress(known))), dates)
+        tasks = F.collect_list(F.struct(*TASK_STATE)).alias("tasks")
+        news = checkpointed(task_progress(batch).groupBy("run_id").agg(tasks))
+        changed = broadcast_if_small(news.select("run_id"))
+        dates = distinct_dates(warehouse.read(RUN_STATUS).join(changed, "run_id", "left_semi"), "logical_date")
+        known = warehouse.read(RUN_STATUS, dates).join(changed, "run_id", "left_semi").select(*news.columns)
+        progress = task_progress(known.union(news).repartition("run_id").select("run_id", F.inline("tasks")))
+        current = checkpointed(run_statuses(progress, tasks))
+        warehouse.upsert(RUN_STATUS, current, changed, sorted({*dates, *distinct_dates(current, "logical_date")}))
 
     return each_batch(warehouse, RUN_STATUS, events, write)
 
@@ -62,4 +63,4 @@ def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status board after all audit events were streamed through it out of order."""
     warehouse = Sandbox(spark, data_dir)
     replay_unordered(warehouse, keep_run_status, read_table(spark, data_dir, EXECUTION_LOGS))
-    return keys_first(warehouse.read(RUN_STATUS), "run_id", "logical_date")
+    return keys_first(warehouse.read(RUN_STATUS).drop("tasks"), "run_id", "logical_date")

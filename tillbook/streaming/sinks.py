@@ -7,26 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.schemas import Table
-from tillbook.sources.tables import parquet_options
 from tillbook.sources.warehouse import Dates, Warehouse
 
 
-def writer_for(warehouse: Warehouse, table: Table, stream: DataFrame) -> DataStreamWriter:
-    """A writer whose checkpoint lies in the warehouse, so that it and its table stay together."""
-    return stream.writeStream.option("checkpointLocation", warehouse.files.uri(f"streams/{table.name}"))
-
-
-def appending(warehouse: Warehouse, table: Table, stream: DataFrame) -> DataStreamWriter:
-    """Append to an unpartitioned table through Spark's file sink, whose own log commits each batch once."""
-    options = parquet_options(table.columns) | {"path": warehouse.location(table)}
-    return writer_for(warehouse, table, stream).format("parquet").options(**options)
-
-
 def each_batch(
     warehouse: Warehouse, table: Table, stream: DataFrame, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Keep a table current with a function that must be safe to call again for the same batch."""
-    return writer_for(warehouse, table, stream).foreachBatch(write)
+    """Keep a table current with a function that must be safe to call again for the same batch.
+
+    The checkpoint lies in the warehouse, so that it and its table stay together.
+    """
+    checkpoint = warehouse.files.uri(f"streams/{table.name}")
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
 
 def ledger(name: str, description: str, columns: dict[str, str], date_column: str) -> Table:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillbook.functions.clock import as_event_time, epoch_seconds, from_event_time, whole_seconds
 from tillbook.operators.calendars import date_span, distinct_dates
 from tillbook.operators.checkpoints import checkpointed
+from tillbook.operators.lookups import broadcast_if_small
 from tillbook.plans.failures import attempt_counts, decided_attempts, mostly_failed
 from tillbook.plans.landing import attempts, timely
 from tillbook.schemas import LANDING, Table
@@ -99,17 +100,28 @@ def keep_sessions(warehouse: Warehouse, landing: DataFrame, gap_seconds: int = 9
         if earliest is None:
             return
         reach = earliest - timedelta(days=math.ceil(gap_seconds / SECONDS_PER_DAY))
-        dates = [day for day in warehouse.dates(SESSIONS) if day >= reach]
-        stored = warehouse.read(SESSIONS, dates)
-        if stored.where(F.col("batch_id") == batch_id).isEmpty():
-            sessions = join_spells(stored.select(*slots.columns).unionByName(slots), gap_seconds)
+        stored = warehouse.read(SESSIONS, [day for day in warehouse.dates(SESSIONS) if day >= reach])
+        reached = checkpointed(_within_reach(stored, slots, gap_seconds))
+        latest_batches = dict(reached.groupBy("event_date").agg(F.max("batch_id")).collect())
+        if batch_id not in latest_batches.values():
+            joined = join_spells(reached.select(*slots.columns).unionByName(slots), gap_seconds)
             stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "event_date": F.col("session_end").cast("date")}
-            warehouse.rewrite(SESSIONS, sessions.withColumns(stamps), dates)
+            dates = sorted({*latest_batches, *distinct_dates(slots, stamps["event_date"])})
+            replaced = broadcast_if_small(reached.select("terminal_id", "session_start"))
+            warehouse.upsert(SESSIONS, joined.withColumns(stamps), replaced, dates)
 
     at_terminals = timely(attempts(landing.where("terminalid != ''")))
     return each_batch(warehouse, SESSIONS, at_terminals.select("terminal_id", time, "status"), write)
 
 
+def _within_reach(sessions: DataFrame, slots: DataFrame, gap_seconds: int) -> DataFrame:
+    """The sessions that come within the gap of the span in which their terminal has new slots."""
+    start, end = epoch_seconds(F.col("session_start")), epoch_seconds(F.col("session_end"))
+    spans = broadcast_if_small(slots.groupBy("terminal_id").agg(F.min(start).alias("first"), F.max(end).alias("last")))
+    is_near = (end >= F.col("first") - gap_seconds) & (start <= F.col("last") + gap_seconds)
+    return sessions.join(spans, "terminal_id").where(is_near).select(*sessions.columns)
+
+
 def join_spells(spells: DataFrame, gap_seconds: int) -> DataFrame:
     """Join a terminal's spells that overlap or lie at most the gap apart. It has a few hundred a day at most."""
     in_order = Window.partitionBy("terminal_id").orderBy("session_start")
