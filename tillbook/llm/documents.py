@@ -33,6 +33,16 @@ def wrapped(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), F.struct("*").alias("row"))
 
 
+def lot(*columns: Column | str) -> Column:
+    """A number from 0 to below 1 that looks random, but is the same for the same values in every run."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
+def highest_lot(wanted: int, rows: int) -> float:
+    """A bound that leaves several times the ``wanted`` rows, so that only those few are sorted to draw a sample."""
+    return (4 * wanted + 40) / max(rows, 1)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Gives a function that writes rows to the shared folder and reads them back, valid until the block ends."""

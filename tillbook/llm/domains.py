@@ -9,7 +9,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import KEY, key_columns
+from tillbook.llm.documents import KEY, highest_lot, key_columns, lot
 from tillbook.operators.checkpoints import checkpointed
 
 # Features are hashed into this many buckets, which bounds the model whatever the vocabulary.
@@ -38,7 +38,8 @@ def fit_domains(
     Labels that are null or not among ``domains`` are ignored, and copies of a text count once.
     """
     known = labels.where(F.col("domain").isin(list(domains))).select(F.col("doc_id").cast("long"), "domain")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_labelled)
+    drawn = known.where(lot("doc_id") < highest_lot(max_labelled, known.count()))
+    sample = drawn.orderBy(lot("doc_id"), "doc_id", "domain").limit(max_labelled)
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("domain", "text").distinct()
     numbers = range(len(domains))
     holders = [F.count_if(F.col("domain") == domain).alias(f"holders_{n}") for n, domain in enumerate(domains)]

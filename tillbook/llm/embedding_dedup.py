@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import scratch_tables
+from tillbook.llm.documents import highest_lot, lot, scratch_tables
 from tillbook.llm.tasks import Batches, arrow_schema, batch_of, map_batches, tuples_of
 from tillbook.operators.checkpoints import checkpointed
 from tillbook.operators.components import connected_components
@@ -74,8 +74,10 @@ def link_embeddings(
 
 
 def _range_join(points: DataFrame, min_cosine: float, shard_rows: int, max_pivots: int) -> DataFrame:
-    wanted = min(max_pivots, math.ceil(1.5 * points.count() / shard_rows))
-    drawn = sorted((row.vector for row in points.orderBy("check").limit(wanted).collect()), key=len)
+    count = points.count()
+    wanted = min(max_pivots, math.ceil(1.5 * count / shard_rows))
+    sample = points.where(lot("mark") < highest_lot(wanted, count)).orderBy("mark").limit(wanted)
+    drawn = sorted((row.vector for row in sample.collect()), key=len)
     pivots = {dimension: _units(np.array(list(vectors))) for dimension, vectors in groupby(drawn, len)}
     counted = map_batches(points, partial(_count_cells, pivots, arrow_schema(CELL_SIZES)), CELL_SIZES)
     shards = {}

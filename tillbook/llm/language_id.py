@@ -12,6 +12,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.documents import highest_lot, lot
 from tillbook.llm.tasks import arrow_schema, prepare_workers
 
 UNDETERMINED = "und"
@@ -34,14 +35,17 @@ def fit_dictionaries(
     Rows without a language or a letter teach nothing, and repeated excerpts count once. The model never holds
     more than ``max_languages * excerpts * excerpt_chars`` characters; more languages are an error.
     """
-    draw = F.xxhash64("doc_id")
-    offset = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
-    excerpt = F.make_valid_utf8(F.substring("text", offset + 1, excerpt_chars))
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = usable.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    if labelled.select("lang").dropna().distinct().count() > max_languages:
+    sizes = dict(labelled.dropna(subset="lang").groupBy("lang").count().take(max_languages + 1))
+    if len(sizes) > max_languages:
         raise ValueError(f"There are more than {max_languages} languages.")
+    if not sizes:
+        return {}
+    bounds = F.map_from_arrays(F.lit(list(sizes)), F.lit([highest_lot(excerpts, size) for size in sizes.values()]))
+    usable = labelled.where((lot("doc_id") < bounds[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
+    offset = F.pmod(F.hash("doc_id"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
+    excerpt = F.make_valid_utf8(F.substring("text", offset + 1, excerpt_chars))
+    drawn = usable.select("lang", lot("doc_id").alias("lot"), excerpt.alias("excerpt"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "excerpt"))
     found: dict[str, set[bytes]] = {}
     for row in drawn.withColumn("place", place).where(F.col("place") <= excerpts).collect():
         found.setdefault(row.lang, set()).add(_comparable(row.excerpt))

@@ -13,7 +13,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import KEY, wrapped
+from tillbook.llm.documents import KEY, lot, wrapped
 from tillbook.llm.domains import MAX_LABELLED, fit_domains, predict_domains
 from tillbook.operators.checkpoints import checkpointed
 from tillbook.operators.lookups import join_evenly
@@ -43,7 +43,7 @@ def mixing_plan(
     posteriors = predict_domains(docs, fit_domains(docs, labels, list(targets), max_labelled))
     rated = fit_rates(posteriors, [weight / sum(targets.values()) for weight in targets.values()], **fitting)
     likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
-    chance = F.shiftrightunsigned(F.xxhash64(*KEY, F.lit(seed)), 11) / float(1 << 53)
+    chance = lot(*KEY, F.lit(seed))
     return rated.withColumns(
         {"domain": F.element_at(F.lit(list(targets)), likeliest), "copies": F.floor(F.col("rate") + chance)}
     )
