@@ -6,15 +6,16 @@ waiting for a delivery to be complete.
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.jobs.audit import AuditedRun, RowCounts
+from tillbook.jobs.audit import AuditedRun, RowCounts, Step
 from tillbook.jobs.booking import book_additions
 from tillbook.jobs.daily_load import DAILY_LANDING, DAILY_STAGING, load_admitted, pass_gate
 from tillbook.jobs.gate import Gate
@@ -47,8 +48,8 @@ def keep_fact_current(
 ) -> DataStreamWriter:
     """Book each batch of new files.
 
-    New files of a loaded date are judged only against the stored rows that share their ids, so the work follows
-    the batch. A date is loaded whole if it is new, or if a file was seen before: in a batch that stopped midway,
+    New files are judged only against the stored rows that share their ids, so the work follows the batch. A date
+    is loaded whole if its staging rows have expired, or if a file was seen before: in a batch that stopped midway,
     or in an earlier upload. The order of files is irrelevant either way.
     """
 
@@ -61,7 +62,8 @@ def keep_fact_current(
                 _quarantine(warehouse, inspect_files(lines, strays))
             files = [file for file in files if file.day]
             whole = _dates_to_load_whole(warehouse, files, bytes_per_batch is not None)
-            load_admitted(warehouse, whole, partial=True, multi_line=multi_line)
+            if whole:
+                load_admitted(warehouse, whole, partial=True, multi_line=multi_line)
             if added := [file for file in files if file.day not in whole]:
                 _add_files(warehouse, added, lines, multi_line)
 
@@ -77,24 +79,28 @@ def ingest_arrivals(warehouse: Warehouse, multi_line: bool = False, bytes_per_ba
     catch_up(keep_fact_current(warehouse, multi_line, bytes_per_batch))
     left = [file for file in list_files(warehouse.files, LANDING_FOLDER).values() if file.day]
     archived = list_files(warehouse.files, ARCHIVAL_FOLDER, _dates_of(left))
-    dates = _dates_of([file for file in left if file.name in archived or file.is_readable or not file.header])
-    load_admitted(warehouse, dates, partial=True, multi_line=multi_line)
+    if dates := _dates_of([file for file in left if file.name in archived or file.is_readable or not file.header]):
+        load_admitted(warehouse, dates, partial=True, multi_line=multi_line)
 
 
 def _dates_to_load_whole(warehouse: Warehouse, files: Sequence[LandingFile], may_be_cut: bool) -> list[date]:
     """A batch of limited size ``may_be_cut`` between the pieces of a file."""
-    dates, staged = _dates_of(files), warehouse.dates(STAGING)
-    seen = set(list_files(warehouse.files, ARCHIVAL_FOLDER, dates))
-    if set(dates).intersection(staged):
+    dates, landed = _dates_of(files), set(warehouse.dates(LANDING))
+    archived = list_files(warehouse.files, ARCHIVAL_FOLDER, dates)
+    unstaged = landed.union(_dates_of(archived.values())).difference(warehouse.dates(STAGING))
+    seen = set(archived)
+    if landed.intersection(dates):
         seen.update(row[0] for row in warehouse.read(LANDING, dates).select("source_file").distinct().collect())
-    return _dates_of([f for f in files if f.day not in staged or f.name in seen or (may_be_cut and f.entry.is_folder)])
+    return _dates_of(
+        file for file in files if file.day in unstaged or file.name in seen or (may_be_cut and file.entry.is_folder)
+    )
 
 
 def _add_files(warehouse: Warehouse, files: Sequence[LandingFile], lines: DataFrame, multi_line: bool) -> None:
     """The steps of the daily load for some more files. They append, so a failed one is not retried."""
     gate = Gate(warehouse.files, _dates_of(files), partial=True)
     run = pass_gate(AuditedRun(warehouse, _dates_of(files), retries=0), gate)
-    inspected = checkpointed(inspect_files(lines, files))
+    inspected = checkpointed(inspect_files(lines, files, multi_line))
     added = checkpointed(staged_rows(landing_rows(inspected)))
     key = ["batch_date", "txid"]
     ids = broadcast_if_small(added.select(*key).distinct())
@@ -102,7 +108,8 @@ def _add_files(warehouse: Warehouse, files: Sequence[LandingFile], lines: DataFr
     changes = []
 
     def append(table: Table, rows: DataFrame) -> RowCounts:
-        warehouse.append(table, rows, regroup=multi_line)
+        warehouse.add_dates(table, run.dates)
+        warehouse.append(table, rows, regroup=False)
         return rows_per_date(rows, "batch_date")
 
     def land() -> RowCounts:
@@ -115,8 +122,9 @@ def _add_files(warehouse: Warehouse, files: Sequence[LandingFile], lines: DataFr
 
     run.step("load_landing", DAILY_LANDING, land)
     staged = run.step("build_staging", DAILY_STAGING, lambda: append(STAGING, added))
-    run.step("check_staging", DAILY_STAGING, lambda: check_added_staging(warehouse, added, rivals, run.dates), staged)
-    booked = run.step(LOADING_TASK, FACT.name, book)
+    check = partial(check_added_staging, warehouse, added, rivals, run.dates)
+    steps = Step("check_staging", DAILY_STAGING, check, staged), Step(LOADING_TASK, FACT.name, book)
+    booked = run.side_by_side(*steps)[-1]
     run.step("check_fact", FACT.name, lambda: check_added_facts(warehouse, *changes, run.dates), booked)
     run.step("refresh_views", "serving_views", lambda: refresh_views(warehouse), booked)
     run.step(LAST_TASK, None, lambda: gate.archive(files), Counter(file.day for file in files))
@@ -129,11 +137,11 @@ def _quarantine(warehouse: Warehouse, inspected: DataFrame) -> None:
         warehouse.upsert(QUARANTINE, refused, broadcast_if_small(refused.select(*FILE).distinct()), dates)
 
 
-def _dates_of(files: Sequence[LandingFile]) -> list[date]:
+def _dates_of(files: Iterable[LandingFile]) -> list[date]:
     return sorted({file.day for file in files})
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The fact table that the stream builds when the landing files come newest first, with restarts between."""
     warehouse = Sandbox(spark, data_dir, borrowed=DIMENSIONS)
     files, landing = warehouse.files, read_table(spark, data_dir, LANDING)
