@@ -16,6 +16,7 @@ from tillbook.schemas import (
     AGENTS,
     ARCHIVE,
     CELLS,
+    COMMISSION_RATES,
     CUSTOMER_SNAPSHOTS,
     CUSTOMERS,
     EXECUTION_LOGS,
@@ -107,6 +108,7 @@ def odd_tables(seed: int = 1) -> dict[Table, list[dict]]:
             (105, "", "OUT", None),
         ),
         EXECUTION_LOGS: dice.with_repeats([_event(dice) for _ in range(120)]),
+        COMMISSION_RATES: [_rate(dice, number) for number in range(30)],
     }
 
 
@@ -180,6 +182,15 @@ def _copies(dice: Dice, current: list[dict], make) -> list[dict]:
     ]
 
 
+def _rate(dice: Dice, number: int) -> dict:
+    return {
+        "rate_id": number,
+        "tier_level": dice.mostly(["Bronze", "Gold"], [*MISSING, "gold"], 0.2),
+        "valid_from": dice.mostly(FACT_DATES[2:], [None, date(2026, 3, 15), date(2030, 1, 1)], 0.2),
+        "commission_rate": dice.mostly([Decimal("0.6555"), Decimal("0.75"), Decimal(0)], [None], 0.2),
+    }
+
+
 def _event(dice: Dice) -> dict:
     day = dice.choice([*BATCH_DATES[:4], date(2026, 8, 1), date(2026, 8, 4)])
     return {

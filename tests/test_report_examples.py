@@ -25,6 +25,7 @@ from tillbook.queries import all_queries
 from tillbook.schemas import (
     AGENT_SNAPSHOTS,
     AGENTS,
+    COMMISSION_RATES,
     CUSTOMER_SNAPSHOTS,
     CUSTOMERS,
     EXECUTION_LOGS,
@@ -70,6 +71,9 @@ NETWORK = SMALL_DIMENSIONS | {
         paid("T1", A, -500, 0, 0, JULY_2, direction="out"),
         paid("T3", X, 75_000, 400, 200, JULY_2, customer_phone="0777", kyc_status="approved"),
     ],
+    COMMISSION_RATES: records(
+        COMMISSION_RATES, (1, "gold", JULY_1, 1), (2, "gold", JULY_1, Decimal("0.75")), (3, "Gold", JULY_2, 1)
+    ),
     LANDING: [
         landing_row("T1", amount="25000"),
         landing_row("T1", at="11:00:00", amount="25000"),
@@ -169,6 +173,11 @@ EXPECTED = {
         (4, "Bronze", 0, 4, "Bronze", "SAME"),
     ],
     "tier_rate_scenario": [(JULY_1, "Silver", 2, 600, 420, 420, 0, 0.3), (JULY_1, None, 0, 400, 280, 280, 0, 0.3)],
+    "rate_schedule_cost": [
+        (JULY_1, "Gold", 200, 200, 140, 140, 0),
+        (JULY_1, "gold", 400, 0, 280, 300, 20),
+        (JULY_1, None, 400, 400, 280, 280, 0),
+    ],
     "commission_mismatch": [(JULY_1, None, None, None, 1, None, 1), (JULY_2, "T3", X, 400, 200, 280, -80)],
     "cluster_name_audit": [
         (10, "Harbour", "Coast", HARBOUR, HARBOUR, False, 1, 2),

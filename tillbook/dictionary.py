@@ -55,6 +55,9 @@ MEANINGS = {
     "txn_name": Meaning("Name of the transaction type.", CATEGORY),
     "direction": Meaning("OUT if the agent pays cash out, IN if the agent takes it in.", CATEGORY),
     "is_financial": Meaning("Whether the type moves money; only such types are booked.", CATEGORY),
+    "rate_id": Meaning("Number of the rate; of two for one tier and date, the higher is the correction.", KEY),
+    "valid_from": Meaning("First day on which the record holds.", TIME),
+    "commission_rate": Meaning("The agent's share of the fee, from 0 to 1.", MONEY),
     "run_id": Meaning("Run of a job.", KEY),
     "logical_date": Meaning("Date that the run works on.", LOAD),
     "task_id": Meaning("Step of the job.", LOAD),

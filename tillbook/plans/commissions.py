@@ -7,7 +7,7 @@ the join sees the busiest terminal as often as the quietest.
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import transaction_month
@@ -15,7 +15,7 @@ from tillbook.functions.money import COMMISSION_RATE, commission, or_zero, ratio
 from tillbook.operators.lookups import agent_by_terminal, join_evenly, with_agent
 from tillbook.operators.ordered import with_ranks
 from tillbook.operators.survivors import first_per_key
-from tillbook.schemas import AGENTS, FACT, TRANSACTION_KEY
+from tillbook.schemas import AGENTS, COMMISSION_RATES, FACT, TRANSACTION_KEY
 from tillbook.sources.tables import read_tables
 
 # The commission tiers from lowest to highest.
@@ -136,6 +136,33 @@ def cost_of_rates(fact: DataFrame, agents: DataFrame, rates: Mapping[str, Decima
     )
 
 
+def cost_of_schedule(fact: DataFrame, agents: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Per month and current tier, the commission had each day been paid at the tier's rate in force on it.
+
+    A rate holds until the tier's next begins; of two for one day, the higher id is the correction. Incomplete rates
+    are ignored, and days without a rate keep the flat share. The window sees a tier's days, not its payments.
+    """
+    day = "transaction_date"
+    per_terminal = fact.groupBy(day, "terminal_id").agg(F.sum("fee_charged").alias("fees"))
+    fees = with_agent(per_terminal, agents, "tier_level").groupBy("tier_level", day).agg(total("fees").alias("fees"))
+    starts = schedule.dropna().groupBy("tier_level", F.col("valid_from").alias(day))
+    rates = starts.agg(F.max_by("commission_rate", "rate_id").alias("rate"))
+    in_force = F.last("rate", ignorenulls=True).over(Window.partitionBy("tier_level").orderBy(day))
+    return (
+        fees.unionByName(rates, allowMissingColumns=True)
+        .withColumn("rate", in_force)
+        .dropna(subset=["fees"])
+        .groupBy(transaction_month(), "tier_level")
+        .agg(
+            total("fees").alias("total_fees"),
+            total(F.when(F.col("rate").isNull(), F.col("fees"))).alias("fees_without_rate"),
+            total(commission(F.col("fees")), 4).alias("flat_commission"),
+            total(F.col("fees") * F.coalesce("rate", F.lit(COMMISSION_RATE)), 4).alias("scheduled_commission"),
+        )
+        .withColumn("extra_cost", F.col("scheduled_commission") - F.col("flat_commission"))
+    )
+
+
 def commission_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commission that the agents of each tier earned each day."""
     return daily_commissions(*read_tables(spark, data_dir, FACT, AGENTS))
@@ -159,3 +186,8 @@ def tier_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def tier_rate_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """What it would do to the margin to reward volume with commission rates graded by the proposed tiers."""
     return cost_of_rates(*read_tables(spark, data_dir, FACT, AGENTS))
+
+
+def rate_schedule_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the proposed schedule of dated commission rates would have cost against the flat share."""
+    return cost_of_schedule(*read_tables(spark, data_dir, FACT, AGENTS, COMMISSION_RATES))

@@ -229,7 +229,14 @@ EXECUTION_LOGS = Table(
     },
 )
 
+COMMISSION_RATES = Table(
+    "commission_rates",
+    "A proposed schedule of commission rates per tier. Nothing is booked by it.",
+    {"rate_id": "bigint", "tier_level": "string", "valid_from": "date", "commission_rate": "decimal(5,4)"},
+)
+
 # What a data folder holds.
-CORE_TABLES = (LANDING, LANDING_LINES, FACT, ARCHIVE, *DIMENSIONS, AGENT_SNAPSHOTS, CUSTOMER_SNAPSHOTS, EXECUTION_LOGS)
+SNAPSHOTS = (AGENT_SNAPSHOTS, CUSTOMER_SNAPSHOTS)
+CORE_TABLES = (LANDING, LANDING_LINES, FACT, ARCHIVE, *DIMENSIONS, *SNAPSHOTS, EXECUTION_LOGS, COMMISSION_RATES)
 
 DETAILS_VIEW, ALL_TIME_VIEW = "transaction_details", "fact_all_time"
