@@ -190,7 +190,7 @@ def _point_type(dimension: int) -> np.dtype:
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """Scaled by a power of two, which rounds nothing, so that squares neither overflow nor vanish."""
+    """Scaled by a power of two, which is exact, so that squares neither overflow nor vanish."""
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
 
 

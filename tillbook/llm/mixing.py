@@ -2,7 +2,7 @@
 
 Each document gets a rate, its expected number of copies. The expected tokens of a domain are linear in the
 rates, so they are fitted by least squares, with accelerated projected gradient steps that keep them within
-bounds. The rates stay distributed; a step sends one sum per domain to the driver. No Python runs in tasks.
+bounds. The rates stay distributed; a step collects two sums per domain. No Python runs in tasks.
 """
 
 import logging

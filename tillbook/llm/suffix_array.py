@@ -20,7 +20,7 @@ ROW_BITS = 33
 
 
 def numbered(rows: DataFrame, order: list[str], name: str, store: Store) -> DataFrame:
-    """Number the rows from 0 in a total order, by a range sort. Only the partitions' sizes reach the driver."""
+    """Number the rows from 0 in a total order, by a range sort. Only the partitions' sizes are collected."""
     placed = store(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
@@ -54,7 +54,7 @@ def _doubled(text: DataFrame, store: Store) -> DataFrame:
     """Give each suffix ``names`` for its first 1, 2, 4, ... symbols, which sort as those symbols do.
 
     A prefix of twice the length is named by sorting the pairs of names of its halves. A sequence leaves the
-    rounds once its suffixes are named whole, so the work is n log n in the length of each sequence.
+    loop once its suffixes are named whole, so the work is n log n in the length of each sequence.
     """
     along = Window.partitionBy("start").orderBy("position")
     length = F.col("end") - F.col("start")
