@@ -12,8 +12,9 @@ from tillbook.jobs import governance, nightly_close
 from tillbook.jobs.booking import LAYER_BREAKS, verify_layers
 from tillbook.jobs.daily_load import load_dates
 from tillbook.jobs.deliveries import restate
+from tillbook.jobs.gate import DELIVERY_ALERTS
 from tillbook.jobs.retention import expire_dates
-from tillbook.schemas import ARCHIVE, EXECUTION_LOGS, FACT, LANDING, REJECTS, STAGING
+from tillbook.schemas import ARCHIVE, EXECUTION_LOGS, FACT, LANDING, QUARANTINE, REJECTS, STAGING
 from tillbook.streaming import ingest
 from tillbook.streaming.ingest import ingest_arrivals
 
@@ -57,6 +58,19 @@ def test_the_stream_adds_to_a_load_as_if_all_files_had_been_loaded_at_once(wareh
     assert kept_up == [rows_of(warehouse.read(table)) for table in suites]
 
 
+def test_the_stream_reports_a_refused_file_once_and_books_it_when_it_is_mended(warehouse, root):
+    upload(root, NORTH, landing_row("T1"), header="id,time")
+    for _ in range(2):
+        ingest_arrivals(warehouse)
+    assert rows_of(warehouse.read(EXECUTION_LOGS), "task_id", "execution_status") == [("check_landing", "FAILED")]
+    assert rows_of(warehouse.read(DELIVERY_ALERTS), "refused_files") == [(NORTH,)]
+
+    upload(root, NORTH, landing_row("T1"))
+    ingest_arrivals(warehouse)
+    assert amounts(warehouse) == {"T1": 1000}
+    assert [warehouse.read(table).count() for table in (DELIVERY_ALERTS, QUARANTINE)] == [0, 0]
+
+
 def test_a_batch_that_stopped_after_its_first_appends_doubles_nothing(warehouse, reopen, root):
     upload(root, NORTH, landing_row("T1"))
     ingest_arrivals(warehouse)

@@ -166,7 +166,7 @@ def archive(warehouse: Warehouse, as_of: date, months: int = retention.RETENTION
 
 def expire(warehouse: Warehouse, as_of: date, days: int = retention.DAYS_TO_LIVE) -> None:
     """Drop the dates of the landing and staging tables, and of the streams' ledgers, that are older than some days."""
-    retention.expire_dates(warehouse, as_of, days, [*retention.SHORT_LIVED, *LEDGERS])
+    retention.expire_dates(warehouse, as_of, days, [*retention.SHORT_LIVED, booking.SUPERSEDED, *LEDGERS])
 
 
 def close(
