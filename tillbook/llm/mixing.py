@@ -19,6 +19,8 @@ from tillbook.operators.checkpoints import checkpointed
 from tillbook.operators.lookups import join_evenly
 
 STEPS_PER_CHECKPOINT = 8
+# The state is a few numbers per document, and needs far fewer tasks than the texts did.
+ROWS_PER_TASK = 2_000_000
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +73,7 @@ def fit_rates(
     ceiling = F.when(F.col("n_tokens") > 0, float(max_rate)).otherwise(0.0)
     start = F.least(F.lit(float(size)), ceiling)
     state = checkpointed(posteriors.withColumns({"rate": start, "ahead": start}))
+    state = state.coalesce(max(state.sparkSession.sparkContext.defaultParallelism, state.count() // ROWS_PER_TASK))
     supply = state.agg(totals(F.lit(1.0))).first()[0]
     wanted, allowed = [share * size * sum(supply) for share in shares], tolerance * size * sum(supply)
     previous, momentum_steps = [float("inf")] * len(shares), 0
