@@ -61,12 +61,13 @@ def sift(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, Data
     """Split rows, without a shuffle, into those whose ``column`` may occur in ``keys`` and those where it cannot.
 
     The sieve is a bitmap of fixed size. The more keys there are, the more other rows it lets through as well.
+    Nulls never pass, since they match no key and would all be sent to one task.
     """
     slot = f"pmod(xxhash64(`{column}`), {SIEVE_BITS})"
     word, bit = F.expr(f"{slot} div 64"), F.expr(f"shiftleft(1L, int({slot} % 64))")
     sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
-    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    passes = F.col(column).isNotNull() & (F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0)
     return marked.where(passes).drop("_word", "_bits"), marked.where(~passes).drop("_word", "_bits")
 
 
