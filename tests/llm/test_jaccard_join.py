@@ -3,6 +3,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows_of
 from tests.llm.corpora import frame, prose, smallest_reachable, words
@@ -35,7 +36,8 @@ def edited_families(seed: int) -> list[str]:
 
 
 @pytest.mark.parametrize(("width", "similarity"), [(3, "0.9"), (5, "0.8"), (1, "0.5")])
-def test_components_equal_those_of_all_pairs(strained, width, similarity):
+def test_components_equal_those_of_all_pairs(strained, monkeypatch, width, similarity):
+    monkeypatch.setattr(jaccard_join, "SLICE_ENTRIES", 4)
     texts = edited_families(width)
     found = jaccard_components(frame(strained, enumerate(texts)), width, float(similarity))
     assert rows_of(found) == brute_force(texts, width, similarity)
@@ -56,6 +58,18 @@ def test_a_crowd_of_near_copies_needs_few_verifications(spark, monkeypatch):
     assert sum(verified) < 10 * len(texts)
 
 
+def test_a_crowd_whose_members_just_miss_each_other_is_not_paired_up(spark):
+    """All pairs of this crowd would take hours. Only document 0, the shared text alone, may link with the others."""
+    is_bare, crowd = F.col("id") == 0, 300_000
+    own = F.when(is_bare, 0).otherwise(80)
+    members = spark.range(crowd).select(F.col("id").alias("doc_id"), (920 + own).alias("size"), own.alias("alone"))
+    postings = members.withColumns({"token": F.lit(1), "place": F.col("alone"), "matches": F.lit(1)})
+    sets = members.withColumn("bitmap", F.array_repeat(F.lit(0).cast("long"), jaccard_join.BITMAP_WORDS))
+    unconnected = spark.createDataFrame([], "node long, component long")
+    pairs = jaccard_join._pairs_across(postings, unconnected, sets, Fraction(9, 10))
+    assert rows_of(pairs.groupBy("low").count()) == [(0, crowd - 1)]
+
+
 def test_a_prefix_grows_unless_that_reaches_a_long_list(spark):
     rows = [(doc, 1000, place, place, 10**6 if doc and place > 101 else 2) for doc in (0, 1) for place in range(106)]
     postings = spark.createDataFrame(rows, "doc_id long, size int, place int, token long, others long")

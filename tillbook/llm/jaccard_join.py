@@ -30,6 +30,8 @@ MIN_SIMILARITY = 0.8
 MAX_MATCHES = 6
 # Reading one entry of a token's list costs about as much as verifying this many shingles.
 SHINGLES_PER_ENTRY = 10
+# A token's list is probed in slices of about this many entries, which different tasks may hold.
+SLICE_ENTRIES = 2000
 POSTING = ["doc_id", "size", "place", "alone", "matches"]
 
 
@@ -136,17 +138,30 @@ def _pairs_with_hubs(postings: DataFrame, threshold: Fraction) -> DataFrame:
 def _pairs_across(postings: DataFrame, components: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """All candidates between components. The one that fills most of a token's list is probed, but does not probe.
 
+    The smaller set of a pair can afford only about half the misses, so one of two postings must be ``early``. Late
+    ones probe only the early slices of a list, and a crowd whose members just miss each other is never paired up.
     A document just outside a large group shares its prefix with all members, so bitmaps are compared as well.
     """
+    misses = F.col("size") - _ceiling(F.col("size"), 2 * threshold / (1 + threshold))
+    early = ((F.col("alone") <= misses) & (F.col("place") < misses + F.col("matches"))).alias("early")
     labelled = postings.join(components, F.col("doc_id") == F.col("node"), "left")
-    labelled = labelled.select("token", F.coalesce("component", "doc_id").alias("group"), *POSTING)
-    sizes = labelled.groupBy("token", "group").count().groupBy("token")
-    lists = sizes.agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
-    mixed = join_evenly(labelled, lists.where("groups > 1").drop("groups"), ["token"], "inner")
+    labelled = labelled.select("token", F.coalesce("component", "doc_id").alias("group"), early, *POSTING)
+    sizes = labelled.groupBy("token", "group").agg(F.count("*").alias("count"), F.count_if("early").alias("early"))
+    lists = sizes.groupBy("token").agg(
+        F.max(F.struct("count", "group"))["group"].alias("largest"),
+        F.count("*").alias("groups"),
+        F.ceil(F.sum("early") / SLICE_ENTRIES).alias("early_slices"),
+        F.ceil(F.sum(F.col("count") - F.col("early")) / SLICE_ENTRIES).alias("late_slices"),
+    )
+    mixed = join_evenly(labelled, lists.where("groups > 1 AND early_slices > 0").drop("groups"), ["token"], "inner")
     mixed = mixed.join(sets.select("doc_id", "size", "bitmap"), ["doc_id", "size"])
-    mixed = checkpointed(mixed.select("token", "group", "largest", F.struct(*POSTING, "bitmap").alias("a")))
-    probed = mixed.select("token", F.col("group").alias("other_group"), F.col("a").alias("b"))
-    met = mixed.where("group != largest").join(probed, "token").where("other_group = largest OR group < other_group")
+    mixed = checkpointed(mixed.withColumn("a", F.struct(*POSTING, "bitmap")).drop(*POSTING, "bitmap"))
+
+    own = F.expr("if(early, pmod(hash(a.doc_id), early_slices), early_slices + pmod(hash(a.doc_id), late_slices))")
+    wanted = F.explode(F.expr("sequence(0L, early_slices + if(early, late_slices, 0) - 1)"))
+    probed = mixed.select("token", own.alias("slice"), F.col("group").alias("other_group"), F.col("a").alias("b"))
+    probing = mixed.where("group != largest").select("token", wanted.alias("slice"), "group", "largest", "a")
+    met = probing.join(probed, ["token", "slice"]).where("other_group = largest OR group < other_group")
     differing = F.expr(" + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(BITMAP_WORDS)))
     return _candidates(met.where(differing <= F.expr("a.size + b.size") - 2 * _overlap(threshold)), threshold)
 
