@@ -1,25 +1,43 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import rows_of
 from tests.llm.corpora import frame, smallest_reachable
+from tillbook.llm import embedding_dedup
 from tillbook.llm.embedding_dedup import link_embeddings
+from tillbook.llm.tasks import arrow_schema
 
 VECTORS = "vec_id long, embedding array<double>"
 
 
-@pytest.mark.parametrize(("dimension", "min_cosine"), [(3, 0.995), (8, 0.9), (64, 0.9)])
-def test_links_and_components_equal_those_of_all_pairs(strained, dimension, min_cosine):
+@pytest.mark.parametrize(
+    ("dimension", "min_cosine", "kind"),
+    [(3, 0.995, "double"), (8, 0.9, "double"), (64, 0.9, "double"), (6, 0.9, "float")],
+)
+def test_links_and_components_equal_those_of_all_pairs(strained, dimension, min_cosine, kind):
     chance = np.random.default_rng(dimension)
     spread = chance.normal(size=(500, dimension))
     crowd = spread[0] + chance.normal(size=(250, dimension)) * 0.3
     vectors = chance.permutation(np.concatenate([spread, crowd, spread[[1] * 40], 3 * spread[:20]]))
+    vectors = vectors.astype(np.float32).astype(float) if kind == "float" else vectors
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     close = units @ units.T >= min_cosine
     firsts = smallest_reachable(range(len(vectors)), np.argwhere(close).tolist())
     expected = [(n, close[n].sum() - 1, first, first == n) for n, first in firsts.items()]
-    found = link_embeddings(frame(strained, enumerate(vectors.tolist()), VECTORS), min_cosine, shard_rows=40)
-    assert rows_of(found) == expected
+    embeddings = frame(strained, enumerate(vectors.tolist()), f"vec_id long, embedding array<{kind}>")
+    assert rows_of(link_embeddings(embeddings, min_cosine, shard_bytes=40 * 8 * dimension)) == expected
+
+
+def test_vectors_of_loose_clusters_hardly_leave_their_shard(spark):
+    centres = np.eye(20, 64)
+    vectors = centres.repeat(100, 0) + np.random.default_rng(0).normal(size=(2000, 64)) * 0.08
+    ids = np.arange(2000)
+    points = pa.record_batch({"vec_id": ids, "mark": ids, "copies": np.ones_like(ids), "vector": vectors.tolist()})
+    layout = arrow_schema(embedding_dedup.PARCELS)
+    parcels = embedding_dedup._route({64: centres}, {64: np.full(20, 100)}, {64: 100}, 0.2**0.5, layout, [points])
+    sent = sum(len(parcel["points"][0].as_py()) for parcel in parcels) / embedding_dedup._point_type(64, "<f8").itemsize
+    assert 2000 <= sent < 2200
 
 
 def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):

@@ -2,10 +2,13 @@
 
 Cosine is a distance between unit vectors. Each vector lives in the cell of its nearest pivot. By the triangle
 inequality, it can have a neighbour within distance r in another cell only if that cell's pivot is at most 2r
-further away than its own; it visits just those cells. Full cells are split into shards, and each shard compares
-its residents with each other and with its visitors. Shards report counts and a spanning forest, never all pairs.
+further away than its own. Of those cells it visits the ones whose border with its own lies within r.
 
-The bound prunes well where vectors form clusters. Where they spread evenly over many dimensions it cannot, and
+Cells are laid end to end and cut into shards of equal size, so small cells share a shard and a full one is split.
+Each shard compares its residents with each other and with its visitors, and reports counts and a spanning forest,
+never all pairs.
+
+The bounds prune well where vectors form clusters. Where they spread evenly over many dimensions they cannot, and
 the join becomes a blocked comparison of everything, as any exact method must.
 """
 
@@ -27,9 +30,10 @@ from tillbook.operators.components import connected_components
 from tillbook.operators.lookups import join_evenly
 
 MIN_COSINE = 0.9
-SHARD_ROWS = 4096
+SHARD_BYTES = 32 * 1024 * 1024
 MAX_PIVOTS = 2048
-BLOCK_ROWS = 256
+# Vectors are compared in blocks of at most this many rows and this many cosines.
+BLOCK_ROWS, BLOCK_COSINES = 256, 1 << 21
 # Allowance for rounding: in distances, and in cosines that are close enough to the threshold to be computed again.
 DISTANCE_SLACK, COSINE_SLACK = 1e-6, 1e-12
 
@@ -41,7 +45,7 @@ Pivots = dict[int, np.ndarray]
 
 
 def link_embeddings(
-    embeddings: DataFrame, min_cosine: float = MIN_COSINE, shard_rows: int = SHARD_ROWS, max_pivots: int = MAX_PIVOTS
+    embeddings: DataFrame, min_cosine: float = MIN_COSINE, shard_bytes: int = SHARD_BYTES, max_pivots: int = MAX_PIVOTS
 ) -> DataFrame:
     """One row for each row (``vec_id``, ``embedding``): ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -49,8 +53,13 @@ def link_embeddings(
     smallest id that links lead to, and the vector with that id is kept. Vectors that are null, zero or hold a null
     or non-finite number link with nothing, nor do rows without an id, which are kept. Vectors of different lengths
     never link. Rows that share an id count their links apart, but lie in one component.
+
+    A shard holds about ``shard_bytes`` of vectors at most. Neither that nor ``max_pivots`` changes the result.
     """
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    # Single-precision vectors travel as they are, and are widened where they are compared.
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    kind, number = ("array<float>", "<f4") if is_single else ("array<double>", "<f8")
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"))
     finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     marks = {"mark": F.when(usable, F.xxhash64("vector")), "check": F.xxhash64(F.size("vector"), "vector")}
@@ -58,7 +67,7 @@ def link_embeddings(
     with scratch_tables(embeddings.sparkSession) as store:
         firsts = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
         points = store(rows.dropna(subset="mark").groupBy(*marks).agg(*firsts))
-        findings = store(_range_join(points, min_cosine, shard_rows, max_pivots))
+        findings = store(_range_join(points, number, min_cosine, shard_bytes, max_pivots))
         links = findings.groupBy("vec_id", "mark").agg(F.sum("links").alias("links"))
         n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
         totals = points.join(links, ["vec_id", "mark"], "left").select(*marks, F.col("vec_id").alias("peer"), n_links)
@@ -73,21 +82,22 @@ def link_embeddings(
     )
 
 
-def _range_join(points: DataFrame, min_cosine: float, shard_rows: int, max_pivots: int) -> DataFrame:
-    count = points.count()
-    wanted = min(max_pivots, math.ceil(1.5 * count / shard_rows))
+def _range_join(points: DataFrame, number: str, min_cosine: float, shard_bytes: int, max_pivots: int) -> DataFrame:
+    """Every further shard means more visits, so there are only as many as memory and the number of cores ask for."""
+    count, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
+    wanted = min(max_pivots, math.ceil(2 * math.sqrt(count)))
     sample = points.where(lot("mark") < highest_lot(wanted, count)).orderBy("mark").limit(wanted)
     drawn = sorted((row.vector for row in sample.collect()), key=len)
     pivots = {dimension: _units(np.array(list(vectors))) for dimension, vectors in groupby(drawn, len)}
     counted = map_batches(points, partial(_count_cells, pivots, arrow_schema(CELL_SIZES)), CELL_SIZES)
-    shards = {}
+    sizes = {}
     for dimension, cell, size in counted.groupBy("dimension", "cell").sum("size").collect():
-        cells = len(pivots[dimension]) if dimension in pivots else 1
-        shards.setdefault(dimension, np.ones(cells, int))[cell] = math.ceil(size / shard_rows)
+        sizes.setdefault(dimension, np.ones(len(_pivots_of(pivots, dimension)), int))[cell] = size
+    shard_rows = {dimension: math.ceil(min(count / cores, shard_bytes / (8 * dimension))) for dimension in sizes}
     radius = math.sqrt(max(0.0, 2 - 2 * min_cosine))
-    parcels = map_batches(points, partial(_route, pivots, shards, radius, arrow_schema(PARCELS)), PARCELS)
+    parcels = map_batches(points, partial(_route, pivots, sizes, shard_rows, radius, arrow_schema(PARCELS)), PARCELS)
     arrived = parcels.repartition("dimension", "shard").sortWithinPartitions("dimension", "shard", "visiting")
-    return map_batches(arrived, partial(_join_shards, min_cosine, arrow_schema(FINDINGS)), FINDINGS)
+    return map_batches(arrived, partial(_join_shards, number, min_cosine, arrow_schema(FINDINGS)), FINDINGS)
 
 
 def _count_cells(pivots: Pivots, layout: pa.Schema, batches: Batches) -> Batches:
@@ -96,29 +106,40 @@ def _count_cells(pivots: Pivots, layout: pa.Schema, batches: Batches) -> Batches
         yield batch_of([[dimension] * len(cells), cells, sizes], layout)
 
 
-def _route(pivots: Pivots, shards: dict, radius: float, layout: pa.Schema, batches: Batches) -> Batches:
+def _route(
+    pivots: Pivots, sizes: dict, shard_rows: dict, radius: float, layout: pa.Schema, batches: Batches
+) -> Batches:
     """Pack the points for their own shard and for those they visit. Of two shards, only one visits the other."""
+    gaps = {dimension: _distances(*[_pivots_of(pivots, dimension)] * 2) for dimension in sizes}
     for dimension, points, distances in _located(pivots, batches):
-        counts, cells = shards[dimension], distances.argmin(1)
-        firsts = np.cumsum(counts) - counts
-        homes = firsts[cells] + points["mark"] % counts[cells]
-        reaches = distances - distances.min(1, keepdims=True) <= 2 * radius + DISTANCE_SLACK
-        for cell in np.flatnonzero(reaches.any(0)):
-            near, near_homes = points[reaches[:, cell]], homes[reaches[:, cell]]
-            for shard in range(firsts[cell], firsts[cell] + counts[cell]):
-                travels = np.where((near_homes + shard) % 2 == 1, near_homes < shard, near_homes > shard)
-                for visiting, chosen in ((False, near_homes == shard), (True, travels)):
-                    if chosen.any():
-                        yield batch_of([[dimension], [shard], [visiting], [near[chosen].tobytes()]], layout)
-
-
-def _join_shards(min_cosine: float, layout: pa.Schema, batches: Batches) -> Batches:
+        counts, rows, cells = sizes[dimension], shard_rows[dimension], distances.argmin(1)
+        starts = np.cumsum(counts) - counts
+        firsts, lasts = starts // rows, (starts + counts - 1) // rows
+        homes = (starts[cells] + points["mark"] % counts[cells]) // rows
+        reaches = _within_reach(distances, gaps[dimension][cells], radius)
+        for shard in range(lasts[-1] + 1):
+            near = reaches[:, lasts.searchsorted(shard) : firsts.searchsorted(shard, "right")].any(1)
+            travels = near & np.where((homes + shard) % 2 == 1, homes < shard, homes > shard)
+            for visiting, chosen in ((False, homes == shard), (True, travels)):
+                if chosen.any():
+                    yield batch_of([[dimension], [shard], [visiting], [points[chosen].tobytes()]], layout)
+
+
+def _within_reach(distances: np.ndarray, gaps: np.ndarray, radius: float) -> np.ndarray:
+    """The cells where each point may have a neighbour. ``gaps`` are the distances of its own pivot to the others."""
+    own = distances.min(1, keepdims=True)
+    by_pivot = distances - own <= 2 * radius + DISTANCE_SLACK
+    by_border = distances**2 - own**2 <= 2 * radius * gaps + DISTANCE_SLACK
+    return by_pivot & by_border
+
+
+def _join_shards(number: str, min_cosine: float, layout: pa.Schema, batches: Batches) -> Batches:
     """Holds the residents of one shard at a time, and lets its visitors stream past."""
     parcels = chain.from_iterable(map(tuples_of, batches))
     for (dimension, _), of_shard in groupby(parcels, lambda parcel: parcel[:2]):
         shard = None
         for visiting, some in groupby(of_shard, lambda parcel: parcel[2]):
-            unpacked = (np.frombuffer(parcel[3], _point_type(dimension)) for parcel in some)
+            unpacked = (np.frombuffer(parcel[3], _point_type(dimension, number)) for parcel in some)
             if not visiting:
                 shard = _Shard(np.concatenate(list(unpacked)), min_cosine)
             elif shard:
@@ -132,16 +153,17 @@ class _Shard:
         self.residents, self.min_cosine = residents, min_cosine
         self.units = _units(residents["vector"])
         self.links, self.trees = np.zeros(len(residents), int), np.arange(len(residents))
-        for start in range(0, len(residents), BLOCK_ROWS):
-            block = residents[start : start + BLOCK_ROWS]
+        self.block_rows = min(BLOCK_ROWS, math.ceil(BLOCK_COSINES / len(residents)))
+        for start in range(0, len(residents), self.block_rows):
+            block = residents[start : start + self.block_rows]
             close = self._close(block)
             np.fill_diagonal(close[:, start:], True)
             self._record(block[linked := close.sum(1) > 1], close[linked])
         self.links -= np.where(self.links > 0, residents["copies"], 0)
 
     def receive(self, visitors: np.ndarray) -> Iterator[list]:
-        for start in range(0, len(visitors), BLOCK_ROWS):
-            block = visitors[start : start + BLOCK_ROWS]
+        for start in range(0, len(visitors), self.block_rows):
+            block = visitors[start : start + self.block_rows]
             close = self._close(block)
             if (linked := close.any(1)).any():
                 block, close = block[linked], close[linked]
@@ -172,25 +194,36 @@ class _Shard:
 
 
 def _located(pivots: Pivots, batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Points of one dimension with their distances to its pivots. A dimension without pivots is one cell."""
+    """Blocks of points of one dimension, with their distances to its pivots."""
     for batch in batches:
         lengths = pc.list_value_length(batch["vector"])
         for dimension in lengths.unique().to_pylist():
-            rows = batch.filter(pc.equal(lengths, dimension))
-            points = np.empty(len(rows), _point_type(dimension))
+            rows, centres = batch.filter(pc.equal(lengths, dimension)), _pivots_of(pivots, dimension)
+            vectors = rows["vector"].flatten().to_numpy().reshape(-1, dimension)
+            points = np.empty(len(rows), _point_type(dimension, vectors.dtype.str))
             for name in ("vec_id", "mark", "copies"):
                 points[name] = rows[name].to_numpy()
-            points["vector"] = rows["vector"].flatten().to_numpy().reshape(-1, dimension)
-            cosines = _units(points["vector"]) @ pivots.get(dimension, np.zeros((1, dimension))).T
-            yield dimension, points, np.sqrt(np.maximum(0, 2 - 2 * cosines))
+            points["vector"] = vectors
+            for block in np.array_split(points, math.ceil(len(points) * len(centres) / BLOCK_COSINES)):
+                yield dimension, block, _distances(_units(block["vector"]), centres)
+
+
+def _pivots_of(pivots: Pivots, dimension: int) -> np.ndarray:
+    """A dimension without pivots is one cell."""
+    return pivots.get(dimension, np.eye(1, dimension))
+
+
+def _distances(units: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(0, 2 - 2 * (units @ others.T)))
 
 
-def _point_type(dimension: int) -> np.dtype:
-    return np.dtype([("vec_id", "<i8"), ("mark", "<i8"), ("copies", "<i8"), ("vector", "<f8", (dimension,))])
+def _point_type(dimension: int, number: str) -> np.dtype:
+    return np.dtype([("vec_id", "<i8"), ("mark", "<i8"), ("copies", "<i8"), ("vector", number, (dimension,))])
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """Scaled by a power of two, which is exact, so that squares neither overflow nor vanish."""
+    """As doubles, scaled by a power of two, which is exact, so that squares neither overflow nor vanish."""
+    vectors = vectors.astype(np.float64, copy=False)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
 
 
