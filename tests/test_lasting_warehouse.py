@@ -12,6 +12,7 @@ from tillbook.jobs import governance, nightly_close
 from tillbook.jobs.booking import LAYER_BREAKS, verify_layers
 from tillbook.jobs.daily_load import load_dates
 from tillbook.jobs.deliveries import restate
+from tillbook.jobs.fact_writes import book_recovered, recover_late_rows
 from tillbook.jobs.gate import DELIVERY_ALERTS
 from tillbook.jobs.retention import expire_dates
 from tillbook.schemas import ARCHIVE, EXECUTION_LOGS, FACT, LANDING, QUARANTINE, REJECTS, STAGING
@@ -104,6 +105,23 @@ def test_a_restatement_withdraws_only_what_no_file_holds_even_after_expiry(spark
     assert (names_in(root / "landing", "*/*"), names_in(root / "archival", "*/*")) == ([NORTH], [SOUTH])
 
 
+def test_a_restatement_takes_back_the_late_payments_that_its_upload_no_longer_holds(warehouse, root):
+    next_day = "north/lnd_20260702.csv"
+    upload(root, next_day, *map(landing_row, ["gone", "wrong", "kept", "on_time_too"]))
+    load_dates(warehouse, [JULY_2])
+    book_recovered(warehouse, recover_late_rows(warehouse))
+    upload(root, NORTH, landing_row("on_time_too"))
+    load_dates(warehouse, [JULY_1])
+    upload(root, next_day, landing_row("wrong", amount="2000"), landing_row("kept"))
+
+    changes = restate(warehouse, [JULY_2])
+
+    assert rows_of(changes, "transaction_id", "change_type") == [("gone", "WITHDRAWN"), ("wrong", "WITHDRAWN")]
+    book_recovered(warehouse, recover_late_rows(warehouse))
+    assert amounts(warehouse) == {"wrong": 2000, "kept": 1000, "on_time_too": 1000}
+    verify_layers(warehouse, [JULY_1, JULY_2])
+
+
 def test_a_close_that_stopped_is_finished_by_the_next(spark, warehouse, reopen):
     aged = fact_row("aged", date(2026, 3, 1), agent_name=None)
     warehouse.append(FACT, frame(spark, FACT, [aged, fact_row("provisional", JULY_2)]))
