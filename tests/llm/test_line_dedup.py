@@ -1,24 +1,25 @@
 import os
 import random
+from itertools import combinations
 
 import pytest
 
 from tests.comparing import in_order, rows_of
-from tests.llm.corpora import by_id, frame
+from tests.llm.corpora import by_id, frame, prose
 from tillbook.llm.documents import scratch_tables
 from tillbook.llm.line_dedup import delete_repeated_lines, drop_repeated_lines
 from tillbook.llm.suffix_array import suffix_array
 
 
-def brute_force(texts: list[str], min_lines: int) -> list[tuple]:
+def brute_force(texts: list[str], min_lines: int, min_chars: int) -> list[tuple]:
     seen, result = set(), []
     for doc_id, text in enumerate(texts):
         lines, deleted = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        for start in range(len(filled) - min_lines + 1):
-            numbers = filled[start : start + min_lines]
+        for start, end in combinations(range(len(filled) + 1), 2):
+            numbers = filled[start:end]
             run = tuple(lines[number].strip() for number in numbers)
-            if run in seen:
+            if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
                 deleted.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
         result.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in deleted), len(deleted)))
@@ -42,13 +43,20 @@ def test_the_suffix_array_and_common_prefixes_equal_a_plain_sort(strained):
         assert rows_of(suffix_array(text, store)) == sorted(expected)
 
 
-@pytest.mark.parametrize("min_lines", [1, 3])
-def test_deletions_equal_those_of_one_pass_in_order(strained, min_lines):
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 200), (3, 200), (4, 8)])
+def test_deletions_equal_those_of_one_pass_in_order(strained, min_lines, min_chars):
     chance = random.Random(min_lines)
     lines = ["menu", "menu", "menu", " menu\r", "home", "über uns", "", "  "]
     texts = ["\n".join(chance.choices([*lines, f"only {n}"], k=chance.randint(0, 9))) for n in range(400)]
-    found = delete_repeated_lines(frame(strained, enumerate(texts)), min_lines)
-    assert rows_of(found, "doc_id", "text", "n_deleted") == brute_force(texts, min_lines)
+    found = delete_repeated_lines(frame(strained, enumerate(texts)), min_lines, min_chars)
+    assert rows_of(found, "doc_id", "text", "n_deleted") == brute_force(texts, min_lines, min_chars)
+
+
+def test_a_copied_paragraph_goes_and_a_common_heading_stays(spark):
+    paragraph = prose(1, 51)
+    rows = [(1, f"Summary\none\n{paragraph}"), (2, f"Summary\ntwo\n {paragraph}\nthree"), (3, paragraph)]
+    found = delete_repeated_lines(frame(spark, rows))
+    assert rows_of(found, "doc_id", "text") == [rows[0], (2, "Summary\ntwo\nthree"), (3, "")]
 
 
 def test_a_maximal_run_goes_from_the_end_of_a_long_text(spark):

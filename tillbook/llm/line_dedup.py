@@ -1,8 +1,8 @@
 """Deleting later copies of runs of lines, with a suffix array over line ids. No Python runs in tasks.
 
 A line that occurs once can be in no repeated run, so only the stretches between such lines are indexed. Suffixes
-that share their first ``min_lines`` lines form an interval of the array. Its earliest suffix is the original;
-the others begin copies, and copies that overlap join into maximal runs.
+that share their first one, two, ... ``min_lines`` lines form nested intervals of the array. The earliest suffix of
+an interval is the original; the others begin copies, and copies that overlap join into maximal runs.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,21 +13,23 @@ from tillbook.llm.suffix_array import lcp_intervals, numbered, suffix_array
 from tillbook.operators.checkpoints import checkpointed
 
 MIN_LINES = 2
+# Fewer lines are a run as well if they are this long, as a copied paragraph is and a heading is not.
+MIN_CHARS = 200
 PADDING = " \t\r\v\f"
 
 
-def delete_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def delete_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """One row for each row: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_deleted`` and the deleted ``runs``.
 
-    A run of at least ``min_lines`` lines goes if the same lines start at a smaller id, or earlier in the same
-    document. Runs are judged on the input, and never cross documents. Lines end at line feeds, and are compared
-    without padding, by a 96-bit hash. Blank lines neither count nor break a run; they go only inside one. A run
-    is its ``first`` and ``last`` line, from 0.
+    A run of at least ``min_lines`` lines, or at least ``min_chars`` characters, goes if the same lines start at a
+    smaller id, or earlier in the same document. Runs are judged on the input, and never cross documents. Lines end
+    at line feeds, and are measured and compared without padding, by a 96-bit hash. Blank lines neither count nor
+    break a run; they go only inside one. A run is its ``first`` and ``last`` line, from 0.
 
     A null text stays null and has no lines. Rows with the same id and text are one document, and all get its
     result; different texts under one id are ordered by their hash. Rows without an id take no part, and stay whole.
     """
-    return _edited(docs, min_lines).select(
+    return _edited(docs, min_lines, min_chars).select(
         "doc_id",
         F.array_join("kept", "\n").alias("text"),
         F.zeroifnull(F.array_size("lines")).cast("long").alias("n_lines"),
@@ -36,54 +38,69 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """The rows with all their columns and the remaining text, less those that were nothing but copied lines."""
     emptied = (F.size("runs") > 0) & F.forall("kept", lambda line: _bare(line) == "")
-    remaining = _edited(docs, min_lines).where(~emptied)
+    remaining = _edited(docs, min_lines, min_chars).where(~emptied)
     return remaining.select(F.col("row").withField("text", F.array_join("kept", "\n")).alias("row")).select("row.*")
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """The key and the sorted ``runs`` of each document that has any to delete."""
     if min_lines < 1:
         raise ValueError("A run must have at least one line.")
+    # It takes two lines to span the blank ones between them.
+    max_depth = max(min_lines, 2)
     with scratch_tables(docs.sparkSession) as store:
-        text = _repeated_stretches(docs, min_lines, store)
-        intervals = lcp_intervals(suffix_array(text.select("position", "start", "end", "symbol"), store), min_lines)
-        originals = intervals.groupBy("interval").agg(F.min("position").alias("position"))
-        copies = text.join(originals, "position", "anti")
-        in_order = Window.partitionBy(*KEY).orderBy("first")
-        marked = copies.withColumn("opens", F.col("first") > F.lag("last", 1, -2).over(in_order) + 1)
+        text = _repeated_stretches(docs, min_lines, min_chars, max_depth, store)
+        intervals = lcp_intervals(suffix_array(text.select("position", "start", "end", "symbol"), store), max_depth)
+        originals = intervals.groupBy("depth", "interval").agg(F.min("position").alias("position"))
+        starting = text.select(*KEY, "position", "first", F.inline("runs")).dropna(subset="last")
+        copies = starting.join(originals, ["position", "depth"], "anti")
+        in_order = Window.partitionBy(*KEY).orderBy("first", "depth")
+        covered = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = copies.withColumn("opens", F.col("first") > covered + 1)
         runs = marked.withColumn("run", F.count_if("opens").over(in_order)).groupBy(*KEY, "run")
         joined = runs.agg(F.struct(F.min("first").alias("first"), F.max("last").alias("last")).alias("lines"))
         return checkpointed(joined.groupBy(*KEY).agg(F.sort_array(F.collect_list("lines")).alias("runs")))
 
 
-def _repeated_stretches(docs: DataFrame, min_lines: int, store: Store) -> DataFrame:
-    """The text to index, in the order of the corpus. ``first`` to ``last`` are the lines of the run at a position."""
+def _repeated_stretches(docs: DataFrame, min_lines: int, min_chars: int, max_depth: int, store: Store) -> DataFrame:
+    """The text to index, in the order of the corpus, with the ``runs`` that start at each position's line, ``first``.
+
+    A run has ``depth`` lines, up to ``max_depth``. Its ``last`` line is null if it is too short to be deleted.
+    """
     split = docs.select(*key_columns(), F.split("text", "\n").alias("lines")).dropna(subset="doc_id")
     bare = F.transform("lines", lambda line, number: F.struct(number.alias("number"), _bare(line).alias("text")))
     listed = split.select(*KEY, F.posexplode(F.filter(bare, lambda line: line["text"] != "")).alias("place", "line"))
     hashes = F.xxhash64("line.text").alias("hash"), F.hash("line.text").alias("check")
-    lines = store(listed.select(*KEY, "place", F.col("line.number").alias("first"), *hashes))
+    chars = F.least(F.length("line.text"), F.lit(min_chars)).alias("chars")
+    lines = store(listed.select(*KEY, "place", F.col("line.number").alias("first"), chars, *hashes))
 
     repeated = lines.groupBy("hash", "check").count().where("count > 1").orderBy("hash", "check")
     symbols = repeated.select("hash", "check", F.monotonically_increasing_id().alias("symbol"))
     uses = lines.join(symbols, ["hash", "check"]).drop("hash", "check").repartition(*KEY).distinct()
     in_order = Window.partitionBy(*KEY).orderBy("place")
-    uses = uses.withColumns(
-        {"stretch": F.col("place") - F.rank().over(in_order), "last": F.lead("first", min_lines - 1).over(in_order)}
-    )
+
+    def run_of(depth: int) -> Column:
+        is_long = F.sum("chars").over(in_order.rowsBetween(0, depth - 1)) >= min_chars
+        last = F.when(is_long | F.lit(depth >= min_lines), F.lead("first", depth - 1).over(in_order))
+        return F.struct(F.lit(depth).alias("depth"), last.alias("last"))
+
+    runs = F.array(*map(run_of, range(1, max_depth + 1)))
+    uses = uses.withColumns({"stretch": F.col("place") - F.rank().over(in_order), "runs": runs})
     stretch = Window.partitionBy(*KEY, "stretch")
     behind, ahead = F.col("place") - F.min("place").over(stretch), F.max("place").over(stretch) + 1 - F.col("place")
-    uses = uses.select(*KEY, "first", "last", "symbol", behind.alias("behind"), ahead.alias("ahead"))
-    text = numbered(uses.where(F.col("behind") + F.col("ahead") >= min_lines), [*KEY, "first"], "position", store)
+    holds_run = (behind + ahead >= min_lines) | (F.sum("chars").over(stretch) >= min_chars)
+    uses = uses.withColumns({"behind": behind, "ahead": ahead, "holds_run": holds_run}).where("holds_run")
+    uses = uses.select(*KEY, "first", "runs", "symbol", "behind", "ahead")
+    text = numbered(uses, [*KEY, "first"], "position", store)
     return text.withColumns({"start": F.col("position") - F.col("behind"), "end": F.col("position") + F.col("ahead")})
 
 
-def _edited(docs: DataFrame, min_lines: int) -> DataFrame:
+def _edited(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The wrapped rows with their ``runs``, their ``lines`` and those that are ``kept``."""
-    rows = attach(wrapped(docs), repeated_runs(docs, min_lines), KEY)
+    rows = attach(wrapped(docs), repeated_runs(docs, min_lines, min_chars), KEY)
     rows = rows.withColumns({"runs": F.coalesce("runs", F.array()), "lines": F.split("row.text", "\n")})
     starts = F.concat(F.array(F.lit(0)), F.transform("runs.last", lambda last: last + 1))
     ends = F.concat("runs.first", F.array(F.size("lines")))

@@ -38,16 +38,16 @@ def suffix_array(text: DataFrame, store: Store) -> DataFrame:
     return store(_with_lcp(suffixes, text, store))
 
 
-def lcp_intervals(suffixes: DataFrame, depth: int) -> DataFrame:
-    """Add the ``interval`` of each suffix: the index of the first one that shares its first ``depth`` symbols."""
+def lcp_intervals(suffixes: DataFrame, max_depth: int) -> DataFrame:
+    """Each suffix's ``interval`` at each ``depth`` from 1: the index of the first one that shares so many symbols."""
     block_rows = max(MIN_BLOCK_ROWS, math.ceil(suffixes.count() / MAX_BLOCKS))
-    opening = F.when(F.col("lcp") < depth, F.col("index"))
-    blocks = suffixes.withColumn("block", F.expr(f"index div {block_rows}"))
-    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    latest = blocks.groupBy("block").agg(F.max(opening).alias("latest"))
-    carried = latest.select("block", F.max("latest").over(earlier_blocks).alias("carried"))
-    interval = F.coalesce(F.max(opening).over(Window.partitionBy("block").orderBy("index")), "carried")
-    return blocks.join(F.broadcast(carried), "block").select(*suffixes.columns, interval.alias("interval"))
+    opening, block = F.when(F.col("lcp") < F.col("depth"), F.col("index")), ["depth", "block"]
+    blocks = suffixes.selectExpr("*", f"index div {block_rows} AS block", f"explode(sequence(1, {max_depth})) AS depth")
+    earlier_blocks = Window.partitionBy("depth").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    latest = blocks.groupBy(*block).agg(F.max(opening).alias("latest"))
+    carried = latest.select(*block, F.max("latest").over(earlier_blocks).alias("carried"))
+    interval = F.coalesce(F.max(opening).over(Window.partitionBy(*block).orderBy("index")), "carried")
+    return blocks.join(F.broadcast(carried), block).select(*suffixes.columns, "depth", interval.alias("interval"))
 
 
 def _doubled(text: DataFrame, store: Store) -> DataFrame:
