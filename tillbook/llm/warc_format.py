@@ -1,6 +1,7 @@
 """WARC 1.1 records as bytes: writing them, and reading headers first so that payloads can be skipped."""
 
 import io
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
@@ -12,6 +13,9 @@ SIZED_MEMBER = struct.Struct("<10s2x4sII")
 MEMBER_START, SIZE_FIELD = GZIP_MAGIC + b"\x08\x04\0\0\0\0\0\xff", b"sl\x08\0"
 MAX_HEADER_BYTES = 1 << 20
 READ_BYTES = 1 << 16
+DEFLATED_MEMBER = re.compile(GZIP_MAGIC + b"\x08")
+# Deflate leaves at most this many bytes in a row as they were.
+STORED_BLOCK_BYTES = 65_535
 
 Headers = dict[str, str]
 
@@ -51,6 +55,19 @@ def read_records(
             yield headers, _read_exactly(stream, length) if wanted else _skip(stream, length)
 
 
+def aligned_range(file: io.BufferedReader, start: int, end: int) -> tuple[int, int]:
+    """Move both ends of a range forward to a gzip member, so that adjoining ranges read every record once.
+
+    A file that is plain, or gzipped as a whole, falls to the range that begins it.
+    """
+    size = file.seek(0, io.SEEK_END)
+    file.seek(0)
+    if file.read(len(GZIP_MAGIC)) != GZIP_MAGIC:
+        return (size if start else 0), size
+    first = _next_member(file, start, end) if start else 0
+    return first, _next_member(file, end, size) if first < end else end
+
+
 def split_http(block: bytes) -> tuple[int | None, bytes]:
     """The status, if it is a response, and the body of an HTTP message. The body stays as it was sent."""
     message = io.BytesIO(block)
@@ -89,6 +106,32 @@ class _Member(io.RawIOBase):
         return len(data)
 
 
+def _next_member(file: io.BufferedReader, start: int, end: int) -> int:
+    """The offset of the first member that begins in a range, or else the range's end."""
+    for offset in range(start, end, READ_BYTES):
+        file.seek(offset)
+        for found in DEFLATED_MEMBER.finditer(file.read(min(READ_BYTES, end - offset) + len(GZIP_MAGIC))):
+            if _begins_member(file, offset + found.start()):
+                return offset + found.start()
+    return end
+
+
+def _begins_member(file: io.BufferedReader, offset: int) -> bool:
+    """Whether sound members follow each other from here to the file's end, or for more than a stored block.
+
+    A payload may be an archive itself, but its members cannot show through for that long.
+    """
+    file.seek(offset)
+    try:
+        while file.tell() - offset <= STORED_BLOCK_BYTES and file.peek(1):
+            member = _Member(file)
+            while member.read(READ_BYTES):
+                pass
+    except DamagedArchive:
+        return False
+    return True
+
+
 def _member_sizes(head: bytes) -> tuple[int | None, int | None]:
     if len(head) == SIZED_MEMBER.size:
         start, field, packed, unpacked = SIZED_MEMBER.unpack(head)

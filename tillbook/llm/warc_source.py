@@ -4,6 +4,7 @@ A path is a file or folder that ``pyarrow.fs`` can open on every executor, such
 """
 
 import io
+import math
 import operator
 import uuid
 from collections.abc import Callable, Iterator
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.llm.tasks import CHUNK_BYTES, OUTPUT_ROWS, batch_of, chunks_of, prepare_workers
-from tillbook.llm.warc_format import DamagedArchive, Headers, packed_record, read_records, split_http
+from tillbook.llm.warc_format import DamagedArchive, Headers, aligned_range, packed_record, read_records, split_http
 
 # The columns that come from a record's headers. Page-ID is this library's own header.
 HEADER_COLUMNS = {
@@ -39,9 +40,7 @@ NUMBER_COLUMNS = {"content_length": "long", "page_id": "long"}
 OTHER_COLUMNS = {"headers": "map<string, string>", "file": "string"}
 COLUMNS = dict.fromkeys(HEADER_COLUMNS, "string") | NUMBER_COLUMNS | OTHER_COLUMNS | BLOCK_COLUMNS
 
-# Beside each archive that is written lies a list of record offsets, this far apart, at which it can be split.
-SPLITS_SUFFIX, SPLIT_BYTES = ".splits", 1 << 20
-PARTITION_BYTES, FILE_BYTES = 128 << 20, 1 << 30
+MIN_PARTITION_BYTES, PARTITION_BYTES, FILE_BYTES = 1 << 20, 128 << 20, 1 << 30
 
 COMPARISONS = {
     source.EqualTo: operator.eq,
@@ -64,7 +63,10 @@ def read_warc(
     Conditions on header columns in ``where`` are decided before a block is unpacked, and no block is unpacked
     unless ``columns`` include ``payload`` or ``http_status``. The payload of an HTTP message is its body, and
     that of another record its block. Absent headers are null. A damaged file is an error, unless the option
-    ``ignoreCorruptFiles`` keeps its records up to the damage. ``partitionBytes`` bounds what one task reads.
+    ``ignoreCorruptFiles`` lets each task keep its records up to the damage.
+
+    ``partitionBytes`` bounds what one task reads of files that are gzipped record by record, whoever wrote them.
+    A task unpacks a few records to find where its part begins and ends. Other files cannot be split.
     """
     _register(spark)
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns or COLUMNS)
@@ -120,27 +122,23 @@ class WarcReader(source.DataSourceReader):
                 yield condition
 
     def partitions(self) -> list[FileRanges]:
-        """Large files are split where their list of offsets allows, and small ones are packed together."""
+        """Large files are cut into ranges of bytes, and small ones are packed together. No file is opened here."""
         files, root = _locate(self.options["path"])
         listed = [files.get_file_info(root)]
         if not listed[0].is_file:
             listed = files.get_file_info(fs.FileSelector(root, recursive=True))
-        sizes = {info.path: info.size for info in listed if info.is_file}
-        archives = sorted(path for path in sizes if path.endswith((".warc", ".warc.gz")))
-        even_share = sum(sizes[path] for path in archives) // int(self.options.get("minPartitions", 1))
-        limit = min(int(self.options.get("partitionBytes", PARTITION_BYTES)), max(even_share, SPLIT_BYTES))
-        partitions, filled = [FileRanges()], 0
-        for path in archives:
-            cuts = []
-            if sizes[path] > limit and path + SPLITS_SUFFIX in sizes:
-                with files.open_input_file(path + SPLITS_SUFFIX) as offsets:
-                    cuts = [int(offset) for offset in offsets.read().split()]
-            for start, end in pairwise([0, *cuts, sizes[path]]):
-                if filled >= limit:
+        sizes = {info.path: info.size for info in listed if info.is_file and info.path.endswith((".warc", ".warc.gz"))}
+        even_share = math.ceil(sum(sizes.values()) / int(self.options.get("minPartitions", 1)))
+        limit = min(int(self.options.get("partitionBytes", PARTITION_BYTES)), max(even_share, MIN_PARTITION_BYTES))
+        partitions, room = [FileRanges()], limit
+        for path, size in sorted(sizes.items()):
+            cuts = range(room or limit, size, limit) if path.endswith(".gz") else []
+            for start, end in pairwise([0, *cuts, size]):
+                if not room:
                     partitions.append(FileRanges())
-                    filled = 0
-                ranges, filled = partitions[-1].ranges, filled + end - start
-                ranges.append((path, ranges.pop()[1] if start and ranges else start, end))
+                    room = limit
+                partitions[-1].ranges.append((path, start, end))
+                room = max(0, room - (end - start))
         return partitions
 
     def read(self, partition: FileRanges) -> Iterator[pa.RecordBatch]:
@@ -161,6 +159,7 @@ class WarcReader(source.DataSourceReader):
     def _records(self, path: str, start: int, end: int) -> Iterator[tuple[Headers, bytes | None]]:
         needs_block = not BLOCK_COLUMNS.keys().isdisjoint(self.layout.names)
         with io.BufferedReader(_locate(self.options["path"])[0].open_input_file(path), 1 << 18) as file:
+            start, end = aligned_range(file, start, end)
             try:
                 records = read_records(file, start, end, lambda headers: needs_block and self._passes(headers))
                 yield from (record for record in records if self._passes(record[0]))
@@ -192,17 +191,11 @@ class WarcWriter(source.DataSourceArrowWriter):
         records, paths = map(self._packed, rows), []
         while record := next(records, None):
             paths.append(f"{root}/part-{uuid.uuid4().hex}.warc.gz")
-            size, cuts = 0, [0]
+            size = 0
             with files.open_output_stream(f"{paths[-1]}.open", buffer_size=1 << 20) as file:
                 while record:
-                    if size - cuts[-1] >= SPLIT_BYTES:
-                        cuts.append(size)
                     size += file.write(record)
                     record = next(records, None) if size < self.file_bytes else None
-            if cuts[1:]:
-                paths.append(paths[-1] + SPLITS_SUFFIX)
-                with files.open_output_stream(f"{paths[-1]}.open") as file:
-                    file.write("\n".join(map(str, cuts[1:])).encode())
         return WrittenFiles(paths)
 
     def commit(self, messages: list[WrittenFiles]) -> None:
