@@ -52,10 +52,17 @@ def test_deletions_equal_those_of_one_pass_in_order(strained, min_lines, min_cha
     assert rows_of(found, "doc_id", "text", "n_deleted") == brute_force(texts, min_lines, min_chars)
 
 
-def test_a_copied_paragraph_goes_and_a_common_heading_stays(spark):
+def test_later_copies_of_a_lone_short_line_go(spark):
+    docs = frame(spark, [(1, "Home\none\n©"), (2, "Home\ntwo\n©"), (3, "x\nthree\n Home\nfour\nx"), (4, "Home")])
+    expected = [(1, "Home\none\n©"), (2, "two"), (3, "x\nthree\nfour")]
+    assert rows_of(delete_repeated_lines(docs), "doc_id", "text") == [*expected, (4, "")]
+    assert rows_of(drop_repeated_lines(docs), "doc_id", "text") == expected
+
+
+def test_with_runs_of_two_lines_a_copied_paragraph_goes_and_a_common_heading_stays(spark):
     paragraph = prose(1, 51)
     rows = [(1, f"Summary\none\n{paragraph}"), (2, f"Summary\ntwo\n {paragraph}\nthree"), (3, paragraph)]
-    found = delete_repeated_lines(frame(spark, rows))
+    found = delete_repeated_lines(frame(spark, rows), min_lines=2)
     assert rows_of(found, "doc_id", "text") == [rows[0], (2, "Summary\ntwo\nthree"), (3, "")]
 
 
@@ -68,8 +75,10 @@ def test_a_maximal_run_goes_from_the_end_of_a_long_text(spark):
 
 
 def test_emptied_documents_go_and_odd_rows_stay(spark):
-    unchanged = [(1, "a\nb"), (1, "a\nb"), (4, ""), (5, None), (6, "a"), (None, "a\nb")]
-    docs = frame(spark, [*unchanged, (2, "a\nb\n"), (3, "a\nb\nown")])
+    unchanged = [(1, "a\nb"), (1, "a\nb"), (4, ""), (5, None), (None, "a\nb")]
+    docs = frame(spark, [*unchanged, (2, "a\nb\n"), (3, "a\nb\nown"), (6, "a")])
     remaining = drop_repeated_lines(docs)
     assert remaining.columns == docs.columns
     assert rows_of(remaining, "doc_id", "text") == in_order([*unchanged, (3, "own")])
+    spared = drop_repeated_lines(docs, min_lines=2)
+    assert rows_of(spared, "doc_id", "text") == in_order([*unchanged, (3, "own"), (6, "a")])

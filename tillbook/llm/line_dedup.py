@@ -12,8 +12,9 @@ from tillbook.llm.documents import KEY, Store, attach, key_columns, scratch_tabl
 from tillbook.llm.suffix_array import lcp_intervals, numbered, suffix_array
 from tillbook.operators.checkpoints import checkpointed
 
-MIN_LINES = 2
-# Fewer lines are a run as well if they are this long, as a copied paragraph is and a heading is not.
+# Headers and footers recur as single lines, so one line is a run however short it is.
+MIN_LINES = 1
+# Where a caller asks for more lines, fewer are a run as well if they are this long, as a copied paragraph is.
 MIN_CHARS = 200
 PADDING = " \t\r\v\f"
 
@@ -24,7 +25,8 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     A run of at least ``min_lines`` lines, or at least ``min_chars`` characters, goes if the same lines start at a
     smaller id, or earlier in the same document. Runs are judged on the input, and never cross documents. Lines end
     at line feeds, and are measured and compared without padding, by a 96-bit hash. Blank lines neither count nor
-    break a run; they go only inside one. A run is its ``first`` and ``last`` line, from 0.
+    break a run; they go only inside one. A run is its ``first`` and ``last`` line, from 0. By default every later
+    copy of a line goes.
 
     A null text stays null and has no lines. Rows with the same id and text are one document, and all get its
     result; different texts under one id are ordered by their hash. Rows without an id take no part, and stay whole.
