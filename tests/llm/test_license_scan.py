@@ -31,6 +31,33 @@ def test_differences_in_wording_are_listed_and_decisive_ones_refuse(spark):
     assert [found[n].licenses for n in range(1, 5)] == [[]] * 4
 
 
+def test_credits_fields_and_bare_titles_are_found(spark):
+    # The credits are made up for the test.
+    expected = {
+        "Photo: CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "Map (cc-by-sa-4.0), icons CC0 1.0": ["CC-BY-SA-4.0", "CC0-1.0"],
+        "Creative\nCommons Attribution-NoDerivatives 4.0": ["CC-BY-ND-4.0"],
+        "License: MIT": ["MIT"],
+        '{"license": "Apache-2.0"}': ["Apache-2.0"],
+        "Apache License, Version 2.0": ["Apache-2.0"],
+        "Do not sell. LGPL-3.0": ["LGPL-3.0"],
+        "MIT License, ISC License, CC BY 4.0": ["CC-BY-4.0", "ISC", "MIT"],
+    }
+    found = scan_licenses(frame(spark, enumerate(expected)))
+    assert rows_of(found, "doc_id", "licenses") == list(enumerate(expected.values()))
+
+
+def test_words_that_only_resemble_a_bare_name_are_refused(spark):
+    # The sentences are made up for the test. The gaps move a block's borders through the names.
+    texts = [
+        "They studied at MIT. License fees rose.",
+        "Without a license, MIT cannot run Apache 2.0 on its servers.",
+        "This is not distributed under the terms of the GNU Lesser General Public License, version 3.",
+        *[f"XGPL-3.0{' ' * gap}copyright{' ' * gap}copyright{' ' * gap}GPL 2.5" for gap in range(40, 70)],
+    ]
+    assert rows_of(scan_licenses(frame(spark, enumerate(texts))), "licenses") == [([],)] * len(texts)
+
+
 def test_odd_rows_and_several_licenses_at_the_end_of_a_long_text(spark):
     long = f"İ {prose(1, 200_000)} RELEASED UNDER THE MIT LICENCE. Pictures under CC BY-NC 4.0."
     rows = scan_licenses(frame(spark, [(1, None), (2, ""), (2, ""), (None, long)])).orderBy("doc_id").collect()

@@ -20,10 +20,16 @@ from tillbook.llm.license_templates import CATEGORIES, CUES, DECISIVE_WORDS, LIC
 from tillbook.llm.tasks import map_chunks
 
 MIN_SIMILARITY = 0.8
-# A template is among the winners if it saves at least this many bytes for each of its own.
+# A template is among the winners if it saves at least this many bytes for each of its own. A name can be too
+# short to save any, so one that the block holds word for word is a winner too.
 MIN_SAVING = 0.1
 LEVEL = 12
 WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+FIELD = re.compile(r"\w+[^\w:=]*[:=]")
+SENTENCE_END = re.compile(r"[.!?;]\s")
+# A "not" in the same sentence, then at most one word and those that lead up to a name.
+DENIAL = re.compile(r"\bnot{0}(\w+{0})?((under|the|terms|of|an?){0})*\Z".format(r"[^\w.!?;]+"), re.IGNORECASE)
+DENIAL_REACH = 200
 FINDINGS = (
     "array<struct<license: string, start: int, end: int, bytes_saved: int, similarity: double, "
     "missing_words: array<string>, added_words: array<string>>>"
@@ -53,6 +59,9 @@ def scan_licenses(
     no version, name or negation differs. Of findings that overlap, the one with more agreeing text stays, and on a
     tie the one that saves more. Null and empty texts have none, and the category ``none``; licenses that only
     your own templates name are ``other``.
+
+    Punctuation counts only where plain prose would pass otherwise: a field such as "License: MIT" needs its colon
+    or an equals sign, and a name of two words must lie in one sentence.
     """
     settings = tuple(default_templates() if templates is None else templates), tuple(cues), min_similarity
 
@@ -73,23 +82,27 @@ def scan_licenses(
 
 class _Scanner:
     def __init__(self, templates: Sequence[Template], cues: Sequence[str], min_similarity: float):
-        self.cues, self.min_similarity = cues, min_similarity
-        self.cue = re.compile("|".join(map(re.escape, cues)), re.IGNORECASE)
+        self.min_similarity = min_similarity
+        self.cues = [
+            (cue.split(), re.compile(r"[\W_]+".join(map(re.escape, cue.split(" "))), re.IGNORECASE)) for cue in cues
+        ]
         self.plain = _encoder(b"\0" * 64)
         # What a short wording saves would be lost in the noise of a long block, so each length has its own blocks.
         self.by_reach: dict[int, list[tuple]] = {}
         for name, wording in templates:
             if words := _words(WORD.findall(wording)):
                 reach = next(reach for power in count() if (reach := 64 * 4**power) >= 1.25 * len(wording))
-                self.by_reach.setdefault(reach, []).append((name, words, _encoder(_joined(words))))
+                is_field = bool(FIELD.match(wording)) and words[0] == "license"
+                self.by_reach.setdefault(reach, []).append((name, words, is_field, _encoder(_joined(words))))
 
     def findings(self, text: str) -> list[Finding]:
         lowered = text.lower()
-        cues = list(self.cue.finditer(text)) if any(cue in lowered for cue in self.cues) else []
+        present = [pattern for parts, pattern in self.cues if all(map(lowered.__contains__, parts))]
+        cues = sorted((cue for pattern in present for cue in pattern.finditer(text)), key=re.Match.start)
         found = []
         for reach, templates in self.by_reach.items():
             for start, end in _blocks(cues, reach):
-                found += self._confirmed(list(WORD.finditer(text, start, end)), templates)
+                found += self._confirmed(text, _whole_words(text, start, end), templates)
         kept = []
         for finding in sorted(found, key=lambda finding: finding.start):
             if kept and finding.start < kept[-1].end:
@@ -97,20 +110,30 @@ class _Scanner:
             kept.append(finding)
         return kept
 
-    def _confirmed(self, spans: list[re.Match], templates: list[tuple]) -> Iterator[Finding]:
+    def _confirmed(self, text: str, spans: list[re.Match], templates: list[tuple]) -> Iterator[Finding]:
         words = _words([span[0] for span in spans])
         block = _joined(words)
         alone = len(self.plain.compress(block))
-        ranking = [(alone - len(encoder.compress(block)), name, wording) for name, wording, encoder in templates]
-        for saved, name, wording in sorted(ranking, reverse=True):
-            if saved < MIN_SAVING * len(_joined(wording)):
+        ranking = [(alone - len(encoder.compress(block)), *template) for *template, encoder in templates]
+        for saved, name, wording, is_field in sorted(ranking, reverse=True):
+            if saved < MIN_SAVING * len(joined := _joined(wording)) and joined not in block:
                 continue
             first, last, missing, added = _differences(wording, words)
             similarity = (len(wording) - len(missing)) / max(len(wording), last - first)
             decisive = DECISIVE_WORDS.intersection(missing + added) or re.search(r"\d", "".join(missing))
-            denied = "not" in words[max(0, first - 2) : first]
-            if last > first and similarity >= self.min_similarity and not decisive and not denied:
-                yield Finding(name, spans[first].start(), spans[last - 1].end(), saved, similarity, missing, added)
+            if last <= first or similarity < self.min_similarity or decisive:
+                continue
+            start, end = spans[first].start(), spans[last - 1].end()
+            unmarked = is_field and not FIELD.match(text, start, end)
+            broken = len(wording) == 2 and SENTENCE_END.search(text, start, end)
+            if not (unmarked or broken or DENIAL.search(text, max(0, start - DENIAL_REACH), start)):
+                yield Finding(name, start, end, saved, similarity, missing, added)
+
+
+def _whole_words(text: str, start: int, end: int) -> list[re.Match]:
+    """The words of a block, less those that its borders cut: the end of "LGPL" is another license."""
+    around = WORD.finditer(text, max(0, start - 1), end + 2)
+    return [word for word in around if start <= word.start() and word.end() <= end]
 
 
 def _blocks(cues: list[re.Match], reach: int) -> list[tuple[int, int]]:

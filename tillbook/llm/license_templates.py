@@ -1,5 +1,6 @@
 """The wordings that the license scan knows by default: standard notices, and the short ways of naming a license."""
 
+import re
 from typing import NamedTuple
 
 
@@ -77,8 +78,14 @@ NOTICES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
-# A block of text is a candidate if it lies around one of these, in lower case.
-CUES = ("licen", "copyright", "rights", "permission", "public domain", "under ", "redistribut")
+# On their own these also name a web server, a university and the like, so they need a word such as "License".
+AMBIGUOUS_IDS = frozenset({"Apache-2.0", "MIT", "ISC", "Unlicense"})
+# The names that state a license without any other word, as in a picture's credit.
+BARE_NAMES = {name: titles if name in AMBIGUOUS_IDS else (name, *titles) for name, (_, titles) in LICENSES.items()}
+
+# A block of text is a candidate if it lies around one of these, in lower case. A space is any gap between words.
+NAME_CUES = {" ".join(re.findall(r"\w+", name.lower())[:2]) for names in BARE_NAMES.values() for name in names}
+CUES = ("licen", "copyright", "rights", "permission", "public domain", "under ", "redistribut", *sorted(NAME_CUES))
 
 # Words that change which terms apply. A wording that adds or lacks one is not confirmed.
 DECISIVE_WORDS = frozenset(
@@ -91,6 +98,7 @@ def default_templates() -> list[Template]:
     templates = [Template(*notice) for notice in NOTICES.items()]
     for name, (_, titles) in LICENSES.items():
         templates.append(Template(name, f"SPDX-License-Identifier: {name}"))
+        templates += [Template(name, wording) for wording in (f"License: {name}", *BARE_NAMES[name])]
         if "-" in name:
             templates.append(Template(name, f"under {name}"))
         for lead in ("under the", "under the terms of the"):
