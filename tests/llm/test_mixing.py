@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows_of
 from tests.llm.corpora import frame, prose
+from tillbook.llm.documents import key_columns
 from tillbook.llm.domains import fit_domains, predict_domains
-from tillbook.llm.mixing import apply_mixing, fit_rates, mixing_plan
+from tillbook.llm.mixing import COPIES_PER_BLOCK, apply_mixing, fit_rates, mixing_plan
 from tillbook.llm.queries import DOMAIN_TARGETS, corpus_table, domain_mixing, labelled_domains
 
 POSTERIORS = "rows long, n_tokens long, posterior array<double>"
@@ -26,12 +27,27 @@ def test_soft_memberships_reach_their_targets_within_bounds(spark):
     assert min(row.rate for row in plan) == 0 and 2.5 < max(row.rate for row in plan) <= 3
 
 
-def test_a_target_out_of_reach_is_approached_and_reported(spark, caplog):
+@pytest.mark.parametrize(("fitting", "rates"), [({}, [0.5, 4.5]), ({"max_rate": 4}, [0.5, 4])])
+def test_a_target_out_of_reach_is_approached_and_reported(spark, caplog, fitting, rates):
     rows = spark.createDataFrame([(1, 90, [1.0, 0.0, 0.0]), (1, 10, [0.0, 1.0, 0.0])], POSTERIORS)
-    assert [row.rate for row in fit_rates(rows, [0.45, 0.45, 0.1]).collect()] == pytest.approx([0.5, 4])
+    assert [row.rate for row in fit_rates(rows, [0.45, 0.45, 0.1], **fitting).collect()] == pytest.approx(rates)
     assert "misses its target by 10 of 100 tokens" in caplog.text
 
 
+def test_a_scarce_domain_is_repeated_until_it_meets_its_target(spark, caplog):
+    rows = [(1, 100, [0.98, 0.02, 0.0]), (1, 6_000, [0.002, 0.998, 0.0]), (1, 3_900, [0.0, 0.05, 0.95])]
+    plan = fit_rates(spark.createDataFrame(rows, POSTERIORS).coalesce(1), [0.94, 0.05, 0.01]).collect()
+    assert expected_shares(plan) == pytest.approx([0.94, 0.05, 0.01], abs=1e-4)
+    assert "misses its target" not in caplog.text
+
+
+def test_any_number_of_copies_is_made(spark):
+    copies = [0, 1, COPIES_PER_BLOCK, COPIES_PER_BLOCK + 1, 3 * COPIES_PER_BLOCK - 1]
+    docs = spark.createDataFrame([(n, "text") for n in copies], "doc_id long, text string")
+    mixed = apply_mixing(docs, docs.select(*key_columns(), F.col("doc_id").alias("copies")))
+    assert rows_of(mixed.groupBy("doc_id").count()) == [(n, n) for n in copies[1:]]
+
+
 def test_odd_rows_are_mixed_as_planned(spark):
     syllables = {"soft": "la lo", "hard": "kt pr"}
     domains = random.Random(1).choices(list(syllables), [3, 1], k=400)

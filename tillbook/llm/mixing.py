@@ -1,8 +1,8 @@
 """Mixing a corpus to target weights when documents belong to domains only with some probability.
 
 Each document gets a rate, its expected number of copies. The expected tokens of a domain are linear in the
-rates, so they are fitted by least squares, with accelerated projected gradient steps that keep them within
-bounds. The rates stay distributed; a step collects two sums per domain. No Python runs in tasks.
+rates, so they are fitted by least squares, with accelerated projected gradient steps that keep them
+nonnegative. The rates stay distributed; a step collects two sums per domain. No Python runs in tasks.
 """
 
 import logging
@@ -21,6 +21,8 @@ from tillbook.operators.lookups import join_evenly
 STEPS_PER_CHECKPOINT = 8
 # The state is a few numbers per document, and needs far fewer tasks than the texts did.
 ROWS_PER_TASK = 2_000_000
+# Rates have no ceiling, so a row's copies are made in blocks and never listed in one array.
+COPIES_PER_BLOCK = 10_000
 
 log = logging.getLogger(__name__)
 
@@ -55,14 +57,15 @@ def fit_rates(
     posteriors: DataFrame,
     shares: list[float],
     size: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = float("inf"),
     tolerance: float = 1e-4,
     max_steps: int = 200,
 ) -> DataFrame:
     """Add a ``rate`` from 0 to ``max_rate``, so that the mixture has ``size`` times the tokens, in these shares.
 
     Rates start out equal, and move until every domain is within ``tolerance`` of all tokens from its target. If no
-    rates meet the targets, the steps end when they hardly move a domain, and the shortfall is logged.
+    rates meet the targets, the steps end when they hardly move a domain, and the shortfall is logged. By default
+    rates have no ceiling, so a scarce domain is repeated as often as its target takes.
     """
     numbers = range(len(shares))
 
@@ -105,4 +108,6 @@ def fit_rates(
 def apply_mixing(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs``, unchanged, as often as its ``copies`` in the plan say."""
     planned = join_evenly(wrapped(docs), plan.select(*KEY, "copies"), KEY, "inner")
-    return planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+    left = F.explode(F.sequence(F.col("copies").cast("long"), F.lit(1), F.lit(-COPIES_PER_BLOCK))).alias("left")
+    block = F.array_repeat(F.lit(0), F.least("left", F.lit(COPIES_PER_BLOCK)).cast("int"))
+    return planned.where("copies >= 1").select("row", left).select("row", F.explode(block)).select("row.*")
