@@ -43,6 +43,19 @@ def test_components_equal_those_of_all_pairs(strained, monkeypatch, width, simil
     assert rows_of(found) == brute_force(texts, width, similarity)
 
 
+def test_link_counts_equal_those_of_all_pairs(strained, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SLICE_ENTRIES", 4)
+    texts, own = edited_families(7), prose(5, 50)
+    rows = [*enumerate(texts), (0, texts[0]), (1, texts[2]), (None, texts[0]), (900, own), (900, f"{own} more")]
+    sets = [set((text or "").encode().lower().split()) for _, text in rows]
+    pairs = combinations([n for n, (doc_id, _) in enumerate(rows) if sets[n] and doc_id is not None], 2)
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    ids = [doc_id for doc_id, _ in rows]
+    first = smallest_reachable(set(ids) - {None}, [(ids[a], ids[b]) for a, b in links])
+    expected = [(i, len(sets[n]), first.get(i), sum(n in link for link in links)) for n, i in enumerate(ids)]
+    assert rows_of(jaccard_components(frame(strained, rows), 1, 0.8, count_links=True)) == in_order(expected)
+
+
 def test_the_threshold_itself_links_and_long_texts_are_read_to_their_end(spark):
     long = prose(1, 200_000)
     texts = ["a b c d e f g h i j", "a b c d e f g h i", "k l m n o p q r s", "k l m n o p q r", long, f"{long} x"]

@@ -6,7 +6,8 @@ with the lowest estimated cost, and a pair is verified only if it shares as many
 
 A group of near copies would make every pair a candidate. So the holders of a token are first compared with just
 a few hubs among them. The full join then needs only the pairs that are not connected yet: it loses no link that
-could change a component, and does not list those inside one.
+could change a component, and does not list those inside one. Counting links takes them all, so there every candidate
+between two distinct sets is verified, and weighs as much as the sets have copies.
 """
 
 import math
@@ -33,10 +34,11 @@ SHINGLES_PER_ENTRY = 10
 # A token's list is probed in slices of about this many entries, which different tasks may hold.
 SLICE_ENTRIES = 2000
 POSTING = ["doc_id", "size", "place", "alone", "matches"]
+PAIR = ["low", "high"]
 
 
 def jaccard_components(
-    docs: DataFrame, words: int = SHINGLE_WORDS, min_similarity: float = MIN_SIMILARITY
+    docs: DataFrame, words: int = SHINGLE_WORDS, min_similarity: float = MIN_SIMILARITY, count_links: bool = False
 ) -> DataFrame:
     """One row for each row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -44,29 +46,41 @@ def jaccard_components(
     as an exact decimal. See ``shingle_set``; shingles are told apart by 64-bit hashes. A text that is null or has
     no word has an empty set and links with nothing. Rows that share an id lie in one component. Rows without an
     id link with nothing and have none.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row is linked with. The work then grows
+    with the square of the number of distinct sets in a group of near copies.
     """
     threshold = Fraction(min_similarity).limit_denominator(1_000_000)
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the similarity must be above 0 and at most 1.")
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), data)
+    comparing = texts, words, threshold
     with scratch_tables(docs.sparkSession) as store:
         prefixes = store(_prefixes(texts, words, threshold))
         usable = prefixes.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-        originals = usable.groupBy("digest").agg(F.min("doc_id").alias("original"))
+        originals = usable.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("rows"))
         copies = join_evenly(usable.select("doc_id", "digest"), originals, ["digest"]).where("doc_id != original")
-        copies = store(copies)
+        copies = store(copies.drop("rows"))
         distinct = attach(usable, copies.distinct(), ["doc_id", "digest"]).where(F.col("original").isNull())
         postings = store(_adapted(_shared_postings(distinct, threshold, store), threshold))
 
-        tried = store(_pairs_with_hubs(postings, threshold))
-        known = connected_components(_verified(tried, texts, words, threshold))
-        untried = store(_pairs_across(postings, known, prefixes, threshold).join(tried, ["low", "high"], "anti"))
-        links = _verified(untried, texts, words, threshold).union(known).union(copies.select("doc_id", "original"))
-        components = connected_components(links)
-        sizes = checkpointed(prefixes.select("doc_id", F.col("size").cast("long").alias("n_shingles")))
+        if count_links:
+            similar = store(_verified(store(_all_pairs(postings, originals, prefixes, threshold)), *comparing))
+            links = similar.select(*PAIR)
+            described = join_evenly(prefixes, _link_counts(similar, originals), ["digest"])
+            counts = {"n_links": F.zeroifnull(F.when(F.col("doc_id").isNotNull(), F.col("n_links")))}
+        else:
+            tried = store(_pairs_with_hubs(postings, threshold))
+            known = connected_components(_verified(tried, *comparing).select(*PAIR))
+            untried = store(_pairs_across(postings, known, prefixes, threshold).join(tried, PAIR, "anti"))
+            links = _verified(untried, *comparing).select(*PAIR).union(known)
+            described, counts = prefixes, {}
+        components = connected_components(links.union(copies.select("doc_id", "original")))
+        described = described.withColumns({"n_shingles": F.col("size").cast("long"), **counts})
+        sizes = checkpointed(described.select("doc_id", "n_shingles", *counts))
     labelled = sizes.join(components, F.col("doc_id") == F.col("node"), "left")
-    return labelled.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return labelled.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), *counts)
 
 
 def drop_near_duplicates(
@@ -166,6 +180,22 @@ def _pairs_across(postings: DataFrame, components: DataFrame, sets: DataFrame, t
     return _candidates(met.where(differing <= F.expr("a.size + b.size") - 2 * _overlap(threshold)), threshold)
 
 
+def _all_pairs(postings: DataFrame, originals: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """All candidates between distinct sets. An id that stands for several sets is paired with itself too."""
+    unconnected = postings.selectExpr("doc_id AS node", "doc_id AS component").limit(0)
+    shared_ids = originals.groupBy("original").count().where("count > 1")
+    return _pairs_across(postings, unconnected, sets, threshold).union(shared_ids.select("original", "original"))
+
+
+def _link_counts(similar: DataFrame, originals: DataFrame) -> DataFrame:
+    """For each set's ``digest``, the ``n_links`` of one of its rows: its other rows, and all those of similar sets."""
+    both_ways = "stack(2, low_digest, high_digest, high_digest, low_digest) AS (own, digest)"
+    neighbours = similar.where("low_digest != high_digest").selectExpr(both_ways).distinct()
+    theirs = join_evenly(neighbours, originals, ["digest"]).select("own", "rows")
+    linked = originals.selectExpr("digest", "`rows` - 1 AS n_links").union(theirs)
+    return linked.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+
+
 def _candidates(met: DataFrame, threshold: Fraction) -> DataFrame:
     """From postings ``a`` and ``b`` of one token to the pairs of ids that share enough tokens early enough."""
     a, b, overlap = F.col("a"), F.col("b"), _overlap(threshold)
@@ -179,7 +209,7 @@ def _candidates(met: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """The pairs whose whole sets are similar enough. Texts travel, as they are smaller than their sets."""
+    """The pairs whose whole sets are similar enough, with their digests. Texts travel, being smaller than sets."""
 
     def verify(rows: list[tuple]):
         tokens = cache(partial(shingle_set, width=words))
@@ -187,12 +217,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, threshold: Fractio
             together = np.sort(np.concatenate([tokens(data) for data in both]))
             shared = int(np.count_nonzero(together[1:] == together[:-1]))
             if shared and shared >= threshold * (len(together) - shared):
-                yield low, high
+                yield low, high, *(xxh3_128_digest(tokens(data)) for data in both)
 
     joined = pairs
     for side in ("high", "low"):
         joined = joined.join(sift(texts.toDF(side, f"{side}_data"), pairs, side)[0], side)
-    return map_chunks(joined.select("low", "high", "low_data", "high_data"), verify, "low long, high long")
+    schema = "low long, high long, low_digest binary, high_digest binary"
+    return map_chunks(joined.select("low", "high", "low_data", "high_data"), verify, schema)
 
 
 def _size_class(threshold: Fraction) -> Column:
