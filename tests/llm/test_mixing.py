@@ -8,7 +8,7 @@ from tests.comparing import in_order, rows_of
 from tests.llm.corpora import frame, prose
 from tillbook.llm.documents import key_columns
 from tillbook.llm.domains import fit_domains, predict_domains
-from tillbook.llm.mixing import COPIES_PER_BLOCK, apply_mixing, fit_rates, mixing_plan
+from tillbook.llm.mixing import COPIES_PER_BLOCK, STEPS_PER_CHECKPOINT, apply_mixing, fit_rates, mixing_plan
 from tillbook.llm.queries import DOMAIN_TARGETS, corpus_table, domain_mixing, labelled_domains
 
 POSTERIORS = "rows long, n_tokens long, posterior array<double>"
@@ -41,6 +41,16 @@ def test_a_scarce_domain_is_repeated_until_it_meets_its_target(spark, caplog):
     assert "misses its target" not in caplog.text
 
 
+def test_a_filter_on_the_rates_does_not_grow_with_the_steps_of_the_fit(spark):
+    rows = spark.createDataFrame([(1, 90, [0.6, 0.4]), (1, 10, [0.4, 0.6])], POSTERIORS).coalesce(1)
+
+    def plan_length(steps: int) -> int:
+        kept = fit_rates(rows, [0.45, 0.55], max_steps=steps).where("rate >= 1")
+        return len(kept._jdf.queryExecution().optimizedPlan().toString())
+
+    assert plan_length(STEPS_PER_CHECKPOINT) < 2 * plan_length(1)
+
+
 def test_any_number_of_copies_is_made(spark):
     copies = [0, 1, COPIES_PER_BLOCK, COPIES_PER_BLOCK + 1, 3 * COPIES_PER_BLOCK - 1]
     docs = spark.createDataFrame([(n, "text") for n in copies], "doc_id long, text string")

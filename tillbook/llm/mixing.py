@@ -102,7 +102,8 @@ def fit_rates(
         state = moved.withColumns({"ahead": ahead, "rate": F.col("moved")}).drop("moved")
         if step % STEPS_PER_CHECKPOINT == 0:
             state = checkpointed(state)
-    return state.drop("ahead")
+    # A filter on the rate is pushed through every pending step, and its expression more than doubles with each.
+    return checkpointed(state.drop("ahead"))
 
 
 def apply_mixing(docs: DataFrame, plan: DataFrame) -> DataFrame:
